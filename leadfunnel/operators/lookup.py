@@ -1,0 +1,61 @@
+"""Joining rows to a table with one row per key, when a single key may hold a large share of the rows."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+from leadfunnel.session import shuffle_partitions
+
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+
+# Any other key holds at most a thousandth of the rows, which adaptive execution can even out.
+_SALTED_KEYS = 1000
+_BYTES_PER_FIELD = 16
+
+
+class Lookup:
+    """A flat table with unique keys, measured once and then joined in the way that suits its size.
+
+    The table is read more than once, so it should be stored or checkpointed.
+    """
+
+    def __init__(self, table: DataFrame, key: str):
+        self.table = table
+        self.key = key
+        self.is_small = _size_in_bytes(table) <= MAX_BROADCAST_BYTES
+
+    def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
+        """Join `rows` with the table; `how` is left, inner, left_semi or left_anti.
+
+        A small table is broadcast, so the rows stay where they are. Otherwise the rows of the most frequent
+        keys are spread over all partitions, and only the table rows of those keys are copied to each.
+        """
+        if self.is_small:
+            return rows.join(F.broadcast(self.table), self.key, how)
+
+        salts = shuffle_partitions(rows.sparkSession)
+        frequent = (
+            rows.groupBy(F.xxhash64(self.key).alias("_frequent"))
+            .count()
+            .orderBy(F.desc("count"), "_frequent")
+            .limit(_SALTED_KEYS)
+            .select("_frequent")
+        )
+
+        def salted(side: DataFrame, salt: str) -> DataFrame:
+            marked = side.join(F.broadcast(frequent), F.xxhash64(self.key) == F.col("_frequent"), "left")
+            return marked.selectExpr("* EXCEPT (_frequent)", f"{salt} AS _salt")
+
+        spread = salted(
+            rows.withColumn("_origin", F.spark_partition_id()), f"if(_frequent IS NULL, 0, _origin % {salts})"
+        )
+        copied = salted(self.table, f"explode(sequence(0, if(_frequent IS NULL, 0, {salts - 1})))")
+        return spread.join(copied, [self.key, "_salt"], how).drop("_origin", "_salt")
+
+
+def _size_in_bytes(table: DataFrame) -> int:
+    texts = [field.name for field in table.schema if isinstance(field.dataType, StringType)]
+    row_bytes = [str(_BYTES_PER_FIELD * len(table.columns)), *(f"nvl(octet_length({t}), 0)" for t in texts)]
+    return table.selectExpr(f"sum({' + '.join(row_bytes)})").first()[0] or 0

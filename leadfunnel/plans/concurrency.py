@@ -1,0 +1,30 @@
+"""Submitting independent Spark actions side by side, so that small writes don't leave the cluster idle."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+
+from leadfunnel.sources.folders import Folder
+
+_ACTIONS_AT_ONCE = 8
+
+
+def run_together[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
+    """The results of all steps, in order. If one fails, the others finish before its error is raised."""
+    with ThreadPoolExecutor(_ACTIONS_AT_ONCE) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
+def write_together(folder: Folder, builders: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+    """Build and store each named dataset, and return the stored copies."""
+
+    def write(name: str) -> DataFrame:
+        return folder.write(name, builders[name]())
+
+    return dict(zip(builders, run_together(folder.spark, *(partial(write, name) for name in builders))))
