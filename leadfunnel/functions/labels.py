@@ -39,7 +39,10 @@ def response_bucket(hours: Column) -> Column:
     return F.get(F.lit(list(RESPONSE_BUCKETS)), response_band(hours) - 1)
 
 
-def standard_spelling(text: Column) -> Column:
-    """The text without outer spaces and in title case; null if nothing is left."""
+def standard_spelling(text: Column, usual: Sequence[str] = ()) -> Column:
+    """The text without outer spaces and in title case; null if nothing is left.
+
+    `usual` lists values that are known to be standard already, and so skip the slow case mapping.
+    """
     trimmed = F.trim(text)
-    return F.when(trimmed != "", F.initcap(trimmed))
+    return F.when(text.isin(list(usual)), text).when(trimmed != "", F.initcap(trimmed))

@@ -12,10 +12,16 @@ _BY_ORDER = [LEAD_GENERATED, *STAGES]
 
 def parse_stage(name: Column) -> Column:
     """The number, 0 to 5, of a stage named in any case and with any outer spaces; null for other names."""
-    position = F.array_position(F.lit([stage.lower() for stage in _BY_ORDER]), F.lower(F.trim(name)))
-    return (F.nullif(position, F.lit(0)) - 1).cast("tinyint")
+    # Folding case is slow, and most names are spelt the standard way.
+    folded = [stage.lower() for stage in _BY_ORDER]
+    return F.coalesce(_position(name, _BY_ORDER), _position(F.lower(F.trim(name)), folded))
 
 
 def stage_name(order: Column) -> Column:
     """The standard spelling of stage number 0 to 5."""
     return F.get(F.lit(_BY_ORDER), order)
+
+
+def _position(name: Column, names: list[str]) -> Column:
+    positions = ", ".join(f"'{known}', {position}Y" for position, known in enumerate(names))
+    return F.try_element_at(F.expr(f"map({positions})"), name)

@@ -6,6 +6,8 @@ report's own rows, one per source, which saves a second scan of the leads.
 
 from __future__ import annotations
 
+from statistics import NormalDist
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -84,6 +86,32 @@ def source_index(leads: DataFrame) -> DataFrame:
     )
 
 
+def source_rate_intervals(leads: DataFrame, confidence: float = 0.95) -> DataFrame:
+    """The Wilson confidence interval of each source's conversion rate, so that small sources aren't overrated.
+
+    `versus_company` is 'above' or 'below' only if the whole interval is, and otherwise 'unclear'.
+    """
+    z_squared = f"{NormalDist().inv_cdf((1 + confidence) / 2) ** 2}D"
+    spread = f"sqrt({z_squared} * (n_won / n_leads * (n_leads - n_won) + {z_squared} / 4))"
+    low, high = (f"(n_won + {z_squared} / 2 {sign} {spread}) / (n_leads + {z_squared})" for sign in "-+")
+    verdict = """CASE WHEN n_won > 0 AND low > company_won / company_leads THEN 'above'
+                      WHEN n_won < n_leads AND high < company_won / company_leads THEN 'below'
+                      ELSE 'unclear' END"""
+    return (
+        _with_company_counts(leads)
+        .withColumns({"low": F.expr(low), "high": F.expr(high)})
+        .selectExpr(
+            "lead_source",
+            "n_leads AS total_leads",
+            f"{CONVERSION_RATE} AS conversion_rate_pct",
+            "CAST(100 * low AS DECIMAL(18, 1)) AS rate_low_pct",
+            "CAST(100 * high AS DECIMAL(18, 1)) AS rate_high_pct",
+            f"{verdict} AS versus_company",
+        )
+        .orderBy(F.desc("rate_low_pct"), "lead_source")
+    )
+
+
 def revenue_per_lead(leads: DataFrame) -> DataFrame:
     """Sources ranked by revenue over all their leads; null for a source without any value."""
     return (

@@ -11,13 +11,14 @@ from leadfunnel.functions.dates import month_label, month_number
 from leadfunnel.functions.labels import response_bucket, standard_spelling
 from leadfunnel.operators.lookup import Lookup
 from leadfunnel.operators.ranking import cumulative_counts, twice_the_median
-from leadfunnel.schema import HOURS, LEADS
+from leadfunnel.schema import HOURS, LEADS, SOURCES, STAGES
 from leadfunnel.sources.scratch import checkpointed
 
 
 def standardize_categories(raw: DataFrame) -> DataFrame:
     """Trim and title-case source and stage, so that "  social media" and "SOCIAL MEDIA" are one value."""
-    return raw.withColumns({name: standard_spelling(F.col(name)) for name in ("lead_source", "sales_stage")})
+    categories = {"lead_source": SOURCES, "sales_stage": STAGES}
+    return raw.withColumns({name: standard_spelling(F.col(name), usual) for name, usual in categories.items()})
 
 
 def nullify_invalid_deal_values(raw: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """How single leads move through the funnel over time.
 
 These operators need each lead's entries in order, and one catch-all lead may hold a third of the history. So
-no window here sees a lead's raw entries together: they are first collapsed per stage, or per stage and day,
-which leaves any lead with few rows.
+no task sees a lead's raw entries together: they are first collapsed per stage, or per stage and day, which
+leaves any lead with few rows.
 """
 
 from __future__ import annotations
@@ -12,9 +12,13 @@ from pyspark.sql import functions as F
 
 from leadfunnel.functions.arithmetic import ratio
 from leadfunnel.functions.labels import is_won
+from leadfunnel.operators.stage_numbers import StageNumbers
 from leadfunnel.schema import CLOSED_ORDER
 from leadfunnel.sources.scratch import checkpointed
 
+# An open lead has stalled once it hasn't moved for longer than this.
+MAX_IDLE_DAYS = 30
+
 # History ids are unique, so a block of consecutive ids has at most this many rows.
 _IDS_PER_BLOCK = 4_000_000
 
@@ -26,16 +30,12 @@ def time_in_stage(history: DataFrame) -> DataFrame:
     Lost leads have no exit date, so they count as stalled and stay out of the mean. Nothing advances or stalls
     from the closing stage on.
     """
-    entered = history.groupBy("lead_id", "stage", "stage_order").agg(F.min("entry_date").alias("entered"))
-    higher_stages = (
-        Window.partitionBy("lead_id")
-        .orderBy(F.col("stage_order").cast("int").desc())
-        .rangeBetween(Window.unboundedPreceding, -1)
-    )
-    advanced = F.min(F.struct("stage_order", "entered")).over(higher_stages)["entered"]
+    numbers = StageNumbers(history)
+    by_name = numbers.shared_entries().groupBy("lead_id", "stage_order", "stage")
     is_open = f"stage_order < {CLOSED_ORDER}"
     return (
-        entered.withColumn("days", F.when(F.expr(is_open), F.datediff(advanced, "entered")))
+        numbers.with_names(numbers.spans(), by_name.agg(F.min("entry_date").alias("name_entered")))
+        .withColumn("days", F.expr(f"if({is_open}, datediff(next_entry_date, nvl(name_entered, entry_date)), NULL)"))
         .groupBy("stage", "stage_order")
         .agg(
             F.expr("count(*) AS leads_entered"),
@@ -46,29 +46,34 @@ def time_in_stage(history: DataFrame) -> DataFrame:
     )
 
 
-def current_entries(history: DataFrame) -> DataFrame:
-    """Each lead's last entry, which may be a step back, and the `furthest_order` it ever reached."""
-    return (
+def open_leads(leads: DataFrame, history: DataFrame) -> DataFrame:
+    """The unconverted leads that have history but never closed, each with its last entry.
+
+    The entry is given as `stage_order` and `entry_date`, and may be a step back. `idle_days` have passed since,
+    as of the history's latest day.
+    """
+    # Day and stage number share a bigint, the number in its last byte, so that one hashed maximum finds both.
+    last_entry = "max(shiftleft(bigint(unix_date(entry_date)), 8) + stage_order + 128)"
+    current = (
         history.groupBy("lead_id")
-        .agg(
-            F.max(F.struct("entry_date", "stage_order", "history_id", "stage")).alias("last"),
-            F.max("stage_order").alias("furthest_order"),
+        .agg(F.expr(f"{last_entry} AS last_entry"), F.max("stage_order").alias("furthest_order"))
+        .where(f"furthest_order < {CLOSED_ORDER}")
+        .selectExpr(
+            "lead_id",
+            "tinyint((last_entry & 255) - 128) AS stage_order",
+            "date_from_unix_date(int(shiftright(last_entry, 8))) AS entry_date",
         )
-        .select("lead_id", "last.stage", "last.stage_order", "last.entry_date", "furthest_order")
+        .withColumn("idle_days", F.datediff(history.select(F.max("entry_date")).scalar(), "entry_date"))
     )
+    return leads.where(~is_won()).join(current, "lead_id")
 
 
-def stalled_leads(leads: DataFrame, history: DataFrame, max_idle_days: int = 30) -> DataFrame:
-    """The open leads that haven't moved for over `max_idle_days`, as of the history's latest day."""
-    today = history.select(F.max("entry_date")).scalar()
-    idle = (
-        current_entries(history)
-        .withColumn("idle_days", F.datediff(today, "entry_date"))
-        .where(f"furthest_order < {CLOSED_ORDER} AND idle_days > {max_idle_days}")
-    )
+def stalled_leads(leads: DataFrame, history: DataFrame, max_idle_days: int = MAX_IDLE_DAYS) -> DataFrame:
+    """The open leads that haven't moved for over `max_idle_days`, with the stage that they sit in."""
+    stalled = open_leads(leads, history).where(F.col("idle_days") > max_idle_days)
     return (
-        leads.where(~is_won())
-        .join(idle, "lead_id")
+        StageNumbers(history.where(f"stage_order < {CLOSED_ORDER}"))
+        .with_chosen_names(stalled, "max_by(stage, struct(entry_date, history_id))")
         .selectExpr(
             "lead_id", "lead_source", "stage AS current_stage", "entry_date AS last_entry_date", "idle_days"
         )
@@ -114,9 +119,19 @@ def stage_transitions(history: DataFrame, ids_per_block: int = _IDS_PER_BLOCK) -
 
     Skips and steps back count. Entering the same stage again is no move and doesn't restart the clock.
     """
+    numbers = StageNumbers(history)
+    plain_steps = (
+        history.where(~numbers.is_shared())
+        .select("lead_id", "entry_date", "stage_order")
+        .distinct()
+        .withColumn("times", F.lit(1))
+    )
     path = Window.partitionBy("lead_id").orderBy("entry_date", "stage_order", "first_id")
     moves = (
-        _steps_within_blocks(history, ids_per_block)
+        _steps_within_blocks(numbers.shared_entries(), ids_per_block)
+        .unionByName(plain_steps, allowMissingColumns=True)
+        .repartition("lead_id")
+        .withColumns({name: F.coalesce(name, numbers.sole_name()) for name in ("stage", "exit_stage")})
         .withColumn("from_stage", F.coalesce("from_stage", F.lag("exit_stage").over(path)))
         .where("from_stage IS DISTINCT FROM stage")
         .withColumn("days", F.datediff("entry_date", F.lag("entry_date").over(path)))

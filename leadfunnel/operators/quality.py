@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadfunnel.functions.constraints import rules_of
@@ -10,6 +10,7 @@ from leadfunnel.functions.dates import month_label, month_number
 from leadfunnel.functions.labels import is_won, response_bucket
 from leadfunnel.operators.funnel import count_reach, in_funnel_order, with_previous_stage
 from leadfunnel.operators.lookup import Lookup
+from leadfunnel.operators.stage_numbers import StageNumbers
 from leadfunnel.schema import CLOSED_ORDER, CLOSED_STAGE, FIRST_ORDER, LEADS, OUTLIER_HOURS, TableSpec
 from leadfunnel.sources.scratch import checkpointed
 
@@ -117,30 +118,22 @@ def funnel_monotonicity(history: DataFrame) -> DataFrame:
 
 
 def stage_date_violations(history: DataFrame) -> DataFrame:
-    """The stages that a lead first entered before it last entered the next lower stage it has.
-
-    The window sees one row per lead and stage number, so at most 256 rows of any lead.
-    """
-    stages = history.groupBy("lead_id", "stage_order").agg(
-        F.min(F.struct("entry_date", "history_id", "stage")).alias("first"),
-        F.max("entry_date").alias("last_date"),
+    """The stages that a lead first entered before it last entered the next lower stage it has."""
+    numbers = StageNumbers(history)
+    too_early = numbers.spans().where("entry_date < prev_entry_date")
+    return numbers.with_chosen_names(too_early, "min_by(stage, struct(entry_date, history_id))").select(
+        "lead_id", "stage", "stage_order", "entry_date", "prev_entry_date"
     )
-    in_order = Window.partitionBy("lead_id").orderBy("stage_order")
-    return stages.select(
-        "lead_id",
-        "first.stage",
-        "stage_order",
-        "first.entry_date",
-        F.lag("last_date").over(in_order).alias("prev_entry_date"),
-    ).where("entry_date < prev_entry_date")
 
 
 def final_stage_reconciliation(leads: DataFrame, history: DataFrame) -> DataFrame:
     """The leads whose final stage or outcome disagrees with the furthest funnel stage in their history."""
+    in_funnel = history.where(F.col("stage_order").between(FIRST_ORDER, CLOSED_ORDER))
+    highest = in_funnel.groupBy("lead_id").agg(F.max("stage_order").alias("stage_order"))
     furthest = (
-        history.where(F.col("stage_order").between(FIRST_ORDER, CLOSED_ORDER))
-        .groupBy("lead_id")
-        .agg(F.max(F.struct("stage_order", "stage"))["stage"].alias("history_stage"))
+        StageNumbers(in_funnel)
+        .with_chosen_names(highest, "max(stage)")
+        .selectExpr("lead_id", "stage AS history_stage")
     )
     history_stage = F.col("history_stage")
     problems = [

@@ -73,6 +73,35 @@ def source_mix_by_month(leads: DataFrame) -> DataFrame:
     )
 
 
+def monthly_rate_breakdown(leads: DataFrame) -> DataFrame:
+    """Split the gap between each month's conversion rate and the overall rate into two causes, in points.
+
+    The mix effect is the gap that the month would show if every combination of source and response bucket
+    converted at its overall rate. The rest is performance: like leads converting better or worse that month.
+    """
+    segment = "PARTITION BY lead_source, response_bucket"
+    return (
+        totals(leads, "month_num", "month", "lead_source", "response_bucket")
+        .withColumn("usual_rate", F.expr(f"sum(n_won) OVER ({segment}) / sum(n_leads) OVER ({segment})"))
+        .groupBy("month_num", "month")
+        .agg(
+            F.expr("sum(n_leads) AS n_leads"),
+            F.expr("sum(n_won) AS n_won"),
+            F.expr("sum(n_leads * usual_rate) / sum(n_leads) AS expected_rate"),
+        )
+        .withColumn("overall_rate", F.expr("sum(n_won) OVER () / sum(n_leads) OVER ()"))
+        .selectExpr(
+            "month_num",
+            "month AS month_label",
+            "n_leads AS total_leads",
+            f"{CONVERSION_RATE} AS conversion_rate_pct",
+            "100 * (expected_rate - overall_rate) AS mix_effect_pts",
+            "100 * (n_won / n_leads - expected_rate) AS performance_effect_pts",
+        )
+        .orderBy("month_num", "month_label")
+    )
+
+
 def rolling_lead_volume(leads: DataFrame) -> DataFrame:
     """Leads per source and day, with totals and conversion over the trailing 7 and 28 calendar days.
 

@@ -100,12 +100,9 @@ FULL_DATA = View(
         SELECT lead_id, entry_date AS close_date, count(*) AS closes
         FROM {{history}} WHERE stage = '{CLOSED_STAGE}' GROUP BY ALL
     ),
-    pairings AS (
-        SELECT lead_id, funnel_start_date, close_date, coalesce(starts, 1) * coalesce(closes, 1) AS copies
-        FROM starts FULL JOIN closes USING (lead_id)
-    ),
     dated AS (
-        SELECT * FROM {{leads}} LEFT JOIN pairings USING (lead_id)
+        SELECT *, coalesce(starts, 1) * coalesce(closes, 1) AS copies
+        FROM {{leads}} LEFT JOIN starts USING (lead_id) LEFT JOIN closes USING (lead_id)
     ),
     batches AS (
         SELECT *, 0 AS made FROM dated
@@ -120,7 +117,7 @@ FULL_DATA = View(
            if(response_hours <= {FAST_HOURS}, '{SEGMENT_SPEEDS[0]}', '{SEGMENT_SPEEDS[1]}') AS response_speed,
            funnel_start_date, close_date, datediff(close_date, funnel_start_date) AS days_to_close
     FROM batches
-    LATERAL VIEW explode(array_repeat(0, int(least(coalesce(copies, 1) - made, {_COPIES_PER_BATCH})))) copy
+    LATERAL VIEW explode(array_repeat(0, int(least(copies - made, {_COPIES_PER_BATCH})))) copy
     """,
     lead_total="count(DISTINCT lead_id)",
 )

@@ -2,6 +2,7 @@
 
 Under the output folder, in the order of the steps:
 
+    export_files                which files the export consisted of
     screened_leads              the cleaned export, with the reason why a row can't be stored
     quarantine                  the rows that can't
     sales_leads.parquet         the latest storable row of each lead
@@ -23,10 +24,10 @@ from leadfunnel.operators.views import SOURCE_PERFORMANCE
 from leadfunnel.plans.concurrency import run_together
 from leadfunnel.plans.publish import publish_views
 from leadfunnel.plans.validate import Period, validate
-from leadfunnel.schema import HISTORY, LEADS, STAGE_COLUMNS
+from leadfunnel.schema import HISTORY, LEADS, RAW_LEADS, STAGE_COLUMNS
 from leadfunnel.sources.catalog import create_namespace, quoted, register_table
 from leadfunnel.sources.folders import Folder
-from leadfunnel.sources.tables import read_events, read_raw_leads
+from leadfunnel.sources.tables import read_events, read_raw_leads, table_files
 
 
 def raw_to_dashboard(
@@ -38,6 +39,7 @@ def raw_to_dashboard(
     output folder of its own; the tables and views in `namespace` then move over to it.
     """
     output, raw = Folder(spark, output_dir), read_raw_leads(spark, input_dir)
+    _require_same_export(table_files(spark, input_dir, RAW_LEADS), output)
     screened = output.write_once("screened_leads", lambda: screen_leads(clean_leads(raw)))
     _, leads = run_together(
         spark,
@@ -57,6 +59,16 @@ def raw_to_dashboard(
     return performance.join(_stages_passed(leads), "lead_source")
 
 
+def _require_same_export(files: DataFrame, output: Folder) -> None:
+    """Record the export's files, and refuse to resume on others: finished steps would ignore them."""
+    if not output.has("export_files"):
+        output.write("export_files", files)
+        return
+    recorded = output.read("export_files")
+    if not files.subtract(recorded).union(recorded.subtract(files)).isEmpty():
+        raise ValueError(f"{output.root} was started from other input; give this export a folder of its own")
+
+
 def _history_of(leads: DataFrame, raw: DataFrame, events: DataFrame) -> DataFrame:
     """Final stages come from the kept leads, but contact dates from the export, where none is derived."""
     facts = leads.select("lead_id", "sales_stage").unionByName(

@@ -6,6 +6,7 @@ table or the new one and never a mix. Only one job may write to a table at a tim
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -43,10 +44,10 @@ def monthly_table(store: Folder) -> VersionedTable:
     return VersionedTable(store.child("monthly_trend"), _MONTHLY_SCHEMA, _MONTH)
 
 
-def seed(table: VersionedTable, rows: DataFrame) -> None:
-    """Start a table as a copy of `rows`, unless it has been started before."""
+def seed(table: VersionedTable, read_rows: Callable[[], DataFrame]) -> None:
+    """Start a table as a copy of existing rows, unless it has been started before."""
     if table.latest_version() is None:
-        table.replace(rows, 0)
+        table.replace(read_rows(), 0)
 
 
 def merge_lead_export(raw: DataFrame, store: Folder) -> DataFrame:
@@ -56,7 +57,7 @@ def merge_lead_export(raw: DataFrame, store: Folder) -> DataFrame:
     """
     table = lead_table(store)
     version = _current_version(table) + 1
-    screened = screen_leads(clean_leads(raw))
+    screened = staged(screen_leads(clean_leads(raw)), "screened")
     _quarantine(store, LEADS.name, version, rejected(screened))
     table.replace(upsert_leads(table.read(), latest_per_lead(accepted(screened))), version)
     return table.read().drop("replaced")

@@ -61,6 +61,30 @@ SOURCE_INDEX_SQL = f"""
 """
 
 
+def source_rate_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How sure each source's conversion rate is, and whether it really differs from the company's."""
+    return channels.source_rate_intervals(read_leads(spark, data_dir))
+
+
+SOURCE_RATE_INTERVALS_SQL = f"""
+    WITH sources AS (
+        SELECT lead_source, count(*) AS n, {sql.RATE} AS conversion_rate_pct, {sql.WINS} / n AS rate,
+               sum({sql.WINS}) OVER () / sum(count(*)) OVER () AS company_rate
+        FROM sales_leads GROUP BY 1
+    ),
+    roots AS (
+        SELECT *, 1.959963984540054 ** 2 / n AS k, sqrt(k * k + 4 * k * rate * (1 - rate)) AS gap,
+               (2 * rate + k - gap) / (2 + 2 * k) AS low, (2 * rate + k + gap) / (2 + 2 * k) AS high
+        FROM sources
+    )
+    SELECT lead_source, n AS total_leads, conversion_rate_pct, (100 * low)::DECIMAL(18, 1) AS rate_low_pct,
+           (100 * high)::DECIMAL(18, 1) AS rate_high_pct,
+           CASE WHEN (rate - company_rate) ** 2 <= k * company_rate * (1 - company_rate) THEN 'unclear'
+                WHEN rate > company_rate THEN 'above' ELSE 'below' END AS versus_company
+    FROM roots
+"""
+
+
 def revenue_per_lead(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sources ranked by the revenue they bring per lead, not only per conversion."""
     return channels.revenue_per_lead(read_leads(spark, data_dir))

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadfunnel.models import buckets, budget, close_probability, forecast, response_decay
+from leadfunnel.models import buckets, budget, close_probability, forecast, open_deals, response_decay
 from leadfunnel.models.conversion import score_leads
 from leadfunnel.models.deal_value import estimate_deal_values
 from leadfunnel.operators import sketches
@@ -42,6 +42,11 @@ def stage_close_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     return close_probability.stage_close_probability(read_leads(spark, data_dir), read_history(spark, data_dir))
 
 
+def open_deal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closes and revenue to expect from the leads that are still moving, per source and stage."""
+    return open_deals.open_deal_forecast(read_leads(spark, data_dir), read_history(spark, data_dir))
+
+
 def response_decay_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit per source how the odds of conversion fall as the first response is delayed."""
     return response_decay.response_decay_fit(read_leads(spark, data_dir))

@@ -13,7 +13,7 @@ from leadfunnel.sources.tables import read_events, read_history, read_leads, rea
 
 def _store_with_leads(spark: SparkSession, data_dir: str) -> Folder:
     store = new_folder(spark, "store")
-    maintain.seed(maintain.lead_table(store), read_leads(spark, data_dir))
+    maintain.seed(maintain.lead_table(store), lambda: read_leads(spark, data_dir))
     return store
 
 
@@ -57,7 +57,7 @@ REFRESH_MONTHLY_TREND_SQL = f"""
 def append_stage_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the feed's new stage entries to the history once each, with fresh ids and without orphans."""
     store = new_folder(spark, "store")
-    maintain.seed(maintain.history_table(store), read_history(spark, data_dir))
+    maintain.seed(maintain.history_table(store), lambda: read_history(spark, data_dir))
     known = read_leads(spark, data_dir).select("lead_id").union(read_raw_leads(spark, data_dir).select("lead_id"))
     return maintain.append_stage_history(read_events(spark, data_dir), known, store)
 

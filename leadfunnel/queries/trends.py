@@ -56,6 +56,11 @@ def source_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 SOURCE_MIX_BY_MONTH_SQL = "SELECT month_num, month, lead_source, count(*) AS leads FROM sales_leads GROUP BY ALL"
 
 
+def monthly_rate_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a month converted worse because of its mix of sources and speeds, or because like leads did."""
+    return trends.monthly_rate_breakdown(read_leads(spark, data_dir))
+
+
 def rolling_lead_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's daily leads, with trailing 7-day and 28-day totals and conversion rate."""
     return trends.rolling_lead_volume(read_leads(spark, data_dir))

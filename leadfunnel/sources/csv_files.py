@@ -19,6 +19,7 @@ SKIPPED, INVALID, VALID = "skipped", "invalid", "valid"
 
 # A quoted field with doubled inner quotes, or a bare one without quotes and commas. Nothing backtracks.
 _FIELD = r'(?:(?:"[^"]*+")++|[^",]*+)'
+_DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 # How a filled field of each type must be written.
 _FORMATS = {
@@ -52,16 +53,16 @@ def parse_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
         .when(_matches(line, f"{_FIELD}(?:,{_FIELD})*+"), "line:field_count")
         .otherwise("line:quoting")
     )
-    as_text = ", ".join(f"{name} STRING" for name in names)
-    fields = F.when(F.col("shape") == VALID, F.from_csv(line, as_text, {"escape": '"'}))
-    text = {name: F.expr(f"nullif(fields.{name}, '')") for name in names}
+    as_text = ", ".join(f"{name}_text STRING" for name in names)
+    fields = F.from_csv(F.when(F.col("shape") == VALID, line), as_text, _DOUBLED_QUOTES)
+    text = {name: F.col(f"{name}_text") for name in names}
 
     rules = [Rule(name, "format", text[name].isNotNull() & F.isnull(name)) for name in _formatted(spec)]
     rules += rules_of(spec, text)
     reason = F.when(F.col("shape") == VALID, rejection_reason(rules)).otherwise(F.nullif("shape", F.lit(SKIPPED)))
     return (
         lines.withColumn("shape", shape)
-        .withColumn("fields", fields)
+        .select("*", F.inline(F.array(fields)))
         .withColumns({name: _typed(text[name], data_type) for name, data_type in spec.types.items()})
         .withColumn("reason", reason)
         .selectExpr(*lines.columns, f"if(reason IS NULL, shape, '{INVALID}') AS status", "reason", *names)

@@ -44,13 +44,20 @@ def stream_table(
     spark: SparkSession, data_dir: str, spec: TableSpec, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read a table's files as they arrive, optionally only so many in each micro-batch."""
-    reader = spark.readStream.schema(spec.ddl)
+    # By default the source ignores a file that is a week older than the newest, such as a late, copied export.
+    reader = spark.readStream.schema(spec.ddl).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source refuses the plain path of a single file, but takes a pattern that matches it.
     return reader.parquet(posixpath.join(data_dir, f"{{{spec.dataset}}}"))
 
 
+def table_files(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
+    """The path, length and modification time of each of a table's files. Their content isn't read."""
+    files = spark.read.format("binaryFile").load(table_path(data_dir, spec))
+    return files.selectExpr("path", "length", "modificationTime AS modified_at")
+
+
 def table_in_sql(data_dir: str, spec: TableSpec) -> str:
     """How Spark SQL names a table of a data folder without a catalog entry."""
     return quoted("parquet", table_path(data_dir, spec))

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from leadfunnel.sources.folders import Folder
 
-# A version may be stored in both forms. The full one sorts later and so takes precedence.
 _CHANGES, _FULL = "changes", "full"
 
 # An upsert rewrites the table in full once a read would have to combine more versions than this.
@@ -35,14 +34,11 @@ class VersionedTable:
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table's rows now, or as they were at version `as_of`."""
-        spark, parts = self.folder.spark, self._parts(as_of)
+        parts = self._parts(as_of)
         if not parts:
-            return spark.createDataFrame([], self.schema).limit(0)
-        rows = spark.read.schema(f"{self.schema}, _version BIGINT, _deleted BOOLEAN").parquet(*parts)
-        if self.key and len(parts) > 1:
-            age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
-            rows = rows.withColumn("_age", age).where("_age = 1 AND _deleted IS NOT TRUE")
-        return rows.drop("_version", "_deleted", "_age")
+            return self.folder.spark.createDataFrame([], self.schema).limit(0)
+        rows = self._read_parts(parts)
+        return (self._current(rows) if self.key and len(parts) > 1 else rows).drop("_version", "_deleted")
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make `rows` the whole table."""
@@ -54,14 +50,22 @@ class VersionedTable:
 
     def upsert(self, rows: DataFrame, version: int, delete_where: str = "false") -> None:
         """Add or replace one row per key, or delete the key where the row meets the SQL condition."""
-        changes = rows.withColumn("_deleted", F.expr(f"({delete_where}) IS TRUE"))
-        earlier_parts = len(self._parts(version - 1))
-        if earlier_parts == 0:
+        changes = rows.selectExpr("*", f"{version}L AS _version", f"({delete_where}) IS TRUE AS _deleted")
+        earlier = self._parts(version - 1)
+        if not earlier:
             self.replace(changes.where("NOT _deleted"), version)
-            return
-        self._write(changes, version, _CHANGES)
-        if earlier_parts >= MAX_VERSIONS_PER_READ:
-            self.replace(self.read(), version)
+        elif len(earlier) < MAX_VERSIONS_PER_READ:
+            self._write(changes, version, _CHANGES)
+        else:
+            self.replace(self._current(self._read_parts(earlier).unionByName(changes)), version)
+
+    def _read_parts(self, parts: list[str]) -> DataFrame:
+        return self.folder.spark.read.schema(f"{self.schema}, _version BIGINT, _deleted BOOLEAN").parquet(*parts)
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        """Each key's newest row, unless that deletes it. A key has at most one row per version."""
+        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
+        return rows.withColumn("_age", age).where("_age = 1 AND _deleted IS NOT TRUE").drop("_age")
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         latest = self.latest_version()

@@ -9,7 +9,7 @@ from leadfunnel.functions.dates import utc_hour
 from leadfunnel.functions.labels import standard_spelling
 from leadfunnel.functions.stages import parse_stage, stage_name
 from leadfunnel.operators.funnel import in_funnel_order, with_dropoff
-from leadfunnel.schema import CLOSED_ORDER, GENERATED_ORDER, LOST, WON
+from leadfunnel.schema import CLOSED_ORDER, GENERATED_ORDER, LOST, SOURCES, WON
 from leadfunnel.sources.folders import Folder
 from leadfunnel.sources.versioned import VersionedTable
 from leadfunnel.streaming.job import StreamJob, first_sightings
@@ -26,7 +26,9 @@ class LiveFunnel(StreamJob):
         self.table = VersionedTable(output.child("funnel"), self._SCHEMA)
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        return first_sightings(_stage_changes(stream).select("lead_id", "stage_order"))
+        at_stage = [f"stage_order = {order}" for order in range(CLOSED_ORDER + 1)]
+        arrivals = first_sightings(_stage_changes(stream), ["lead_id"], at_stage)
+        return arrivals.selectExpr("tinyint(condition) AS stage_order")
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         so_far = self.table.read(batch_id - 1).select("stage_order", "leads_reached")
@@ -54,13 +56,11 @@ class HourlyLeadVolume(StreamJob):
 
     def changes(self, stream: DataFrame) -> DataFrame:
         generated = _stage_changes(stream).where(f"stage_order = {GENERATED_ORDER} AND event_time IS NOT NULL")
-        return first_sightings(
-            generated.select(
-                utc_hour(F.col("event_time")).alias("hour_start"),
-                standard_spelling(F.col("lead_source")).alias("lead_source"),
-                "lead_id",
-            )
-        )
+        keys = {
+            "hour_start": utc_hour(F.col("event_time")),
+            "lead_source": standard_spelling(F.col("lead_source"), SOURCES),
+        }
+        return first_sightings(generated.withColumns(keys), [*self._KEY, "lead_id"])
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         so_far = self.table.read(batch_id - 1).selectExpr(*self._KEY, "leads", "0 AS added")

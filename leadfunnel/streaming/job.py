@@ -8,7 +8,7 @@ before the shuffle, so a lead or source with a third of the feed doesn't overloa
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,18 +67,21 @@ class StreamJob(ABC):
         return self.result()
 
 
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, once, in the micro-batch in which it first arrives.
+def first_sightings(stream: DataFrame, key: Sequence[str], conditions: Sequence[str] = ("true",)) -> DataFrame:
+    """Each key once per SQL condition, in the micro-batch in which one of its rows first meets that condition.
 
-    Streaming `dropDuplicates` would shuffle all copies of a row to one task. This instead remembers the first
-    and last batch that held the row, by the batch's start time, which Spark keeps when it repeats a batch.
+    `condition` holds its position in `conditions`. Streaming `dropDuplicates` would shuffle all rows of a key
+    to one task. This instead remembers per key when each condition was first met, by the start time of the
+    batch, which Spark keeps when it repeats one.
     """
+    first_met = ", ".join(f"min(if({condition}, batch_time, NULL))" for condition in conditions)
     return (
         stream.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
-        .where("is_new")
-        .drop("is_new")
+        .groupBy(*key)
+        .agg(F.expr(f"array({first_met}) AS times"), F.max("batch_time").alias("this_batch"))
+        .selectExpr(*key, "this_batch", "posexplode(times) AS (condition, first_met)")
+        .where("first_met = this_batch")
+        .select(*key, "condition")
     )
 
 
