@@ -1,6 +1,6 @@
 """Exact sums and quotients, as Spark SQL text that serves DataFrame code and stored views alike.
 
-Floating point turns 23 of 80 into 28.7%, and decimal division rounds once on its own before we round again.
+Floating point turns 23 of 80 into 28.7%, and a decimal quotient would be rounded twice.
 Here a quotient is instead cut off one digit past the wanted scale by integer division. That digit decides the
 rounding, half away from zero, whatever the size of the counts.
 """

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from leadfunnel.schema import TableSpec
 
+# The reason given for a history entry whose lead doesn't exist.
+UNKNOWN_LEAD = "lead_id:foreign_key"
+
 
 class Rule(NamedTuple):
     """A named demand on one column, with the condition under which a row breaks it."""

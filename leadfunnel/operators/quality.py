@@ -1,4 +1,4 @@
-"""Data-quality checks. Each returns its evidence as a DataFrame, for a person to read or a job to judge."""
+"""Data-quality checks. Each returns its evidence as a DataFrame, for a person to read or a job to act on."""
 
 from __future__ import annotations
 

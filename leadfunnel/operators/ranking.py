@@ -7,22 +7,25 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadfunnel.sources.scratch import staged
+from leadfunnel.sources.folders import Folder
+from leadfunnel.sources.scratch import new_folder
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
+def number_rows(
+    rows: DataFrame, order: Sequence[str], name: str, after: int = 0, work: Folder | None = None
+) -> DataFrame:
     """Add a column that counts the rows from `after` + 1, without gaps, in ascending `order`.
 
     The rows are range-partitioned and numbered within each partition, and the partitions are then offset by
-    the sizes of those before them. Range boundaries come from a sample, so the sorted rows are stored first:
-    recomputing them after the loss of an executor could otherwise move rows between partitions.
+    the sizes of those before them. Range boundaries come from a sample, so the sorted rows are stored first, in
+    `work` or a new shared folder: sorting them a second time could move rows between partitions.
     `order` should be unique, or else equal rows all go to one partition.
     """
-    placed = staged(
+    placed = (work or new_folder(rows.sparkSession, "numbering")).write(
+        f"sorted_for_{name}",
         rows.orderBy(*order).selectExpr(
             "*", "spark_partition_id() AS _partition", "monotonically_increasing_id() AS _serial"
         ),
-        "sorted",
     )
     shifts = (
         placed.groupBy("_partition")

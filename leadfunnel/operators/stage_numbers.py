@@ -6,9 +6,12 @@ nearly always stands for one name, so only the entries of the few numbers that n
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Up to this many stage numbers, each can have columns of its own in an aggregate per lead.
+_MAX_PIVOTED = 12
+
 
 class StageNumbers:
     """The stage numbers that a history uses, and their names. Being tinyints, there are at most 256."""
@@ -61,9 +64,20 @@ class StageNumbers:
         """One row per lead and stage number, with its first `entry_date` there and those of its neighbours.
 
         `prev_entry_date` is the lead's last entry at the next lower number it has, and `next_entry_date` its
-        first at the next higher one. Each lead crosses the shuffle as one row with two dates per number.
+        first at the next higher one.
         """
-        orders, no_date = list(self._sole_names) or [0], "CAST(NULL AS DATE)"
+        if 0 < len(self._sole_names) <= _MAX_PIVOTED:
+            return self._pivoted_spans()
+        in_order = Window.partitionBy("lead_id").orderBy("stage_order")
+        return self._history.groupBy("lead_id", "stage_order").agg(
+            F.min("entry_date").alias("entry_date"),
+            F.lag(F.max("entry_date")).over(in_order).alias("prev_entry_date"),
+            F.lead(F.min("entry_date")).over(in_order).alias("next_entry_date"),
+        )
+
+    def _pivoted_spans(self) -> DataFrame:
+        """The same with one shuffle instead of two, of a single row per lead that has two dates per number."""
+        orders, no_date = list(self._sole_names), "CAST(NULL AS DATE)"
         firsts = [f"min(if(stage_order = {order}, entry_date, NULL))" for order in orders]
         lasts = [f"max(if(stage_order = {order}, entry_date, NULL))" for order in orders]
         spans = (

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +14,10 @@ from leadfunnel.sources.folders import Folder
 
 _ACTIONS_AT_ONCE = 8
 
+T = TypeVar("T")
 
-def run_together[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
+
+def run_together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """The results of all steps, in order. If one fails, the others finish before its error is raised."""
     with ThreadPoolExecutor(_ACTIONS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadfunnel.functions.constraints import UNKNOWN_LEAD
 from leadfunnel.operators.history import ENTRY_ORDER
 from leadfunnel.operators.lookup import Lookup
 from leadfunnel.operators.quality import unknown_leads
@@ -23,7 +24,7 @@ from leadfunnel.schema import HISTORY, LEADS, TableSpec
 from leadfunnel.sources.catalog import create_namespace, register_table
 from leadfunnel.sources.csv_files import INVALID, VALID, read_delivery
 from leadfunnel.sources.folders import Folder
-from leadfunnel.sources.scratch import staged
+from leadfunnel.sources.scratch import work_folder
 
 KEY_CONFLICT, REPEAT, ORPHAN, LOADED = "key_conflict", "repeat", "orphan", "loaded"
 
@@ -39,9 +40,8 @@ class Load:
 
 def load_leads(csv_path: str, output: Folder) -> Load:
     """Load lead files. Lines that share a lead id load once if they agree, and not at all if they don't."""
-    lines = _parse(csv_path, LEADS, output)
-    records = _resolve_keys(lines, LEADS)
-    return _store(LEADS, lines, records, _loaded(records), output)
+    with work_folder(output.spark) as work:
+        return _load(_parse(csv_path, LEADS, work), LEADS, output, work)
 
 
 def load_history(csv_path: str, output: Folder, leads: DataFrame | None = None) -> Load:
@@ -49,9 +49,8 @@ def load_history(csv_path: str, output: Folder, leads: DataFrame | None = None)
 
     If `leads` is given, entries of any other lead are set aside as orphans.
     """
-    lines = _parse(csv_path, HISTORY, output)
-    records = _resolve_keys(lines, HISTORY, leads)
-    return _store(HISTORY, lines, records, _with_all_ids(_loaded(records)), output)
+    with work_folder(output.spark) as work:
+        return _load(_parse(csv_path, HISTORY, work), HISTORY, output, work, leads)
 
 
 def load_database(leads_csv: str, history_csv: str, output: Folder, namespace: str) -> DataFrame:
@@ -60,23 +59,39 @@ def load_database(leads_csv: str, history_csv: str, output: Folder, namespace: s
     Leads go first, because history may only name leads that were loaded.
     """
     create_namespace(output, namespace)
-    leads = load_leads(leads_csv, output)
-    register_table(output, LEADS, namespace)
-    history = load_history(history_csv, output, leads.table)
-    register_table(output, HISTORY, namespace)
+    with work_folder(output.spark) as work:
+        leads, history_lines = run_together(
+            output.spark, lambda: load_leads(leads_csv, output), lambda: _parse(history_csv, HISTORY, work)
+        )
+        register_table(output, LEADS, namespace)
+        history = _load(history_lines, HISTORY, output, work, leads.table)
+        register_table(output, HISTORY, namespace)
     return leads.line_counts.unionByName(history.line_counts)
 
 
-def _parse(csv_path: str, spec: TableSpec, output: Folder) -> DataFrame:
-    return staged(read_delivery(output.spark, csv_path, spec), "lines")
+def _parse(csv_path: str, spec: TableSpec, work: Folder) -> DataFrame:
+    return work.write("lines", read_delivery(work.spark, csv_path, spec))
 
 
-def _valid(lines: DataFrame) -> DataFrame:
-    return lines.where(F.col("status") == VALID)
+def _load(lines: DataFrame, spec: TableSpec, output: Folder, work: Folder, leads: DataFrame | None = None) -> Load:
+    records = work.write("records", _resolve_keys(lines, spec, leads))
+
+    def store_table() -> DataFrame:
+        loaded = records.where(F.col("outcome") == LOADED)
+        keyed = _with_all_ids(loaded, work) if spec is HISTORY else loaded
+        return output.write(spec.dataset, keyed.select(*spec.columns))
+
+    stored = run_together(
+        output.spark,
+        store_table,
+        lambda: output.child("quarantine").write(spec.name, _quarantined(spec, lines, records)),
+        lambda: output.child("line_counts").write(spec.name, _line_counts(spec, lines, records)),
+    )
+    return Load(*stored)
 
 
-def _loaded(records: DataFrame) -> DataFrame:
-    return records.where(F.col("outcome") == LOADED)
+def _valid(lines: DataFrame) -> DataFrame:
+    return lines.where(F.col("status") == VALID)
 
 
 def _resolve_keys(lines: DataFrame, spec: TableSpec, leads: DataFrame | None = None) -> DataFrame:
@@ -108,16 +123,17 @@ def _resolve_keys(lines: DataFrame, spec: TableSpec, leads: DataFrame | None = N
         records = records.unionByName(keyless.selectExpr("*", "1 AS lines", "false AS conflict"))
     outcome = f"CASE WHEN conflict THEN '{KEY_CONFLICT}' WHEN origin IS NULL THEN '{LOADED}' ELSE '{ORPHAN}' END"
     serial = "monotonically_increasing_id() AS serial"
-    return staged(
-        records.selectExpr(spec.key, "values.*", "origin", "lines", f"{outcome} AS outcome", serial), "records"
-    )
+    return records.selectExpr(spec.key, "values.*", "origin", "lines", f"{outcome} AS outcome", serial)
+
 
+def _with_all_ids(entries: DataFrame, work: Folder) -> DataFrame:
+    """Number the entries without an id on from the highest given one, in the same way on every run.
 
-def _with_all_ids(entries: DataFrame) -> DataFrame:
-    """Number the entries without an id on from the highest given one, in the same way on every run."""
+    `serial` only tells equal entries apart, so that any number of them can be spread over the sort's partitions.
+    """
     highest = entries.selectExpr("greatest(max(history_id), 0)").first()[0]
     unnumbered = entries.where(F.isnull("history_id")).select(*ENTRY_ORDER, "stage", "serial")
-    numbered = number_rows(unnumbered, unnumbered.columns, "history_id", after=highest)
+    numbered = number_rows(unnumbered, unnumbered.columns, "history_id", after=highest, work=work)
     given = entries.where(F.isnotnull("history_id"))
     return given.select(*HISTORY.columns).union(numbered.select(*HISTORY.columns))
 
@@ -128,7 +144,7 @@ def _quarantined(spec: TableSpec, lines: DataFrame, records: DataFrame) -> DataF
     conflicting = conflicts.join(_valid(lines), "left_semi").selectExpr(
         "file", "line_text", f"'{KEY_CONFLICT}'", f"'{spec.key}:primary_key'"
     )
-    orphans = records.where(F.col("outcome") == ORPHAN).selectExpr("origin.*", "outcome", "'lead_id:foreign_key'")
+    orphans = records.where(F.col("outcome") == ORPHAN).selectExpr("origin.*", "outcome", f"'{UNKNOWN_LEAD}'")
     return invalid.union(conflicting).union(orphans)
 
 
@@ -142,13 +158,3 @@ def _line_counts(spec: TableSpec, lines: DataFrame, records: DataFrame) -> DataF
         .groupBy(F.lit(spec.name).alias("table_name"), "outcome")
         .agg(F.sum("lines").alias("line_count"))
     )
-
-
-def _store(spec: TableSpec, lines: DataFrame, records: DataFrame, rows: DataFrame, output: Folder) -> Load:
-    stored = run_together(
-        output.spark,
-        lambda: output.write(spec.dataset, rows.select(*spec.columns)),
-        lambda: output.child("quarantine").write(spec.name, _quarantined(spec, lines, records)),
-        lambda: output.child("line_counts").write(spec.name, _line_counts(spec, lines, records)),
-    )
-    return Load(*stored)

@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadfunnel.functions.constraints import UNKNOWN_LEAD
 from leadfunnel.operators.cleaning import accepted, clean_leads, rejected, screen_leads
 from leadfunnel.operators.history import ENTRY_ORDER, unrecorded_entries
 from leadfunnel.operators.merge import UNCHANGED, UPDATED, latest_per_lead, upsert_leads
@@ -20,7 +21,7 @@ from leadfunnel.operators.totals import CONVERSION_RATE, REVENUE_OR_ZERO, totals
 from leadfunnel.plans.concurrency import run_together
 from leadfunnel.schema import HISTORY, LEADS, MONEY_TOTAL
 from leadfunnel.sources.folders import Folder
-from leadfunnel.sources.scratch import staged
+from leadfunnel.sources.scratch import work_folder
 from leadfunnel.sources.versioned import VersionedTable
 
 _MONTH = ("month_num", "month")
@@ -57,9 +58,13 @@ def merge_lead_export(raw: DataFrame, store: Folder) -> DataFrame:
     """
     table = lead_table(store)
     version = _current_version(table) + 1
-    screened = staged(screen_leads(clean_leads(raw)), "screened")
-    _quarantine(store, LEADS.name, version, rejected(screened))
-    table.replace(upsert_leads(table.read(), latest_per_lead(accepted(screened))), version)
+    with work_folder(store.spark) as work:
+        screened = work.write("screened", screen_leads(clean_leads(raw)))
+        run_together(
+            store.spark,
+            lambda: table.replace(upsert_leads(table.read(), latest_per_lead(accepted(screened))), version),
+            lambda: _quarantine(store, LEADS.name, version, rejected(screened)),
+        )
     return table.read().drop("replaced")
 
 
@@ -71,18 +76,18 @@ def append_stage_history(events: DataFrame, leads: DataFrame, store: Folder) ->
     table = history_table(store)
     version, stored = _current_version(table) + 1, table.read()
     known = leads.select("lead_id").distinct().withColumn("known", F.lit(True))
-    entries, highest_id = run_together(
-        store.spark,
-        lambda: staged(unrecorded_entries(events, stored).join(known, "lead_id", "left"), "entries"),
-        lambda: stored.selectExpr("greatest(max(history_id), 0)").first()[0],
-    )
-    orphans = entries.where(F.isnull("known")).selectExpr("* EXCEPT (known)", "'lead_id:foreign_key' AS reason")
-    _, numbered = run_together(
-        store.spark,
-        lambda: _quarantine(store, HISTORY.name, version, orphans),
-        lambda: number_rows(entries.where("known").drop("known"), ENTRY_ORDER, "history_id", after=highest_id),
-    )
-    table.append(numbered, version)
+    with work_folder(store.spark) as work:
+        entries, highest_id = run_together(
+            store.spark,
+            lambda: work.write("entries", unrecorded_entries(events, stored).join(known, "lead_id", "left")),
+            lambda: stored.selectExpr("greatest(max(history_id), 0)").first()[0],
+        )
+        added, orphans = entries.where("known").drop("known"), entries.where(F.isnull("known")).drop("known")
+        run_together(
+            store.spark,
+            lambda: table.append(number_rows(added, ENTRY_ORDER, "history_id", highest_id, work), version),
+            lambda: _quarantine(store, HISTORY.name, version, orphans.withColumn("reason", F.lit(UNKNOWN_LEAD))),
+        )
     return table.read().where(F.col("history_id") > highest_id)
 
 

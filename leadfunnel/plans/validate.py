@@ -22,7 +22,7 @@ from leadfunnel.plans.concurrency import run_together, write_together
 from leadfunnel.schema import LEADS, OUTLIER_HOURS, SOURCES, STAGES
 from leadfunnel.sources.folders import Folder
 
-type Period = tuple[date, date]
+Period = tuple[date, date]
 
 _MAY_BE_MISSING = ("deal_value", "response_bucket")
 _CATEGORY_LISTS = {

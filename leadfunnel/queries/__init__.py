@@ -32,7 +32,7 @@ from leadfunnel.queries import (
     views,
 )
 
-type Query = Callable[[SparkSession, str], DataFrame]
+Query = Callable[[SparkSession, str], DataFrame]
 
 _MODULES = (
     cleaning,

@@ -13,7 +13,7 @@ from leadfunnel.operators import sketches
 from leadfunnel.sources.scratch import new_folder
 from leadfunnel.sources.tables import read_history, read_leads
 
-# Models learn from the leads created before this day and are judged on the rest.
+# Models learn from the leads created before this day and are tested on the rest.
 HOLDOUT_FROM = date(2024, 10, 1)
 
 

@@ -9,6 +9,11 @@ from pyspark.sql import SparkSession
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Lets a task keep a few years of daily sketches, 8 KB each, in memory instead of sorting its input.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
+    # A job runs dozens of small queries. Keep their generated code, and don't record a call site per column.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

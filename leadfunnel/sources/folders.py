@@ -6,6 +6,7 @@ import posixpath
 import uuid
 from collections.abc import Callable
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
@@ -23,6 +24,13 @@ _CSV_OPTIONS = {
 }
 
 
+def file_system(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds `path`, and the path in its fully qualified Hadoop form."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files, files.makeQualified(location)
+
+
 class Folder:
     """A folder on any Hadoop file system that holds one subfolder per named dataset.
 
@@ -33,10 +41,9 @@ class Folder:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
+        self._files, location = file_system(spark, str(root))
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        location = self._hadoop_path(str(root))
-        self._files = location.getFileSystem(spark._jsc.hadoopConfiguration())
-        self.root: str = self._files.makeQualified(location).toString()
+        self.root: str = location.toString()
 
     def path(self, *names: str) -> str:
         """The full location of a dataset or subfolder."""

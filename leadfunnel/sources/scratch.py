@@ -5,10 +5,12 @@ from __future__ import annotations
 import posixpath
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadfunnel.sources.folders import Folder
+from leadfunnel.sources.folders import Folder, file_system
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -35,6 +37,12 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def staged(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute a large result once. As Parquet it is compact, and readers skip the columns they don't need."""
-    return new_folder(rows.sparkSession, purpose).write("rows", rows)
+@contextmanager
+def work_folder(spark: SparkSession) -> Iterator[Folder]:
+    """A new folder for a job's large intermediate tables, which is removed when the block ends."""
+    folder = new_folder(spark, "work")
+    try:
+        yield folder
+    finally:
+        files, location = file_system(spark, folder.root)
+        files.delete(location, True)

@@ -19,7 +19,7 @@ class ResponseAlerts(StreamJob):
     """Keep one alert per lead whose first contact was 'late' or that is still 'uncontacted' past its deadline.
 
     Time is the feed's own: the clock is the latest event time seen. A lead can fall due without any event of
-    its own, so uncontacted leads whose deadline lies ahead are kept in `waiting` and judged again with every
+    its own, so uncontacted leads whose deadline lies ahead are kept in `waiting` and assessed again with every
     batch. That table spans only the response window, so a batch's work doesn't grow with the feed's past.
     """
 
@@ -49,16 +49,16 @@ class ResponseAlerts(StreamJob):
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            judged = self._judge(batch, self.waiting.read(batch_id - 1))
-            self.alerts.upsert(judged, batch_id, delete_where="status IS NULL")
-            self.waiting.replace(judged.where("status IS NULL AND contacted_at IS NULL"), batch_id)
+            assessed = self._assess(batch, self.waiting.read(batch_id - 1))
+            self.alerts.upsert(assessed, batch_id, delete_where="status IS NULL")
+            self.waiting.replace(assessed.where("status IS NULL AND contacted_at IS NULL"), batch_id)
         finally:
             batch.unpersist()
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
-    def _judge(self, batch: DataFrame, waiting: DataFrame) -> DataFrame:
+    def _assess(self, batch: DataFrame, waiting: DataFrame) -> DataFrame:
         """The changed and the waiting leads with their `status`, which is null unless they are in breach."""
         clock = batch.selectExpr("max(unix_micros(latest_event))").first()[0]
         changed = batch.dropna(subset=["lead_id", "generated_at"]).select(*waiting.columns)

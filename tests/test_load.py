@@ -66,7 +66,7 @@ def test_whatever_a_csv_writer_writes_is_read_back(spark, records):
     assert tuples(parsed) == [("valid", *(field or None for field in record)) for record in records]
 
 
-def test_a_very_long_line_is_judged_whole(spark):
+def test_a_very_long_line_is_checked_whole(spark):
     line = 'L1,"{}",2024-01-01,,,,Initial Contact,No,,,'.format('a"",' * 200_000)
     parsed = parse_lines(spark.createDataFrame([(line,), ("," * 200_000,)], "line_text STRING"), LEADS)
     assert tuples(parsed.select("reason")) == [("lead_source:max_length",), ("line:field_count",)]

@@ -148,8 +148,8 @@ def test_rebuilt_history_turns_final_stages_into_a_narrowing_funnel(spark):
 
 
 def test_a_small_source_needs_more_evidence_to_stand_out(spark):
-    outcomes = {"Large": (70, 100), "Poor": (20, 100), "Small": (3, 4)}
-    rows = [lead("L", name, value=1 if n < won else None) for name, (won, size) in outcomes.items() for n in range(size)]
+    outcomes = [("Large", 70, 100), ("Poor", 20, 100), ("Small", 3, 4)]
+    rows = [lead("L", name, value=1 if n < won else None) for name, won, size in outcomes for n in range(size)]
     assert tuples(channels.source_rate_intervals(frame(spark, LEADS, rows))) == [
         ("Large", 100, 70, D("60.4"), D("78.1"), "above"),
         ("Small", 4, 75, D("30.1"), D("95.4"), "unclear"),

@@ -100,6 +100,16 @@ def test_transitions_follow_switches_between_stages_that_share_a_number(spark, t
     assert_matches_sql(transitions, STAGE_TRANSITIONS_SQL, tmp_path)
 
 
+@pytest.mark.parametrize("name", ["time_in_stage", "stage_date_violations", "stage_transitions", "stalled_leads"])
+@pytest.mark.parametrize("orders", [[2] * 50, [*range(-5, 7)] * 60, [*range(-128, 128)] * 3], ids=["1", "12", "256"])
+def test_any_number_of_stage_numbers_may_be_in_use(spark, tmp_path, name, orders):
+    pick = random.Random(2)
+    moves = [(f"L{pick.randrange(200)}", n, pick.randrange(90), f"{n}{pick.choice('aaab')}") for n in orders]
+    add_file(tmp_path, HISTORY, entries(*moves))
+    add_file(tmp_path, LEADS, [lead(f"L{number}") for number in range(200)])
+    assert_matches_sql(QUERIES[name](spark, str(tmp_path)), statement_of(QUERIES[name]), tmp_path)
+
+
 @pytest.mark.parametrize("values", [[4800], [-(10**11), -5, 0, 3, 10**6, 10**11], range(103)])
 def test_top_quartile_is_exact_whatever_the_ties(spark, tmp_path, as_if_large, values):
     add_file(tmp_path, LEADS, [lead(f"L{n}", f"S{n % 7}", value=values[n % len(values)]) for n in range(103)])

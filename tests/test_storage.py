@@ -8,7 +8,7 @@ from types import SimpleNamespace
 import pytest
 
 from leadfunnel.sources import versioned
-from leadfunnel.sources.scratch import new_folder, shared_root
+from leadfunnel.sources.scratch import new_folder, shared_root, work_folder
 from leadfunnel.sources.versioned import VersionedTable
 from tests.comparison import tuples
 from tests.faults import stopped_while_writing
@@ -40,6 +40,15 @@ def test_every_run_gets_a_folder_of_its_own(spark):
     assert new_folder(spark, "job").root != new_folder(spark, "job").root
 
 
+def test_a_work_folder_is_removed_even_if_the_job_fails(spark, rows):
+    neighbour = new_folder(spark, "job")
+    neighbour.write("kept", rows(("a", 1)))
+    with pytest.raises(KeyError), work_folder(spark) as work:
+        work.write("staged", rows(("b", 2)))
+        raise KeyError
+    assert work.names() == [] and neighbour.has("kept")
+
+
 def test_writing_again_replaces_a_dataset_and_keeps_the_earlier_files(spark, output, rows, tmp_path):
     output.write("report", rows(("old", 1)))
     assert tuples(output.write("report", rows(("new", 2)))) == [("new", 2)]
