@@ -103,7 +103,8 @@ def _publish(spark: SparkSession, options: Namespace) -> None:
 
 def _raw_to_dashboard(spark: SparkSession, options: Namespace) -> None:
     """Clean, store, validate and publish a raw export."""
-    _show(raw_to_dashboard(spark, options.data, options.output, options.namespace, options.period))
+    scorecard = raw_to_dashboard(spark, options.data, options.output, options.namespace, options.period)
+    _show(scorecard.orderBy("total_leads", ascending=False))
 
 
 def _nightly(spark: SparkSession, options: Namespace) -> None:

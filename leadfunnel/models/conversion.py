@@ -11,12 +11,11 @@ from __future__ import annotations
 from datetime import date
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadfunnel.functions.labels import is_won, response_band
-from leadfunnel.models.logistic import fit_logistic
+from leadfunnel.models.logistic import fit_logistic, fit_per_source
 from leadfunnel.operators.lookup import Lookup
 from leadfunnel.schema import RESPONSE_BUCKETS
 from leadfunnel.sources.folders import Folder
@@ -89,23 +88,21 @@ def _with_cell(leads: DataFrame) -> DataFrame:
 
 
 def _fit(cells: DataFrame) -> DataFrame:
-    names = list(_FEATURES)
     design = [*(f"double({feature}) AS {name}" for name, feature in _FEATURES.items()), "n_leads", "n_won"]
     pool = cells.groupBy(*_CELL).agg(F.sum("n_leads").alias("n_leads"), F.sum("n_won").alias("n_won"))
-    counts = np.array(sorted(pool.selectExpr(*design).collect()), dtype=float)
-    if not counts.size:
+    pooled_cells = sorted(pool.selectExpr(*design).collect())
+    if not pooled_cells:
         return cells.sparkSession.createDataFrame([], _MODEL_SCHEMA)
-    pooled = fit_logistic(counts[:, :-2], counts[:, -2], counts[:, -1], strength=_POOLED_PENALTY)
 
-    def fit_source(source: pd.DataFrame) -> pd.DataFrame:
-        source = source.sort_values(names)
-        trials, wins = source["n_leads"].to_numpy(), source["n_won"].to_numpy()
-        weights = fit_logistic(source[names].to_numpy(), trials, wins, pooled, _SOURCE_PENALTY)
-        return pd.DataFrame([(source["lead_source"].iloc[0], *weights)])
+    def fit(counts: np.ndarray, prior: np.ndarray | float, penalty: np.ndarray | float) -> np.ndarray:
+        return fit_logistic(counts[:, :-2], counts[:, -2], counts[:, -1], prior, penalty)
 
-    by_source = cells.selectExpr("lead_source", *design).groupBy("lead_source")
+    pooled = fit(np.array(pooled_cells, dtype=float), 0.0, _POOLED_PENALTY)
+    by_source = fit_per_source(
+        cells.selectExpr("lead_source", *design), lambda counts: fit(counts, pooled, _SOURCE_PENALTY), list(_FEATURES)
+    )
     pooled_row = cells.sparkSession.range(1, numPartitions=1).select(F.lit(None), *map(F.lit, pooled.tolist()))
-    return by_source.applyInPandas(fit_source, _MODEL_SCHEMA).union(pooled_row)
+    return by_source.union(pooled_row)
 
 
 def _holdout_quality(cells: DataFrame, model: ConversionModel) -> DataFrame:

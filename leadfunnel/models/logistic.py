@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+
+from leadfunnel.session import shuffle_partitions
 
 _MAX_STEPS = 200
 _TOLERANCE = 1e-11
@@ -14,6 +19,26 @@ _TOLERANCE = 1e-11
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def fit_per_source(counts: DataFrame, fit: Callable[[np.ndarray], np.ndarray], outputs: list[str]) -> DataFrame:
+    """Run `fit` on each source's rows, across the cluster, and return its results as the columns `outputs`.
+
+    `fit` receives all columns but `lead_source` as a matrix of doubles, with NaN for null, and may return NaN
+    for null. The rows are sorted, so the result doesn't depend on the order in which they were shuffled.
+    """
+    inputs = [name for name in counts.columns if name != "lead_source"]
+
+    def fit_source(rows: pa.Table) -> pa.Table:
+        matrix = np.column_stack([rows[name].to_numpy() for name in inputs]).astype(float)
+        results = pa.array(fit(matrix[np.lexsort(matrix.T)]), pa.float64(), from_pandas=True)
+        columns = {name: results.slice(at, 1) for at, name in enumerate(outputs)}
+        return pa.table({"lead_source": rows["lead_source"].slice(0, 1), **columns})
+
+    schema = ", ".join(["lead_source STRING", *(f"{name} DOUBLE" for name in outputs)])
+    # The rows are few but each fit takes time, so adaptive execution must not merge them into one task.
+    spread = counts.repartition(shuffle_partitions(counts.sparkSession), "lead_source")
+    return spread.groupBy("lead_source").applyInArrow(fit_source, schema)
+
+
 def fit_logistic(
     features: np.ndarray,
     trials: np.ndarray,

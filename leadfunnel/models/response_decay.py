@@ -3,15 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadfunnel.models.logistic import fit_logistic
+from leadfunnel.models.logistic import fit_logistic, fit_per_source
 from leadfunnel.operators.totals import totals
 
-_SCHEMA = "lead_source STRING, leads_used BIGINT, won BIGINT, base_odds DOUBLE, odds_ratio DOUBLE"
-
 
 def response_decay_fit(leads: DataFrame, min_leads: int = 30) -> DataFrame:
     """Per source, the maximum-likelihood fit of odds = base_odds × odds_ratio ^ log2(1 + hours).
@@ -24,22 +21,22 @@ def response_decay_fit(leads: DataFrame, min_leads: int = 30) -> DataFrame:
     bounds what the task fitting a source has to hold.
     """
 
-    def fit_source(counts: pd.DataFrame) -> pd.DataFrame:
-        used = counts.dropna(subset="hours").sort_values("hours")
-        delay = np.log2(1 + used["hours"].to_numpy(float))
-        trials, wins = used["n_leads"].to_numpy(), used["n_won"].to_numpy()
+    def fit(counts: np.ndarray) -> np.ndarray:
+        delay, trials, wins = counts[~np.isnan(counts[:, 0])].T
         won, lost = delay[wins > 0], delay[wins < trials]
-        base_odds = odds_ratio = None
-        if trials.sum() >= min_leads and won.size and lost.size and won[-1] > lost[0] and won[0] < lost[-1]:
+        overlapping = won.size and lost.size and won.max() > lost.min() and won.min() < lost.max()
+        odds = [np.nan, np.nan]
+        if overlapping and trials.sum() >= min_leads:
             # Measuring from where the outcomes overlap keeps the fit well conditioned when they barely do.
-            middle = (max(won[0], lost[0]) + min(won[-1], lost[-1])) / 2
+            middle = (max(won.min(), lost.min()) + min(won.max(), lost.max())) / 2
             level, slope = fit_logistic(np.column_stack([np.ones_like(delay), delay - middle]), trials, wins)
-            base_odds, odds_ratio = np.exp([level - slope * middle, slope])
-        return pd.DataFrame([(counts["lead_source"].iloc[0], trials.sum(), wins.sum(), base_odds, odds_ratio)])
-
-    return (
-        totals(leads, "lead_source", F.expr("if(response_hours >= 0, response_hours, NULL) AS hours"))
-        .selectExpr("lead_source", "double(hours) AS hours", "n_leads", "n_won")
-        .groupBy("lead_source")
-        .applyInPandas(fit_source, _SCHEMA)
+            odds = np.exp([level - slope * middle, slope])
+        return np.array([trials.sum(), wins.sum(), *odds])
+
+    per_time = totals(leads, "lead_source", F.expr("if(response_hours >= 0, response_hours, NULL) AS hours"))
+    fits = fit_per_source(
+        per_time.selectExpr("lead_source", "log2(1 + hours) AS delay", "n_leads", "n_won"),
+        fit,
+        ["leads_used", "won", "base_odds", "odds_ratio"],
     )
+    return fits.withColumns({name: F.col(name).cast("bigint") for name in ("leads_used", "won")})
