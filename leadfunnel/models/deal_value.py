@@ -17,8 +17,9 @@ from leadfunnel.operators.ranking import cumulative_counts, twice_the_median
 from leadfunnel.sources.folders import Folder
 from leadfunnel.sources.scratch import checkpointed
 
-# Values are counted in steps of 0.1%, which leaves twelve-digit amounts under 28,000 distinct logarithms.
-_LOG_VALUE = "rint(ln(deal_value) * 1000) / 1000"
+# Values are counted to four significant digits, which leaves twelve-digit amounts under 100,000 distinct ones.
+_UNIT = "pow(10, greatest(floor(log10(deal_value)) - 3, 0))"
+_COARSE_VALUE = f"rint(deal_value / {_UNIT}) * {_UNIT}"
 
 
 def estimate_deal_values(leads: DataFrame, holdout_from: date, output: Folder) -> DataFrame:
@@ -53,14 +54,14 @@ def estimate_deal_values(leads: DataFrame, holdout_from: date, output: Folder) -
 
 def _fit(deals: DataFrame) -> DataFrame:
     """The median and the estimate of each source, and of all deals under a null source."""
-    logs = deals.selectExpr("explode(array(lead_source, NULL)) AS lead_source", f"{_LOG_VALUE} AS log_value")
+    values = deals.selectExpr("explode(array(lead_source, NULL)) AS lead_source", f"{_COARSE_VALUE} AS value")
     groups = checkpointed(
-        cumulative_counts(logs, "lead_source", "log_value")
+        cumulative_counts(values, "lead_source", "value")
         .groupBy("lead_source")
         .agg(
             F.expr("sum(n) AS deals"),
-            F.expr(f"{twice_the_median('exp(log_value)')} / 2 AS median_value"),
-            F.expr("sum(n * pow(log_value, 2)) / sum(n) - pow(sum(n * log_value) / sum(n), 2) AS variance"),
+            F.expr(f"{twice_the_median('value')} / 2 AS median_value"),
+            F.expr("sum(n * pow(ln(value), 2)) / sum(n) - pow(sum(n * ln(value)) / sum(n), 2) AS variance"),
         )
     )
     pool = groups.selectExpr(

@@ -17,6 +17,7 @@ from leadfunnel.functions.labels import is_fast, response_speed
 from leadfunnel.operators.ranking import cumulative_counts, twice_the_median, value_at
 from leadfunnel.operators.totals import totals
 from leadfunnel.schema import CLOSED_STAGE, FIRST_STAGE, STAGE_COLUMNS, STAGES
+from leadfunnel.session import sql_over
 
 _COLUMN_OF = dict(zip(STAGES, STAGE_COLUMNS))
 
@@ -63,7 +64,7 @@ def final_stage_distribution(leads: DataFrame) -> DataFrame:
 
 def count_reach(history: DataFrame) -> DataFrame:
     """The distinct `leads_reached` per stage name and number, unsorted. Skipped stages aren't inferred."""
-    return history.sparkSession.sql(REACH_QUERY, history=history)
+    return sql_over(REACH_QUERY, history=history)
 
 
 def with_previous_stage(reach: DataFrame, *segment: str) -> DataFrame:

@@ -96,6 +96,7 @@ def daily_stage_occupancy(history: DataFrame) -> DataFrame:
     )
     arrivals = flows.selectExpr("as_of_date", "stage", "leads AS change")
     departures = flows.where(F.isnotnull("left_stage")).selectExpr("as_of_date", "left_stage", "-leads")
+    # Every stage needs a row for every day. The list of days is bounded by the calendar, not by the data.
     calendar = flows.select(F.collect_set("as_of_date")).scalar()
     quiet_days = (
         flows.select("stage")
@@ -127,6 +128,7 @@ def stage_transitions(history: DataFrame, ids_per_block: int = _IDS_PER_BLOCK) -
         .withColumn("times", F.lit(1))
     )
     path = Window.partitionBy("lead_id").orderBy("entry_date", "stage_order", "first_id")
+    # Plain steps cross the shuffle without their names and get them back behind it.
     moves = (
         _steps_within_blocks(numbers.shared_entries(), ids_per_block)
         .unionByName(plain_steps, allowMissingColumns=True)
@@ -152,10 +154,9 @@ def stage_transitions(history: DataFrame, ids_per_block: int = _IDS_PER_BLOCK) -
 def _steps_within_blocks(history: DataFrame, ids_per_block: int) -> DataFrame:
     """Collapse each lead's entries per day, stage number and block of ids into their distinct steps.
 
-    Nearly always such a block names one stage and becomes one row, with a null `from_stage`. Where stages
-    share a number the lead can switch between them inside the block: each kind of switch adds a row that says
-    how many `times` it happened. Only its first occurrence can have taken any days. `exit_stage` is where the
-    block leaves the lead.
+    A block's first entry gives a step with a null `from_stage`. As stages share the number, the lead can also
+    switch between them inside the block: each kind of switch adds a step that says how many `times` it
+    happened. Only the block's first switch can have taken any days. `exit_stage` is where the block ends.
     """
     block = ("lead_id", "entry_date", "stage_order", "id_block")
     recorded = Window.partitionBy(*block).orderBy("history_id")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +28,7 @@ def explode_findings(rows: DataFrame, findings: list[tuple[Column, Column]]) ->
 
     Sound rows, which are most, are filtered out before any array is built.
     """
-    any_holds = F.greatest(F.lit(False), *(condition for condition, _ in findings))
+    any_holds = reduce(or_, (condition for condition, _ in findings))
     found = F.array(*(F.when(condition, value) for condition, value in findings))
     return rows.where(any_holds).withColumn("finding", F.explode(found)).where(F.isnotnull("finding"))
 

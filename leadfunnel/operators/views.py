@@ -14,7 +14,7 @@ from leadfunnel.functions.dates import QUARTER
 from leadfunnel.operators.funnel import DROP_OFF_RATE, LEADS_DROPPED, REACH_QUERY
 from leadfunnel.operators.totals import CONVERSION_RATE, MEAN_HOURS, MEAN_WON_DEAL, REVENUE_OR_ZERO, totals_query
 from leadfunnel.schema import CLOSED_STAGE, FAST_HOURS, FIRST_STAGE, RESPONSE_BUCKETS, SEGMENT_SPEEDS, WON
-from leadfunnel.session import shuffle_partitions
+from leadfunnel.session import shuffle_partitions, sql_over
 
 _COPIES_PER_BATCH = 64
 
@@ -34,7 +34,7 @@ class View:
     def over(self, **tables: DataFrame) -> DataFrame:
         """The view's rows for the DataFrames given as `leads`, `history` or both."""
         spark = next(iter(tables.values())).sparkSession
-        return spark.sql(self.sql(spark, "{leads}", "{history}"), **tables)
+        return sql_over(self.sql(spark, "{leads}", "{history}"), **tables)
 
 
 SOURCE_PERFORMANCE = View(

@@ -7,10 +7,10 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadfunnel.concurrency import run_together, write_together
 from leadfunnel.functions.arithmetic import ratio
 from leadfunnel.operators import channels, funnel, response, segments, trends
 from leadfunnel.operators.totals import CONVERSION_RATE, REVENUE_OR_ZERO, summarize, totals
-from leadfunnel.plans.concurrency import run_together, write_together
 from leadfunnel.schema import TENTHS
 from leadfunnel.sources.folders import Folder
 from leadfunnel.sources.scratch import checkpointed

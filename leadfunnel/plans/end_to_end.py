@@ -15,17 +15,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadfunnel.concurrency import run_together
 from leadfunnel.functions.stages import parse_stage
 from leadfunnel.operators.cleaning import accepted, clean_leads, rejected, screen_leads
 from leadfunnel.operators.history import build_stage_history
 from leadfunnel.operators.merge import latest_per_lead
 from leadfunnel.operators.totals import totals
 from leadfunnel.operators.views import SOURCE_PERFORMANCE
-from leadfunnel.plans.concurrency import run_together
-from leadfunnel.plans.publish import publish_views
+from leadfunnel.plans.publish import publish_views, register_tables
 from leadfunnel.plans.validate import Period, validate
 from leadfunnel.schema import HISTORY, LEADS, RAW_LEADS, STAGE_COLUMNS
-from leadfunnel.sources.catalog import create_namespace, quoted, register_table
+from leadfunnel.sources.catalog import quoted
 from leadfunnel.sources.folders import Folder
 from leadfunnel.sources.tables import read_events, read_raw_leads, table_files
 
@@ -52,9 +52,7 @@ def raw_to_dashboard(
     if not validation.has("report"):
         validate(leads, history, validation, period)
 
-    create_namespace(output, namespace)
-    tables = [register_table(output, spec, namespace) for spec in (LEADS, HISTORY)]
-    publish_views(spark, *tables, namespace)
+    publish_views(spark, *register_tables(output, namespace), namespace)
     performance = spark.table(quoted(namespace, SOURCE_PERFORMANCE.name)).drop("avg_deal_value")
     return performance.join(_stages_passed(leads), "lead_source")
 

@@ -14,12 +14,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadfunnel.concurrency import run_together
 from leadfunnel.functions.constraints import UNKNOWN_LEAD
 from leadfunnel.operators.history import ENTRY_ORDER
 from leadfunnel.operators.lookup import Lookup
 from leadfunnel.operators.quality import unknown_leads
 from leadfunnel.operators.ranking import number_rows
-from leadfunnel.plans.concurrency import run_together
 from leadfunnel.schema import HISTORY, LEADS, TableSpec
 from leadfunnel.sources.catalog import create_namespace, register_table
 from leadfunnel.sources.csv_files import INVALID, VALID, read_delivery

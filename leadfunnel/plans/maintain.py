@@ -12,13 +12,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadfunnel.concurrency import run_together
 from leadfunnel.functions.constraints import UNKNOWN_LEAD
 from leadfunnel.operators.cleaning import accepted, clean_leads, rejected, screen_leads
 from leadfunnel.operators.history import ENTRY_ORDER, unrecorded_entries
 from leadfunnel.operators.merge import UNCHANGED, UPDATED, latest_per_lead, upsert_leads
 from leadfunnel.operators.ranking import number_rows
 from leadfunnel.operators.totals import CONVERSION_RATE, REVENUE_OR_ZERO, totals
-from leadfunnel.plans.concurrency import run_together
 from leadfunnel.schema import HISTORY, LEADS, MONEY_TOTAL
 from leadfunnel.sources.folders import Folder
 from leadfunnel.sources.scratch import work_folder

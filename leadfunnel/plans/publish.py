@@ -1,18 +1,20 @@
-"""Serving the dashboard: named views for SQL consumers, and stored extracts for those that read files."""
+"""Serving the dashboard: named tables and views for SQL consumers, and stored extracts for those that read files."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from leadfunnel.concurrency import run_together
 from leadfunnel.operators.funnel import count_reach
 from leadfunnel.operators.totals import CONVERSION_RATE, MEAN_HOURS, MEAN_WON_DEAL, REVENUE_OR_ZERO, totals
 from leadfunnel.operators.views import ALL_VIEWS, View
-from leadfunnel.schema import STAGES
-from leadfunnel.sources.catalog import quoted
+from leadfunnel.schema import HISTORY, LEADS, STAGES
+from leadfunnel.sources.catalog import create_namespace, quoted, register_table
 from leadfunnel.sources.folders import Folder
 
 _VALUE_TYPE = "DECIMAL(24, 1)"
@@ -36,6 +38,26 @@ _LEAD_PANELS = {
 }
 
 
+def register_tables(folder: Folder, namespace: str) -> list[str]:
+    """Name the lead and history tables of a data folder in the catalog, and return the two names."""
+    create_namespace(folder, namespace)
+    return [register_table(folder, spec, namespace) for spec in (LEADS, HISTORY)]
+
+
+def save_tables(leads: DataFrame, history: DataFrame, output: Folder, namespace: str) -> DataFrame:
+    """Store leads and history as named tables, in place of earlier ones, and count their rows by name."""
+    run_together(
+        output.spark,
+        lambda: output.write(LEADS.dataset, leads.to(StructType.fromDDL(LEADS.ddl))),
+        lambda: output.write(HISTORY.dataset, history.to(StructType.fromDDL(HISTORY.ddl))),
+    )
+    counts = (
+        output.spark.table(name).selectExpr(f"'{spec.name}' AS table_name", "count(*) AS row_count")
+        for spec, name in zip((LEADS, HISTORY), register_tables(output, namespace))
+    )
+    return reduce(DataFrame.union, counts)
+
+
 def publish_views(
     spark: SparkSession,
     leads_table: str,
@@ -48,10 +70,13 @@ def publish_views(
     In a `namespace` they are stored in the catalog; without one they are temporary views of this session.
     """
     kind = "VIEW" if namespace else "TEMPORARY VIEW"
-    for view in views:
+
+    def define(view: View) -> None:
         query = view.sql(spark, leads_table, history_table)
         spark.sql(f"CREATE OR REPLACE {kind} {_published_name(view, namespace)} AS {query}")
 
+    run_together(spark, *(partial(define, view) for view in views))
+
 
 def view_inventory(spark: SparkSession, namespace: str | None = None) -> DataFrame:
     """Read every published view by name: its rows, and the leads they cover, to reconcile with the tables."""

@@ -16,9 +16,9 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadfunnel.concurrency import run_together, write_together
 from leadfunnel.functions.labels import is_won
 from leadfunnel.operators import quality
-from leadfunnel.plans.concurrency import run_together, write_together
 from leadfunnel.schema import LEADS, OUTLIER_HOURS, SOURCES, STAGES
 from leadfunnel.sources.folders import Folder
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from leadfunnel.operators import history
-from leadfunnel.plans import load
+from leadfunnel.plans import load, publish
 from leadfunnel.schema import HISTORY, HISTORY_CSV_LINES, LEAD_CSV_LINES, LEADS, TableSpec
 from leadfunnel.sources.csv_files import unpack_delivery
 from leadfunnel.sources.scratch import new_folder
@@ -103,6 +103,19 @@ LOAD_DATABASE_SQL = f"""
 """
 
 
+def save_tables(spark: SparkSession, data_dir: str, namespace: str = "lead_copy") -> DataFrame:
+    """Store the lead and history tables under catalog names, and confirm that each can be read."""
+    leads, entries = (read_table(spark, data_dir, spec) for spec in (LEADS, HISTORY))
+    return publish.save_tables(leads, entries, new_folder(spark, "tables"), namespace)
+
+
+SAVE_TABLES_SQL = """
+    SELECT 'sales_leads' AS table_name, count(*) AS row_count FROM sales_leads
+    UNION ALL
+    SELECT 'lead_stage_history', count(*) FROM lead_stage_history
+"""
+
+
 def assign_history_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give all history entries repeatable, gapless ids from 1, in place of a database's auto-increment."""
     return history.assign_history_ids(read_table(spark, data_dir, HISTORY))

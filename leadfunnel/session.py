@@ -1,14 +1,16 @@
-"""A Spark session with the settings that the jobs are tuned for."""
+"""A Spark session with the settings that the jobs are tuned for. The library works with any other session too."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # The tables take only a few bytes per row, so even small files are worth splitting over several tasks.
+    "spark.sql.files.openCostInBytes": "1m",
     # Lets a task keep a few years of daily sketches, 8 KB each, in memory instead of sorting its input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # A job runs dozens of small queries. Keep their generated code, and don't record a call site per column.
@@ -26,3 +28,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def shuffle_partitions(spark: SparkSession) -> int:
     """Over how many tasks the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def sql_over(query: str, **tables: DataFrame) -> DataFrame:
+    """Run a query in which `{name}` stands for the DataFrame given under that name."""
+    spark = next(iter(tables.values())).sparkSession
+    # Spark uncaches the DataFrames that it is given here, so it gets projections and not the caller's own.
+    return spark.sql(query, **{name: table.select("*") for name, table in tables.items()})

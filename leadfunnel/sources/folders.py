@@ -87,6 +87,7 @@ class Folder:
     def save(self, name: str, writer: DataFrameWriter) -> None:
         """Run a prepared writer so that its files become the named dataset."""
         target = self.path(name)
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         if not self._exists(target):
             writer.save(target)
             return

@@ -40,14 +40,10 @@ def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, EVENTS)
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, spec: TableSpec, files_per_batch: int | None = None
-) -> DataFrame:
-    """Read a table's files as they arrive, optionally only so many in each micro-batch."""
+def stream_table(spark: SparkSession, data_dir: str, spec: TableSpec, files_per_batch: int = 10_000) -> DataFrame:
+    """Read a table's files as they arrive. A backlog is worked off in batches, each of which is progress kept."""
     # By default the source ignores a file that is a week older than the newest, such as a late, copied export.
-    reader = spark.readStream.schema(spec.ddl).option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(spec.ddl).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     # The file source refuses the plain path of a single file, but takes a pattern that matches it.
     return reader.parquet(posixpath.join(data_dir, f"{{{spec.dataset}}}"))
 

@@ -78,9 +78,9 @@ def first_sightings(stream: DataFrame, key: Sequence[str], conditions: Sequence[
     return (
         stream.withColumn("batch_time", F.current_timestamp())
         .groupBy(*key)
-        .agg(F.expr(f"array({first_met}) AS times"), F.max("batch_time").alias("this_batch"))
-        .selectExpr(*key, "this_batch", "posexplode(times) AS (condition, first_met)")
-        .where("first_met = this_batch")
+        .agg(F.expr(f"array({first_met}) AS times"))
+        .selectExpr(*key, "posexplode(times) AS (condition, first_met)")
+        .where(F.col("first_met") == F.current_timestamp())
         .select(*key, "condition")
     )
 

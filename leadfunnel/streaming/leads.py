@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from leadfunnel.concurrency import run_together
 from leadfunnel.operators.cleaning import accepted, clean_leads, median_response_hours, rejected, screen_leads
 from leadfunnel.operators.lookup import Lookup
 from leadfunnel.operators.views import SOURCE_PERFORMANCE
@@ -33,8 +34,11 @@ class CleanLeads(StreamJob):
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         screened = screen_leads(clean_leads(batch, self._medians))
-        self.quarantine.append(rejected(screened), batch_id)
-        self.leads.append(accepted(screened), batch_id)
+        run_together(
+            batch.sparkSession,
+            lambda: self.leads.append(accepted(screened), batch_id),
+            lambda: self.quarantine.append(rejected(screened), batch_id),
+        )
 
     def result(self) -> DataFrame:
         return self.leads.read()

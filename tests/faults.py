@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -22,10 +23,11 @@ def stopped_while_writing(location: str, finished: bool = False) -> Iterator[Non
     save = Folder.save
 
     def save_and_stop(folder: Folder, name: str, writer: DataFrameWriter) -> None:
-        if location not in folder.path(name):
-            return save(folder, name, writer)
-        save(folder, name, writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", finished))
-        raise RuntimeError(_MESSAGE)
+        save(folder, name, writer)
+        if location in folder.path(name):
+            if not finished:
+                Path(folder.path(name, "_SUCCESS").removeprefix("file:")).unlink()
+            raise RuntimeError(_MESSAGE)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match=_MESSAGE):
         patch.setattr(Folder, "save", save_and_stop)

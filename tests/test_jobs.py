@@ -103,6 +103,13 @@ def test_there_is_one_extract_per_panel_and_a_rerun_replaces_them(odd_tables, so
     assert tuples(extracts.read("panel=funnel")) == [("Initial Contact", "reached", 1)]
 
 
+def test_saved_tables_come_back_unchanged_by_name(spark, odd_tables, sound_tables, output, namespace):
+    for tables in (sound_tables, odd_tables):
+        publish.save_tables(*tables, output, namespace).collect()
+    for spec, rows in zip((LEADS, HISTORY), odd_tables):
+        assert bag(spark.table(f"{namespace}.{spec.name}")) == bag(rows)
+
+
 def test_views_follow_their_tables_and_can_be_published_again(spark, odd_dir, tmp_path):
     add_file(tmp_path, LEADS, [lead("L1")])
     add_file(tmp_path, HISTORY, entries(("L1", 1, 0)))

@@ -10,7 +10,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from leadfunnel.operators import journeys, lookup, segments, views
+from leadfunnel.operators import funnel, journeys, lookup, segments, views
 from leadfunnel.operators.lookup import Lookup
 from leadfunnel.operators.ranking import number_rows, running_total
 from leadfunnel.queries import all_queries
@@ -136,6 +136,14 @@ def test_results_are_the_same_when_nothing_can_be_broadcast(spark, odd_dir, as_i
     assert_matches_sql(QUERIES[name](spark, str(odd_dir)), statement_of(QUERIES[name]), odd_dir)
 
 
+def test_a_table_that_the_caller_cached_stays_cached(spark, odd_dir):
+    history = read_history(spark, str(odd_dir)).cache()
+    funnel.funnel_reach(history)
+    views.FUNNEL.over(history=history)
+    assert history.storageLevel.useMemory
+    history.unpersist()
+
+
 def test_a_report_reads_only_its_own_columns_once(spark, sample_dir, plan_of):
     plan = plan_of(QUERIES["source_index"](spark, str(sample_dir)), "formatted")
     assert re.findall(r"ReadSchema: (.*)", plan) == ["struct<lead_source:string,converted:string>"]
