@@ -33,5 +33,5 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def sql_over(query: str, **tables: DataFrame) -> DataFrame:
     """Run a query in which `{name}` stands for the DataFrame given under that name."""
     spark = next(iter(tables.values())).sparkSession
-    # Spark uncaches the DataFrames that it is given here, so it gets projections and not the caller's own.
-    return spark.sql(query, **{name: table.select("*") for name, table in tables.items()})
+    # Spark uncaches the plans that it is given here. A filter that keeps every row tells them from the caller's.
+    return spark.sql(query, **{name: table.where("true") for name, table in tables.items()})
