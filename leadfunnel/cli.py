@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from datetime import date
@@ -56,6 +57,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         for name, query in all_queries().items():
             print(f"{name:30}{query.__doc__}")
         return 0
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("leadfunnel").setLevel(logging.INFO)
     return options.run(build_session(), options) or 0
 
 

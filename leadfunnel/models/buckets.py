@@ -14,7 +14,7 @@ from leadfunnel.operators.ranking import running_total
 from leadfunnel.sources.scratch import checkpointed
 
 # Edges are chosen among this many evenly spaced quantiles of the response times.
-_QUANTILES = 1000
+_QUANTILES = 400
 _HOURS_PER_BLOCK = 100
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadfunnel.operators.joins import join_by_lead
 from leadfunnel.schema import CLOSED_ORDER, FIRST_ORDER
 
 _LOST = 0
@@ -29,7 +30,7 @@ def stage_close_probability(leads: DataFrame, history: DataFrame) -> DataFrame:
         for stage in _OPEN_STAGES
     }
     chains = (
-        leads.join(_moves_made(history), "lead_id")
+        join_by_lead(leads, _moves_made(history))
         .groupBy("lead_source")
         .agg(*(F.expr(f"{sql} AS {name}") for name, sql in (moves | visits).items()))
     )

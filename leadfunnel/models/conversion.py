@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from leadfunnel.functions.labels import is_won, response_band
 from leadfunnel.models.logistic import fit_logistic, fit_per_source
-from leadfunnel.operators.lookup import Lookup
+from leadfunnel.operators.joins import Lookup
 from leadfunnel.schema import RESPONSE_BUCKETS
 from leadfunnel.sources.folders import Folder
 from leadfunnel.sources.scratch import checkpointed

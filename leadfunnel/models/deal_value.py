@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadfunnel.functions.labels import is_won
-from leadfunnel.operators.lookup import Lookup
+from leadfunnel.operators.joins import Lookup
 from leadfunnel.operators.ranking import cumulative_counts, twice_the_median
 from leadfunnel.sources.folders import Folder
 from leadfunnel.sources.scratch import checkpointed

@@ -9,7 +9,7 @@ from leadfunnel.functions.arithmetic import ratio
 from leadfunnel.functions.constraints import rejection_reason, rules_of
 from leadfunnel.functions.dates import month_label, month_number
 from leadfunnel.functions.labels import response_bucket, standard_spelling
-from leadfunnel.operators.lookup import Lookup
+from leadfunnel.operators.joins import Lookup
 from leadfunnel.operators.ranking import cumulative_counts, twice_the_median
 from leadfunnel.schema import HOURS, LEADS, SOURCES, STAGES
 from leadfunnel.sources.scratch import checkpointed
@@ -112,7 +112,7 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
         F.expr(f"count_if({datable}) AS datable"),
         F.expr(f"count_if({datable} AND response_hours IS NOT NULL) AS datable_by_own_hours"),
     )
-    return changes.join(median_response_hours(standard), "lead_source", "left").selectExpr(
+    return changes.join(median_response_hours(standard).hint("merge"), "lead_source", "left").selectExpr(
         "lead_source",
         "raw_rows",
         "sources_changed",

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from leadfunnel.functions.arithmetic import percent, ratio
 from leadfunnel.functions.labels import is_fast, response_speed
+from leadfunnel.operators.joins import join_by_lead
 from leadfunnel.operators.ranking import cumulative_counts, twice_the_median, value_at
 from leadfunnel.operators.totals import totals
 from leadfunnel.schema import CLOSED_STAGE, FIRST_STAGE, STAGE_COLUMNS, STAGES
@@ -110,7 +111,7 @@ def first_entries(history: DataFrame) -> DataFrame:
 def funnel_by_source(leads: DataFrame, history: DataFrame) -> DataFrame:
     """Each source's funnel with one column per stage, most closed deals first. Only leads with history count."""
     return (
-        leads.join(first_entries(history), "lead_id")
+        join_by_lead(leads, first_entries(history))
         .groupBy("lead_source")
         .agg(*(F.count(name).alias(name) for name in STAGE_COLUMNS), F.count("*").alias("total_leads"))
         .orderBy(F.desc(_COLUMN_OF[CLOSED_STAGE]), "lead_source")
@@ -120,7 +121,7 @@ def funnel_by_source(leads: DataFrame, history: DataFrame) -> DataFrame:
 def dropoff_by_segment(leads: DataFrame, history: DataFrame) -> DataFrame:
     """The five-stage drop-off of every combination of source and response speed."""
     reach = (
-        leads.join(first_entries(history), "lead_id", "left")
+        join_by_lead(leads, first_entries(history), "left")
         .groupBy("lead_source", response_speed(is_fast()))
         .agg(_per_stage(lambda entered: f"count({entered}) AS leads_reached"))
         .selectExpr("lead_source", "response_speed", "inline(stages)")
@@ -139,7 +140,7 @@ def cohort_funnel(leads: DataFrame, history: DataFrame, ages: Sequence[int] = (7
         return ", ".join(["count(*) AS cohort_leads", f"count({entered}) AS leads_reached", *by_age])
 
     return (
-        leads.join(first_entries(history), "lead_id", "left")
+        join_by_lead(leads, first_entries(history), "left")
         .groupBy(F.trunc("date_created", "month").alias("cohort_month"))
         .agg(_per_stage(counts))
         .selectExpr("cohort_month", "inline(stages)")
@@ -152,7 +153,7 @@ def days_to_close_by_source(leads: DataFrame, history: DataFrame) -> DataFrame:
         "lead_id", F.datediff(_COLUMN_OF[CLOSED_STAGE], _COLUMN_OF[FIRST_STAGE]).alias("days")
     )
     return (
-        cumulative_counts(leads.join(cycles, "lead_id"), "lead_source", "days")
+        cumulative_counts(join_by_lead(leads, cycles), "lead_source", "days")
         .groupBy("lead_source")
         .agg(
             F.expr("sum(n) AS closed_leads"),

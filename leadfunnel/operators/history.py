@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from leadfunnel.functions.dates import utc_date
 from leadfunnel.functions.stages import parse_stage, stage_name
+from leadfunnel.operators.joins import join_by_lead
 from leadfunnel.operators.ranking import number_rows
 from leadfunnel.schema import CLOSED_ORDER, FIRST_ORDER
 
@@ -57,7 +58,7 @@ def build_stage_history(leads: DataFrame, events: DataFrame) -> DataFrame:
     )
     contact_date = f"if(stage_order = {FIRST_ORDER}, first_contact, NULL)"
     return with_stage_names(
-        final_stages.join(event_dates, "lead_id", "left")
+        join_by_lead(final_stages, event_dates, "left")
         .withColumn("stage_order", F.expr(f"explode(sequence({FIRST_ORDER}Y, final_order))"))
         .withColumn("entry_date", F.expr(f"coalesce(get(dates, stage_order - 1), {contact_date})"))
     )

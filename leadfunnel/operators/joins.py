@@ -1,4 +1,4 @@
-"""Joining rows to a table with one row per key, when a single key may hold a large share of the rows."""
+"""The two kinds of large join: between tables of leads, and from rows with hot keys to a lookup table."""
 
 from __future__ import annotations
 
@@ -15,6 +15,15 @@ _SALTED_KEYS = 1000
 _BYTES_PER_FIELD = 16
 
 
+def join_by_lead(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+    """Join two tables that have few rows per lead, by a shuffle.
+
+    Both grow with the data, and they compress so well that Spark, going by file size, would otherwise
+    broadcast millions of leads.
+    """
+    return left.join(right.hint("merge"), "lead_id", how)
+
+
 class Lookup:
     """A flat table with unique keys, measured once and then joined in the way that suits its size.
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from leadfunnel.functions.arithmetic import ratio
 from leadfunnel.functions.labels import is_won
+from leadfunnel.operators.joins import join_by_lead
 from leadfunnel.operators.stage_numbers import StageNumbers
 from leadfunnel.schema import CLOSED_ORDER
 from leadfunnel.sources.scratch import checkpointed
@@ -65,7 +66,7 @@ def open_leads(leads: DataFrame, history: DataFrame) -> DataFrame:
         )
         .withColumn("idle_days", F.datediff(history.select(F.max("entry_date")).scalar(), "entry_date"))
     )
-    return leads.where(~is_won()).join(current, "lead_id")
+    return join_by_lead(leads.where(~is_won()), current)
 
 
 def stalled_leads(leads: DataFrame, history: DataFrame, max_idle_days: int = MAX_IDLE_DAYS) -> DataFrame:

@@ -12,7 +12,7 @@ from leadfunnel.functions.constraints import rules_of
 from leadfunnel.functions.dates import month_label, month_number
 from leadfunnel.functions.labels import is_won, response_bucket
 from leadfunnel.operators.funnel import count_reach, in_funnel_order, with_previous_stage
-from leadfunnel.operators.lookup import Lookup
+from leadfunnel.operators.joins import Lookup, join_by_lead
 from leadfunnel.operators.stage_numbers import StageNumbers
 from leadfunnel.schema import CLOSED_ORDER, CLOSED_STAGE, FIRST_ORDER, LEADS, OUTLIER_HOURS, TableSpec
 from leadfunnel.sources.scratch import checkpointed
@@ -105,7 +105,7 @@ def unknown_leads(rows: DataFrame, leads: DataFrame) -> Lookup:
     Only distinct ids are shuffled. Few are usually unknown, and then `rows` can be split where they lie.
     """
     # Catalyst would push an anti join below the distinct, and so send every row of a busy lead to one task.
-    ids = rows.select("lead_id").distinct().join(leads.selectExpr("lead_id", "true AS known"), "lead_id", "left")
+    ids = join_by_lead(rows.select("lead_id").distinct(), leads.selectExpr("lead_id", "true AS known"), "left")
     return Lookup(checkpointed(ids.where(F.isnull("known")).selectExpr("lead_id", "true AS unknown")), "lead_id")
 
 
@@ -144,6 +144,6 @@ def final_stage_reconciliation(leads: DataFrame, history: DataFrame) -> DataFram
         (history_stage != F.col("sales_stage"), F.lit("stage_mismatch")),
         ((history_stage == CLOSED_STAGE) != is_won(), F.lit("outcome_mismatch")),
     ]
-    return explode_findings(leads.join(furthest, "lead_id", "left"), problems).selectExpr(
+    return explode_findings(join_by_lead(leads, furthest, "left"), problems).selectExpr(
         "lead_id", "finding AS problem", "sales_stage", "converted", "history_stage"
     )

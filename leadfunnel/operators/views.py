@@ -16,7 +16,8 @@ from leadfunnel.operators.totals import CONVERSION_RATE, MEAN_HOURS, MEAN_WON_DE
 from leadfunnel.schema import CLOSED_STAGE, FAST_HOURS, FIRST_STAGE, RESPONSE_BUCKETS, SEGMENT_SPEEDS, WON
 from leadfunnel.session import shuffle_partitions, sql_over
 
-_COPIES_PER_BATCH = 64
+# Identical rows of the full view are made in batches of this many.
+_BATCH = 64
 
 
 @dataclass(frozen=True)
@@ -88,7 +89,7 @@ RESPONSE_TIME = View(
 
 # A lead has a row for each pairing of its first-contact entries with its closing entries. The joins see only
 # the distinct days of those entries with their counts, so a busy lead skews nothing. Copies are made last: a
-# first batch in place, and any further batches after being dealt out over all tasks.
+# first batch in place, and any further batches after being dealt out, like cards, in one hand per task.
 FULL_DATA = View(
     "vw_full_data",
     f"""
@@ -101,15 +102,18 @@ FULL_DATA = View(
         FROM {{history}} WHERE stage = '{CLOSED_STAGE}' GROUP BY ALL
     ),
     dated AS (
-        SELECT *, coalesce(starts, 1) * coalesce(closes, 1) AS copies
+        SELECT /*+ MERGE(starts, closes) */ *, coalesce(starts, 1) * coalesce(closes, 1) AS copies,
+               (copies - 1) DIV {_BATCH} AS last_batch
         FROM {{leads}} LEFT JOIN starts USING (lead_id) LEFT JOIN closes USING (lead_id)
     ),
+    hands AS (
+        SELECT /*+ REPARTITION({{tasks}}) */ *, explode(sequence(1, least(last_batch, {{tasks}}))) AS hand
+        FROM dated WHERE last_batch > 0
+    ),
     batches AS (
-        SELECT *, 0 AS made FROM dated
+        SELECT *, 0 AS batch FROM dated
         UNION ALL
-        SELECT /*+ REPARTITION({{tasks}}, lead_id, funnel_start_date, close_date, made) */
-               *, explode(sequence({_COPIES_PER_BATCH}, copies - 1, {_COPIES_PER_BATCH})) AS made
-        FROM dated WHERE copies > {_COPIES_PER_BATCH}
+        SELECT * EXCEPT (hand), explode(sequence(hand, last_batch, {{tasks}})) FROM hands
     )
     SELECT lead_id, lead_source, date_created, first_contact_time, response_hours, response_bucket,
            sales_stage, converted, int(converted <=> '{WON}') AS converted_flag, deal_value, month, month_num,
@@ -117,7 +121,7 @@ FULL_DATA = View(
            if(response_hours <= {FAST_HOURS}, '{SEGMENT_SPEEDS[0]}', '{SEGMENT_SPEEDS[1]}') AS response_speed,
            funnel_start_date, close_date, datediff(close_date, funnel_start_date) AS days_to_close
     FROM batches
-    LATERAL VIEW explode(array_repeat(0, int(least(copies - made, {_COPIES_PER_BATCH})))) copy
+    LATERAL VIEW explode(array_repeat(0, int(least(copies - batch * {_BATCH}, {_BATCH})))) copy
     """,
     lead_total="count(DISTINCT lead_id)",
 )

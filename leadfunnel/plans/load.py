@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from leadfunnel.concurrency import run_together
 from leadfunnel.functions.constraints import UNKNOWN_LEAD
 from leadfunnel.operators.history import ENTRY_ORDER
-from leadfunnel.operators.lookup import Lookup
+from leadfunnel.operators.joins import Lookup
 from leadfunnel.operators.quality import unknown_leads
 from leadfunnel.operators.ranking import number_rows
 from leadfunnel.schema import HISTORY, LEADS, TableSpec

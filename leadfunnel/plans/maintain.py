@@ -16,6 +16,7 @@ from leadfunnel.concurrency import run_together
 from leadfunnel.functions.constraints import UNKNOWN_LEAD
 from leadfunnel.operators.cleaning import accepted, clean_leads, rejected, screen_leads
 from leadfunnel.operators.history import ENTRY_ORDER, unrecorded_entries
+from leadfunnel.operators.joins import join_by_lead
 from leadfunnel.operators.merge import UNCHANGED, UPDATED, latest_per_lead, upsert_leads
 from leadfunnel.operators.ranking import number_rows
 from leadfunnel.operators.totals import CONVERSION_RATE, REVENUE_OR_ZERO, totals
@@ -79,7 +80,7 @@ def append_stage_history(events: DataFrame, leads: DataFrame, store: Folder) ->
     with work_folder(store.spark) as work:
         entries, highest_id = run_together(
             store.spark,
-            lambda: work.write("entries", unrecorded_entries(events, stored).join(known, "lead_id", "left")),
+            lambda: work.write("entries", join_by_lead(unrecorded_entries(events, stored), known, "left")),
             lambda: stored.selectExpr("greatest(max(history_id), 0)").first()[0],
         )
         added, orphans = entries.where("known").drop("known"), entries.where(F.isnull("known")).drop("known")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import logging
 import posixpath
+import time
 import uuid
 from collections.abc import Callable
 
@@ -10,6 +12,8 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+_log = logging.getLogger(__name__)
+
 _FINISHED = "_SUCCESS"
 _STAGING = "_staging"
 _REPLACED = "_replaced"
@@ -78,7 +82,10 @@ class Folder:
 
     def write_once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The stored dataset, built first unless an earlier run finished it."""
-        return self.read(name) if self.has(name) else self.write(name, build())
+        if not self.has(name):
+            return self.write(name, build())
+        _log.info("keeping %s from an earlier run", self.path(name))
+        return self.read(name)
 
     def write_csv(self, name: str, rows: DataFrame) -> None:
         """Store rows as CSV files, one per partition, each with a header."""
@@ -86,15 +93,16 @@ class Folder:
 
     def save(self, name: str, writer: DataFrameWriter) -> None:
         """Run a prepared writer so that its files become the named dataset."""
-        target = self.path(name)
+        target, started = self.path(name), time.monotonic()
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        if not self._exists(target):
+        if self._exists(target):
+            attempt = f"{name}-{uuid.uuid4().hex}"
+            writer.save(self.path(_STAGING, attempt))
+            self._move(target, self.path(_REPLACED, attempt))
+            self._move(self.path(_STAGING, attempt), target)
+        else:
             writer.save(target)
-            return
-        attempt = f"{name}-{uuid.uuid4().hex}"
-        writer.save(self.path(_STAGING, attempt))
-        self._move(target, self.path(_REPLACED, attempt))
-        self._move(self.path(_STAGING, attempt), target)
+        _log.info("wrote %s in %.1f s", target, time.monotonic() - started)
 
     def _exists(self, path: str) -> bool:
         return self._files.exists(self._hadoop_path(path))

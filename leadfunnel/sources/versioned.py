@@ -27,6 +27,7 @@ class VersionedTable:
         self.folder = folder
         self.schema = schema
         self.key = list(key)
+        self._after_own_write: list[str] = []
 
     def latest_version(self) -> int | None:
         """The number of the newest finished version, if there is one."""
@@ -40,6 +41,14 @@ class VersionedTable:
         rows = self._read_parts(parts)
         return (self._current(rows) if self.key and len(parts) > 1 else rows).drop("_version", "_deleted")
 
+    def superseded(self) -> list[str]:
+        """The locations of the versions that neither a read nor a repeat of the latest write needs any more."""
+        latest = self.latest_version()
+        if latest is None:
+            return []
+        oldest_needed = min(self._parts(latest) + self._parts(latest - 1))
+        return [path for path in map(self.folder.path, self.folder.names()) if path < oldest_needed]
+
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make `rows` the whole table."""
         self._write(rows, version, _FULL)
@@ -68,14 +77,20 @@ class VersionedTable:
         return rows.withColumn("_age", age).where("_age = 1 AND _deleted IS NOT TRUE").drop("_age")
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        latest = self.latest_version()
-        if latest is not None and version < latest:
-            raise ValueError(f"{self.folder.root} is at version {latest} and can't go back to {version}")
+        name, others = f"{version:012d}-{kind}", self._listing(version - 1)
+        if any(_number(other) > version and self.folder.has(other) for other in others):
+            raise ValueError(f"{self.folder.root} has later versions and can't go back to {version}")
         numbered = rows.withColumn("_version", F.lit(version).cast("bigint"))
-        self.folder.save(f"{version:012d}-{kind}", numbered.write.format("parquet"))
+        self.folder.save(name, numbered.write.format("parquet"))
+        self._after_own_write = sorted({*others, name})
+
+    def _listing(self, as_of: int | None) -> list[str]:
+        """The versions' names. A stream that carries on from its own last write needn't list them again."""
+        known = self._after_own_write
+        return known if known and _number(known[-1]) == as_of else self.folder.names()
 
     def _newest_first(self, as_of: int | None = None) -> Iterator[str]:
-        for name in reversed(self.folder.names()):
+        for name in reversed(self._listing(as_of)):
             if (as_of is None or _number(name) <= as_of) and self.folder.has(name):
                 yield name
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadfunnel.functions.stages import parse_stage
+from leadfunnel.operators.joins import join_by_lead
 from leadfunnel.schema import FAST_HOURS, FIRST_ORDER, GENERATED_ORDER
 from leadfunnel.sources.folders import Folder
 from leadfunnel.sources.versioned import VersionedTable
@@ -65,7 +66,7 @@ class ResponseAlerts(StreamJob):
         waited = F.coalesce(F.unix_micros("contacted_at"), F.lit(clock)) - F.unix_micros("generated_at")
         overdue = f"waited > {self.minutes_allowed * _MICROS_PER_MINUTE}"
         return (
-            changed.union(waiting.join(changed, "lead_id", "left_anti"))
+            changed.union(join_by_lead(waiting, changed, "left_anti"))
             .withColumn("waited", waited)
             .selectExpr(
                 *waiting.columns,

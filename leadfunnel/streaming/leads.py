@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from leadfunnel.concurrency import run_together
 from leadfunnel.operators.cleaning import accepted, clean_leads, median_response_hours, rejected, screen_leads
-from leadfunnel.operators.lookup import Lookup
+from leadfunnel.operators.joins import Lookup
 from leadfunnel.operators.views import SOURCE_PERFORMANCE
 from leadfunnel.schema import LEADS
 from leadfunnel.sources.folders import Folder

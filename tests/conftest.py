@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from leadfunnel.schema import INPUT_TABLES
 from leadfunnel.session import build_session
@@ -24,6 +24,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.driver.memory": "3g",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -82,3 +83,14 @@ def settings(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
 @pytest.fixture
 def namespace() -> str:
     return f"test_{uuid.uuid4().hex}"
+
+
+@pytest.fixture
+def plan_of(capsys: pytest.CaptureFixture) -> Callable[..., str]:
+    """The text that `explain` prints for a DataFrame."""
+
+    def explain(rows: DataFrame, mode: str = "simple") -> str:
+        rows.explain(mode=mode)
+        return capsys.readouterr().out
+
+    return explain

@@ -1,7 +1,12 @@
-"""Every query that SQL can state gives exactly what DuckDB gives, on usual, odd and empty tables."""
+"""Every query that SQL can state gives exactly what DuckDB gives, on usual, odd and empty tables.
+
+None of them may get there by a cross join or by running Python on rows.
+"""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from leadfunnel.queries import all_queries
@@ -12,6 +17,8 @@ STATED = {name: query for name, query in all_queries().items() if statement_of(q
 
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATED)
-def test_query_equals_its_statement(spark, request, name, tables):
+def test_query_equals_its_statement(spark, request, plan_of, name, tables):
     data_dir = str(request.getfixturevalue(tables))
-    assert_matches_sql(STATED[name](spark, data_dir), statement_of(STATED[name]), data_dir)
+    result = STATED[name](spark, data_dir)
+    assert_matches_sql(result, statement_of(STATED[name]), data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))

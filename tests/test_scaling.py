@@ -10,8 +10,8 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from leadfunnel.operators import funnel, journeys, lookup, segments, views
-from leadfunnel.operators.lookup import Lookup
+from leadfunnel.operators import funnel, joins, journeys, segments, views
+from leadfunnel.operators.joins import Lookup
 from leadfunnel.operators.ranking import number_rows, running_total
 from leadfunnel.queries import all_queries
 from leadfunnel.queries.journeys import STAGE_TRANSITIONS_SQL
@@ -34,16 +34,7 @@ AS_IF_LARGE = {
 @pytest.fixture
 def as_if_large(settings, monkeypatch):
     settings(AS_IF_LARGE)
-    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", -1)
-
-
-@pytest.fixture
-def plan_of(capsys):
-    def explain(rows, mode="simple"):
-        rows.explain(mode=mode)
-        return capsys.readouterr().out
-
-    return explain
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
 
 
 def largest_share(rows) -> float:
@@ -78,7 +69,7 @@ def test_a_large_lookup_spreads_a_hot_key(spark, as_if_large, hot_key):
 
 
 def test_a_lookup_is_measured_in_bytes_not_rows(spark, monkeypatch):
-    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 10_000)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 10_000)
     assert Lookup(spark.range(100).selectExpr("string(id) AS key"), "key").is_small
     assert not Lookup(spark.range(10).selectExpr("repeat(string(id), 1700) AS key"), "key").is_small
 
@@ -161,6 +152,11 @@ def test_filters_reach_the_scan(spark, sample_dir, plan_of, name, pushed):
     assert pushed in plan_of(QUERIES[name](spark, str(sample_dir)), "formatted")
 
 
+@pytest.mark.parametrize("name", ["funnel_by_source", "cohort_funnel", "stalled_leads", "vw_full_data"])
+def test_a_table_of_leads_is_never_broadcast(spark, sample_dir, plan_of, name):
+    assert "Broadcast" not in plan_of(QUERIES[name](spark, str(sample_dir)))
+
+
 def test_the_csv_parser_stays_small_enough_for_the_jit_compiler(spark, sample_dir, plan_of):
     plan = plan_of(parse_lines(read_table(spark, str(sample_dir), LEAD_CSV_LINES), LEADS), "codegen")
     assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan))) < 8000

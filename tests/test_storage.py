@@ -94,6 +94,16 @@ def test_the_latest_upsert_can_be_written_again(output, rows, monkeypatch, versi
     assert sorted(tuples(table.read())) == [("a", 1), ("c", 3)]
 
 
+def test_superseded_versions_exclude_what_a_repeated_write_needs(output, rows, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_VERSIONS_PER_READ", 2)
+    table, counts = VersionedTable(output, SCHEMA, ["name"]), []
+    for version in range(4):
+        counts.append(len(table.superseded()))
+        table.upsert(rows(("a", version)), version)
+    assert counts == [0, 0, 0, 0]
+    assert table.superseded() == [output.path(name) for name in output.names()[:2]]
+
+
 def test_an_unfinished_version_is_invisible_and_a_repeated_one_counts_once(output, rows):
     table = VersionedTable(output, SCHEMA)
     assert table.latest_version() is None and table.read().isEmpty()
