@@ -9,6 +9,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leadfunnel.models.conversion import score_leads
+from leadfunnel.models.deal_value import estimate_deal_values
 from leadfunnel.plans import maintain, prepare, publish
 from leadfunnel.plans.analyse import analyse
 from leadfunnel.plans.end_to_end import raw_to_dashboard
@@ -46,6 +48,7 @@ _ARGUMENTS = {
     "--history": {"required": True, "help": "history CSV file, or a folder of them"},
     "--namespace": {"default": "lead_funnel", "help": "catalog database for the tables and views"},
     "--period": {"nargs": 2, "type": date.fromisoformat, "metavar": ("FIRST_DAY", "LAST_DAY")},
+    "--holdout-from": {"required": True, "type": date.fromisoformat, "help": "first day not to learn from"},
     "--interval": {"help": 'keep running at this interval, like "1 minute", instead of stopping once caught up'},
 }
 
@@ -120,6 +123,15 @@ def _nightly(spark: SparkSession, options: Namespace) -> None:
     _show(maintain.refresh_monthly_trend(store))
 
 
+def _train(spark: SparkSession, options: Namespace) -> None:
+    """Fit the conversion and deal-value models, store their predictions and show their holdout quality."""
+    leads = read_leads(spark, options.data)
+    for name, predict in {"conversion": score_leads, "deal_value": estimate_deal_values}.items():
+        output = Folder(spark, options.output).child(name)
+        output.write("predictions", predict(leads, options.holdout_from, output))
+        _show(output.read("quality"))
+
+
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Run a streaming job from where it last stopped."""
     job_type, table = _STREAMS[options.job]
@@ -139,6 +151,7 @@ _COMMANDS = {
     "publish": (_publish, "--namespace"),
     "raw-to-dashboard": (_raw_to_dashboard, "--data --output --namespace --period"),
     "nightly": (_nightly, "--data --output"),
+    "train": (_train, "--data --output --holdout-from"),
     "stream": (_stream, "job --data --output --interval"),
 }
 

@@ -25,9 +25,10 @@ def join_by_lead(left: DataFrame, right: DataFrame, how: str = "inner") -> DataF
 
 
 class Lookup:
-    """A flat table with unique keys, measured once and then joined in the way that suits its size.
+    """A flat table that is measured once and then joined in the way that suits its size.
 
-    The table is read more than once, so it should be stored or checkpointed.
+    The table is read more than once, so it should be stored or checkpointed. Unless it is small, its keys
+    should be unique.
     """
 
     def __init__(self, table: DataFrame, key: str):

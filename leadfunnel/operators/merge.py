@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadfunnel.operators.joins import Lookup
 from leadfunnel.schema import LEADS
 
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
@@ -26,11 +27,21 @@ def latest_per_lead(exports: DataFrame) -> DataFrame:
     )
 
 
-def upsert_leads(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The lead table with whole rows replaced by, or added from, `incoming`, which has one row per lead.
+def upsert_leads(stored: DataFrame, exports: DataFrame) -> DataFrame:
+    """The lead table with whole rows replaced by, or added from, each lead's latest row in `exports`.
 
     Two columns log the change: `merge_action`, and `replaced` with the former values of an updated lead.
+    If the exported ids are few enough to broadcast, the other stored leads pass through without a shuffle.
+    `exports` is read more than once, so it should be stored.
     """
+    incoming, exported = latest_per_lead(exports), Lookup(exports.select("lead_id"), "lead_id")
+    if not exported.is_small:
+        return _merged(stored, incoming)
+    untouched = exported.join(stored, "left_anti").select(*LEADS.columns, F.lit(UNCHANGED).alias("merge_action"))
+    return _merged(exported.join(stored, "left_semi"), incoming).unionByName(untouched, allowMissingColumns=True)
+
+
+def _merged(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     values = F.struct(*_VALUES)
     action = f"""CASE WHEN old IS NULL THEN '{INSERTED}'
                       WHEN new IS NULL OR new = old THEN '{UNCHANGED}'

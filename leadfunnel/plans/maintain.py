@@ -17,7 +17,7 @@ from leadfunnel.functions.constraints import UNKNOWN_LEAD
 from leadfunnel.operators.cleaning import accepted, clean_leads, rejected, screen_leads
 from leadfunnel.operators.history import ENTRY_ORDER, unrecorded_entries
 from leadfunnel.operators.joins import join_by_lead
-from leadfunnel.operators.merge import UNCHANGED, UPDATED, latest_per_lead, upsert_leads
+from leadfunnel.operators.merge import UNCHANGED, UPDATED, upsert_leads
 from leadfunnel.operators.ranking import number_rows
 from leadfunnel.operators.totals import CONVERSION_RATE, REVENUE_OR_ZERO, totals
 from leadfunnel.schema import HISTORY, LEADS, MONEY_TOTAL
@@ -63,7 +63,7 @@ def merge_lead_export(raw: DataFrame, store: Folder) -> DataFrame:
         screened = work.write("screened", screen_leads(clean_leads(raw)))
         run_together(
             store.spark,
-            lambda: table.replace(upsert_leads(table.read(), latest_per_lead(accepted(screened))), version),
+            lambda: table.replace(upsert_leads(table.read(), accepted(screened)), version),
             lambda: _quarantine(store, LEADS.name, version, rejected(screened)),
         )
     return table.read().drop("replaced")

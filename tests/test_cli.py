@@ -40,6 +40,7 @@ def test_a_query_is_shown_and_stored(data, output, capsys):
         ("extracts", "extracts"),
         ("raw-to-dashboard", "validation"),
         ("nightly", "monthly_trend"),
+        ("train --holdout-from 2024-10-01", "deal_value"),
         ("stream clean-leads", "cleaned_leads"),
         ("stream funnel", "funnel"),
     ],

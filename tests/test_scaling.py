@@ -119,6 +119,8 @@ def test_top_quartile_is_exact_whatever_the_ties(spark, tmp_path, as_if_large, v
         "time_in_stage",
         "stage_date_violations",
         "vw_full_data",
+        "merge_lead_export",
+        "refresh_monthly_trend",
         "append_stage_history",
         "stream_clean_leads",
     ],
