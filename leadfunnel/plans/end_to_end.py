@@ -29,6 +29,8 @@ from leadfunnel.sources.catalog import quoted
 from leadfunnel.sources.folders import Folder
 from leadfunnel.sources.tables import read_events, read_raw_leads, table_files
 
+_EXPORT_FILES = "export_files"
+
 
 def raw_to_dashboard(
     spark: SparkSession, input_dir: str, output_dir: str, namespace: str, period: Period | None = None
@@ -58,13 +60,15 @@ def raw_to_dashboard(
 
 
 def _require_same_export(files: DataFrame, output: Folder) -> None:
-    """Record the export's files, and refuse to resume on others: finished steps would ignore them."""
-    if not output.has("export_files"):
-        output.write("export_files", files)
-        return
-    recorded = output.read("export_files")
-    if not files.subtract(recorded).union(recorded.subtract(files)).isEmpty():
-        raise ValueError(f"{output.root} was started from other input; give this export a folder of its own")
+    """Record the export's files in a new folder, or make sure that a used one holds steps of this very export."""
+    if output.has(_EXPORT_FILES):
+        recorded = output.read(_EXPORT_FILES)
+        if not files.subtract(recorded).union(recorded.subtract(files)).isEmpty():
+            raise ValueError(f"{output.root} was started from other input; give this export a folder of its own")
+    elif set(output.names()) <= {_EXPORT_FILES}:
+        output.write(_EXPORT_FILES, files)
+    else:
+        raise ValueError(f"{output.root} holds other data; give this export a folder of its own")
 
 
 def _history_of(leads: DataFrame, raw: DataFrame, events: DataFrame) -> DataFrame:

@@ -139,6 +139,13 @@ def test_an_interrupted_run_resumes_without_redoing_finished_steps(spark, odd_di
     assert set(tmp_path.rglob("*")) == everything
 
 
+def test_tables_that_are_already_there_are_not_mistaken_for_finished_steps(spark, odd_dir, namespace):
+    before = set(odd_dir.rglob("*"))
+    with pytest.raises(ValueError, match="other data"):
+        raw_to_dashboard(spark, str(odd_dir), str(odd_dir), namespace)
+    assert set(odd_dir.rglob("*")) == before
+
+
 def test_stored_history_follows_the_kept_row_and_invents_no_dates(spark, tmp_path, output, namespace):
     exports = [
         lead("L1", sales_stage="Proposal Sent", first_contact_time=day(3)),
