@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames: cleaning, checks and reports."""
+"""Transformations from DataFrames to DataFrames: cleaning, checks and reports.
+
+Most only build a plan. Those that must know something about the data first, such as a lookup's size or the stage
+numbers in use, run that small job when they are called.
+"""

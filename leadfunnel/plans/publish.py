@@ -94,21 +94,7 @@ def dashboard_panels(leads: DataFrame, history: DataFrame) -> DataFrame:
 
     Each table is scanned once, so the panels agree with each other even while the tables are being changed.
     """
-    labels = ", ".join(f"'{panel}', {label}" for panel, (label, _) in _LEAD_PANELS.items())
-    values = ", ".join(f"'{name}', CAST({sql} AS {_VALUE_TYPE})" for name, sql in _MEASURES.items())
-    shown = [f"{panel}/{measure}" for panel, (_, measures) in _LEAD_PANELS.items() for measure in measures]
-    per_panel = totals(leads, "lead_source", "response_bucket", "month").selectExpr(
-        "*", f"stack({len(_LEAD_PANELS)}, {labels}) AS (panel, label)"
-    )
-    from_leads = (
-        totals(per_panel, "panel", "label")
-        .selectExpr("panel", "label", f"stack({len(_MEASURES)}, {values}) AS (measure, value)")
-        .where(F.concat_ws("/", "panel", "measure").isin(shown))
-    )
-    # The funnel panel goes by name alone, so each name is given one number, whichever ones it was stored with.
-    by_name = history.withColumn("stage_order", F.expr(f"tinyint(array_position(array{STAGES}, stage))"))
-    reached = f"CAST(leads_reached AS {_VALUE_TYPE})"
-    return from_leads.union(count_reach(by_name).selectExpr("'funnel'", "stage", "'reached'", reached))
+    return _lead_panels(leads).unionByName(_funnel_panel(history))
 
 
 def write_dashboard_extracts(leads: DataFrame, history: DataFrame, output: Folder) -> DataFrame:
@@ -116,5 +102,29 @@ def write_dashboard_extracts(leads: DataFrame, history: DataFrame, output: Folde
     return output.write("extracts", dashboard_panels(leads, history), partition_by="panel")
 
 
+def _lead_panels(leads: DataFrame) -> DataFrame:
+    labels = ", ".join(f"'{panel}', {label}" for panel, (label, _) in _LEAD_PANELS.items())
+    readings = " ".join(f"WHEN '{panel}' THEN {_readings(shown)}" for panel, (_, shown) in _LEAD_PANELS.items())
+    in_each_panel = totals(leads, "lead_source", "response_bucket", "month").selectExpr(
+        "*", f"explode(map({labels})) AS (panel, label)"
+    )
+    return totals(in_each_panel, "panel", "label").selectExpr(
+        "panel", "label", f"explode(CASE panel {readings} END) AS (measure, value)"
+    )
+
+
+def _readings(measures: Iterable[str]) -> str:
+    """A SQL map from each measure's name to its value."""
+    return "map({})".format(", ".join(f"'{name}', CAST({_MEASURES[name]} AS {_VALUE_TYPE})" for name in measures))
+
+
+def _funnel_panel(history: DataFrame) -> DataFrame:
+    # The panel goes by name alone, so each name is given one number, whichever ones it was stored with.
+    by_name = history.withColumn("stage_order", F.expr(f"tinyint(array_position(array{STAGES}, stage))"))
+    return count_reach(by_name).selectExpr(
+        "'funnel' AS panel", "stage AS label", "'reached' AS measure", f"CAST(leads_reached AS {_VALUE_TYPE}) AS value"
+    )
+
+
 def _published_name(view: View, namespace: str | None) -> str:
     return quoted(namespace, view.name) if namespace else view.name

@@ -121,6 +121,12 @@ def test_views_follow_their_tables_and_can_be_published_again(spark, odd_dir, tm
     assert {row.lead_total for row in publish.view_inventory(spark).collect()} == {2}
 
 
+@pytest.mark.parametrize("name", ["vw_dropoff", "funnel_monotonicity"])
+def test_stages_are_listed_by_number_and_then_by_name(spark, odd_dir, name):
+    stages = [(row.stage_order, row.stage) for row in QUERIES[name](spark, str(odd_dir)).collect()]
+    assert len(stages) > 10 and stages == sorted(stages)
+
+
 def test_an_interrupted_run_resumes_without_redoing_finished_steps(spark, odd_dir, tmp_path, namespace):
     with stopped_while_writing(HISTORY.dataset):
         raw_to_dashboard(spark, str(odd_dir), str(tmp_path), namespace)

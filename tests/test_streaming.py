@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 
@@ -85,6 +86,23 @@ def test_a_batch_rewrites_only_the_hours_that_gain_a_lead(spark, tmp_path, outpu
     assert job.table.folder.read(job.table.folder.names()[-1]).count() == 1
 
 
+def test_counts_survive_a_clock_that_steps_back_between_batches(spark, tmp_path, output):
+    def run():
+        return LiveFunnel(output).catch_up(stream_table(spark, str(tmp_path), EVENTS))
+
+    add_file(tmp_path, EVENTS, [event("A", LEAD_GENERATED, 0)])
+    run()
+    add_file(tmp_path, EVENTS, [event("A", "Initial Contact", 5)])
+    with stopped_while_writing("000000000001-"):
+        run()
+    # The unfinished batch is repeated with the start time in its log entry, which is set back here to 1970.
+    entry = tmp_path / "output" / "_checkpoint" / "offsets" / "1"
+    backdated, changes = re.subn(r'"batchTimestampMs":\d+', '"batchTimestampMs":1000', entry.read_text())
+    entry.write_text(backdated)
+    entry.with_name(".1.crc").unlink()
+    assert changes == 1 and tuples(run().select("stage_order", "leads_reached")) == [(0, 1), (1, 1)]
+
+
 def test_medians_stay_fixed_across_restarts_and_rejected_rows_keep_their_reason(spark, tmp_path, output):
     for run, known_hours in enumerate([3, 50]):
         add_file(tmp_path, RAW_LEADS, [lead(f"L{run}", hours=None), lead(None)])
