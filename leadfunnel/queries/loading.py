@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leadfunnel.concurrency import run_together
 from leadfunnel.operators import history
 from leadfunnel.plans import load, publish
 from leadfunnel.schema import HISTORY, HISTORY_CSV_LINES, LEAD_CSV_LINES, LEADS, TableSpec
@@ -88,7 +89,11 @@ LOAD_HISTORY_CSV_SQL = f"""
 
 def load_database(spark: SparkSession, data_dir: str, namespace: str = "lead_delivery") -> DataFrame:
     """Load both deliveries as named tables, enforcing the foreign key and accounting for every line."""
-    leads_csv, history_csv = (_delivery(spark, data_dir, lines) for lines in (LEAD_CSV_LINES, HISTORY_CSV_LINES))
+    leads_csv, history_csv = run_together(
+        spark,
+        lambda: _delivery(spark, data_dir, LEAD_CSV_LINES),
+        lambda: _delivery(spark, data_dir, HISTORY_CSV_LINES),
+    )
     return load.load_database(leads_csv, history_csv, new_folder(spark, "load"), namespace)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadfunnel.concurrency import run_together
 from leadfunnel.functions.stages import parse_stage
 from leadfunnel.operators.joins import join_by_lead
 from leadfunnel.schema import FAST_HOURS, FIRST_ORDER, GENERATED_ORDER
@@ -51,8 +52,11 @@ class ResponseAlerts(StreamJob):
         batch.persist()
         try:
             assessed = self._assess(batch, self.waiting.read(batch_id - 1))
-            self.alerts.upsert(assessed, batch_id, delete_where="status IS NULL")
-            self.waiting.replace(assessed.where("status IS NULL AND contacted_at IS NULL"), batch_id)
+            run_together(
+                batch.sparkSession,
+                lambda: self.alerts.upsert(assessed, batch_id, delete_where="status IS NULL"),
+                lambda: self.waiting.replace(assessed.where("status IS NULL AND contacted_at IS NULL"), batch_id),
+            )
         finally:
             batch.unpersist()
 
