@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StringType
 
 from leadfunnel.session import shuffle_partitions
 
@@ -12,6 +14,7 @@ MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
 # Any other key holds at most a thousandth of the rows, which adaptive execution can even out.
 _SALTED_KEYS = 1000
+_MIN_ROWS_PER_SALT = 200
 _BYTES_PER_FIELD = 16
 
 
@@ -34,38 +37,58 @@ class Lookup:
     def __init__(self, table: DataFrame, key: str):
         self.table = table
         self.key = key
-        self.is_small = _size_in_bytes(table) <= MAX_BROADCAST_BYTES
+        self.is_small = fits_a_broadcast(table)
 
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join `rows` with the table; `how` is left, inner, left_semi or left_anti.
 
-        A small table is broadcast, so the rows stay where they are. Otherwise the rows of the most frequent
-        keys are spread over all partitions, and only the table rows of those keys are copied to each.
+        A small table is broadcast, so the rows stay where they are. Otherwise the join is salted.
         """
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.key, how)
+        placed = rows.withColumn("_origin", F.spark_partition_id())
+        return salted_join(placed, self.table, [self.key], F.col("_origin"), how).drop("_origin")
+
 
-        salts = shuffle_partitions(rows.sparkSession)
-        frequent = (
-            rows.groupBy(F.xxhash64(self.key).alias("_frequent"))
-            .count()
-            .orderBy(F.desc("count"), "_frequent")
-            .limit(_SALTED_KEYS)
-            .select("_frequent")
-        )
-
-        def salted(side: DataFrame, salt: str) -> DataFrame:
-            marked = side.join(F.broadcast(frequent), F.xxhash64(self.key) == F.col("_frequent"), "left")
-            return marked.selectExpr("* EXCEPT (_frequent)", f"{salt} AS _salt")
-
-        spread = salted(
-            rows.withColumn("_origin", F.spark_partition_id()), f"if(_frequent IS NULL, 0, _origin % {salts})"
-        )
-        copied = salted(self.table, f"explode(sequence(0, if(_frequent IS NULL, 0, {salts - 1})))")
-        return spread.join(copied, [self.key, "_salt"], how).drop("_origin", "_salt")
-
-
-def _size_in_bytes(table: DataFrame) -> int:
-    texts = [field.name for field in table.schema if isinstance(field.dataType, StringType)]
-    row_bytes = [str(_BYTES_PER_FIELD * len(table.columns)), *(f"nvl(octet_length({t}), 0)" for t in texts)]
-    return table.selectExpr(f"sum({' + '.join(row_bytes)})").first()[0] or 0
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Column, how: str = "inner"
+) -> DataFrame:
+    """Join rows whose keys may be hot with a table that has few rows per key. `rows` is read twice.
+
+    The rows of the most frequent keys are dealt out by the integer `spread_by`, and only the table rows of those
+    keys are copied. `how` is left, inner, left_semi or left_anti.
+    """
+    frequent = frequent_keys(rows.select(F.xxhash64(*keys).alias("_frequent")), ["_frequent"])
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(frequent, F.xxhash64(*keys) == F.col("_frequent"), "left")
+        return marked.withColumn("_salt", salt).drop("_frequent", "_salts")
+
+    salts = F.coalesce("_salts", F.lit(1))
+    spread = salted(rows, F.pmod(spread_by, salts))
+    copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def frequent_keys(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """A broadcast of at most a thousand hot keys, with `aggregates` and the tasks to spread each over, `_salts`."""
+    salts = f"least(ceil(_rows / {_MIN_ROWS_PER_SALT}), {shuffle_partitions(rows.sparkSession)}) AS _salts"
+    return F.broadcast(
+        rows.groupBy(*keys)
+        .agg(F.count("*").alias("_rows"), *aggregates)
+        .where(F.col("_rows") > _MIN_ROWS_PER_SALT)
+        .orderBy(F.desc("_rows"), *keys)
+        .limit(_SALTED_KEYS)
+        .selectExpr("* EXCEPT (_rows)", salts)
+    )
+
+
+def fits_a_broadcast(table: DataFrame) -> bool:
+    """Measure a table of scalars, texts and arrays of numbers."""
+    row_bytes = F.lit(_BYTES_PER_FIELD * len(table.columns)).cast("bigint")
+    for field in table.schema:
+        if isinstance(field.dataType, StringType):
+            row_bytes += F.zeroifnull(F.octet_length(field.name))
+        elif isinstance(field.dataType, ArrayType):
+            row_bytes += F.zeroifnull(F.array_size(field.name)).cast("bigint") * 8
+    return (table.select(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
