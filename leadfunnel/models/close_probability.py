@@ -13,12 +13,19 @@ _STATES = range(_LOST, CLOSED_ORDER + 1)
 _OPEN_STAGES = range(FIRST_ORDER, CLOSED_ORDER)
 
 
-def stage_close_probability(leads: DataFrame, history: DataFrame) -> DataFrame:
+def stage_close_probability(leads: DataFrame, history: DataFrame, unfinished: DataFrame | None = None) -> DataFrame:
     """Per source and open stage, the leads that were there and the probability of closing from there.
 
     A lead's path ends at its first close; any other path ends as lost. Each move, skips and steps back included,
     weighs as many distinct leads as made it, so a lead that goes back and forth can't dominate the chain.
+
+    The leads in `unfinished` keep the moves that they made, but make none to lost.
     """
+    made = _moves_made(history)
+    if unfinished is not None:
+        losses = sum(1 << _move_bit(stage, _LOST) for stage in _OPEN_STAGES)
+        marked = join_by_lead(made, unfinished.selectExpr("lead_id", f"{losses} AS not_made"), "left")
+        made = marked.selectExpr("lead_id", "moves & ~nvl(not_made, 0) AS moves")
     moves = {
         _weight(stage, target): f"sum(bit_get(moves, {_move_bit(stage, target)}))"
         for stage in _OPEN_STAGES
@@ -30,7 +37,7 @@ def stage_close_probability(leads: DataFrame, history: DataFrame) -> DataFrame:
         for stage in _OPEN_STAGES
     }
     chains = (
-        join_by_lead(leads, _moves_made(history))
+        join_by_lead(leads, made)
         .groupBy("lead_source")
         .agg(*(F.expr(f"{sql} AS {name}") for name, sql in (moves | visits).items()))
     )

@@ -13,14 +13,10 @@ from pyspark.sql import functions as F
 
 from leadfunnel.functions.labels import is_won
 from leadfunnel.operators.joins import Lookup
-from leadfunnel.operators.ranking import cumulative_counts, twice_the_median
+from leadfunnel.operators.ranking import cumulative_amounts, twice_the_median
 from leadfunnel.sources.folders import Folder
 from leadfunnel.sources.scratch import checkpointed
 
-# Values are counted to four significant digits, which leaves twelve-digit amounts under 100,000 distinct ones.
-_UNIT = "pow(10, greatest(floor(log10(deal_value)) - 3, 0))"
-_COARSE_VALUE = f"rint(deal_value / {_UNIT}) * {_UNIT}"
-
 
 def estimate_deal_values(leads: DataFrame, holdout_from: date, output: Folder) -> DataFrame:
     """An `estimated_value` for every won lead, learned from the valued ones created before `holdout_from`.
@@ -54,9 +50,9 @@ def estimate_deal_values(leads: DataFrame, holdout_from: date, output: Folder) -
 
 def _fit(deals: DataFrame) -> DataFrame:
     """The median and the estimate of each source, and of all deals under a null source."""
-    values = deals.selectExpr("explode(array(lead_source, NULL)) AS lead_source", f"{_COARSE_VALUE} AS value")
+    values = deals.selectExpr("explode(array(lead_source, NULL)) AS lead_source", "bigint(deal_value) AS value")
     groups = checkpointed(
-        cumulative_counts(values, "lead_source", "value")
+        cumulative_amounts(values, "lead_source", "value")
         .groupBy("lead_source")
         .agg(
             F.expr("sum(n) AS deals"),

@@ -49,7 +49,8 @@ def fit_logistic(
     """The weights under which `wins` out of `trials` are likeliest for each row of `features`.
 
     Each weight is pulled toward its `prior` with a ridge penalty of `strength`. Without a penalty the caller
-    must make sure that a finite maximum exists. Newton steps are halved until they improve the fit.
+    must make sure that a finite maximum exists. Newton steps are halved until they improve the fit, and a fit
+    that doesn't settle raises ArithmeticError.
     """
     penalty = np.zeros(features.shape[1]) + strength
     weights = np.zeros(features.shape[1]) + prior
@@ -70,5 +71,5 @@ def fit_logistic(
             step /= 2
         weights = weights + step
         if np.abs(step).max() <= _TOLERANCE * (1 + np.abs(weights).max()):
-            break
-    return weights
+            return weights
+    raise ArithmeticError(f"the logistic fit did not converge within {_MAX_STEPS} steps")

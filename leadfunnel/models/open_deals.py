@@ -14,16 +14,13 @@ def open_deal_forecast(leads: DataFrame, history: DataFrame, max_idle_days: int
     """Per source and current stage, the open leads that haven't stalled, and their expected closes and revenue.
 
     Each lead counts with its source's probability of closing from that stage, at the source's mean won deal.
-    Past leads that are still open count as lost in those probabilities, so the forecast errs on the low side.
+    The leads being forecast are neither won nor lost in those probabilities. Where a source has no finished lead
+    to go by, the forecast is null.
     """
-    in_play = (
-        open_leads(leads, history)
-        .where(F.col("idle_days") <= max_idle_days)
-        .groupBy("lead_source", "stage_order")
-        .agg(F.count("*").alias("open_leads"))
-    )
+    live = open_leads(leads, history).where(F.col("idle_days") <= max_idle_days)
+    in_play = live.groupBy("lead_source", "stage_order").agg(F.count("*").alias("open_leads"))
     return (
-        in_play.join(stage_close_probability(leads, history), ["lead_source", "stage_order"])
+        in_play.join(stage_close_probability(leads, history, unfinished=live), ["lead_source", "stage_order"], "left")
         .join(totals(leads, "lead_source"), "lead_source")
         .selectExpr(
             "lead_source",

@@ -32,7 +32,7 @@ def median_response_hours(leads: DataFrame) -> DataFrame:
         cumulative_counts(leads, "lead_source", "response_hours")
         .groupBy("lead_source")
         .agg(F.expr(f"{ratio(twice_the_median('response_hours'), '2', HOURS)} AS median_hours"))
-        .where(F.isnotnull("lead_source"))
+        .dropna()
     )
 
 

@@ -153,7 +153,7 @@ def days_to_close_by_source(leads: DataFrame, history: DataFrame) -> DataFrame:
         "lead_id", F.datediff(_COLUMN_OF[CLOSED_STAGE], _COLUMN_OF[FIRST_STAGE]).alias("days")
     )
     return (
-        cumulative_counts(join_by_lead(leads, cycles), "lead_source", "days")
+        cumulative_counts(join_by_lead(leads, cycles.dropna(subset="days")), "lead_source", "days")
         .groupBy("lead_source")
         .agg(
             F.expr("sum(n) AS closed_leads"),

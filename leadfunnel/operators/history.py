@@ -10,13 +10,20 @@ from leadfunnel.functions.stages import parse_stage, stage_name
 from leadfunnel.operators.joins import join_by_lead
 from leadfunnel.operators.ranking import number_rows
 from leadfunnel.schema import CLOSED_ORDER, FIRST_ORDER
+from leadfunnel.sources.folders import Folder
+from leadfunnel.sources.scratch import work_folder
 
 ENTRY_ORDER = ("lead_id", "stage_order", "entry_date")
 
 
-def assign_history_ids(history: DataFrame) -> DataFrame:
-    """Add `new_history_id`: 1 to N by lead, stage, date and old id, however the input is ordered or split."""
-    return number_rows(history, [*ENTRY_ORDER, "history_id"], "new_history_id")
+def assign_history_ids(history: DataFrame, output: Folder) -> DataFrame:
+    """Store the history as `numbered_history`, with `new_history_id`: 1 to N by lead, stage, date and old id.
+
+    The ids don't depend on how the input is ordered or split.
+    """
+    with work_folder(output.spark) as work:
+        numbered = number_rows(history, [*ENTRY_ORDER, "history_id"], "new_history_id", work=work)
+        return output.write("numbered_history", numbered)
 
 
 def entries_from_events(events: DataFrame) -> DataFrame:

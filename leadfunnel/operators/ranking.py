@@ -8,20 +8,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadfunnel.sources.folders import Folder
-from leadfunnel.sources.scratch import new_folder
 
+_AMOUNTS_PER_BLOCK = 1_000_000
 
-def number_rows(
-    rows: DataFrame, order: Sequence[str], name: str, after: int = 0, work: Folder | None = None
-) -> DataFrame:
+
+def number_rows(rows: DataFrame, order: Sequence[str], name: str, *, work: Folder, after: int = 0) -> DataFrame:
     """Add a column that counts the rows from `after` + 1, without gaps, in ascending `order`.
 
     The rows are range-partitioned and numbered within each partition, and the partitions are then offset by
     the sizes of those before them. Range boundaries come from a sample, so the sorted rows are stored first, in
-    `work` or a new shared folder: sorting them a second time could move rows between partitions.
+    `work`: sorting them a second time could move rows between partitions.
     `order` should be unique, or else equal rows all go to one partition.
     """
-    placed = (work or new_folder(rows.sparkSession, "numbering")).write(
+    placed = work.write(
         f"sorted_for_{name}",
         rows.orderBy(*order).selectExpr(
             "*", "spark_partition_id() AS _partition", "monotonically_increasing_id() AS _serial"
@@ -39,12 +38,13 @@ def number_rows(
 
 
 def cumulative_counts(rows: DataFrame, group: str, value: str) -> DataFrame:
-    """Per group and distinct non-null value: its rows `n`, `n_up_to` it inclusive, and the group's `n_all`.
+    """Per group and distinct value: its rows `n`, `n_up_to` it inclusive, and the group's `n_all`.
 
-    Rows are counted before the shuffle, so a group's window holds its distinct values only. Use this where
-    the type or the calendar bounds those, as for response hours and day counts.
+    A null value has a row that counts nothing, so no group is lost. Rows are counted before the shuffle, so a
+    group's window holds its distinct values only. Use this where the type or the calendar bounds those, as for
+    response hours and day counts.
     """
-    counts = rows.where(F.isnotnull(value)).groupBy(group, value).agg(F.count("*").alias("n"))
+    counts = rows.groupBy(group, value).agg(F.count(value).alias("n"))
     return counts.selectExpr(
         "*",
         f"sum(n) OVER (PARTITION BY {group} ORDER BY {value}) AS n_up_to",
@@ -52,6 +52,27 @@ def cumulative_counts(rows: DataFrame, group: str, value: str) -> DataFrame:
     )
 
 
+def cumulative_amounts(rows: DataFrame, group: str, amount: str) -> DataFrame:
+    """The same for whole amounts of up to twelve digits, of which a group may have too many for one window.
+
+    They are cut into blocks of a million, so neither a block nor a group's list of blocks grows with the rows.
+    """
+    block = f"struct({group} AS of_group, {amount} DIV {_AMOUNTS_PER_BLOCK} AS number) AS block"
+    counts = rows.groupBy(group, amount).agg(F.count(amount).alias("n")).selectExpr("*", block)
+    blocks = (
+        counts.groupBy("block")
+        .agg(F.sum("n").alias("size"))
+        .selectExpr(
+            "block",
+            "sum(size) OVER (PARTITION BY block.of_group ORDER BY block.number) - size AS n_before",
+            "sum(size) OVER (PARTITION BY block.of_group) AS n_all",
+        )
+    )
+    return counts.join(blocks, "block").selectExpr(
+        group, amount, "n", f"n_before + sum(n) OVER (PARTITION BY block ORDER BY {amount}) AS n_up_to", "n_all"
+    )
+
+
 def value_at(value: str, position: str) -> str:
     """An aggregate over `cumulative_counts`: the value at an ascending position, counted from 1."""
     return f"min(if(n_up_to >= {position}, {value}, NULL))"

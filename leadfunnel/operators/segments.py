@@ -14,7 +14,7 @@ from leadfunnel.functions.labels import response_speed
 from leadfunnel.operators.ranking import number_rows, running_total
 from leadfunnel.operators.totals import CONVERSION_RATE, MEAN_HOURS, MEAN_WON_DEAL, REVENUE_OR_ZERO, totals
 from leadfunnel.schema import LOST, MONEY, MONEY_TOTAL
-from leadfunnel.sources.scratch import checkpointed
+from leadfunnel.sources.scratch import checkpointed, work_folder
 
 # Twelve-digit values fall into at most two million blocks of this many values each.
 _VALUES_PER_BLOCK = 1_000_000
@@ -101,12 +101,11 @@ def top_quartile_deals(leads: DataFrame, tiles: int = 4) -> DataFrame:
     top = counts.where(F.col("deal_value") > cut.deal_value) if cut else counts
     if cut and cut.ties_in_top:
         ties = valued.where(F.col("deal_value") == cut.deal_value).select("lead_id", "lead_source", "deal_value")
-        top = top.unionByName(
-            number_rows(ties, ["lead_id"], "position")
-            .where(F.col("position") > cut.deals - cut.ties_in_top)
-            .groupBy("lead_source", "deal_value")
-            .agg(F.count("*").alias("deals"))
-        )
+        with work_folder(leads.sparkSession) as work:
+            ranked = number_rows(ties, ["lead_id"], "position", work=work)
+            first_in_top = ranked.where(F.col("position") == cut.deals - cut.ties_in_top + 1).first().lead_id
+        in_top = ties.where(F.col("lead_id") >= first_in_top)
+        top = top.unionByName(in_top.groupBy("lead_source", "deal_value").agg(F.count("*").alias("deals")))
     return (
         top.groupBy("lead_source")
         .agg(

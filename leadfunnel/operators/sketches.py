@@ -1,4 +1,4 @@
-"""Estimates for interactive dashboards. Each task reduces its rows to small sketches; no lead is shuffled."""
+"""Estimates for interactive dashboards. Each task reduces its rows to sketches or counts; no lead is shuffled."""
 
 from __future__ import annotations
 
@@ -6,14 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadfunnel.functions.arithmetic import money_sum
+from leadfunnel.operators.ranking import cumulative_amounts, cumulative_counts, value_at
 from leadfunnel.schema import MONEY
 
 # 2^14 HyperLogLog registers: a standard error of 0.8% in 8 KB.
 _REGISTER_BITS = 14
 
-# A quantile's rank is off by at most one part in this many.
-_QUANTILE_ACCURACY = 2000
-
 
 def approx_funnel_reach(history: DataFrame) -> DataFrame:
     """Entries and estimated distinct leads per stage and month, and per stage for all time (null month)."""
@@ -43,23 +41,23 @@ def approx_active_leads(history: DataFrame, days: int = 30) -> DataFrame:
 
 
 def approx_response_percentiles(leads: DataFrame) -> DataFrame:
-    """Typical and tail response times per source, which a mean dominated by outliers hides."""
+    """Typical and tail response times per source, which a mean dominated by outliers hides.
+
+    They come from counts per response time. Unlike quantile sketches, those are merged by many tasks, and exactly.
+    """
+    percentiles = (F.expr(f"{_percentile('response_hours', pct)} AS p{pct}_hours") for pct in (50, 90, 99))
     return (
-        leads.groupBy("lead_source")
-        .agg(
-            F.count("response_hours").alias("responses"),
-            F.percentile_approx("response_hours", [0.5, 0.9, 0.99], _QUANTILE_ACCURACY).alias("hours"),
-        )
-        .selectExpr(
-            "lead_source", "responses", "hours[0] AS p50_hours", "hours[1] AS p90_hours", "hours[2] AS p99_hours"
-        )
+        cumulative_counts(leads, "lead_source", "response_hours")
+        .groupBy("lead_source")
+        .agg(F.sum("n").alias("responses"), *percentiles)
     )
 
 
 def approx_top_quartile_deals(leads: DataFrame) -> DataFrame:
-    """Per source, the deals at or above an estimated upper quartile. Counts and sums are exact for that cut."""
+    """Per source, the deals at or above the upper quartile. All ties are in, so no deal needs to be ranked."""
     valued = leads.where(F.isnotnull("deal_value"))
-    cut = valued.select(F.percentile_approx("deal_value", 0.75, _QUANTILE_ACCURACY)).first()[0]
+    counts = cumulative_amounts(valued.withColumn("everything", F.lit(True)), "everything", "deal_value")
+    cut = counts.selectExpr(_percentile("deal_value", 75)).first()[0]
     return (
         valued.withColumn("cut_value", F.lit(cut).cast(MONEY))
         .groupBy("lead_source", "cut_value")
@@ -72,6 +70,10 @@ def approx_top_quartile_deals(leads: DataFrame) -> DataFrame:
     )
 
 
+def _percentile(value: str, pct: int) -> str:
+    return value_at(value, f"({pct} * n_all + 99) DIV 100")
+
+
 def _lead_sketches(history: DataFrame, *keys: str | Column) -> DataFrame:
     hashed = history.select(*keys, F.xxhash64("lead_id").alias("lead_hash"))
     return hashed.groupBy(*hashed.columns[:-1]).agg(

@@ -11,6 +11,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from leadfunnel.models import logistic
 from leadfunnel.models.buckets import learned_response_buckets
 from leadfunnel.models.budget import channel_budget_reallocation
 from leadfunnel.models.conversion import ConversionModel, score_leads
@@ -102,7 +103,21 @@ def test_deal_estimates_match_the_baseline_on_later_deals(many_leads, output):
     medians = holdout["lead_source"].map(deals[split == "train"].groupby("lead_source")["deal_value"].median())
     model, baseline = (np.log(v / holdout["deal_value"]).abs().mean() for v in (holdout["estimated_value"], medians))
     assert model <= 1.005 * baseline
-    assert tuples(output.read("quality")) == [pytest.approx((len(holdout), model, baseline), rel=1e-3)]
+    assert tuples(output.read("quality")) == [pytest.approx((len(holdout), model, baseline), rel=1e-9)]
+
+
+def test_medians_of_large_deals_are_exact(spark, output):
+    values = {"A": [1_234_499] * 3, "B": [7, 999_999, 3_000_001, 999_999_999_999]}
+    rows = [lead(f"{source}{n}", source, value=v) for source, own in values.items() for n, v in enumerate(own)]
+    rows += [lead(s, s, value=v, date_created=HOLDOUT_FROM) for s, v in [("A", 1_234_499), ("B", 2_000_000)]]
+    estimate_deal_values(frame(spark, LEADS, rows), HOLDOUT_FROM, output)
+    assert output.read("quality").first().baseline_error == 0
+
+
+def test_a_fit_that_does_not_converge_raises(monkeypatch):
+    monkeypatch.setattr(logistic, "_MAX_STEPS", 2)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        logistic.fit_logistic(np.ones((1, 1)), np.array([1000.0]), np.array([1.0]))
 
 
 def test_a_source_with_one_deal_is_drawn_toward_the_others(spark, output):
@@ -247,7 +262,16 @@ def test_only_leads_that_still_move_are_expected_to_bring_revenue(spark):
     moves = [("WON", 4, 0), ("WON", 5, 9), ("MOVING", 4, 70), ("ALSO", 4, 100), ("STALLED", 4, 69)]
     history = frame(spark, HISTORY, entries(*moves, ("UNPROVEN", 1, 99), ("ORPHAN", 4, 99)))
     forecast = open_deal_forecast(frame(spark, LEADS, leads), history)
-    assert sorted(tuples(forecast)) == [("New", 1, 1, 0.0, None), ("Referral", 4, 2, 0.5, 400.0)]
+    assert sorted(tuples(forecast)) == [("New", 1, 1, None, None), ("Referral", 4, 2, 1.0, 800.0)]
+
+
+@pytest.mark.parametrize("newcomers", [1, 50])
+def test_leads_that_just_entered_a_stage_do_not_lower_its_probability(spark, newcomers):
+    fresh = [f"N{number}" for number in range(newcomers)]
+    leads = frame(spark, LEADS, [lead("WON", value=800), lead("STALLED"), *map(lead, fresh)])
+    moves = [("WON", 4, 0), ("WON", 5, 9), ("STALLED", 4, 0), *((lead_id, 4, 100) for lead_id in fresh)]
+    forecast = open_deal_forecast(leads, frame(spark, HISTORY, entries(*moves))).first()
+    assert forecast.expected_closes / forecast.open_leads == 0.5
 
 
 @pytest.mark.parametrize(
