@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from leadfunnel.functions.arithmetic import ratio
 from leadfunnel.functions.labels import is_won
 from leadfunnel.operators.joins import join_by_lead
-from leadfunnel.operators.stage_numbers import StageNumbers
+from leadfunnel.operators.ranking import cumulative_counts, twice_the_median
+from leadfunnel.operators.stage_numbers import StageNumbers, stage_spans
 from leadfunnel.schema import CLOSED_ORDER
 from leadfunnel.sources.scratch import checkpointed
 
@@ -29,19 +30,20 @@ def time_in_stage(history: DataFrame) -> DataFrame:
 
     Days run from a lead's first entry into the stage to its first entry into the next higher stage it has.
     Lost leads have no exit date, so they count as stalled and stay out of the mean. Nothing advances or stalls
-    from the closing stage on.
+    from the closing stage on. A move from or to an undated entry counts as an advance, but isn't timed.
     """
     numbers = StageNumbers(history)
     by_name = numbers.shared_entries().groupBy("lead_id", "stage_order", "stage")
     is_open = f"stage_order < {CLOSED_ORDER}"
+    entered = F.when(numbers.is_shared(), F.col("name_entered")).otherwise(F.col("entry_date"))
     return (
-        numbers.with_names(numbers.spans(), by_name.agg(F.min("entry_date").alias("name_entered")))
-        .withColumn("days", F.expr(f"if({is_open}, datediff(next_entry_date, nvl(name_entered, entry_date)), NULL)"))
+        numbers.with_names(stage_spans(history), by_name.agg(F.min("entry_date").alias("name_entered")))
+        .withColumn("days", F.when(F.expr(is_open), F.datediff("next_entry_date", entered)))
         .groupBy("stage", "stage_order")
         .agg(
             F.expr("count(*) AS leads_entered"),
-            F.expr("count(days) AS leads_advanced"),
-            F.expr(f"count_if({is_open} AND days IS NULL) AS leads_stalled"),
+            F.expr(f"count_if({is_open} AND has_next) AS leads_advanced"),
+            F.expr(f"count_if({is_open} AND NOT has_next) AS leads_stalled"),
             F.expr(f"{ratio('sum(days)', 'count(days)')} AS avg_days_to_advance"),
         )
     )
@@ -53,31 +55,42 @@ def open_leads(leads: DataFrame, history: DataFrame) -> DataFrame:
     The entry is given as `stage_order` and `entry_date`, and may be a step back. `idle_days` have passed since,
     as of the history's latest day.
     """
-    # Day and stage number share a bigint, the number in its last byte, so that one hashed maximum finds both.
-    last_entry = "max(shiftleft(bigint(unix_date(entry_date)), 8) + stage_order + 128)"
-    current = (
-        history.groupBy("lead_id")
-        .agg(F.expr(f"{last_entry} AS last_entry"), F.max("stage_order").alias("furthest_order"))
-        .where(f"furthest_order < {CLOSED_ORDER}")
-        .selectExpr(
-            "lead_id",
-            "tinyint((last_entry & 255) - 128) AS stage_order",
-            "date_from_unix_date(int(shiftright(last_entry, 8))) AS entry_date",
-        )
-        .withColumn("idle_days", F.datediff(history.select(F.max("entry_date")).scalar(), "entry_date"))
-    )
-    return join_by_lead(leads.where(~is_won()), current)
+    idle_days = F.datediff(history.select(F.max("entry_date")).scalar(), "entry_date")
+    return join_by_lead(leads.where(~is_won()), _last_open_entries(history).withColumn("idle_days", idle_days))
 
 
 def stalled_leads(leads: DataFrame, history: DataFrame, max_idle_days: int = MAX_IDLE_DAYS) -> DataFrame:
     """The open leads that haven't moved for over `max_idle_days`, with the stage that they sit in."""
     stalled = open_leads(leads, history).where(F.col("idle_days") > max_idle_days)
+    return _with_current_stage(stalled, history).selectExpr(
+        "lead_id", "lead_source", "stage AS current_stage", "entry_date AS last_entry_date", "idle_days"
+    )
+
+
+def time_to_dropoff(history: DataFrame, losses: DataFrame) -> DataFrame:
+    """Per last stage and reason: the leads that were given up, and the days from entering that stage to the loss.
+
+    A lead counts once, with its earliest loss on or after its last entry, and not at all if it ever closed. Losses
+    are first reduced to one per lead and day, so the calendar bounds what a busy lead brings to the join.
+    """
+    daily = losses.dropna(subset=["lead_id", "lost_date"]).groupBy("lead_id", "lost_date")
+    dropped = (
+        join_by_lead(_last_open_entries(history), daily.agg(F.min_by("reason", "loss_id").alias("reason")))
+        .where("lost_date >= entry_date")
+        .groupBy("lead_id", "stage_order")
+        .agg(F.min_by("reason", "lost_date").alias("reason"), F.expr("min(datediff(lost_date, entry_date)) AS days"))
+    )
+    exits = _with_current_stage(dropped, history).selectExpr("struct(stage, stage_order, reason) AS way_out", "days")
     return (
-        StageNumbers(history.where(f"stage_order < {CLOSED_ORDER}"))
-        .with_chosen_names(stalled, "max_by(stage, struct(entry_date, history_id))")
-        .selectExpr(
-            "lead_id", "lead_source", "stage AS current_stage", "entry_date AS last_entry_date", "idle_days"
+        cumulative_counts(exits, "way_out", "days")
+        .groupBy("way_out")
+        .agg(
+            F.expr("sum(n) AS leads_dropped"),
+            F.expr(f"{ratio('sum(n * days)', 'sum(n)')} AS avg_days"),
+            F.expr(f"{ratio(twice_the_median('days'), '2')} AS median_days"),
+            F.expr("max(days) AS max_days"),
         )
+        .select("way_out.*", "leads_dropped", "avg_days", "median_days", "max_days")
     )
 
 
@@ -152,6 +165,27 @@ def stage_transitions(history: DataFrame, ids_per_block: int = _IDS_PER_BLOCK) -
     )
 
 
+def _last_open_entries(history: DataFrame) -> DataFrame:
+    """The `stage_order` and `entry_date` of the last entry of each lead that never closed."""
+    # Day and stage number share a bigint, the number in its last byte, so that one hashed maximum finds both.
+    last_entry = "max(shiftleft(bigint(unix_date(entry_date)), 8) + stage_order + 128)"
+    return (
+        history.groupBy("lead_id")
+        .agg(F.expr(f"{last_entry} AS last_entry"), F.max("stage_order").alias("furthest_order"))
+        .where(f"furthest_order < {CLOSED_ORDER}")
+        .selectExpr(
+            "lead_id",
+            "tinyint((last_entry & 255) - 128) AS stage_order",
+            "date_from_unix_date(int(shiftright(last_entry, 8))) AS entry_date",
+        )
+    )
+
+
+def _with_current_stage(last_entries: DataFrame, history: DataFrame) -> DataFrame:
+    numbers = StageNumbers(history.where(f"stage_order < {CLOSED_ORDER}"))
+    return numbers.with_chosen_names(last_entries, "max_by(stage, struct(entry_date, history_id))")
+
+
 def _steps_within_blocks(history: DataFrame, ids_per_block: int) -> DataFrame:
     """Collapse each lead's entries per day, stage number and block of ids into their distinct steps.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 from operator import or_
 
@@ -11,9 +12,10 @@ from pyspark.sql import functions as F
 from leadfunnel.functions.constraints import rules_of
 from leadfunnel.functions.dates import month_label, month_number
 from leadfunnel.functions.labels import is_won, response_bucket
+from leadfunnel.functions.stages import stage_name
 from leadfunnel.operators.funnel import count_reach, in_funnel_order, with_previous_stage
 from leadfunnel.operators.joins import Lookup, join_by_lead
-from leadfunnel.operators.stage_numbers import StageNumbers
+from leadfunnel.operators.stage_numbers import StageNumbers, stage_spans
 from leadfunnel.schema import CLOSED_ORDER, CLOSED_STAGE, FIRST_ORDER, LEADS, OUTLIER_HOURS, TableSpec
 from leadfunnel.sources.scratch import checkpointed
 
@@ -77,6 +79,23 @@ def lead_date_range(leads: DataFrame) -> DataFrame:
     return leads.selectExpr("min(date_created) AS earliest_lead", "max(date_created) AS latest_lead")
 
 
+def lead_profile(leads: DataFrame, categories: Mapping[str, str]) -> dict[str, DataFrame]:
+    """From one scan, by name: `null_audit`, `lead_date_range` and the `distinct_values` of each named category."""
+    groups = checkpointed(
+        leads.groupBy(*categories.values()).agg(
+            F.min("date_created").alias("earliest_lead"),
+            F.max("date_created").alias("latest_lead"),
+            *(F.count_if(F.isnull(name)).alias(count) for name, count in _NULL_COUNTS.items()),
+        )
+    )
+    ends = groups.selectExpr("explode(array(earliest_lead, latest_lead)) AS date_created")
+    return {
+        "null_audit": groups.select(*(F.sum(count).alias(count) for count in _NULL_COUNTS.values())),
+        "lead_date_range": lead_date_range(ends),
+        **{name: distinct_values(groups, column) for name, column in categories.items()},
+    }
+
+
 def derived_column_audit(leads: DataFrame) -> DataFrame:
     """The stored buckets and month columns that no longer match the values they are derived from."""
     created = F.col("date_created")
@@ -121,11 +140,24 @@ def funnel_monotonicity(history: DataFrame) -> DataFrame:
 
 
 def stage_date_violations(history: DataFrame) -> DataFrame:
-    """The stages that a lead first entered before it last entered the next lower stage it has."""
-    numbers = StageNumbers(history)
-    too_early = numbers.spans().where("entry_date < prev_entry_date")
-    return numbers.with_chosen_names(too_early, "min_by(stage, struct(entry_date, history_id))").select(
-        "lead_id", "stage", "stage_order", "entry_date", "prev_entry_date"
+    """The stages that a lead first entered before it last entered the nearest lower stage that has a date."""
+    dated = history.where(F.isnotnull("entry_date"))
+    too_early = stage_spans(dated).where("entry_date < prev_entry_date")
+    named = StageNumbers(dated).with_chosen_names(too_early, "min_by(stage, struct(entry_date, history_id))")
+    return named.select("lead_id", "stage", "stage_order", "entry_date", "prev_entry_date")
+
+
+def rebuilt_history_findings(history: DataFrame) -> DataFrame:
+    """The entries of a rebuilt history that break a `rule`: 'not_null' if undated, 'date_order' if dated too early.
+
+    A rebuilt history has one entry per lead and funnel stage. `prev_entry_date` looks past undated stages.
+    """
+    rule = "CASE WHEN entry_date IS NULL THEN 'not_null' WHEN entry_date < prev_entry_date THEN 'date_order' END"
+    return (
+        stage_spans(history)
+        .withColumns({"stage": stage_name(F.col("stage_order")), "rule": F.expr(rule)})
+        .where(F.isnotnull("rule"))
+        .select("lead_id", "stage", "stage_order", "entry_date", "prev_entry_date", "rule")
     )
 
 

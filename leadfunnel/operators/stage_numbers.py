@@ -6,12 +6,9 @@ nearly always stands for one name, so only the entries of the few numbers that n
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Up to this many stage numbers, each can have columns of its own in an aggregate per lead.
-_MAX_PIVOTED = 12
-
 
 class StageNumbers:
     """The stage numbers that a history uses, and their names. Being tinyints, there are at most 256."""
@@ -60,35 +57,22 @@ class StageNumbers:
         chosen = self.shared_entries().groupBy("lead_id", "stage_order").agg(F.expr(f"{choice} AS stage"))
         return self.with_names(rows, chosen)
 
-    def spans(self) -> DataFrame:
-        """One row per lead and stage number, with its first `entry_date` there and those of its neighbours.
-
-        `prev_entry_date` is the lead's last entry at the next lower number it has, and `next_entry_date` its
-        first at the next higher one.
-        """
-        if 0 < len(self._sole_names) <= _MAX_PIVOTED:
-            return self._pivoted_spans()
-        in_order = Window.partitionBy("lead_id").orderBy("stage_order")
-        return self._history.groupBy("lead_id", "stage_order").agg(
-            F.min("entry_date").alias("entry_date"),
-            F.lag(F.max("entry_date")).over(in_order).alias("prev_entry_date"),
-            F.lead(F.min("entry_date")).over(in_order).alias("next_entry_date"),
-        )
 
-    def _pivoted_spans(self) -> DataFrame:
-        """The same with one shuffle instead of two, of a single row per lead that has two dates per number."""
-        orders, no_date = list(self._sole_names), "CAST(NULL AS DATE)"
-        firsts = [f"min(if(stage_order = {order}, entry_date, NULL))" for order in orders]
-        lasts = [f"max(if(stage_order = {order}, entry_date, NULL))" for order in orders]
-        spans = (
-            f"""struct(tinyint({order}) AS stage_order, {firsts[at]} AS entry_date,
-                       coalesce({", ".join([*reversed(lasts[:at]), no_date])}) AS prev_entry_date,
-                       coalesce({", ".join([*firsts[at + 1 :], no_date])}) AS next_entry_date)"""
-            for at, order in enumerate(orders)
-        )
-        return (
-            self._history.groupBy("lead_id")
-            .agg(F.expr(f"array({', '.join(spans)}) AS spans"))
-            .selectExpr("lead_id", "inline(spans)")
-            .where(F.isnotnull("entry_date"))
+def stage_spans(history: DataFrame) -> DataFrame:
+    """One row per lead and stage number, with its first `entry_date` there and what is known of its neighbours.
+
+    An undated entry counts as entered, but has no date to offer. So `prev_entry_date` is the lead's last entry at
+    the nearest lower number that has a date. `has_next` says whether the lead has a higher number, and
+    `next_entry_date` is its first entry at the next one.
+    """
+    in_order = "OVER (PARTITION BY lead_id ORDER BY stage_order)"
+    return (
+        history.groupBy("lead_id", "stage_order")
+        .agg(F.min("entry_date").alias("entry_date"), F.max("entry_date").alias("last_entry_date"))
+        .selectExpr(
+            "* EXCEPT (last_entry_date)",
+            f"lag(last_entry_date) IGNORE NULLS {in_order} AS prev_entry_date",
+            f"lead(stage_order) {in_order} IS NOT NULL AS has_next",
+            f"lead(entry_date) {in_order} AS next_entry_date",
         )
+    )

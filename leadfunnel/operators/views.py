@@ -8,16 +8,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from leadfunnel.functions.dates import QUARTER
 from leadfunnel.operators.funnel import DROP_OFF_RATE, LEADS_DROPPED, REACH_QUERY
 from leadfunnel.operators.totals import CONVERSION_RATE, MEAN_HOURS, MEAN_WON_DEAL, REVENUE_OR_ZERO, totals_query
 from leadfunnel.schema import CLOSED_STAGE, FAST_HOURS, FIRST_STAGE, RESPONSE_BUCKETS, SEGMENT_SPEEDS, WON
-from leadfunnel.session import shuffle_partitions, sql_over
+from leadfunnel.session import sql_over
 
-# Identical rows of the full view are made in batches of this many.
+# Identical rows of the full view are made in batches of this many, and a busy lead's batches by this many tasks.
 _BATCH = 64
+_HANDS = 128
 
 
 @dataclass(frozen=True)
@@ -28,14 +29,13 @@ class View:
     query: str
     lead_total: str
 
-    def sql(self, spark: SparkSession, leads_table: str, history_table: str) -> str:
+    def sql(self, leads_table: str, history_table: str) -> str:
         """The view's query over the named tables."""
-        return self.query.format(leads=leads_table, history=history_table, tasks=shuffle_partitions(spark))
+        return self.query.format(leads=leads_table, history=history_table)
 
     def over(self, **tables: DataFrame) -> DataFrame:
         """The view's rows for the DataFrames given as `leads`, `history` or both."""
-        spark = next(iter(tables.values())).sparkSession
-        return sql_over(self.sql(spark, "{leads}", "{history}"), **tables)
+        return sql_over(self.sql("{leads}", "{history}"), **tables)
 
 
 SOURCE_PERFORMANCE = View(
@@ -87,33 +87,39 @@ RESPONSE_TIME = View(
     lead_total="sum(total_leads)",
 )
 
-# A lead has a row for each pairing of its first-contact entries with its closing entries. The joins see only
-# the distinct days of those entries with their counts, so a busy lead skews nothing. Copies are made last: a
-# first batch in place, and any further batches after being dealt out, like cards, in one hand per task.
+# A lead has a row for each pairing of its first-contact entries with its closing entries. They are paired by
+# distinct days with counts, so a busy lead skews nothing, and copies are made last. One join gives every lead its
+# first batch. A second takes only the pairings with further batches, which are dealt out like cards, a hand per
+# task. It is an outer join too, so that it can reuse the shuffled leads, and it doesn't sort them.
 FULL_DATA = View(
     "vw_full_data",
     f"""
-    WITH starts AS (
-        SELECT lead_id, entry_date AS funnel_start_date, count(*) AS starts
-        FROM {{history}} WHERE stage = '{FIRST_STAGE}' GROUP BY ALL
+    WITH days AS (
+        SELECT lead_id, entry_date, count_if(stage = '{FIRST_STAGE}') AS starts, count(*) - starts AS closes
+        FROM {{history}} WHERE stage = '{FIRST_STAGE}' OR stage = '{CLOSED_STAGE}' GROUP BY lead_id, entry_date
     ),
-    closes AS (
-        SELECT lead_id, entry_date AS close_date, count(*) AS closes
-        FROM {{history}} WHERE stage = '{CLOSED_STAGE}' GROUP BY ALL
+    per_lead AS (
+        SELECT lead_id, collect_list(struct(entry_date, starts)) FILTER (WHERE starts > 0) AS start_days,
+               collect_list(struct(entry_date, closes)) FILTER (WHERE closes > 0) AS close_days
+        FROM (SELECT /*+ REPARTITION(lead_id) */ * FROM days) GROUP BY lead_id
     ),
-    dated AS (
-        SELECT /*+ MERGE(starts, closes) */ *, coalesce(starts, 1) * coalesce(closes, 1) AS copies,
+    pairings AS (
+        SELECT lead_id, funnel_start_date, close_date, coalesce(starts, 1) * coalesce(closes, 1) AS copies,
                (copies - 1) DIV {_BATCH} AS last_batch
-        FROM {{leads}} LEFT JOIN starts USING (lead_id) LEFT JOIN closes USING (lead_id)
+        FROM per_lead
+        LATERAL VIEW OUTER inline(start_days) AS funnel_start_date, starts
+        LATERAL VIEW OUTER inline(close_days) AS close_date, closes
     ),
+    busy AS (SELECT * FROM pairings WHERE last_batch > 0),
     hands AS (
-        SELECT /*+ REPARTITION({{tasks}}) */ *, explode(sequence(1, least(last_batch, {{tasks}}))) AS hand
-        FROM dated WHERE last_batch > 0
+        SELECT /*+ SHUFFLE_HASH(busy), REPARTITION({_HANDS}) */ *,
+               explode(sequence(1, if(last_batch > {_HANDS}, {_HANDS}, last_batch))) AS hand
+        FROM {{leads}} LEFT JOIN busy USING (lead_id)
     ),
     batches AS (
-        SELECT *, 0 AS batch FROM dated
+        SELECT /*+ MERGE(pairings) */ *, 0 AS batch FROM {{leads}} LEFT JOIN pairings USING (lead_id)
         UNION ALL
-        SELECT * EXCEPT (hand), explode(sequence(hand, last_batch, {{tasks}})) FROM hands
+        SELECT * EXCEPT (hand), explode(sequence(hand, last_batch, {_HANDS})) FROM hands
     )
     SELECT lead_id, lead_source, date_created, first_contact_time, response_hours, response_bucket,
            sales_stage, converted, int(converted <=> '{WON}') AS converted_flag, deal_value, month, month_num,
@@ -121,7 +127,7 @@ FULL_DATA = View(
            if(response_hours <= {FAST_HOURS}, '{SEGMENT_SPEEDS[0]}', '{SEGMENT_SPEEDS[1]}') AS response_speed,
            funnel_start_date, close_date, datediff(close_date, funnel_start_date) AS days_to_close
     FROM batches
-    LATERAL VIEW explode(array_repeat(0, int(least(copies - batch * {_BATCH}, {_BATCH})))) copy
+    LATERAL VIEW explode(array_repeat(0, int(least(nvl(copies, 1) - batch * {_BATCH}, {_BATCH})))) copy
     """,
     lead_total="count(DISTINCT lead_id)",
 )

@@ -48,8 +48,8 @@ def save_tables(leads: DataFrame, history: DataFrame, output: Folder, namespace:
     """Store leads and history as named tables, in place of earlier ones, and count their rows by name."""
     run_together(
         output.spark,
-        lambda: output.write(LEADS.dataset, leads.to(StructType.fromDDL(LEADS.ddl))),
-        lambda: output.write(HISTORY.dataset, history.to(StructType.fromDDL(HISTORY.ddl))),
+        lambda: output.write_table(LEADS.dataset, leads.to(StructType.fromDDL(LEADS.ddl))),
+        lambda: output.write_table(HISTORY.dataset, history.to(StructType.fromDDL(HISTORY.ddl))),
     )
     counts = (
         output.spark.table(name).selectExpr(f"'{spec.name}' AS table_name", "count(*) AS row_count")
@@ -72,7 +72,7 @@ def publish_views(
     kind = "VIEW" if namespace else "TEMPORARY VIEW"
 
     def define(view: View) -> None:
-        query = view.sql(spark, leads_table, history_table)
+        query = view.sql(leads_table, history_table)
         spark.sql(f"CREATE OR REPLACE {kind} {_published_name(view, namespace)} AS {query}")
 
     run_together(spark, *(partial(define, view) for view in views))

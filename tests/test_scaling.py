@@ -10,7 +10,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from leadfunnel.operators import funnel, joins, journeys, segments, views
+from leadfunnel.operators import funnel, joins, journeys, quality, segments, views
 from leadfunnel.operators.joins import Lookup
 from leadfunnel.operators.ranking import number_rows, running_total
 from leadfunnel.queries import all_queries
@@ -20,7 +20,7 @@ from leadfunnel.schema import HISTORY, LEAD_CSV_LINES, LEADS
 from leadfunnel.sources.csv_files import parse_lines
 from leadfunnel.sources.tables import read_history, read_leads, read_table
 from tests.comparison import assert_matches_sql, bag, statement_of, tuples
-from tests.rows import add_file, entries, frame, lead
+from tests.rows import add_file, day, entries, frame, lead
 
 QUERIES = all_queries()
 
@@ -42,9 +42,9 @@ def largest_share(rows) -> float:
     return max(sizes.values()) / sizes.total()
 
 
-def test_rows_are_numbered_across_partitions_although_one_key_dominates(spark, as_if_large):
+def test_rows_are_numbered_across_partitions_although_one_key_dominates(spark, as_if_large, output):
     rows = spark.range(5000).selectExpr("if(id % 2 = 0, 7, hash(id) % 50) AS key", "id").repartition(5)
-    numbered = number_rows(rows, ["key", "id"], "position", after=2**40)
+    numbered = number_rows(rows, ["key", "id"], "position", work=output, after=2**40)
     assert sorted(tuples(numbered)) == [(2**40 + at, *row) for at, row in enumerate(sorted(tuples(rows)), 1)]
 
 
@@ -101,6 +101,24 @@ def test_any_number_of_stage_numbers_may_be_in_use(spark, tmp_path, name, orders
     assert_matches_sql(QUERIES[name](spark, str(tmp_path)), statement_of(QUERIES[name]), tmp_path)
 
 
+@pytest.mark.parametrize("stage_numbers", [3, 12, 13])
+def test_an_undated_entry_counts_as_entered_however_many_stage_numbers_there_are(spark, stage_numbers):
+    rows = entries(("A", 1, 9), ("A", 2, 0), ("A", 3, 4), *(("B", n, 0, "Other") for n in range(4, stage_numbers + 1)))
+    rows[1]["entry_date"] = None
+    history = frame(spark, HISTORY, rows)
+    assert tuples(quality.stage_date_violations(history)) == [("A", "Sales Meeting", 3, day(4), day(9))]
+    times = journeys.time_in_stage(history).where("stage_order <= 3").drop("stage")
+    assert sorted(tuples(times)) == [(1, 1, 1, 0, None), (2, 1, 1, 0, None), (3, 1, 0, 1, None)]
+
+
+def test_the_full_view_joins_the_leads_only_twice_and_scans_them_once(spark, sample_dir, plan_of):
+    full = QUERIES["vw_full_data"](spark, str(sample_dir))
+    full.collect()
+    plan = plan_of(full).partition("== Initial Plan ==")[0]
+    assert len(re.findall(r"\w+Join ", plan)) <= 2
+    assert len(re.findall(r"FileScan parquet \[lead_id#\d+,lead_source", plan)) == 1
+
+
 @pytest.mark.parametrize("values", [[4800], [-(10**11), -5, 0, 3, 10**6, 10**11], range(103)])
 def test_top_quartile_is_exact_whatever_the_ties(spark, tmp_path, as_if_large, values):
     add_file(tmp_path, LEADS, [lead(f"L{n}", f"S{n % 7}", value=values[n % len(values)]) for n in range(103)])
@@ -114,6 +132,7 @@ def test_top_quartile_is_exact_whatever_the_ties(spark, tmp_path, as_if_large, v
         "clean_leads",
         "load_database",
         "load_history_csv",
+        "append_deliveries",
         "assign_history_ids",
         "orphan_history",
         "time_in_stage",
