@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial
 from typing import TypeVar
 
@@ -20,7 +21,7 @@ T = TypeVar("T")
 def run_together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """The results of all steps, in order. If one fails, the others finish before its error is raised."""
     with ThreadPoolExecutor(_ACTIONS_AT_ONCE) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
 
 

@@ -13,7 +13,7 @@ from leadfunnel.operators import channels, funnel, response, segments, trends
 from leadfunnel.operators.totals import CONVERSION_RATE, REVENUE_OR_ZERO, summarize, totals
 from leadfunnel.schema import TENTHS
 from leadfunnel.sources.folders import Folder
-from leadfunnel.sources.scratch import checkpointed
+from leadfunnel.sources.scratch import checkpointed, work_folder
 
 SUMMARY_REPORTS = (
     channels.overall_kpis,
@@ -51,14 +51,15 @@ def analyse(leads: DataFrame, history: DataFrame, output: Folder) -> DataFrame:
         reach = output.write("funnel_reach", funnel.funnel_reach(history))
         return output.write("funnel_dropoff", funnel.dropoff_report(reach))
 
-    summary, dropoff, *_ = run_together(
-        output.spark,
-        report_on_summary,
-        report_on_funnel,
-        lambda: output.write("funnel_by_source", funnel.funnel_by_source(leads, history)),
-        lambda: output.write("top_quartile_deals", segments.top_quartile_deals(leads)),
-    )
-    return output.write("headlines", headlines(summary, dropoff))
+    with work_folder(output.spark):
+        summary, dropoff, *_ = run_together(
+            output.spark,
+            report_on_summary,
+            report_on_funnel,
+            lambda: output.write("funnel_by_source", funnel.funnel_by_source(leads, history)),
+            lambda: output.write("top_quartile_deals", segments.top_quartile_deals(leads)),
+        )
+        return output.write("headlines", headlines(summary, dropoff))
 
 
 def headlines(leads: DataFrame, dropoff: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from leadfunnel.operators.funnel import with_previous_stage
 from leadfunnel.operators.history import build_stage_history
 from leadfunnel.schema import LEADS
 from leadfunnel.sources.folders import Folder
-from leadfunnel.sources.scratch import new_folder
+from leadfunnel.sources.scratch import work_folder
 
 
 def export_cleaned_leads(raw: DataFrame, output: Folder) -> DataFrame:
@@ -25,9 +25,11 @@ def export_stage_history(raw: DataFrame, events: DataFrame, output: Folder) -> D
 
     The history is checked first: nothing is exported from an impossible funnel.
     """
-    history = new_folder(output.spark, "rebuild").write("history", build_stage_history(raw, events))
-    require_narrowing_funnel(history)
-    output.write_csv("stage_history", history)
+    history = build_stage_history(raw, events)
+    with work_folder(output.spark) as work:
+        stored = work.write("history", history)
+        require_narrowing_funnel(stored)
+        output.write_csv("stage_history", stored)
     return history
 
 

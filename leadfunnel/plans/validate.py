@@ -21,6 +21,7 @@ from leadfunnel.functions.labels import is_won
 from leadfunnel.operators import quality
 from leadfunnel.schema import LEADS, OUTLIER_HOURS, SOURCES, STAGES
 from leadfunnel.sources.folders import Folder
+from leadfunnel.sources.scratch import work_folder
 
 Period = tuple[date, date]
 
@@ -36,7 +37,7 @@ _CATEGORY_LISTS = {
 def validate(leads: DataFrame, history: DataFrame, output: Folder, period: Period | None = None) -> DataFrame:
     """Run all checks, store their evidence and return the report. A failed check doesn't stop the others.
 
-    `period` is the first and last day on which leads may have been created; without it any day passes.
+    `period` is the first and last day on which leads may have been created; without it, that check is left out.
     """
     findings, row_checks = output.child("findings"), _row_checks(period)
     flagged = quality.explode_findings(leads, [(fails, F.lit(name)) for name, fails in row_checks.items()])
@@ -46,17 +47,18 @@ def validate(leads: DataFrame, history: DataFrame, output: Folder, period: Perio
         "funnel_monotonicity": lambda: quality.funnel_monotonicity(history).where("NOT is_valid"),
         "duplicate_lead_ids": partial(quality.duplicate_lead_ids, leads),
     }
-    profile = {
-        "null_audit": partial(quality.null_audit, leads),
-        "lead_date_range": partial(quality.lead_date_range, leads),
-        **{name: partial(quality.distinct_values, leads, column) for name, column in _CATEGORY_LISTS.items()},
-    }
-    evidence, flagged_leads, _ = run_together(
-        output.spark,
-        partial(write_together, findings, table_checks),
-        partial(findings.write, "leads", flagged.withColumnRenamed("finding", "check_name"), "check_name"),
-        partial(write_together, output.child("profile"), profile),
-    )
+
+    def write_profile() -> None:
+        folder, profile = output.child("profile"), quality.lead_profile(leads, _CATEGORY_LISTS)
+        run_together(output.spark, *(partial(folder.write, name, rows) for name, rows in profile.items()))
+
+    with work_folder(output.spark):
+        evidence, flagged_leads, _ = run_together(
+            output.spark,
+            partial(write_together, findings, table_checks),
+            partial(findings.write, "leads", flagged.withColumnRenamed("finding", "check_name"), "check_name"),
+            write_profile,
+        )
 
     every_check = F.explode(F.lit([*row_checks, *table_checks])).alias("check_name")
     tallies = [
@@ -79,5 +81,5 @@ def _row_checks(period: Period | None) -> dict[str, Column]:
         "value_without_conversion": has_value & ~is_won(),
         "conversion_without_value": is_won() & ~has_value,
         "response_outliers": F.col("response_hours") > OUTLIER_HOURS,
-        "outside_period": ~F.col("date_created").between(*period) if period else F.lit(False),
+        **({"outside_period": ~F.col("date_created").between(*period)} if period else {}),
     }

@@ -12,8 +12,12 @@ from leadfunnel.schema import HISTORY, LEADS, RESPONSE_BUCKETS
 from leadfunnel.sources.tables import table_in_sql
 
 
+def _tables(spark: SparkSession, data_dir: str) -> list[str]:
+    return [table_in_sql(spark, data_dir, spec) for spec in (LEADS, HISTORY)]
+
+
 def _published(spark: SparkSession, data_dir: str, view: views.View) -> DataFrame:
-    publish.publish_views(spark, table_in_sql(data_dir, LEADS), table_in_sql(data_dir, HISTORY), views=[view])
+    publish.publish_views(spark, *_tables(spark, data_dir), views=[view])
     return spark.table(view.name)
 
 
@@ -88,7 +92,7 @@ VW_FULL_DATA_SQL = f"""
 
 def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all six views, replacing earlier definitions, and confirm that each can be read."""
-    publish.publish_views(spark, table_in_sql(data_dir, LEADS), table_in_sql(data_dir, HISTORY))
+    publish.publish_views(spark, *_tables(spark, data_dir))
     return publish.view_inventory(spark)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The tables take only a few bytes per row, so even small files are worth splitting over several tasks.
     "spark.sql.files.openCostInBytes": "1m",
     # Lets a task keep a few years of daily sketches, 8 KB each, in memory instead of sorting its input.

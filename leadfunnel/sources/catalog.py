@@ -22,10 +22,11 @@ def register_table(folder: Folder, spec: TableSpec, namespace: str) -> str:
 
     An existing entry is redirected rather than dropped, since dropping a managed table deletes its files.
     """
-    spark, name, location = folder.spark, quoted(namespace, spec.name), _literal(folder.path(spec.dataset))
+    spark, name, location = folder.spark, quoted(namespace, spec.name), _literal(folder.location(spec.dataset))
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({spec.ddl}) USING parquet LOCATION {location}")
     spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
     spark.catalog.refreshTable(name)
+    folder.retire_earlier(spec.dataset)
     return name
 
 

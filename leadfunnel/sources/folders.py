@@ -15,9 +15,12 @@ from pyspark.sql.types import StructType
 _log = logging.getLogger(__name__)
 
 _FINISHED = "_SUCCESS"
-_STAGING = "_staging"
+_REWRITES = "_rewrites"
 _REPLACED = "_replaced"
 
+# Here a rename copies every file, and can be left half done.
+_OBJECT_STORES = ("s3", "s3a", "s3n", "gs", "oss", "wasb", "wasbs")
+
 # UTF-8 with a header, inner quotes doubled, nothing trimmed, and an empty field for null.
 _CSV_OPTIONS = {
     "header": True,
@@ -38,9 +41,11 @@ def file_system(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]
 class Folder:
     """A folder on any Hadoop file system that holds one subfolder per named dataset.
 
-    A dataset is finished once Spark has written its success marker. Writing a name again builds the new
-    files beside the old ones and then swaps them in, so a failed rerun leaves the earlier result readable.
-    The earlier files are kept under `_replaced`; how long to keep them is for the folder's owner to decide.
+    A dataset is finished once Spark has written its success marker. Writing a name again puts the new files in a
+    numbered folder under `_rewrites`, and the newest finished rewrite is the dataset. So that one marker replaces
+    it, and a stop at any point leaves the old dataset or the new one readable. Where renames are cheap, the rewrite
+    then moves to the dataset's plain path for the sake of other tools. Earlier files are kept under `_replaced`; how
+    long to keep them is for the folder's owner to decide.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -50,28 +55,31 @@ class Folder:
         self.root: str = location.toString()
 
     def path(self, *names: str) -> str:
-        """The full location of a dataset or subfolder."""
+        """The plain path of a dataset or subfolder."""
         return posixpath.join(self.root, *names)
 
+    def location(self, name: str) -> str:
+        """Where the dataset's current files are."""
+        finished = (path for path in reversed(self._rewrites(name)) if self._exists(posixpath.join(path, _FINISHED)))
+        return next(finished, self.path(name))
+
     def child(self, name: str) -> Folder:
         """A subfolder that holds datasets of its own."""
         return Folder(self.spark, self.path(name))
 
     def has(self, name: str) -> bool:
         """Whether the dataset was written to its end."""
-        return self._exists(self.path(name, _FINISHED))
+        return self._exists(self.path(name, _FINISHED)) or self.location(name) != self.path(name)
 
     def names(self) -> list[str]:
         """The datasets in this folder, finished or not, in alphabetical order."""
-        if not self._exists(self.root):
-            return []
-        found = (status.getPath().getName() for status in self._files.listStatus(self._hadoop_path(self.root)))
+        found = {*self._listing(self.root), *self._listing(self.path(_REWRITES))}
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """Read a Parquet dataset. Giving its schema spares a job to infer it."""
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(self.path(name))
+        return reader.parquet(self.location(name))
 
     def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Store rows as a Parquet dataset and return the stored copy."""
@@ -80,6 +88,11 @@ class Folder:
         stored = self.read(name, rows.schema)
         return stored.select(*rows.columns) if partition_by else stored
 
+    def write_table(self, name: str, rows: DataFrame) -> DataFrame:
+        """The same without moving any files, so that a catalog entry stays valid until it is redirected."""
+        self.save(name, rows.write.format("parquet"), move_into_place=False)
+        return self.read(name, rows.schema)
+
     def write_once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The stored dataset, built first unless an earlier run finished it."""
         if not self.has(name):
@@ -91,19 +104,40 @@ class Folder:
         """Store rows as CSV files, one per partition, each with a header."""
         self.save(name, rows.write.format("csv").options(**_CSV_OPTIONS))
 
-    def save(self, name: str, writer: DataFrameWriter) -> None:
+    def save(self, name: str, writer: DataFrameWriter, move_into_place: bool = True) -> None:
         """Run a prepared writer so that its files become the named dataset."""
         target, started = self.path(name), time.monotonic()
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        if self._exists(target):
-            attempt = f"{name}-{uuid.uuid4().hex}"
-            writer.save(self.path(_STAGING, attempt))
-            self._move(target, self.path(_REPLACED, attempt))
-            self._move(self.path(_STAGING, attempt), target)
+        if self.has(name):
+            number = 1 + max((int(posixpath.basename(path)) for path in self._rewrites(name)), default=0)
+            rewrite = self.path(_REWRITES, name, f"{number:06d}")
+            writer.save(rewrite)
+            if move_into_place and self.root.partition(":")[0] not in _OBJECT_STORES:
+                self.retire_earlier(name)
+                self._move(rewrite, target)
         else:
+            self._set_aside(name, target)
             writer.save(target)
         _log.info("wrote %s in %.1f s", target, time.monotonic() - started)
 
+    def retire_earlier(self, name: str) -> None:
+        """Move the dataset's outdated files to `_replaced`, unless that would mean copying them."""
+        if self.root.partition(":")[0] not in _OBJECT_STORES:
+            for path in {self.path(name), *self._rewrites(name)} - {self.location(name)}:
+                self._set_aside(name, path)
+
+    def _set_aside(self, name: str, path: str) -> None:
+        if self._exists(path):
+            self._move(path, self.path(_REPLACED, f"{name}-{uuid.uuid4().hex}"))
+
+    def _rewrites(self, name: str) -> list[str]:
+        return [self.path(_REWRITES, name, number) for number in sorted(self._listing(self.path(_REWRITES, name)))]
+
+    def _listing(self, path: str) -> list[str]:
+        if not self._exists(path):
+            return []
+        return [status.getPath().getName() for status in self._files.listStatus(self._hadoop_path(path))]
+
     def _exists(self, path: str) -> bool:
         return self._files.exists(self._hadoop_path(path))
 

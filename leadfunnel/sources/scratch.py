@@ -7,11 +7,14 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from leadfunnel.sources.folders import Folder, file_system
 
+_current_work: ContextVar[Folder | None] = ContextVar("current_work", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named in `spark.checkpoint.dir`. Only a local session may fall back on a temporary one."""
@@ -20,7 +23,8 @@ def shared_root(spark: SparkSession) -> str:
     if root is None:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        root = tempfile.mkdtemp(prefix="leadfunnel-")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="leadfunnel-"))
+        return context.getCheckpointDir()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root
@@ -32,17 +36,25 @@ def new_folder(spark: SparkSession, purpose: str) -> Folder:
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute a small result once, so that later steps can use it without repeating the work behind it."""
+    """Compute a small result once, so that later steps can use it without repeating the work behind it.
+
+    Within a `work_folder` block, the copy lasts as long as the block. Elsewhere it is a Spark checkpoint, which the
+    session removes once it is out of use if `spark.cleaner.referenceTracking.cleanCheckpoints` is set.
+    """
+    if work := _current_work.get():
+        return work.write(f"checkpoint-{uuid.uuid4().hex}", rows)
     shared_root(rows.sparkSession)
     return rows.checkpoint()
 
 
 @contextmanager
 def work_folder(spark: SparkSession) -> Iterator[Folder]:
-    """A new folder for a job's large intermediate tables, which is removed when the block ends."""
+    """A new folder for a job's intermediate tables, which is removed when the block ends."""
     folder = new_folder(spark, "work")
+    outer = _current_work.set(folder)
     try:
         yield folder
     finally:
+        _current_work.reset(outer)
         files, location = file_system(spark, folder.root)
         files.delete(location, True)

@@ -8,16 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadfunnel.schema import EVENTS, HISTORY, LEADS, RAW_LEADS, TableSpec
 from leadfunnel.sources.catalog import quoted
+from leadfunnel.sources.folders import Folder
 
 
-def table_path(data_dir: str, spec: TableSpec) -> str:
-    """Where a table lies in a data folder."""
-    return posixpath.join(data_dir, spec.dataset)
+def table_path(spark: SparkSession, data_dir: str, spec: TableSpec) -> str:
+    """Where a table's current files lie in a data folder."""
+    return Folder(spark, data_dir).location(spec.dataset)
 
 
 def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """Read a table with its declared schema, which spares a job to infer it."""
-    return spark.read.schema(spec.ddl).parquet(table_path(data_dir, spec))
+    return spark.read.schema(spec.ddl).parquet(table_path(spark, data_dir, spec))
 
 
 def read_leads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,10 +51,10 @@ def stream_table(spark: SparkSession, data_dir: str, spec: TableSpec, files_per_
 
 def table_files(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """The path, length and modification time of each of a table's files. Their content isn't read."""
-    files = spark.read.format("binaryFile").load(table_path(data_dir, spec))
+    files = spark.read.format("binaryFile").load(table_path(spark, data_dir, spec))
     return files.selectExpr("path", "length", "modificationTime AS modified_at")
 
 
-def table_in_sql(data_dir: str, spec: TableSpec) -> str:
+def table_in_sql(spark: SparkSession, data_dir: str, spec: TableSpec) -> str:
     """How Spark SQL names a table of a data folder without a catalog entry."""
-    return quoted("parquet", table_path(data_dir, spec))
+    return quoted("parquet", table_path(spark, data_dir, spec))

@@ -2,17 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from leadfunnel.operators.joins import fits_a_broadcast
+from leadfunnel.session import sql_over
+from leadfunnel.sources.catalog import quoted
 from leadfunnel.sources.folders import Folder
 
 _CHANGES, _FULL = "changes", "full"
 
-# An upsert rewrites the table in full once a read would have to combine more versions than this.
-MAX_VERSIONS_PER_READ = 16
+# Compacting pays once the pending changes have this share of the rows before them, or this many versions.
+COMPACT_AT_SHARE = 0.2
+COMPACT_AT_VERSIONS = 200
+
+# Only the changes are ranked. The rows of the last full version pass by them, unshuffled if the changes are few.
+_CURRENT_ROWS = """
+    SELECT /*+ {strategy}(changed) */ {columns} FROM {base} kept LEFT ANTI JOIN {changes} changed ON {same_key}
+    UNION ALL
+    SELECT {columns}
+    FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY _version DESC) AS _age FROM {changes})
+    WHERE _age = 1 AND _deleted IS NOT TRUE
+"""
 
 
 class VersionedTable:
@@ -20,88 +34,110 @@ class VersionedTable:
 
     A version counts only once it is finished, so a job that stops halfway leaves the table as it was. Writing
     the latest number again supersedes that version, which makes a replayed micro-batch harmless.
-    `schema` is a DDL string. Only a table with a `key` takes upserts.
+    `schema` is a DDL string; columns that written rows lack are null. Only a table with a `key` takes upserts.
     """
 
     def __init__(self, folder: Folder, schema: str, key: Sequence[str] = ()):
         self.folder = folder
-        self.schema = schema
         self.key = list(key)
-        self._after_own_write: list[str] = []
+        self._stored_schema = StructType.fromDDL(f"{schema}, _version BIGINT, _deleted BOOLEAN")
+        self._columns = self._stored_schema.names[:-2]
 
     def latest_version(self) -> int | None:
         """The number of the newest finished version, if there is one."""
-        return next(map(_number, self._newest_first()), None)
+        return next((_number(name) for name in reversed(self.folder.names()) if self.folder.has(name)), None)
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table's rows now, or as they were at version `as_of`."""
         parts = self._parts(as_of)
-        if not parts:
-            return self.folder.spark.createDataFrame([], self.schema).limit(0)
-        rows = self._read_parts(parts)
-        return (self._current(rows) if self.key and len(parts) > 1 else rows).drop("_version", "_deleted")
+        if not self.key or len(parts) < 2:
+            return self._read_parts(parts).select(self._columns)
+        query = self._current_rows("{base}", "{changes}", parts)
+        return sql_over(query, base=self._read_parts(parts[:1]), changes=self._read_parts(parts[1:]))
+
+    def as_sql(self) -> str:
+        """A query for the table's rows now, which any session can run without this library."""
+        parts = self._parts(None)
+        scans = [f"SELECT * FROM {quoted('parquet', self.folder.location(name))}" for name in parts]
+        if not self.key or len(parts) < 2:
+            return f"SELECT {', '.join(self._columns)} FROM ({' UNION ALL '.join(scans)})"
+        return self._current_rows(f"({scans[0]})", f"({' UNION ALL '.join(scans[1:])})", parts)
+
+    def changes(self, after: int, up_to: int) -> DataFrame:
+        """The rows that the appends and upserts between two versions wrote."""
+        names = [name for name in self.folder.names() if name.endswith(_CHANGES) and after < _number(name) <= up_to]
+        return self._read_parts(list(filter(self.folder.has, names))).select(self._columns)
 
     def superseded(self) -> list[str]:
         """The locations of the versions that neither a read nor a repeat of the latest write needs any more."""
-        latest = self.latest_version()
-        if latest is None:
-            return []
-        oldest_needed = min(self._parts(latest) + self._parts(latest - 1))
-        return [path for path in map(self.folder.path, self.folder.names()) if path < oldest_needed]
+        needed = self._parts((self.latest_version() or 0) - 1)
+        return [self.folder.location(name) for name in self.folder.names() if needed and name < needed[0]]
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make `rows` the whole table."""
-        self._write(rows, version, _FULL)
+        self._write_next(rows, version, _FULL)
 
     def append(self, rows: DataFrame, version: int) -> None:
         """Add `rows` to the table."""
-        self._write(rows, version, _CHANGES)
+        self._write_next(rows, version, _CHANGES)
 
     def upsert(self, rows: DataFrame, version: int, delete_where: str = "false") -> None:
-        """Add or replace one row per key, or delete the key where the row meets the SQL condition."""
-        changes = rows.selectExpr("*", f"{version}L AS _version", f"({delete_where}) IS TRUE AS _deleted")
-        earlier = self._parts(version - 1)
-        if not earlier:
-            self.replace(changes.where("NOT _deleted"), version)
-        elif len(earlier) < MAX_VERSIONS_PER_READ:
-            self._write(changes, version, _CHANGES)
+        """Add or replace one row per key, or delete the key where the row meets the SQL condition.
+
+        Only these rows are written.
+        """
+        changes = rows.selectExpr("*", f"({delete_where}) IS TRUE AS _deleted")
+        if any(_number(name) < version and self.folder.has(name) for name in self.folder.names()):
+            self.append(changes, version)
         else:
-            self.replace(self._current(self._read_parts(earlier).unionByName(changes)), version)
+            self.replace(changes.where("NOT _deleted"), version)
 
-    def _read_parts(self, parts: list[str]) -> DataFrame:
-        return self.folder.spark.read.schema(f"{self.schema}, _version BIGINT, _deleted BOOLEAN").parquet(*parts)
+    def compact(self) -> bool:
+        """Fold pending upserts into a full version if there are enough of them, and say whether there were.
+
+        The latest version is left out, as it may yet be written again. So this can run beside the table's writer.
+        """
+        parts = self._parts((self.latest_version() or 0) - 1)
+        if not self.key or len(parts) < 2:
+            return False
+        base_rows, changed_rows = self._read_parts(parts[:1]).count(), self._read_parts(parts[1:]).count()
+        if len(parts) <= COMPACT_AT_VERSIONS and changed_rows < COMPACT_AT_SHARE * base_rows:
+            return False
+        version = _number(parts[-1])
+        self._write(self.read(version), version, _FULL)
+        return True
+
+    def _current_rows(self, base: str, changes: str, parts: list[str]) -> str:
+        return _CURRENT_ROWS.format(
+            strategy="BROADCAST" if fits_a_broadcast(self._read_parts(parts[1:]).select(self.key)) else "MERGE",
+            columns=", ".join(self._columns),
+            key=", ".join(self.key),
+            same_key=" AND ".join(f"kept.{name} <=> changed.{name}" for name in self.key),
+            base=base,
+            changes=changes,
+        )
 
-    def _current(self, rows: DataFrame) -> DataFrame:
-        """Each key's newest row, unless that deletes it. A key has at most one row per version."""
-        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
-        return rows.withColumn("_age", age).where("_age = 1 AND _deleted IS NOT TRUE").drop("_age")
+    def _read_parts(self, parts: list[str]) -> DataFrame:
+        return self.folder.spark.read.schema(self._stored_schema).parquet(*map(self.folder.location, parts))
 
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        name, others = f"{version:012d}-{kind}", self._listing(version - 1)
-        if any(_number(other) > version and self.folder.has(other) for other in others):
+    def _write_next(self, rows: DataFrame, version: int, kind: str) -> None:
+        if (self.latest_version() or 0) > version:
             raise ValueError(f"{self.folder.root} has later versions and can't go back to {version}")
-        numbered = rows.withColumn("_version", F.lit(version).cast("bigint"))
-        self.folder.save(name, numbered.write.format("parquet"))
-        self._after_own_write = sorted({*others, name})
-
-    def _listing(self, as_of: int | None) -> list[str]:
-        """The versions' names. A stream that carries on from its own last write needn't list them again."""
-        known = self._after_own_write
-        return known if known and _number(known[-1]) == as_of else self.folder.names()
+        self._write(rows, version, kind)
 
-    def _newest_first(self, as_of: int | None = None) -> Iterator[str]:
-        for name in reversed(self._listing(as_of)):
-            if (as_of is None or _number(name) <= as_of) and self.folder.has(name):
-                yield name
+    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
+        numbered = rows.withColumn("_version", F.lit(version).cast("bigint")).to(self._stored_schema)
+        self.folder.save(f"{version:012d}-{kind}", numbered.write.format("parquet"))
 
     def _parts(self, as_of: int | None) -> list[str]:
-        """The locations of the last full version and of all changes after it."""
+        """The names of the last full version and of all changes after it, oldest first."""
         parts = []
-        for name in self._newest_first(as_of):
-            parts.append(self.folder.path(name))
-            if name.endswith(_FULL):
-                break
-        return parts
+        for name in reversed(self.folder.names()):
+            if (as_of is None or _number(name) <= as_of) and self.folder.has(name):
+                parts.append(name)
+                if name.endswith(_FULL):
+                    break
+        return parts[::-1]
 
 
 def _number(name: str) -> int:

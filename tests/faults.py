@@ -22,11 +22,11 @@ def stopped_while_writing(location: str, finished: bool = False) -> Iterator[Non
     """
     save = Folder.save
 
-    def save_and_stop(folder: Folder, name: str, writer: DataFrameWriter) -> None:
-        save(folder, name, writer)
+    def save_and_stop(folder: Folder, name: str, writer: DataFrameWriter, **options: bool) -> None:
+        save(folder, name, writer, **options)
         if location in folder.path(name):
             if not finished:
-                Path(folder.path(name, "_SUCCESS").removeprefix("file:")).unlink()
+                Path(folder.location(name).removeprefix("file:"), "_SUCCESS").unlink()
             raise RuntimeError(_MESSAGE)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match=_MESSAGE):

@@ -7,7 +7,9 @@ from types import SimpleNamespace
 
 import pytest
 
-from leadfunnel.sources import versioned
+from leadfunnel.operators import joins
+from leadfunnel.sources import folders
+from leadfunnel.sources.folders import Folder
 from leadfunnel.sources.scratch import new_folder, shared_root, work_folder
 from leadfunnel.sources.versioned import VersionedTable
 from tests.comparison import tuples
@@ -22,7 +24,8 @@ def rows(spark):
 
 
 def session_on(master: str, checkpoint_dir: str | None):
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda path: None)
+    chosen = [None]
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
     return SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": checkpoint_dir})
 
 
@@ -64,6 +67,26 @@ def test_a_failed_rewrite_leaves_the_earlier_dataset(output, rows):
     assert tuples(output.read("report")) == [("old", 1)]
 
 
+@pytest.mark.parametrize("moves_made", [0, 1])
+def test_a_stop_while_files_are_moved_leaves_the_new_dataset_readable(output, rows, monkeypatch, moves_made):
+    output.write("report", rows(("old", 1)))
+    allowed = [Folder._move] * moves_made
+    with monkeypatch.context() as patch, pytest.raises(IndexError):
+        patch.setattr(Folder, "_move", lambda *arguments: allowed.pop()(*arguments))
+        output.write("report", rows(("new", 2)))
+    assert output.names() == ["report"] and tuples(output.read("report")) == [("new", 2)]
+    assert tuples(output.write("report", rows(("newest", 3)))) == [("newest", 3)]
+    assert output.location("report") == output.path("report")
+
+
+def test_nothing_is_renamed_on_an_object_store(output, rows, monkeypatch):
+    monkeypatch.setattr(folders, "_OBJECT_STORES", ("file",))
+    monkeypatch.setattr(Folder, "_move", pytest.fail)
+    for amount in range(3):
+        output.write("report", rows(("a", amount)))
+        assert tuples(output.read("report")) == [("a", amount)]
+
+
 def test_write_once_redoes_only_an_unfinished_dataset(output, rows):
     with stopped_while_writing("/step"):
         output.write_once("step", lambda: rows(("partial", 0)))
@@ -71,37 +94,52 @@ def test_write_once_redoes_only_an_unfinished_dataset(output, rows):
     assert tuples(output.write_once("step", pytest.fail)) == [("whole", 1)]
 
 
-@pytest.mark.parametrize("versions_per_read", [2, 16])
-def test_upserts_and_deletes_match_a_dictionary(output, rows, monkeypatch, versions_per_read):
-    monkeypatch.setattr(versioned, "MAX_VERSIONS_PER_READ", versions_per_read)
+@pytest.mark.parametrize(("compacted", "broadcast_bytes"), [(False, 10**6), (True, -1)])
+def test_upserts_and_deletes_match_a_dictionary(spark, output, rows, monkeypatch, compacted, broadcast_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
     table, expected, snapshots = VersionedTable(output, SCHEMA, ["name"]), {}, []
     batches = [{"a": 1, None: 2, "gone": 0}, {"a": 0, "b": 3}, {None: 4}, {"a": 5, "b": 0}, {}]
     for version, batch in enumerate(batches):
         table.upsert(rows(*batch.items()), version, delete_where="amount = 0")
         expected = {name: amount for name, amount in (expected | batch).items() if amount}
         snapshots.append(sorted(expected.items(), key=str))
-        assert len({Path(file).parent for file in table.read().inputFiles()}) <= versions_per_read
+        if compacted:
+            table.compact()
+            assert len({Path(file).parent for file in table.read().inputFiles()}) <= 2
     assert [sorted(tuples(table.read(version)), key=str) for version in range(len(batches))] == snapshots
+    assert sorted(tuples(spark.sql(table.as_sql())), key=str) == snapshots[-1]
 
 
-@pytest.mark.parametrize("versions_per_read", [1, 16])
-def test_the_latest_upsert_can_be_written_again(output, rows, monkeypatch, versions_per_read):
-    monkeypatch.setattr(versioned, "MAX_VERSIONS_PER_READ", versions_per_read)
+def test_small_upserts_neither_rewrite_nor_shuffle_the_other_rows(spark, output, rows, plan_of):
+    table = VersionedTable(output, SCHEMA, ["name"])
+    table.replace(spark.range(1000).selectExpr("string(id) AS name", "0 AS amount"), 0)
+    for version in range(1, 21):
+        table.upsert(rows((str(version), version)), version)
+    assert not table.compact()
+    assert spark.read.parquet(*map(output.path, output.names())).count() == 1020
+    assert tuples(table.read().selectExpr("count(*)", "sum(amount)")) == [(1000, 210)]
+    plan = plan_of(table.read())
+    assert "BroadcastHashJoin" in plan and plan.count("Exchange hashpartitioning") == 1
+
+
+@pytest.mark.parametrize("compacted", [False, True])
+def test_the_latest_upsert_can_be_written_again(output, rows, compacted):
     table = VersionedTable(output, SCHEMA, ["name"])
-    table.upsert(rows(("a", 1)), 0)
-    table.upsert(rows(("b", 2)), 1)
-    table.upsert(rows(("c", 3)), 1)
+    for version, row in enumerate([("a", 0), ("a", 1), ("b", 2)]):
+        table.upsert(rows(row), version)
+    assert not compacted or table.compact()
+    table.upsert(rows(("c", 3)), 2)
     assert sorted(tuples(table.read())) == [("a", 1), ("c", 3)]
 
 
-def test_superseded_versions_exclude_what_a_repeated_write_needs(output, rows, monkeypatch):
-    monkeypatch.setattr(versioned, "MAX_VERSIONS_PER_READ", 2)
-    table, counts = VersionedTable(output, SCHEMA, ["name"]), []
+def test_superseded_versions_exclude_what_a_repeated_write_needs(output, rows):
+    table = VersionedTable(output, SCHEMA, ["name"])
     for version in range(4):
-        counts.append(len(table.superseded()))
+        assert table.superseded() == []
         table.upsert(rows(("a", version)), version)
-    assert counts == [0, 0, 0, 0]
-    assert table.superseded() == [output.path(name) for name in output.names()[:2]]
+    assert table.compact() and not table.compact()
+    assert table.superseded() == [output.path(name) for name in output.names()[:-2]]
+    assert output.names()[-2:] == ["000000000002-full", "000000000003-changes"]
 
 
 def test_an_unfinished_version_is_invisible_and_a_repeated_one_counts_once(output, rows):
