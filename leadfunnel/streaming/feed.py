@@ -26,9 +26,7 @@ class LiveFunnel(StreamJob):
         self.table = VersionedTable(output.child("funnel"), self._SCHEMA)
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        at_stage = [f"stage_order = {order}" for order in range(CLOSED_ORDER + 1)]
-        arrivals = first_sightings(_stage_changes(stream), ["lead_id"], at_stage)
-        return arrivals.selectExpr("tinyint(condition) AS stage_order")
+        return first_sightings(_stage_changes(stream), ["lead_id", "stage_order"])
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         so_far = self.table.read(batch_id - 1).select("stage_order", "leads_reached")
@@ -60,18 +58,11 @@ class HourlyLeadVolume(StreamJob):
             "hour_start": utc_hour(F.col("event_time")),
             "lead_source": standard_spelling(F.col("lead_source"), SOURCES),
         }
-        return first_sightings(generated.withColumns(keys), [*self._KEY, "lead_id"])
+        arrivals = first_sightings(generated.withColumns(keys), [*self._KEY, "lead_id"])
+        return arrivals.groupBy(*self._KEY).agg(F.count("*").alias("leads"))
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
-        so_far = self.table.read(batch_id - 1).selectExpr(*self._KEY, "leads", "0 AS added")
-        changed = (
-            so_far.union(batch.selectExpr(*self._KEY, "0", "1"))
-            .groupBy(*self._KEY)
-            .agg(F.sum("leads").alias("leads"), F.sum("added").alias("added"))
-            .where("added > 0")
-            .selectExpr(*self._KEY, "leads + added AS leads")
-        )
-        self.table.upsert(changed, batch_id)
+        self.table.upsert(batch, batch_id)
 
     def result(self) -> DataFrame:
         return self.table.read()

@@ -1,8 +1,8 @@
 """What all streaming jobs share: a checkpoint, a state store on disk and repeatable writes.
 
 No job sets a watermark. Deliveries can be weeks late and must still count in full, so state is kept for good.
-It lives in RocksDB rather than on the heap, and is always reached through an aggregation: that combines rows
-before the shuffle, so a lead or source with a third of the feed doesn't overload the task that holds its state.
+It lives in RocksDB rather than on the heap, and is reached through an aggregation, which combines rows before the
+shuffle, or through a salt. So a lead or source with a third of the feed doesn't overload one task.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from leadfunnel.sources.folders import Folder
+from leadfunnel.sources.versioned import VersionedTable
 
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -24,6 +25,7 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_SALTS = 4096
 
 
 class StreamJob(ABC):
@@ -66,23 +68,21 @@ class StreamJob(ABC):
             query.stop()
         return self.result()
 
+    def compact(self) -> None:
+        """Compact those of the job's tables that need it. Run this now and then, also while the stream runs."""
+        for table in vars(self).values():
+            if isinstance(table, VersionedTable):
+                table.compact()
 
-def first_sightings(stream: DataFrame, key: Sequence[str], conditions: Sequence[str] = ("true",)) -> DataFrame:
-    """Each key once per SQL condition, in the micro-batch in which one of its rows first meets that condition.
 
-    `condition` holds its position in `conditions`. Streaming `dropDuplicates` would shuffle all rows of a key
-    to one task. This instead remembers per key when each condition was first met, by the start time of the
-    batch, which Spark keeps when it repeats one.
+def first_sightings(events: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key once, in the micro-batch in which it first occurs. No clock is involved.
+
+    Repeats are dropped twice: first per key and salt, which spreads a busy key's events over all tasks, and then
+    per key, where a task gets at most one row per salt.
     """
-    first_met = ", ".join(f"min(if({condition}, batch_time, NULL))" for condition in conditions)
-    return (
-        stream.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*key)
-        .agg(F.expr(f"array({first_met}) AS times"))
-        .selectExpr(*key, "posexplode(times) AS (condition, first_met)")
-        .where(F.col("first_met") == F.current_timestamp())
-        .select(*key, "condition")
-    )
+    salted = events.select(*key, F.pmod(F.xxhash64("event_id"), F.lit(_SALTS)).alias("salt"))
+    return salted.dropDuplicates().dropDuplicates(list(key)).drop("salt")
 
 
 @contextmanager

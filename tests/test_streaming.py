@@ -9,7 +9,6 @@ import pytest
 
 from leadfunnel.queries import streams
 from leadfunnel.schema import EVENTS, LEAD_GENERATED, LEADS, RAW_LEADS
-from leadfunnel.sources import versioned
 from leadfunnel.sources.tables import read_leads, stream_table
 from leadfunnel.streaming.alerts import ResponseAlerts
 from leadfunnel.streaming.feed import CurrentStage, HourlyLeadVolume, LiveFunnel
@@ -35,14 +34,14 @@ def few_state_partitions(settings):
 
 
 @pytest.mark.parametrize("job_type", JOBS)
-def test_shuffled_batches_and_two_crashes_change_nothing(spark, odd_dir, tmp_path, output, monkeypatch, job_type):
-    monkeypatch.setattr(versioned, "MAX_VERSIONS_PER_READ", 2)
+def test_shuffled_batches_and_two_crashes_change_nothing(spark, odd_dir, tmp_path, output, job_type):
     table, statement = JOBS[job_type]
     rows = odd_tables()[table.name]
     random.Random(5).shuffle(rows)
 
     def run():
         job = CleanLeads(output, read_leads(spark, str(odd_dir))) if job_type is CleanLeads else job_type(output)
+        job.compact()
         return job.catch_up(stream_table(spark, str(tmp_path), table, files_per_batch=1))
 
     for part in range(3):
@@ -86,21 +85,34 @@ def test_a_batch_rewrites_only_the_hours_that_gain_a_lead(spark, tmp_path, outpu
     assert job.table.folder.read(job.table.folder.names()[-1]).count() == 1
 
 
-def test_counts_survive_a_clock_that_steps_back_between_batches(spark, tmp_path, output):
+@pytest.mark.parametrize("ms_earlier", [0, 1])
+@pytest.mark.parametrize(("job_type", "count"), [(LiveFunnel, "leads_reached"), (HourlyLeadVolume, "leads")])
+def test_a_repeat_counts_once_although_the_clock_steps_back(spark, tmp_path, output, job_type, count, ms_earlier):
     def run():
-        return LiveFunnel(output).catch_up(stream_table(spark, str(tmp_path), EVENTS))
+        return job_type(output).catch_up(stream_table(spark, str(tmp_path), EVENTS))
 
-    add_file(tmp_path, EVENTS, [event("A", LEAD_GENERATED, 0)])
+    generated = event("A", LEAD_GENERATED, 0)
+    add_file(tmp_path, EVENTS, [generated])
     run()
-    add_file(tmp_path, EVENTS, [event("A", "Initial Contact", 5)])
+    add_file(tmp_path, EVENTS, [generated, generated | {"event_id": 2}, event("B", LEAD_GENERATED, 0)])
     with stopped_while_writing("000000000001-"):
         run()
-    # The unfinished batch is repeated with the start time in its log entry, which is set back here to 1970.
-    entry = tmp_path / "output" / "_checkpoint" / "offsets" / "1"
-    backdated, changes = re.subn(r'"batchTimestampMs":\d+', '"batchTimestampMs":1000', entry.read_text())
-    entry.write_text(backdated)
-    entry.with_name(".1.crc").unlink()
-    assert changes == 1 and tuples(run().select("stage_order", "leads_reached")) == [(0, 1), (1, 1)]
+    # The unfinished batch is repeated with the start time in its log entry, which is set back here.
+    log, start_time = tmp_path / "output" / "_checkpoint" / "offsets", r'(?<="batchTimestampMs":)\d+'
+    first_start = int(re.search(start_time, (log / "0").read_text())[0])
+    (log / "1").write_text(re.sub(start_time, str(first_start - ms_earlier), (log / "1").read_text()))
+    (log / ".1.crc").unlink()
+    assert tuples(run().select(count)) == [(2,)]
+
+
+def test_the_events_of_a_busy_lead_are_thinned_out_before_they_meet_in_one_task(spark, tmp_path, output):
+    add_file(tmp_path, EVENTS, [event("A", LEAD_GENERATED, 0) | {"event_id": n} for n in range(50_000)])
+    job = LiveFunnel(output)
+    query = job.start(stream_table(spark, str(tmp_path), EVENTS))
+    query.awaitTermination()
+    per_key, per_salt = (state.customMetrics["numDroppedDuplicateRows"] for state in query.lastProgress.stateOperators)
+    assert 0 < per_key < 5000 and per_key + per_salt == 49_999
+    assert job.result().first().leads_reached == 1
 
 
 def test_medians_stay_fixed_across_restarts_and_rejected_rows_keep_their_reason(spark, tmp_path, output):
