@@ -5,52 +5,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadfunnel.operators.joins import Lookup
+from leadfunnel.operators.joins import Lookup, join_by_lead
 from leadfunnel.schema import LEADS
 
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
 
-_VALUES = [name for name in LEADS.columns if name != LEADS.key]
+VALUES = [name for name in LEADS.columns if name != LEADS.key]
 
 
 def latest_per_lead(exports: DataFrame) -> DataFrame:
-    """Each lead as its latest export shows it.
+    """Each lead as its latest export shows it, with that export's time.
 
     Rows of the same export are told apart by their values, so the choice never depends on arrival order. The
     winner is picked by an aggregate, which discards the other rows before the shuffle.
     """
-    return (
-        exports.groupBy("lead_id")
-        .agg(F.max(F.struct("exported_at", *_VALUES)).alias("latest"))
-        .select("lead_id", "latest.*")
-        .drop("exported_at")
-    )
+    latest = exports.groupBy("lead_id").agg(F.max(F.struct("exported_at", *VALUES)).alias("latest"))
+    return latest.select("lead_id", "latest.*")
+
 
+def lead_changes(stored: DataFrame, exports: DataFrame) -> DataFrame:
+    """The rows of `exports` that add a lead or supersede a stored one, at most one per lead.
 
-def upsert_leads(stored: DataFrame, exports: DataFrame) -> DataFrame:
-    """The lead table with whole rows replaced by, or added from, each lead's latest row in `exports`.
+    A stored row that came from an export, as its `merged_in` tells, gives way only to a row that would also beat it
+    within one run. So exports may arrive in any order. Two columns log the change: `merge_action`, which is
+    'unchanged' if only the export time moves on, and `replaced` with the former values of an updated lead.
 
-    Two columns log the change: `merge_action`, and `replaced` with the former values of an updated lead.
-    If the exported ids are few enough to broadcast, the other stored leads pass through without a shuffle.
+    If the exported ids are few enough to broadcast, the other stored leads are dropped where they are read.
     `exports` is read more than once, so it should be stored.
     """
-    incoming, exported = latest_per_lead(exports), Lookup(exports.select("lead_id"), "lead_id")
-    if not exported.is_small:
-        return _merged(stored, incoming)
-    untouched = exported.join(stored, "left_anti").select(*LEADS.columns, F.lit(UNCHANGED).alias("merge_action"))
-    return _merged(exported.join(stored, "left_semi"), incoming).unionByName(untouched, allowMissingColumns=True)
-
-
-def _merged(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    values = F.struct(*_VALUES)
+    exported = Lookup(exports.select("lead_id"), "lead_id")
+    affected = exported.join(stored, "left_semi") if exported.is_small else stored
+    state = F.struct("exported_at", F.struct(*VALUES).alias("values"))
+    old = affected.select("lead_id", "merged_in", state.alias("old"))
+    new = latest_per_lead(exports).select("lead_id", state.alias("new"))
     action = f"""CASE WHEN old IS NULL THEN '{INSERTED}'
-                      WHEN new IS NULL OR new = old THEN '{UNCHANGED}'
+                      WHEN new.values = old.values THEN '{UNCHANGED}'
                       ELSE '{UPDATED}' END"""
     return (
-        stored.select("lead_id", values.alias("old"))
-        .join(incoming.select("lead_id", values.alias("new")), "lead_id", "full")
-        .selectExpr("lead_id", "coalesce(new, old) AS merged", "old", f"{action} AS merge_action")
-        .selectExpr(
-            "lead_id", "merged.*", "merge_action", f"if(merge_action = '{UPDATED}', old, NULL) AS replaced"
-        )
+        join_by_lead(new, old, "left")
+        .where("merged_in IS NULL OR new > old")
+        .selectExpr("lead_id", "new.values.*", "new.exported_at", f"{action} AS merge_action", "old")
+        .selectExpr("* EXCEPT (old)", f"if(merge_action = '{UPDATED}', old.values, NULL) AS replaced")
     )

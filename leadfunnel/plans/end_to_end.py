@@ -7,11 +7,14 @@ Under the output folder, in the order of the steps:
     quarantine                  the rows that can't
     sales_leads.parquet         the latest storable row of each lead
     lead_stage_history.parquet  one entry per stage that those leads passed
+    history_findings            the entries that are undated or dated too early
     validation/                 the checks on both tables; see `validate`
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +23,7 @@ from leadfunnel.functions.stages import parse_stage
 from leadfunnel.operators.cleaning import accepted, clean_leads, rejected, screen_leads
 from leadfunnel.operators.history import build_stage_history
 from leadfunnel.operators.merge import latest_per_lead
+from leadfunnel.operators.quality import rebuilt_history_findings
 from leadfunnel.operators.totals import totals
 from leadfunnel.operators.views import SOURCE_PERFORMANCE
 from leadfunnel.plans.publish import publish_views, register_tables
@@ -27,11 +31,20 @@ from leadfunnel.plans.validate import Period, validate
 from leadfunnel.schema import HISTORY, LEADS, RAW_LEADS, STAGE_COLUMNS
 from leadfunnel.sources.catalog import quoted
 from leadfunnel.sources.folders import Folder
+from leadfunnel.sources.scratch import work_folder
 from leadfunnel.sources.tables import read_events, read_raw_leads, table_files
 
 _EXPORT_FILES = "export_files"
 
 
+class StoredExport(NamedTuple):
+    """The tables that an export was turned into, and what is wrong with its history."""
+
+    leads: DataFrame
+    history: DataFrame
+    history_findings: DataFrame
+
+
 def raw_to_dashboard(
     spark: SparkSession, input_dir: str, output_dir: str, namespace: str, period: Period | None = None
 ) -> DataFrame:
@@ -40,15 +53,8 @@ def raw_to_dashboard(
     Run again with the same `output_dir`, the job skips the steps that it finished. Give each new export an
     output folder of its own; the tables and views in `namespace` then move over to it.
     """
-    output, raw = Folder(spark, output_dir), read_raw_leads(spark, input_dir)
-    _require_same_export(table_files(spark, input_dir, RAW_LEADS), output)
-    screened = output.write_once("screened_leads", lambda: screen_leads(clean_leads(raw)))
-    _, leads = run_together(
-        spark,
-        lambda: output.write_once("quarantine", lambda: rejected(screened)),
-        lambda: output.write_once(LEADS.dataset, lambda: latest_per_lead(accepted(screened))),
-    )
-    history = output.write_once(HISTORY.dataset, lambda: _history_of(leads, raw, read_events(spark, input_dir)))
+    output = Folder(spark, output_dir)
+    leads, history, _ = store_export(input_dir, output)
 
     validation = output.child("validation")
     if not validation.has("report"):
@@ -59,6 +65,22 @@ def raw_to_dashboard(
     return performance.join(_stages_passed(leads), "lead_source")
 
 
+def store_export(input_dir: str, output: Folder) -> StoredExport:
+    """The steps up to the history's findings. Undated entries stay in the history and count as stages reached."""
+    spark, raw = output.spark, read_raw_leads(output.spark, input_dir)
+    _require_same_export(table_files(spark, input_dir, RAW_LEADS), output)
+    with work_folder(spark):
+        screened = output.write_once("screened_leads", lambda: screen_leads(clean_leads(raw)))
+    _, leads = run_together(
+        spark,
+        lambda: output.write_once("quarantine", lambda: rejected(screened)),
+        lambda: output.write_once(LEADS.dataset, lambda: latest_per_lead(accepted(screened)).drop("exported_at")),
+    )
+    history = output.write_once(HISTORY.dataset, lambda: _history_of(leads, raw, read_events(spark, input_dir)))
+    findings = output.write_once("history_findings", lambda: rebuilt_history_findings(history))
+    return StoredExport(leads, history, findings)
+
+
 def _require_same_export(files: DataFrame, output: Folder) -> None:
     """Record the export's files in a new folder, or make sure that a used one holds steps of this very export."""
     if output.has(_EXPORT_FILES):

@@ -7,7 +7,6 @@ table or the new one and never a mix. Only one job may write to a table at a tim
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,12 +16,13 @@ from leadfunnel.functions.constraints import UNKNOWN_LEAD
 from leadfunnel.operators.cleaning import accepted, clean_leads, rejected, screen_leads
 from leadfunnel.operators.history import ENTRY_ORDER, unrecorded_entries
 from leadfunnel.operators.joins import join_by_lead
-from leadfunnel.operators.merge import UNCHANGED, UPDATED, upsert_leads
+from leadfunnel.operators.merge import UNCHANGED, UPDATED, VALUES, lead_changes
 from leadfunnel.operators.ranking import number_rows
 from leadfunnel.operators.totals import CONVERSION_RATE, REVENUE_OR_ZERO, totals
 from leadfunnel.schema import HISTORY, LEADS, MONEY_TOTAL
 from leadfunnel.sources.folders import Folder
 from leadfunnel.sources.scratch import work_folder
+from leadfunnel.sources.tables import read_table
 from leadfunnel.sources.versioned import VersionedTable
 
 _MONTH = ("month_num", "month")
@@ -32,13 +32,24 @@ _MONTHLY_SCHEMA = (
 
 
 def lead_table(store: Folder) -> VersionedTable:
-    """The stored leads. Each version also logs what its merge did to every lead; see `upsert_leads`."""
-    return VersionedTable(store.child(LEADS.name), f"{LEADS.ddl}, merge_action STRING, replaced STRUCT<{LEADS.ddl}>")
+    """The stored leads. A row from an export also has its time, the version that merged it and what that changed."""
+    former = ", ".join(f"{name} {LEADS.types[name].simpleString()}" for name in VALUES)
+    log = f"exported_at TIMESTAMP, merged_in BIGINT, merge_action STRING, replaced STRUCT<{former}>"
+    return VersionedTable(store.child(LEADS.name), f"{LEADS.ddl}, {log}", [LEADS.key])
 
 
 def history_table(store: Folder) -> VersionedTable:
-    """The stored history."""
-    return VersionedTable(store.child(HISTORY.name), HISTORY.ddl)
+    """The stored history. An entry that was delivered without an id also has a digest of its `delivery`."""
+    return VersionedTable(store.child(HISTORY.name), f"{HISTORY.ddl}, delivery BIGINT")
+
+
+def read_tables(folder: Folder) -> tuple[DataFrame, DataFrame]:
+    """The current leads and history, in their declared columns, of a store or else of a plain data folder."""
+    leads, history = (
+        read_table(folder.spark, folder.root, spec) if table.latest_version() is None else table.read()
+        for spec, table in ((LEADS, lead_table(folder)), (HISTORY, history_table(folder)))
+    )
+    return leads.select(LEADS.columns), history.select(HISTORY.columns)
 
 
 def monthly_table(store: Folder) -> VersionedTable:
@@ -52,21 +63,33 @@ def seed(table: VersionedTable, read_rows: Callable[[], DataFrame]) -> None:
         table.replace(read_rows(), 0)
 
 
+def seed_store(store: Folder, data_dir: str) -> None:
+    """Seed both tables from those of a data folder."""
+    run_together(
+        store.spark,
+        lambda: seed(lead_table(store), lambda: read_table(store.spark, data_dir, LEADS)),
+        lambda: seed(history_table(store), lambda: read_table(store.spark, data_dir, HISTORY)),
+    )
+
+
 def merge_lead_export(raw: DataFrame, store: Folder) -> DataFrame:
     """Clean an export and upsert it into the stored leads; return all leads with their `merge_action`.
 
-    Rows that break a constraint go to `quarantine/sales_leads-<version>` with the reason.
+    Only the rows that change are written, and an older export never undoes a newer one. Rows that break a
+    constraint go to `quarantine/sales_leads-<version>` with the reason.
     """
     table = lead_table(store)
-    version = _current_version(table) + 1
+    version = current_version(table) + 1
     with work_folder(store.spark) as work:
         screened = work.write("screened", screen_leads(clean_leads(raw)))
+        changes = lead_changes(table.read(), accepted(screened)).withColumn("merged_in", F.expr(f"{version}L"))
         run_together(
             store.spark,
-            lambda: table.replace(upsert_leads(table.read(), accepted(screened)), version),
-            lambda: _quarantine(store, LEADS.name, version, rejected(screened)),
+            lambda: table.upsert(changes, version),
+            lambda: quarantine(store, LEADS.name, version, rejected(screened)),
         )
-    return table.read().drop("replaced")
+    action = f"if(merged_in = {version}, merge_action, '{UNCHANGED}') AS merge_action"
+    return table.read().selectExpr(*LEADS.columns, action)
 
 
 def append_stage_history(events: DataFrame, leads: DataFrame, store: Folder) -> DataFrame:
@@ -75,7 +98,7 @@ def append_stage_history(events: DataFrame, leads: DataFrame, store: Folder) ->
     Entries of a lead that isn't in `leads` go to `quarantine/lead_stage_history-<version>` instead.
     """
     table = history_table(store)
-    version, stored = _current_version(table) + 1, table.read()
+    version, stored = current_version(table) + 1, table.read()
     known = leads.select("lead_id").distinct().withColumn("known", F.lit(True))
     with work_folder(store.spark) as work:
         entries, highest_id = run_together(
@@ -86,26 +109,25 @@ def append_stage_history(events: DataFrame, leads: DataFrame, store: Folder) ->
         added, orphans = entries.where("known").drop("known"), entries.where(F.isnull("known")).drop("known")
         run_together(
             store.spark,
-            lambda: table.append(number_rows(added, ENTRY_ORDER, "history_id", highest_id, work), version),
-            lambda: _quarantine(store, HISTORY.name, version, orphans.withColumn("reason", F.lit(UNKNOWN_LEAD))),
+            lambda: table.append(number_rows(added, ENTRY_ORDER, "history_id", work=work, after=highest_id), version),
+            lambda: quarantine(store, HISTORY.name, version, orphans.withColumn("reason", F.lit(UNKNOWN_LEAD))),
         )
-    return table.read().where(F.col("history_id") > highest_id)
+    return table.changes(version - 1, version).select(HISTORY.columns)
 
 
 def refresh_monthly_trend(store: Folder) -> DataFrame:
     """Bring the stored monthly summary up to the lead table's latest version, and return it.
 
-    The first call builds the summary. Later calls apply the changes logged by every merge since, and rewrite
+    The first call builds the summary. Later calls read just the changes of every merge since, and rewrite
     only the months that a changed lead entered or left; `refreshed` marks those of the latest rewrite.
     """
     leads, summary = lead_table(store), monthly_table(store)
-    target, reached = _current_version(leads), summary.latest_version()
+    target, reached = current_version(leads), summary.latest_version()
     if reached is None:
-        summary.replace(_monthly_totals(leads.read()), target)
+        summary.replace(_monthly_totals(leads.read(target)), target)
     elif reached < target:
-        merges = reduce(DataFrame.union, (leads.read(version) for version in range(reached + 1, target + 1)))
-        touched = _touched_months(summary.read(), merges).withColumn("refreshed_at", F.expr(f"{target}L"))
-        summary.upsert(touched, target, delete_where="n_leads = 0")
+        touched = _touched_months(summary.read(), leads.changes(reached, target))
+        summary.upsert(touched.withColumn("refreshed_at", F.expr(f"{target}L")), target, delete_where="n_leads = 0")
     return summary.read().selectExpr(
         "month_num",
         "month AS month_label",
@@ -142,12 +164,14 @@ def _touched_months(summary: DataFrame, merges: DataFrame) -> DataFrame:
     )
 
 
-def _current_version(table: VersionedTable) -> int:
+def current_version(table: VersionedTable) -> int:
+    """The latest version of a table, which must have been seeded."""
     version = table.latest_version()
     if version is None:
         raise FileNotFoundError(f"{table.folder.root} holds no table yet; seed it first")
     return version
 
 
-def _quarantine(store: Folder, table_name: str, version: int, rows: DataFrame) -> None:
+def quarantine(store: Folder, table_name: str, version: int, rows: DataFrame) -> None:
+    """Set aside the rows that a version of a table couldn't take."""
     store.child("quarantine").write(f"{table_name}-{version}", rows)

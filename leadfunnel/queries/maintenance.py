@@ -2,14 +2,31 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from leadfunnel.plans import maintain
+from leadfunnel.plans import maintain, nightly
 from leadfunnel.queries import sql_parts as sql
+from leadfunnel.queries import views
+from leadfunnel.queries.quality import REPORTING_PERIOD
+from leadfunnel.schema import MONEY_TOTAL
+from leadfunnel.sources.catalog import quoted
 from leadfunnel.sources.folders import Folder
 from leadfunnel.sources.scratch import new_folder
 from leadfunnel.sources.tables import read_events, read_history, read_leads, read_raw_leads
 
+# What sums up each view: the column that labels its rows, and two columns to total.
+_VIEW_TOTALS = {
+    "vw_source_performance": ("lead_source", "total_leads", "total_revenue"),
+    "vw_monthly_trend": ("month_label", "total_leads", "monthly_revenue"),
+    "vw_response_time": ("response_bucket", "total_leads", "converted"),
+    "vw_funnel": ("stage", "leads_reached", "stage_order"),
+    "vw_dropoff": ("stage", "leads_reached", "leads_dropped"),
+    "vw_full_data": ("lead_source", "converted_flag", "days_to_close"),
+}
+
 
 def _store_with_leads(spark: SparkSession, data_dir: str) -> Folder:
     store = new_folder(spark, "store")
@@ -74,3 +91,45 @@ APPEND_STAGE_HISTORY_SQL = f"""
                + row_number() OVER (ORDER BY lead_id, stage_order, entry_date) AS history_id, *
     FROM entries
 """
+
+
+def nightly_refresh(spark: SparkSession, data_dir: str, namespace: str = "lead_store") -> DataFrame:
+    """Run a night's merge, append and reports, and total the six views, read by name, before and after."""
+    store = new_folder(spark, "store")
+    maintain.seed_store(store, data_dir)
+    nightly.publish_store(store, namespace)
+    before = _view_totals(store, namespace, "before")
+    raw, events = read_raw_leads(spark, data_dir), read_events(spark, data_dir)
+    nightly.nightly_refresh(raw, events, store, namespace, REPORTING_PERIOD)
+    return before.union(_view_totals(store, namespace, "after"))
+
+
+def _view_totals(store: Folder, namespace: str, phase: str) -> DataFrame:
+    totals = (
+        store.spark.sql(f"SELECT * FROM {quoted(namespace, view)}")
+        .groupBy(F.lit(phase).alias("phase"), F.lit(view).alias("view_name"), F.col(label).alias("label"))
+        .agg(
+            F.count("*").alias("view_rows"),
+            F.zeroifnull(F.sum(first)).alias("first_sum"),
+            F.zeroifnull(F.sum(second)).cast(MONEY_TOTAL).alias("second_sum"),
+        )
+        for view, (label, first, second) in _VIEW_TOTALS.items()
+    )
+    return store.child("view_totals").write(phase, reduce(DataFrame.union, totals))
+
+
+_VIEW_TOTALS_SQL = " UNION ALL ".join(
+    f"""SELECT '{view}' AS view_name, {label} AS label, count(*) AS view_rows,
+               coalesce(sum({first}), 0)::BIGINT AS first_sum, coalesce(sum({second}), 0)::DECIMAL(22, 0) AS second_sum
+        FROM ({getattr(views, f"{view.upper()}_SQL")}) GROUP BY ALL"""
+    for view, (label, first, second) in _VIEW_TOTALS.items()
+)
+NIGHTLY_REFRESH_SQL = f"""
+    WITH merged AS ({MERGE_LEAD_EXPORT_SQL}),
+    appended AS (FROM lead_stage_history UNION ALL FROM ({APPEND_STAGE_HISTORY_SQL}))
+    SELECT 'before' AS phase, * FROM ({_VIEW_TOTALS_SQL})
+    UNION ALL
+    SELECT 'after', *
+    FROM (WITH sales_leads AS (SELECT * EXCLUDE merge_action FROM merged), lead_stage_history AS (FROM appended)
+          {_VIEW_TOTALS_SQL})
+"""

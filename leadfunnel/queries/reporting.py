@@ -82,3 +82,25 @@ RAW_TO_DASHBOARD_SQL = f"""
            {sql.MEAN_HOURS} AS avg_response_hours, {_STAGES_PASSED}
     FROM {sql.LATEST_EXPORT} GROUP BY ALL
 """
+
+
+def rebuilt_history_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the export's history and list the entries that are undated or dated before the stage before."""
+    return end_to_end.store_export(data_dir, new_folder(spark, "export")).history_findings
+
+
+REBUILT_HISTORY_FINDINGS_SQL = f"""
+    WITH contacts AS (SELECT lead_id, min(first_contact_time) AS contacted FROM raw_leads GROUP BY ALL),
+    history AS (
+        SELECT lead_id, stage, stage_order,
+               coalesce(min(entry_date), min(contacted) FILTER (stage_order = 1)) AS entry_date
+        FROM {sql.LATEST_EXPORT} JOIN contacts USING (lead_id)
+        JOIN {sql.FUNNEL_STAGES} ON stage_order <= list_position({list(STAGES)}, sales_stage)
+        LEFT JOIN {sql.STAGE_CHANGES} USING (lead_id, stage, stage_order)
+        GROUP BY ALL
+    )
+    SELECT *, (SELECT arg_max(lower.entry_date, lower.stage_order) FROM history lower
+               WHERE lower.lead_id = own.lead_id AND lower.stage_order < own.stage_order) AS prev_entry_date,
+           if(entry_date IS NULL, 'not_null', 'date_order') AS rule
+    FROM history own WHERE entry_date IS NULL OR entry_date < prev_entry_date
+"""

@@ -18,6 +18,7 @@ from leadfunnel.queries import all_queries
 from leadfunnel.queries.quality import REPORTING_PERIOD
 from leadfunnel.queries.reporting import RAW_TO_DASHBOARD_SQL
 from leadfunnel.schema import EVENTS, HISTORY, LEADS, RAW_LEADS
+from leadfunnel.sources.scratch import shared_root
 from leadfunnel.sources.tables import read_events, read_history, read_leads, read_raw_leads, table_in_sql
 from tests.comparison import assert_matches_sql, bag, statement_of, tuples
 from tests.faults import stopped_while_writing
@@ -91,10 +92,21 @@ def test_validation_stores_its_evidence_and_leaves_none_once_all_is_well(odd_dir
     for name in profile.names():
         assert_matches_sql(profile.read(name), statement_of(QUERIES[name]), odd_dir)
 
-    assert [row.passed for row in validate(*sound_tables, output).collect()] == [True] * 11
+    assert [row.passed for row in validate(*sound_tables, output, REPORTING_PERIOD).collect()] == [True] * 11
     assert not evidence()
 
 
+@pytest.mark.parametrize(
+    "name", ["assign_history_ids", "build_stage_history", "load_leads_csv", "analysis_report", "raw_to_dashboard"]
+)
+def test_a_finished_job_leaves_nothing_but_its_output_folder(spark, odd_dir, name):
+    shared = Path(shared_root(spark).removeprefix("file:"))
+    before = set(shared.rglob("*"))
+    QUERIES[name](spark, str(odd_dir))
+    left = {path.relative_to(shared).parts[:2] for path in set(shared.rglob("*")) - before if path.is_file()}
+    assert len(left) == 1
+
+
 def test_there_is_one_extract_per_panel_and_a_rerun_replaces_them(odd_tables, sound_tables, output):
     publish.write_dashboard_extracts(*odd_tables, output)
     publish.write_dashboard_extracts(*sound_tables, output)
@@ -114,7 +126,7 @@ def test_views_follow_their_tables_and_can_be_published_again(spark, odd_dir, tm
     add_file(tmp_path, LEADS, [lead("L1")])
     add_file(tmp_path, HISTORY, entries(("L1", 1, 0)))
     for data_dir in (odd_dir, tmp_path):
-        publish.publish_views(spark, *(table_in_sql(str(data_dir), spec) for spec in (LEADS, HISTORY)))
+        publish.publish_views(spark, *(table_in_sql(spark, str(data_dir), spec) for spec in (LEADS, HISTORY)))
     assert {row.lead_total for row in publish.view_inventory(spark).collect()} == {1}
     add_file(tmp_path, LEADS, [lead("L2")])
     add_file(tmp_path, HISTORY, entries(("L2", 1, 0)))
@@ -166,7 +178,10 @@ def test_stored_history_follows_the_kept_row_and_invents_no_dates(spark, tmp_pat
         [("L1", 1, day(3)), ("L1", 2, day(366)), ("L1", 3, None), ("L2", 1, None)]
     )
     assert tuples(output.read("quarantine").select("lead_id", "reason")) == [("L3", "converted:enum")]
-    assert output.child("validation").read("report").where("passed").count() == 11
+    findings = output.read("history_findings").drop("stage", "entry_date")
+    assert bag(findings) == Counter([("L1", 3, day(366), "not_null"), ("L2", 1, None, "not_null")])
+    passed = dict(tuples(output.child("validation").read("report").select("check_name", "passed")))
+    assert list(passed.values()) == [True] * 10 and "outside_period" not in passed
 
     add_file(tmp_path, RAW_LEADS, [lead("L4")])
     with pytest.raises(ValueError, match="other input"):

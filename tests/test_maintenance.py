@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
-from leadfunnel.plans import maintain
+from leadfunnel.plans import maintain, nightly
 from leadfunnel.schema import EVENTS, HISTORY, LEADS, RAW_LEADS
 from tests.comparison import bag, tuples
 from tests.faults import stopped_while_writing
@@ -66,9 +67,53 @@ def test_the_latest_storable_row_wins_and_merging_again_changes_nothing(export,
     assert stored_leads(store) == after_first
 
 
+def test_a_merge_writes_only_what_it_changes_and_the_refresh_reads_only_that(spark, store):
+    maintain.refresh_monthly_trend(store)
+    export, table = frame(spark, RAW_LEADS, [created_in(3, "WINS", value=30)]), maintain.lead_table(store)
+    for _ in range(2):
+        maintain.merge_lead_export(export, store)
+    assert [table.folder.read(name).count() for name in table.folder.names()] == [4, 1, 0]
+    for file in table.read(as_of=0).inputFiles():
+        Path(file.removeprefix("file:")).write_text("deliberately unreadable")
+    assert (3, 1, 30, True) in months(maintain.refresh_monthly_trend(store))
+
+
+def test_exports_may_arrive_in_any_order(spark, store):
+    def value_after(value, minutes):
+        row = created_in(3, "WINS", value=value, exported_at=None if minutes is None else minute(minutes))
+        merged = maintain.merge_lead_export(frame(spark, RAW_LEADS, [row]), store)
+        return tuple(merged.where("lead_id = 'WINS'").select("deal_value", "merge_action").first())
+
+    assert value_after(5, None) == (5, "updated")
+    assert value_after(30, 10) == (30, "updated")
+    assert value_after(None, 5) == (30, "unchanged")
+    assert value_after(30, 20) == (30, "unchanged")
+    assert value_after(40, 15) == (30, "unchanged")
+
+
+def test_views_and_reports_follow_the_store_through_a_stopped_night(spark, export, store, namespace):
+    def served():
+        totals = "SELECT count(*), sum(deal_value), count(close_date)"
+        return tuples(spark.newSession().sql(f"{totals} FROM {namespace}.vw_full_data"))
+
+    maintain.seed(maintain.history_table(store), lambda: frame(spark, HISTORY, entries(("WINS", 1, 0))))
+    nightly.publish_store(store, namespace)
+    assert served() == [(4, 70, 0)]
+
+    events = frame(spark, EVENTS, [event("WINS", "Deal Closed", 0), event("STRANGER", "Deal Closed", 0)])
+    with stopped_while_writing("lead_stage_history/000000000001-"):
+        nightly.nightly_refresh(export, events, store, namespace)
+    assert served() == [(4, 70, 0)]
+    report = nightly.nightly_refresh(export, events, store, namespace)
+    assert served() == [(5, 100, 1)]
+    assert report.where("NOT passed").isEmpty()
+    assert store.child("analysis").read("overall_kpis").first().total_revenue == 100
+    assert store.child("dashboard").read("extracts").where("panel = 'kpi' AND measure = 'leads'").first().value == 5
+
+
 def test_a_stopped_merge_leaves_the_old_table(export, store):
     before = stored_leads(store)
-    with stopped_while_writing("1-full"):
+    with stopped_while_writing("1-changes"):
         maintain.merge_lead_export(export, store)
     assert stored_leads(store) == before
     assert maintain.merge_lead_export(export, store).count() == 5
@@ -89,7 +134,8 @@ def test_a_refresh_catches_up_on_every_merge_since_it_was_stopped(spark, export,
     maintain.merge_lead_export(export, store)
     with stopped_while_writing("monthly_trend"):
         maintain.refresh_monthly_trend(store)
-    maintain.merge_lead_export(frame(spark, RAW_LEADS, [created_in(2, "NEW", value=5)]), store)
+    later = created_in(2, "NEW", value=5, exported_at=minute(9))
+    maintain.merge_lead_export(frame(spark, RAW_LEADS, [later]), store)
     expected = [(1, 1, 0, False), (2, 1, 5, True), (3, 2, 100, True), (4, 1, 0, False)]
     assert months(maintain.refresh_monthly_trend(store)) == expected
 
