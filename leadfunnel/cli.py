@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadfunnel.models.conversion import score_leads
 from leadfunnel.models.deal_value import estimate_deal_values
-from leadfunnel.plans import maintain, prepare, publish
+from leadfunnel.plans import maintain, nightly, prepare, publish
 from leadfunnel.plans.analyse import analyse
+from leadfunnel.plans.append import append_deliveries
 from leadfunnel.plans.end_to_end import raw_to_dashboard
 from leadfunnel.plans.load import load_database
 from leadfunnel.plans.validate import validate
@@ -21,9 +22,10 @@ from leadfunnel.schema import EVENTS, HISTORY, LEADS, RAW_LEADS
 from leadfunnel.session import build_session
 from leadfunnel.sources.catalog import quoted
 from leadfunnel.sources.folders import Folder
-from leadfunnel.sources.tables import read_events, read_history, read_leads, read_raw_leads, stream_table
+from leadfunnel.sources.tables import read_events, read_leads, read_raw_leads, stream_table
 from leadfunnel.streaming.alerts import ResponseAlerts
 from leadfunnel.streaming.feed import CurrentStage, HourlyLeadVolume, LiveFunnel
+from leadfunnel.streaming.job import StreamJob
 from leadfunnel.streaming.leads import CleanLeads, SourcePerformance
 
 _ROWS_SHOWN = 50
@@ -41,12 +43,13 @@ _STREAMS = {
 _ARGUMENTS = {
     "name": {"choices": all_queries(), "metavar": "NAME", "help": "a query, as shown by the list command"},
     "job": {"choices": _STREAMS},
-    "--data": {"required": True, "help": "folder with the input tables"},
+    "--data": {"required": True, "help": "folder with the input tables; for reports, a store will do"},
     "--output": {"required": True, "help": "folder to write under; give the same one to resume or replace"},
     "--save-to": {"help": "folder to store the whole result under, as Parquet"},
     "--leads": {"required": True, "help": "lead CSV file, or a folder of them"},
     "--history": {"required": True, "help": "history CSV file, or a folder of them"},
     "--namespace": {"default": "lead_funnel", "help": "catalog database for the tables and views"},
+    "--store-namespace": {"default": "lead_store", "help": "catalog database for a store's tables and views"},
     "--period": {"nargs": 2, "type": date.fromisoformat, "metavar": ("FIRST_DAY", "LAST_DAY")},
     "--holdout-from": {"required": True, "type": date.fromisoformat, "help": "first day not to learn from"},
     "--interval": {"help": 'keep running at this interval, like "1 minute", instead of stopping once caught up'},
@@ -114,13 +117,20 @@ def _raw_to_dashboard(spark: SparkSession, options: Namespace) -> None:
 
 
 def _nightly(spark: SparkSession, options: Namespace) -> None:
-    """Merge the export and the feed into a store, which starts from the stored tables, and refresh its months."""
+    """Merge the export and the feed into a store, which starts from the stored tables, and serve its reports."""
     store = Folder(spark, options.output)
-    maintain.seed(maintain.lead_table(store), lambda: read_leads(spark, options.data))
-    maintain.seed(maintain.history_table(store), lambda: read_history(spark, options.data))
-    leads = maintain.merge_lead_export(read_raw_leads(spark, options.data), store)
-    maintain.append_stage_history(read_events(spark, options.data), leads, store)
-    _show(maintain.refresh_monthly_trend(store))
+    maintain.seed_store(store, options.data)
+    nightly.publish_store(store, options.store_namespace)
+    raw, events = read_raw_leads(spark, options.data), read_events(spark, options.data)
+    _show(nightly.nightly_refresh(raw, events, store, options.store_namespace, options.period))
+
+
+def _append(spark: SparkSession, options: Namespace) -> None:
+    """Add lead and history CSV files to a store, which starts from the stored tables."""
+    store = Folder(spark, options.output)
+    maintain.seed_store(store, options.data)
+    _show(append_deliveries(options.leads, options.history, store))
+    nightly.publish_store(store, options.store_namespace)
 
 
 def _train(spark: SparkSession, options: Namespace) -> None:
@@ -134,13 +144,16 @@ def _train(spark: SparkSession, options: Namespace) -> None:
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Run a streaming job from where it last stopped."""
-    job_type, table = _STREAMS[options.job]
-    output, arrivals = Folder(spark, options.output), stream_table(spark, options.data, table)
-    job = CleanLeads(output, read_leads(spark, options.data)) if job_type is CleanLeads else job_type(output)
-    job.start(arrivals, options.interval).awaitTermination()
+    job, (_, table) = _stream_job(spark, options), _STREAMS[options.job]
+    job.start(stream_table(spark, options.data, table), options.interval).awaitTermination()
     _show(job.result())
 
 
+def _compact(spark: SparkSession, options: Namespace) -> None:
+    """Compact a streaming job's tables if enough has changed. The job may be running."""
+    _stream_job(spark, options).compact()
+
+
 _COMMANDS = {
     "query": (_query, "name --data --save-to"),
     "prepare": (_prepare, "--data --output"),
@@ -150,9 +163,11 @@ _COMMANDS = {
     "extracts": (_extracts, "--data --output"),
     "publish": (_publish, "--namespace"),
     "raw-to-dashboard": (_raw_to_dashboard, "--data --output --namespace --period"),
-    "nightly": (_nightly, "--data --output"),
+    "nightly": (_nightly, "--data --output --store-namespace --period"),
+    "append": (_append, "--leads --history --data --output --store-namespace"),
     "train": (_train, "--data --output --holdout-from"),
     "stream": (_stream, "job --data --output --interval"),
+    "compact": (_compact, "job --data --output"),
 }
 
 
@@ -168,8 +183,13 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _stream_job(spark: SparkSession, options: Namespace) -> StreamJob:
+    (job_type, _), output = _STREAMS[options.job], Folder(spark, options.output)
+    return CleanLeads(output, read_leads(spark, options.data)) if job_type is CleanLeads else job_type(output)
+
+
 def _stored_tables(spark: SparkSession, options: Namespace) -> tuple[DataFrame, DataFrame]:
-    return read_leads(spark, options.data), read_history(spark, options.data)
+    return maintain.read_tables(Folder(spark, options.data))
 
 
 def _show(rows: DataFrame) -> None:

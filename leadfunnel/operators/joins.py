@@ -34,9 +34,9 @@ class Lookup:
     should be unique.
     """
 
-    def __init__(self, table: DataFrame, key: str):
+    def __init__(self, table: DataFrame, *keys: str):
         self.table = table
-        self.key = key
+        self.keys = list(keys)
         self.is_small = fits_a_broadcast(table)
 
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
@@ -45,9 +45,9 @@ class Lookup:
         A small table is broadcast, so the rows stay where they are. Otherwise the join is salted.
         """
         if self.is_small:
-            return rows.join(F.broadcast(self.table), self.key, how)
+            return rows.join(F.broadcast(self.table), self.keys, how)
         placed = rows.withColumn("_origin", F.spark_partition_id())
-        return salted_join(placed, self.table, [self.key], F.col("_origin"), how).drop("_origin")
+        return salted_join(placed, self.table, self.keys, F.col("_origin"), how).drop("_origin")
 
 
 def salted_join(

@@ -1,6 +1,7 @@
 """Loading CSV deliveries into the typed tables, with the guarantees that a database's keys would give.
 
-A load stores the delivery as the whole table, so loading it again adds nothing. Under the output folder:
+A load stores the delivery as the whole table, so loading it again adds nothing; see `append` for adding to
+tables that have rows. Under the output folder:
 
     <table>.parquet       the loaded rows
     quarantine/<table>    every invalid, conflicting or orphan line, with its file and the reason
@@ -15,19 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadfunnel.concurrency import run_together
-from leadfunnel.functions.constraints import UNKNOWN_LEAD
-from leadfunnel.operators.history import ENTRY_ORDER
-from leadfunnel.operators.joins import Lookup
-from leadfunnel.operators.quality import unknown_leads
-from leadfunnel.operators.ranking import number_rows
+from leadfunnel.operators.keys import LOADED, line_counts, quarantined, resolve_keys, with_all_ids
 from leadfunnel.schema import HISTORY, LEADS, TableSpec
 from leadfunnel.sources.catalog import create_namespace, register_table
-from leadfunnel.sources.csv_files import INVALID, VALID, read_delivery
+from leadfunnel.sources.csv_files import read_delivery
 from leadfunnel.sources.folders import Folder
 from leadfunnel.sources.scratch import work_folder
 
-KEY_CONFLICT, REPEAT, ORPHAN, LOADED = "key_conflict", "repeat", "orphan", "loaded"
-
 
 @dataclass(frozen=True)
 class Load:
@@ -74,87 +69,18 @@ def _parse(csv_path: str, spec: TableSpec, work: Folder) -> DataFrame:
 
 
 def _load(lines: DataFrame, spec: TableSpec, output: Folder, work: Folder, leads: DataFrame | None = None) -> Load:
-    records = work.write("records", _resolve_keys(lines, spec, leads))
+    records = work.write("records", resolve_keys(lines, spec, leads))
 
     def store_table() -> DataFrame:
-        loaded = records.where(F.col("outcome") == LOADED)
-        keyed = _with_all_ids(loaded, work) if spec is HISTORY else loaded
-        return output.write(spec.dataset, keyed.select(*spec.columns))
+        loaded = records.where(F.col("outcome") == LOADED).select(*spec.columns, "serial")
+        if spec is HISTORY:
+            loaded = with_all_ids(loaded, loaded.selectExpr("greatest(max(history_id), 0)").first()[0], work)
+        return output.write_table(spec.dataset, loaded.select(*spec.columns))
 
     stored = run_together(
         output.spark,
         store_table,
-        lambda: output.child("quarantine").write(spec.name, _quarantined(spec, lines, records)),
-        lambda: output.child("line_counts").write(spec.name, _line_counts(spec, lines, records)),
+        lambda: output.child("quarantine").write(spec.name, quarantined(spec, lines, records)),
+        lambda: output.child("line_counts").write(spec.name, line_counts(spec, lines, records)),
     )
     return Load(*stored)
-
-
-def _valid(lines: DataFrame) -> DataFrame:
-    return lines.where(F.col("status") == VALID)
-
-
-def _resolve_keys(lines: DataFrame, spec: TableSpec, leads: DataFrame | None = None) -> DataFrame:
-    """One record per primary key and per valid line without one, with its `outcome` and its number of `lines`.
-
-    Lines agree exactly when their least and greatest values are equal. Both are found before the shuffle, so a
-    key on any number of lines is no burden. An orphan keeps the `origin` of one line for the quarantine.
-    """
-    valid, is_orphan = _valid(lines), F.lit(False)
-    if leads is not None:
-        valid, is_orphan = unknown_leads(valid, leads).join(valid), F.col("unknown")
-    candidates = valid.select(
-        spec.key,
-        F.struct(*(name for name in spec.columns if name != spec.key)).alias("values"),
-        F.when(is_orphan, F.struct("file", "line_text")).alias("origin"),
-    )
-    records = (
-        candidates.where(F.isnotnull(spec.key))
-        .groupBy(spec.key)
-        .agg(
-            F.min("values").alias("values"),
-            F.min("origin").alias("origin"),
-            F.count("*").alias("lines"),
-            (F.min("values") != F.max("values")).alias("conflict"),
-        )
-    )
-    if spec.key not in spec.required:
-        keyless = candidates.where(F.isnull(spec.key))
-        records = records.unionByName(keyless.selectExpr("*", "1 AS lines", "false AS conflict"))
-    outcome = f"CASE WHEN conflict THEN '{KEY_CONFLICT}' WHEN origin IS NULL THEN '{LOADED}' ELSE '{ORPHAN}' END"
-    serial = "monotonically_increasing_id() AS serial"
-    return records.selectExpr(spec.key, "values.*", "origin", "lines", f"{outcome} AS outcome", serial)
-
-
-def _with_all_ids(entries: DataFrame, work: Folder) -> DataFrame:
-    """Number the entries without an id on from the highest given one, in the same way on every run.
-
-    `serial` only tells equal entries apart, so that any number of them can be spread over the sort's partitions.
-    """
-    highest = entries.selectExpr("greatest(max(history_id), 0)").first()[0]
-    unnumbered = entries.where(F.isnull("history_id")).select(*ENTRY_ORDER, "stage", "serial")
-    numbered = number_rows(unnumbered, unnumbered.columns, "history_id", after=highest, work=work)
-    given = entries.where(F.isnotnull("history_id"))
-    return given.select(*HISTORY.columns).union(numbered.select(*HISTORY.columns))
-
-
-def _quarantined(spec: TableSpec, lines: DataFrame, records: DataFrame) -> DataFrame:
-    conflicts = Lookup(records.where(F.col("outcome") == KEY_CONFLICT).select(spec.key), spec.key)
-    invalid = lines.where(F.col("status") == INVALID).selectExpr("file", "line_text", "status AS outcome", "reason")
-    conflicting = conflicts.join(_valid(lines), "left_semi").selectExpr(
-        "file", "line_text", f"'{KEY_CONFLICT}'", f"'{spec.key}:primary_key'"
-    )
-    orphans = records.where(F.col("outcome") == ORPHAN).selectExpr("origin.*", "outcome", f"'{UNKNOWN_LEAD}'")
-    return invalid.union(conflicting).union(orphans)
-
-
-def _line_counts(spec: TableSpec, lines: DataFrame, records: DataFrame) -> DataFrame:
-    unusable = lines.where(F.col("status") != VALID).selectExpr("status AS outcome", "1L AS lines")
-    decided = records.selectExpr("outcome", f"if(outcome = '{KEY_CONFLICT}', lines, 1)")
-    repeats = records.where(f"outcome != '{KEY_CONFLICT}' AND lines > 1").selectExpr(f"'{REPEAT}'", "lines - 1")
-    return (
-        unusable.union(decided)
-        .union(repeats)
-        .groupBy(F.lit(spec.name).alias("table_name"), "outcome")
-        .agg(F.sum("lines").alias("line_count"))
-    )

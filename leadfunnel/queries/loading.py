@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from leadfunnel.concurrency import run_together
 from leadfunnel.operators import history
-from leadfunnel.plans import load, publish
+from leadfunnel.plans import append, load, maintain, publish
 from leadfunnel.schema import HISTORY, HISTORY_CSV_LINES, LEAD_CSV_LINES, LEADS, TableSpec
 from leadfunnel.sources.csv_files import unpack_delivery
-from leadfunnel.sources.scratch import new_folder
+from leadfunnel.sources.scratch import new_folder, work_folder
 from leadfunnel.sources.tables import read_table
 
 _FIELD = '("(?:[^"]|"")*"|[^",]*),'
@@ -22,12 +26,16 @@ _FORMATS = {
 }
 
 
-def _delivery(spark: SparkSession, data_dir: str, lines: TableSpec) -> str:
-    return unpack_delivery(read_table(spark, data_dir, lines), new_folder(spark, "delivery"), lines.name)
+@contextmanager
+def _deliveries(spark: SparkSession, data_dir: str, *archives: TableSpec) -> Iterator[list[str]]:
+    """The archived deliveries as CSV files, for the length of the block."""
+    with work_folder(spark) as work:
+        steps = (partial(unpack_delivery, read_table(spark, data_dir, lines), work, lines.name) for lines in archives)
+        yield run_together(spark, *steps)
 
 
-def _outcomes_sql(lines: TableSpec, spec: TableSpec) -> str:
-    """Every line with its typed `record` and its `outcome`, short of the foreign key."""
+def _outcomes_sql(lines: TableSpec, spec: TableSpec, scope: str = "true") -> str:
+    """Every line with its typed `record` and its `outcome` among the lines of its scope, short of the foreign key."""
     values, demands = [], [f"len(fields) = {len(spec.types)}", f"regexp_full_match(line, '({_FIELD})*')"]
     for position, (name, data_type) in enumerate(spec.types.items(), start=1):
         text = f"fields[{position}]"
@@ -41,24 +49,24 @@ def _outcomes_sql(lines: TableSpec, spec: TableSpec) -> str:
     demands += [f"record.{name} IN {allowed}" for name, allowed in spec.allowed_values.items()]
     return f"""(
         WITH split AS (
-            SELECT line_text || ',' AS line,
+            SELECT file_name, ltrim(line_text, chr(65279)) || ',' AS line,
                    [nullif(if(field[1] = '"', replace(field[2:-2], '""', '"'), field), '')
                     FOR field IN regexp_extract_all(line, '{_FIELD}', 1)] AS fields
             FROM {lines.name}
         ),
         typed AS (
-            SELECT record,
+            SELECT file_name, record,
                    CASE WHEN line = ',' OR regexp_matches(line, '(?i)^({spec.key}|"{spec.key}"),') THEN 'skipped'
                         WHEN ({" AND ".join(demands)}) IS NOT TRUE THEN 'invalid' END AS refusal
             FROM (SELECT *, struct_pack({", ".join(values)}) AS record FROM split)
         )
-        SELECT record,
+        SELECT file_name, record,
                CASE WHEN refusal IS NOT NULL THEN refusal
                     WHEN record.{spec.key} IS NULL THEN 'loaded'
                     WHEN count(DISTINCT record) OVER same_key > 1 THEN 'key_conflict'
                     WHEN row_number() OVER same_key > 1 THEN 'repeat'
                     ELSE 'loaded' END AS outcome
-        FROM typed WINDOW same_key AS (PARTITION BY refusal, record.{spec.key}))"""
+        FROM typed WINDOW same_key AS (PARTITION BY {scope}, refusal, record.{spec.key}))"""
 
 
 _LEAD_LINES = _outcomes_sql(LEAD_CSV_LINES, LEADS)
@@ -67,7 +75,8 @@ _HISTORY_LINES = _outcomes_sql(HISTORY_CSV_LINES, HISTORY)
 
 def load_leads_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load delivered lead files into the typed lead table under its constraints, setting bad lines aside."""
-    return load.load_leads(_delivery(spark, data_dir, LEAD_CSV_LINES), new_folder(spark, "load")).table
+    with _deliveries(spark, data_dir, LEAD_CSV_LINES) as (files,):
+        return load.load_leads(files, new_folder(spark, "load")).table
 
 
 LOAD_LEADS_CSV_SQL = f"SELECT record.* FROM {_LEAD_LINES} WHERE outcome = 'loaded'"
@@ -75,7 +84,8 @@ LOAD_LEADS_CSV_SQL = f"SELECT record.* FROM {_LEAD_LINES} WHERE outcome = 'loade
 
 def load_history_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load delivered history files into the typed history table, numbering the entries that lack an id."""
-    return load.load_history(_delivery(spark, data_dir, HISTORY_CSV_LINES), new_folder(spark, "load")).table
+    with _deliveries(spark, data_dir, HISTORY_CSV_LINES) as (files,):
+        return load.load_history(files, new_folder(spark, "load")).table
 
 
 LOAD_HISTORY_CSV_SQL = f"""
@@ -89,12 +99,8 @@ LOAD_HISTORY_CSV_SQL = f"""
 
 def load_database(spark: SparkSession, data_dir: str, namespace: str = "lead_delivery") -> DataFrame:
     """Load both deliveries as named tables, enforcing the foreign key and accounting for every line."""
-    leads_csv, history_csv = run_together(
-        spark,
-        lambda: _delivery(spark, data_dir, LEAD_CSV_LINES),
-        lambda: _delivery(spark, data_dir, HISTORY_CSV_LINES),
-    )
-    return load.load_database(leads_csv, history_csv, new_folder(spark, "load"), namespace)
+    with _deliveries(spark, data_dir, LEAD_CSV_LINES, HISTORY_CSV_LINES) as (leads_csv, history_csv):
+        return load.load_database(leads_csv, history_csv, new_folder(spark, "load"), namespace)
 
 
 LOAD_DATABASE_SQL = f"""
@@ -108,6 +114,39 @@ LOAD_DATABASE_SQL = f"""
 """
 
 
+def append_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add each delivered file to tables that already hold rows, under both keys, and account for every line."""
+    store = new_folder(spark, "store")
+    maintain.seed_store(store, data_dir)
+    with _deliveries(spark, data_dir, LEAD_CSV_LINES, HISTORY_CSV_LINES) as (leads_csv, history_csv):
+        return append.append_deliveries(leads_csv, history_csv, store)
+
+
+def _appended_sql(lines: TableSpec, spec: TableSpec, is_orphan: str) -> str:
+    """Every line with its outcome when its file is added to the stored table after those before it."""
+    key = f"record.{spec.key}"
+    return f"""(
+        SELECT '{spec.name}' AS table_name, (SELECT count(*) FROM {spec.name}) AS rows_before, file_name, record,
+               if(alone NOT IN ('skipped', 'invalid') AND {key} IS NOT NULL
+                      AND ({key} IN (SELECT {spec.key} FROM {spec.name})
+                           OR file_name > min(file_name) FILTER (alone = 'loaded') OVER (PARTITION BY {key})),
+                  'key_taken', alone) AS outcome
+        FROM (SELECT file_name, record, if(outcome = 'loaded' AND {is_orphan}, 'orphan', outcome) AS alone
+              FROM {_outcomes_sql(lines, spec, scope="file_name")}))"""
+
+
+APPEND_DELIVERIES_SQL = f"""
+    WITH leads AS (FROM {_appended_sql(LEAD_CSV_LINES, LEADS, "false")}),
+    known AS (SELECT lead_id FROM sales_leads UNION SELECT record.lead_id FROM leads WHERE outcome = 'loaded'),
+    history AS (FROM {_appended_sql(HISTORY_CSV_LINES, HISTORY, "record.lead_id NOT IN (FROM known)")})
+    SELECT DISTINCT table_name, file_name, outcome,
+           count(*) OVER (PARTITION BY table_name, file_name, outcome) AS line_count,
+           rows_before + count(*) FILTER (outcome = 'loaded') OVER (PARTITION BY table_name ORDER BY file_name)
+               AS table_rows
+    FROM (SELECT * EXCLUDE record FROM leads UNION ALL SELECT * EXCLUDE record FROM history)
+"""
+
+
 def save_tables(spark: SparkSession, data_dir: str, namespace: str = "lead_copy") -> DataFrame:
     """Store the lead and history tables under catalog names, and confirm that each can be read."""
     leads, entries = (read_table(spark, data_dir, spec) for spec in (LEADS, HISTORY))
@@ -123,7 +162,7 @@ SAVE_TABLES_SQL = """
 
 def assign_history_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give all history entries repeatable, gapless ids from 1, in place of a database's auto-increment."""
-    return history.assign_history_ids(read_table(spark, data_dir, HISTORY))
+    return history.assign_history_ids(read_table(spark, data_dir, HISTORY), new_folder(spark, "history-ids"))
 
 
 ASSIGN_HISTORY_IDS_SQL = """

@@ -21,6 +21,11 @@ SKIPPED, INVALID, VALID = "skipped", "invalid", "valid"
 _FIELD = r'(?:(?:"[^"]*+")++|[^",]*+)'
 _DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
+# An archived line that holds a line break is restored in URL encoding behind this mark, so that it stays one line.
+_ENCODED_LINE = "\x1eencoded:"
+# Restored files lie in folders named after the originals, in URL encoding without the characters that paths escape.
+_ARCHIVED_AS, _IN_URLS, _IN_PATHS = "archived_as", "%+*", "~!@"
+
 # How a filled field of each type must be written.
 _FORMATS = {
     DateType: r"(?!0000)\d{4}-\d\d-\d\d",
@@ -31,11 +36,21 @@ _FORMATS = {
 
 
 def read_delivery(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
-    """Parse the CSV file at `path`, or all files below it. See `parse_lines` for the columns."""
-    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-    lines = text.selectExpr(
-        "_metadata.file_path AS file",
-        r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
+    """Parse the CSV file at `path`, or all files below it. See `parse_lines` for the columns.
+
+    `file` is a line's path or, if `unpack_delivery` restored it, the name under which it was archived.
+    """
+    text, value, file = spark.read.text(path, lineSep="\n", recursiveFileLookup=True), F.col("value"), F.col("file")
+    archived_as = F.regexp_extract(file, f"/{_ARCHIVED_AS}=name-([^/]*)/", 1)
+    lines = text.withColumn("file", F.col("_metadata.file_path")).select(
+        F.when(file.contains(f"/{_ARCHIVED_AS}=name-"), F.url_decode(F.translate(archived_as, _IN_PATHS, _IN_URLS)))
+        .otherwise(file)
+        .alias("file"),
+        F.coalesce(
+            F.when(value.startswith(_ENCODED_LINE), F.try_url_decode(F.substr(value, F.lit(len(_ENCODED_LINE) + 1)))),
+            F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)),
+            value,
+        ).alias("line_text"),
     )
     return parse_lines(lines, spec)
 
@@ -43,8 +58,9 @@ def read_delivery(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
 def parse_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
     """Add to each `line_text` the table's typed columns, a `status` and, if it is invalid, the `reason`.
 
-    Empty lines and headers, wherever they stand, are skipped.
+    Empty lines and headers are skipped, and leading byte order marks are dropped, wherever a line stands.
     """
+    lines = lines.withColumn("line_text", F.ltrim("line_text", F.lit("\ufeff")))
     line, names = F.col("line_text"), spec.columns
     is_header = line.rlike(rf'(?i)\A("?){names[0]}\1(?:,|\z)')
     shape = (
@@ -72,10 +88,17 @@ def parse_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
 def unpack_delivery(lines: DataFrame, folder: Folder, name: str) -> str:
     """Restore a delivery that was archived as rows of `file_name` and `line_text`, and return its location.
 
-    Lines are written from where they lie, so a large file comes back in several parts.
+    Lines are written from where they lie, so a large file comes back in several parts. `read_delivery` gets every
+    line back as it was archived.
     """
-    folder.save(name, lines.select("file_name", "line_text").write.format("text").partitionBy("file_name"))
-    return folder.path(name)
+    line = F.col("line_text")
+    encoded = F.concat(F.lit(_ENCODED_LINE), F.url_encode(line))
+    restored = lines.select(
+        F.concat(F.lit("name-"), F.translate(F.url_encode("file_name"), _IN_URLS, _IN_PATHS)).alias(_ARCHIVED_AS),
+        F.when(line.rlike("[\r\n\x1e]"), encoded).otherwise(line).alias("line"),
+    )
+    folder.save(name, restored.write.format("text").partitionBy(_ARCHIVED_AS))
+    return folder.location(name)
 
 
 def _formatted(spec: TableSpec) -> list[str]:

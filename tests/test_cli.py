@@ -39,10 +39,10 @@ def test_a_query_is_shown_and_stored(data, output, capsys):
         ("analyse", "headlines"),
         ("extracts", "extracts"),
         ("raw-to-dashboard", "validation"),
-        ("nightly", "monthly_trend"),
         ("train --holdout-from 2024-10-01", "deal_value"),
         ("stream clean-leads", "cleaned_leads"),
         ("stream funnel", "funnel"),
+        ("compact clean-leads", "median_hours"),
     ],
 )
 def test_a_job_writes_under_its_output_folder(data, output, command, written):
@@ -64,3 +64,15 @@ def test_loaded_files_can_be_published(spark, tmp_path, output, namespace):
     assert main(["load", *files, "--output", output.root, "--namespace", namespace]) == 0
     assert main(["publish", "--namespace", namespace]) == 0
     assert spark.newSession().sql(f"SELECT leads_reached FROM {namespace}.vw_funnel").first()[0] == 1
+
+
+def test_reports_accept_a_store_that_exports_and_files_were_added_to(spark, data, tmp_path, output, namespace):
+    leads, history, store = tmp_path / "leads.csv", tmp_path / "history.csv", str(tmp_path / "store")
+    leads.write_text("L3,Referral,2024-01-01,,,,Initial Contact,No,,,\n")
+    history.write_text(",L3,Initial Contact,1,2024-01-01\n")
+    into_store = [*data, "--output", store, "--store-namespace", namespace]
+    assert main(["nightly", *into_store]) == 0
+    assert main(["append", "--leads", str(leads), "--history", str(history), *into_store]) == 0
+    assert spark.sql(f"SELECT leads_reached FROM {namespace}.vw_funnel").first()[0] == 3
+    assert main(["extracts", "--data", store, "--output", output.root]) == 0
+    assert output.read("extracts").where("panel = 'kpi' AND measure = 'leads'").first().value == 3

@@ -12,12 +12,15 @@ from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql.types import StringType
 
+from leadfunnel.plans import maintain
+from leadfunnel.plans.append import append_deliveries
 from leadfunnel.plans.load import load_database, load_history, load_leads
 from leadfunnel.schema import HISTORY, LEADS, TableSpec
-from leadfunnel.sources.csv_files import parse_lines
+from leadfunnel.sources.csv_files import parse_lines, unpack_delivery
 from leadfunnel.sources.folders import Folder
 from tests.comparison import bag, tuples
 from tests.faults import stopped_while_writing
+from tests.rows import entries, frame, lead
 
 LEAD_LINES = [
     ",".join(LEADS.columns).title(),
@@ -119,3 +122,44 @@ def test_a_restarted_load_ends_with_the_same_tables(spark, delivery, output, nam
     load_database(*delivery, output, namespace)
     assert tables() == undisturbed
     assert "/output/" in spark.table(f"{namespace}.sales_leads").inputFiles()[0]
+
+    with stopped_while_writing(LEADS.dataset, finished=True):
+        load_database(*delivery, output, namespace)
+    spark.catalog.refreshTable(f"{namespace}.sales_leads")
+    assert tables() == undisturbed == list(map(bag, maintain.read_tables(output)))
+
+
+@pytest.mark.parametrize("first", range(3))
+def test_marks_and_line_breaks_mean_the_same_wherever_a_line_stands(spark, output, first):
+    lines = [f"\ufeff{LEAD_LINES[0]}", f"\ufeff{LEAD_LINES[1]}", f"{LEAD_LINES[3]}\n{LEAD_LINES[4]}"]
+    lines += [f"{LEAD_LINES[4]}\r", 'L7,"two\r\nlines 100%",2024-01-01,,,,Initial Contact,No,,,']
+    rows = [("é 100%/*.csv", line) for line in lines[first:] + lines[:first]]
+    archive = spark.createDataFrame(rows, "file_name STRING, line_text STRING").coalesce(1)
+    load = load_leads(unpack_delivery(archive, output, "restored"), output)
+    assert sorted(row[:2] for row in tuples(load.table)) == [("L1", 'Booth "A", left'), ("L7", "two\r\nlines 100%")]
+    assert dict(tuples(load.line_counts.drop("table_name"))) == {"skipped": 1, "loaded": 2, "invalid": 2}
+    assert sorted(tuples(load.quarantine.select("file", "line_text"))) == [("é 100%/*.csv", x) for x in lines[2:4]]
+
+
+def test_later_deliveries_keep_earlier_rows_and_repeated_ones_add_none(spark, delivery, output, tmp_path):
+    def appended():
+        counts = append_deliveries(*delivery, output).collect()
+        taken = {row.table_name: row.line_count for row in counts if row.outcome == "key_taken"}
+        return taken, [sorted(row[0] for row in table.collect()) for table in maintain.read_tables(output)]
+
+    maintain.seed(maintain.lead_table(output), lambda: frame(spark, LEADS, [lead("L2", "Stored")]))
+    maintain.seed(maintain.history_table(output), lambda: frame(spark, HISTORY, entries(("L2", 1, 0))))
+    maintain.refresh_monthly_trend(output)
+    with stopped_while_writing("lead_stage_history/000000000001-"):
+        appended()
+    keys = [["L1", "L2"], [-2, -1, 1, 10]]
+    assert appended() == ({LEADS.name: 3}, keys)
+    assert appended() == ({LEADS.name: 3, HISTORY.name: 3}, keys)
+
+    (tmp_path / "leads.csv").write_text(LEAD_LINES[4])
+    (tmp_path / "history.csv").write_text("\n".join(HISTORY_LINES[n] for n in (1, 2, 6)))
+    assert appended() == ({HISTORY.name: 1}, [["L1", "L2", "L3"], [-3, -2, -1, 1, 10, 99]])
+    assert maintain.read_tables(output)[0].where("lead_id = 'L2'").first().lead_source == "Stored"
+    assert sum(row.total_leads for row in maintain.refresh_monthly_trend(output).collect()) == 3
+    refused = output.child("quarantine").read(f"{HISTORY.name}-3").drop("file")
+    assert tuples(refused) == [(HISTORY_LINES[1], "key_taken", "history_id:primary_key")]
