@@ -40,6 +40,13 @@ def ratio(numerator: str, denominator: str, result: DecimalType = TENTHS) -> str
     return f"CAST(({cut_off}) * 1E-{places}BD AS {result.simpleString()})"
 
 
+def wide_ratio(numerator: str, denominator: str, result: DecimalType) -> str:
+    """Like `ratio`, for whole numbers whose quotient may have more digits than a bigint."""
+    places = result.scale + 1
+    cut_off = _quotient(f"{wide(numerator)} * {10**places}", f"nullif({wide(denominator)}, 0)")
+    return f"CAST({cut_off} * 1E-{places}BD AS {result.simpleString()})"
+
+
 def percent(part: str, whole: str) -> str:
     """100 × part / whole to one decimal place."""
     return ratio(f"100 * ({part})", whole)

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadfunnel.operators import channels
+from leadfunnel.operators import channels, spend
 from leadfunnel.queries import sql_parts as sql
-from leadfunnel.sources.tables import read_leads
+from leadfunnel.schema import SPEND
+from leadfunnel.sources.tables import read_leads, read_table
 
 
 def overall_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,3 +109,22 @@ SOURCE_EFFICIENCY_SQL = f"""
            {sql.rounded(sql.REVENUE_OR_ZERO, "count(*)", 12, 0)} AS revenue_per_lead
     FROM sales_leads GROUP BY ALL
 """
+
+
+def channel_return_on_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which channels are worth their cost: spend per lead and per won deal, and revenue per unit spent, by month."""
+    return spend.channel_return_on_spend(read_leads(spark, data_dir), read_table(spark, data_dir, SPEND))
+
+
+CHANNEL_RETURN_ON_SPEND_SQL = f"""
+    SELECT lead_source, date_trunc('month', day)::DATE AS month_start,
+           coalesce(sum(amount), 0)::DECIMAL(22, 2) AS spend,
+           count(lead_id) AS total_leads, {sql.WINS} AS converted_leads, {sql.REVENUE_OR_ZERO} AS revenue,
+           {sql.rounded("100 * spend", "100 * total_leads", 22, 2)} AS cost_per_lead,
+           {sql.rounded("100 * spend", "100 * converted_leads", 22, 2)} AS cost_per_conversion,
+           if(spend > 0, {sql.rounded("100 * revenue", "100 * spend", 22, 2)}, NULL) AS return_on_spend
+    FROM (SELECT *, date_created AS day FROM sales_leads
+          UNION ALL BY NAME
+          SELECT {sql.title_case("lead_source")} AS lead_source, spend_date AS day, amount FROM marketing_spend)
+    GROUP BY 1, 2
+"""

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadfunnel.operators import journeys
 from leadfunnel.queries import sql_parts as sql
-from leadfunnel.sources.tables import read_history, read_leads
+from leadfunnel.schema import LOSSES
+from leadfunnel.sources.tables import read_history, read_leads, read_table
 
 _PATH = "(PARTITION BY lead_id ORDER BY entry_date, stage_order, history_id)"
 _STAYS = f"(SELECT *, lead(entry_date) OVER {_PATH} AS left_on FROM lead_stage_history)"
@@ -49,6 +50,25 @@ STALLED_LEADS_SQL = f"""
 """
 
 
+def time_to_dropoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where and why leads are given up, and how many days they spend in their last stage before that."""
+    return journeys.time_to_dropoff(read_history(spark, data_dir), read_table(spark, data_dir, LOSSES))
+
+
+TIME_TO_DROPOFF_SQL = f"""
+    WITH dropped AS (
+        SELECT stage, stage_order, reason, lost_date - entry_date AS days
+        FROM {_STAYS} JOIN lead_losses USING (lead_id)
+        WHERE left_on IS NULL AND days >= 0
+          AND lead_id NOT IN (SELECT lead_id FROM lead_stage_history WHERE stage_order >= 5)
+        QUALIFY row_number() OVER (PARTITION BY lead_id ORDER BY lost_date, loss_id) = 1
+    )
+    SELECT stage, stage_order, reason, count(*) AS leads_dropped, {sql.mean("days")} AS avg_days,
+           median(days)::DECIMAL(18, 1) AS median_days, max(days)::INT AS max_days
+    FROM dropped GROUP BY ALL
+"""
+
+
 def daily_stage_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many leads stood at each stage at the end of every day."""
     return journeys.daily_stage_occupancy(read_history(spark, data_dir))

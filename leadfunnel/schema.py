@@ -36,6 +36,7 @@ STAGE_COLUMNS = tuple(stage.lower().replace(" ", "_") for stage in STAGES)
 HOURS = DecimalType(6, 1)
 MONEY = DecimalType(12, 0)
 MONEY_TOTAL = DecimalType(22, 0)
+HUNDREDTHS = DecimalType(22, 2)
 TENTHS = DecimalType(18, 1)
 WHOLE = DecimalType(18, 0)
 
@@ -133,4 +134,16 @@ _LINE_TYPES = {"file_name": StringType(), "line_no": LongType(), "line_text": St
 LEAD_CSV_LINES = TableSpec(name="lead_csv_lines", types=_LINE_TYPES)
 HISTORY_CSV_LINES = TableSpec(name="history_csv_lines", types=_LINE_TYPES)
 
-INPUT_TABLES = (LEADS, HISTORY, RAW_LEADS, EVENTS, LEAD_CSV_LINES, HISTORY_CSV_LINES)
+SPEND = TableSpec(
+    name="marketing_spend",
+    types={"spend_id": LongType(), "lead_source": StringType(), "spend_date": DateType(), "amount": DecimalType(12, 2)},
+    key="spend_id",
+)
+
+LOSSES = TableSpec(
+    name="lead_losses",
+    types={"loss_id": LongType(), "lead_id": StringType(), "lost_date": DateType(), "reason": StringType()},
+    key="loss_id",
+)
+
+INPUT_TABLES = (LEADS, HISTORY, RAW_LEADS, EVENTS, LEAD_CSV_LINES, HISTORY_CSV_LINES, SPEND, LOSSES)

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import sys
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from leadfunnel.queries import Query
 from leadfunnel.schema import INPUT_TABLES
@@ -48,3 +51,17 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str | Path)
     actual_rows, expected_rows = bag(actual), bag(expected)
     surplus, missing = list(actual_rows - expected_rows), list(expected_rows - actual_rows)
     assert not surplus and not missing, f"surplus {surplus[:3]}, missing {missing[:3]}"
+
+
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """Collect the physical plan of every dataset that the block writes, results and intermediate ones alike."""
+    plans, save = [], DataFrameWriter.save
+
+    def record_and_save(writer: DataFrameWriter, path: str) -> None:
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        save(writer, path)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "save", record_and_save)
+        yield plans

@@ -13,8 +13,10 @@ from leadfunnel.schema import (
     LEAD_CSV_LINES,
     LEAD_GENERATED,
     LEADS,
+    LOSSES,
     RAW_LEADS,
     RESPONSE_BUCKETS,
+    SPEND,
     STAGES,
 )
 from tests.rows import day, event, lead, minute
@@ -39,7 +41,7 @@ ODD_STAGE_PAIRS = [
 
 
 def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
-    """The rows of all six input tables, by table name."""
+    """The rows of all input tables, by table name."""
     pick = random.Random(seed)
     return {
         LEADS.name: _leads(pick),
@@ -48,6 +50,8 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
         EVENTS.name: _events(pick),
         LEAD_CSV_LINES.name: _csv_lines(pick, LEADS.columns, _LEAD_FIELDS),
         HISTORY_CSV_LINES.name: _csv_lines(pick, HISTORY.columns, _HISTORY_FIELDS),
+        SPEND.name: _spend(pick),
+        LOSSES.name: _losses(pick),
     }
 
 
@@ -129,13 +133,38 @@ def _events(pick: random.Random) -> list[dict]:
     return [*rows, *rows[:40], *on_the_clock, event(None, None, 4000)]
 
 
+def _spend(pick: random.Random) -> list[dict]:
+    amounts = [None, *map(Decimal, ["0", "0.01", "0.05", "-0.05", "12.5", "-9999999999.99", "9999999999.99"])]
+    return [
+        {
+            "spend_id": spend_id,
+            "lead_source": _misspelt(pick, pick.choice([*SOURCES, "radio"])),
+            "spend_date": pick.choice([None, day(-1), day(0), day(30), day(59), day(400)]),
+            "amount": pick.choice(amounts),
+        }
+        for spend_id in range(200)
+    ]
+
+
+def _losses(pick: random.Random) -> list[dict]:
+    return [
+        {
+            "loss_id": loss_id,
+            "lead_id": BUSY_LEAD if pick.random() < 0.2 else pick.choice([*IDS, None]),
+            "lost_date": pick.choice([None, day(0), day(59), day(95), day(200), day(pick.randrange(300))]),
+            "reason": pick.choice([None, "No Budget", "no budget", ""]),
+        }
+        for loss_id in pick.sample(range(10**6), 900)
+    ]
+
+
 # For each CSV field: values that load, then values that are odd or wrong.
 _DATES = (["2024-02-29"], ["", "2023-02-29", "2024-2-9", "29/02/2024", "2024-02-29 ", "0000-01-01", "2024-02-29T01"])
 _CSV_IDS = ([f"L{number}" for number in range(200)], ["", "L1 ", "#L1", "😀" * 10, "L1234567890", "lead_id2"])
 _TINY = (["1"], ["", "+1", "001", "-128", "128", "1.0", "two", " 1", "١"])
 _LEAD_FIELDS = [
     _CSV_IDS,
-    (["Referral"], ["", " ", 'Booth "A"', "a,b", "back\\slash\\", '"', "x" * 50, "x" * 51, "a\rb", "null"]),
+    (["Referral"], ["", " ", 'Booth "A"', "a,b", "back\\slash\\", '"', "x" * 50, "x" * 51, "a\rb", "a\nb", "null"]),
     _DATES,
     _DATES,
     (["1.5"], ["", "1.45", "1.449", "-1.45", "99999.94", "99999.95", "1e1", "NaN", "1,5", ".5", "5.", "."]),
@@ -170,6 +199,8 @@ def _csv_lines(pick: random.Random, columns: list[str], fields: list[tuple[list,
         for cut in [pick.randrange(len(line))]
     ]
     headers = [",".join(columns), ",".join(columns).upper(), f'"{columns[0].title()}",x', columns[0]]
+    marked = [f"\ufeff{line}" for line in [*lines[:10], headers[0], "", f"\ufeff{headers[1]}"]]
+    damaged += [*marked, *(f"{line}\r" for line in lines[:10]), f"{lines[0]}\n{lines[1]}", "\r", "\x1eencoded:"]
     everything = [*lines, *lines[:30], *[lines[-1]] * 50, *damaged, *headers, "", "", " ", "-- interrupted --"]
     pick.shuffle(everything)
     return [

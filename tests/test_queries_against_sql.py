@@ -1,6 +1,6 @@
 """Every query that SQL can state gives exactly what DuckDB gives, on usual, odd and empty tables.
 
-None of them may get there by a cross join or by running Python on rows.
+None of them may get there by a cross join or by running Python on rows, in its result or in what it writes.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ import re
 import pytest
 
 from leadfunnel.queries import all_queries
-from tests.comparison import assert_matches_sql, statement_of
+from tests.comparison import assert_matches_sql, statement_of, written_plans
 
 STATED = {name: query for name, query in all_queries().items() if statement_of(query)}
 
@@ -19,6 +19,7 @@ STATED = {name: query for name, query in all_queries().items() if statement_of(q
 @pytest.mark.parametrize("name", STATED)
 def test_query_equals_its_statement(spark, request, plan_of, name, tables):
     data_dir = str(request.getfixturevalue(tables))
-    result = STATED[name](spark, data_dir)
+    with written_plans() as plans:
+        result = STATED[name](spark, data_dir)
     assert_matches_sql(result, statement_of(STATED[name]), data_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", "".join([*plans, plan_of(result)]))
