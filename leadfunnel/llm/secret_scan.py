@@ -53,16 +53,23 @@ _SENSITIVE = re.compile(
     re.ASCII,
 )
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
-_LOOKS_GENERATED = re.compile(r"[A-Za-z]\d|\d[A-Za-z]|[a-z][A-Z]")
+_MIXED = re.compile(r"[A-Za-z]\d|\d[A-Za-z]|[a-z][A-Z]")
+_NUMBER = re.compile(r"\d+")
+_WORD_OF_A_NAME = re.compile(r"[A-Z]?[a-z]{3,}|(?<![A-Za-z\d])[A-Z]{3,}(?![A-Za-z\d])")
 _SENSITIVE_REACH = 64
-_CONTEXT_CHARS = 256
+_CONTEXT_CHARS = 1024
+
+_LEVEL = 19
+_CODE_TABLE_BYTES = 16
+# Zstandard stores a tiny input as it is and doesn't search its last bytes, so candidates are padded.
+_PADDING = bytes(64)
 
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
 Span = tuple[str, int, int]
 
 
-def find_secrets(docs: DataFrame, identifiers: Sequence[str] = IDENTIFIERS, min_novelty: float = 0.7) -> DataFrame:
+def find_secrets(docs: DataFrame, identifiers: Sequence[str] = IDENTIFIERS, min_novelty: float = 0.75) -> DataFrame:
     """One row per input row: `doc_id` and `spans`, an array of (kind, start, end) ordered by start and kind.
 
     Positions count code points, and the end is exclusive. The kinds are:
@@ -70,8 +77,8 @@ def find_secrets(docs: DataFrame, identifiers: Sequence[str] = IDENTIFIERS, min_
     - `assign`: a name such as `password` with a value of eight or more characters, from the name on;
     - `access`: an access key id that starts with `AKIA`;
     - `hex`: 32 or more lower-case hex digits;
-    - `novel`: any other string of 16 or more mixed characters, at or just after a sensitive word, that adds at
-      least `min_novelty` compressed bytes per character to its surroundings and the `identifiers`.
+    - `novel`: any other string of 16 or more mixed characters, at or just after a sensitive word, that still
+      takes `min_novelty` of a random string's bytes when compressed against its surroundings and `identifiers`.
 
     A null text has no spans. Each row is scanned on its own, without a shuffle, so ids may be null or repeated.
     """
@@ -81,13 +88,11 @@ def find_secrets(docs: DataFrame, identifiers: Sequence[str] = IDENTIFIERS, min_
 
 
 class SecretScanner:
-    """The scan of one task, with its primed compressor."""
+    """The scan of single texts and of batches."""
 
-    def __init__(self, identifiers: Sequence[str] = IDENTIFIERS, min_novelty: float = 0.7):
+    def __init__(self, identifiers: Sequence[str] = IDENTIFIERS, min_novelty: float = 0.75):
         spellings = ["_".join(identifiers), "_".join(identifiers).upper(), "".join(map(str.title, identifiers))]
-        dictionary = zstandard.ZstdCompressionDict(" ".join(spellings).encode(), zstandard.DICT_TYPE_RAWCONTENT)
-        dictionary.precompute_compress(level=19)
-        self._compressor = zstandard.ZstdCompressor(level=19, dict_data=dictionary, write_content_size=False)
+        self._identifiers = " ".join(spellings)
         self._min_novelty = min_novelty
 
     def scan_all(self, texts: pa.Array) -> pa.Array:
@@ -107,10 +112,17 @@ class SecretScanner:
         return sorted([*known, *self._novel_spans(text, known)], key=_span_order)
 
     def novelty(self, candidate: str, surroundings: str) -> float:
-        """The compressed bytes that a candidate adds, per character. Its own copies nearby don't explain it."""
-        context = surroundings.replace(candidate, "").encode()
-        without, with_it = (len(self._compressor.compress(data)) for data in (context, context + candidate.encode()))
-        return (with_it - without) / len(candidate)
+        """The compressed bytes that a candidate adds, as a share of what a random string of its length adds at least.
+
+        The compressor is primed with the identifiers and the surroundings, less any copies of the candidate.
+        """
+        others = _CANDIDATE.sub(lambda match: "" if match[0] == candidate else match[0], surroundings)
+        known = f"{self._identifiers} {others}".encode()
+        dictionary = zstandard.ZstdCompressionDict(known, zstandard.DICT_TYPE_RAWCONTENT)
+        compress = zstandard.ZstdCompressor(level=_LEVEL, dict_data=dictionary, write_content_size=False).compress
+        added = len(compress(_PADDING + candidate.encode() + _PADDING)) - len(compress(_PADDING + b" " + _PADDING))
+        # Beyond the cost of a code table, random hex digits take half a byte each.
+        return added / min(len(candidate), _CODE_TABLE_BYTES + len(candidate) / 2)
 
     def _novel_spans(self, text: str, known: list[Span]) -> Iterator[Span]:
         starts = [start for _, start, _ in known]
@@ -118,7 +130,7 @@ class SecretScanner:
         secret_end = None
         for match in _CANDIDATE.finditer(text):
             start, end = match.span()
-            if covered_to[bisect_right(starts, start)] >= end or not _LOOKS_GENERATED.search(match[0]):
+            if covered_to[bisect_right(starts, start)] >= end or not _may_be_generated(match[0]):
                 continue
             # The later lines of a key block and the later parts of a signed token follow the part before directly.
             continues = secret_end is not None and start - secret_end <= 2
@@ -129,5 +141,12 @@ class SecretScanner:
                     yield "novel", start, end
 
 
+def _may_be_generated(candidate: str) -> bool:
+    """Whether a string mixes kinds of character, and not just as a name does: whole words and at most one number."""
+    in_words = sum(map(len, _WORD_OF_A_NAME.findall(candidate)))
+    is_name = len(_NUMBER.findall(candidate)) <= 1 and 5 * in_words >= 3 * len(candidate)
+    return bool(_MIXED.search(candidate)) and not is_name
+
+
 def _span_order(span: Span) -> tuple[int, int]:
     return span[1], KINDS.index(span[0])

@@ -63,7 +63,7 @@ def test_byte_pairs_equal_tiktoken_and_decode_to_the_text(codec, ranked_ids, tex
 
 def test_very_long_words_are_merged_exactly(codec, ranked_ids):
     pick = random.Random(1)
-    texts = [prefix + unit * 3001 for unit in ("a", " ", "-", ".", "ha", "abc", "0", "語", "\n") for prefix in ("", " ")]
+    texts = [prefix + unit * 3001 for unit in [*"a -.0語\n", "ha", "abc"] for prefix in ("", " ")]
     texts += [prose(pick, 4000).replace(" ", ""), "".join(pick.choice("ao") * pick.randint(1, 150) for _ in range(60))]
     texts += ["x" * length for length in range(90, 200)]
     assert codec.encode(pa.array(texts)).to_pylist() == list(map(ranked_ids, texts))
