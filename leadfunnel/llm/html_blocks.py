@@ -28,7 +28,7 @@ _VOID_TAGS = frozenset("area base br col embed hr img input link meta param sour
 _UNSEEN_TAGS = frozenset("audio button canvas datalist object option select svg template video".split())
 _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 _HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_GROUPING_TAGS = frozenset("blockquote dl figure ol ul".split())
+_GROUPING_TAGS = frozenset("blockquote dl figure li ol table tbody tfoot thead tr ul".split())
 _CLOSED_BY_A_SIBLING = frozenset("a dd dt li option td th tr".split())
 
 # Words in class names, ids and roles that give an element's purpose away.
@@ -61,11 +61,12 @@ _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element of the page. `article_rank` says how plainly it is marked as the article, from 0 to 3."""
+    """An element of the page. Its `container` is the nearest ancestor that isn't just a list, table or quotation."""
 
     tag: str
     parent: Element | None = None
-    article_rank: int = 0
+    container: Element | None = None
+    is_named_main: bool = False
     is_furniture: bool = False
     in_header: bool = False
     in_article: bool = False
@@ -77,7 +78,7 @@ class Element:
 
 @dataclass(slots=True)
 class Block:
-    """A stretch of text between two block boundaries. Blocks with the same `container` are siblings."""
+    """A stretch of text between two block boundaries."""
 
     text: str
     link_chars: int
@@ -88,11 +89,6 @@ class Block:
     def is_heading(self) -> bool:
         return self.element.tag in _HEADING_TAGS
 
-    @property
-    def container(self) -> Element | None:
-        parent = self.element.parent
-        return parent.parent if parent and parent.tag in _GROUPING_TAGS else parent
-
 
 def page_blocks(page: str) -> list[Block]:
     """The visible blocks in page order, with character references decoded and white space collapsed."""
@@ -180,7 +176,8 @@ def _describe(tag: str, attribute_text: str, parent: Element) -> Element:
     element = Element(
         tag,
         parent,
-        article_rank={"article": 3, "main": 2}.get(tag, 0),
+        container=parent.container if parent.tag in _GROUPING_TAGS else parent,
+        is_named_main=tag == "main",
         is_furniture=tag in _FURNITURE_TAGS,
         in_header=tag == "header",
         in_link=parent.in_link,
@@ -191,15 +188,13 @@ def _describe(tag: str, attribute_text: str, parent: Element) -> Element:
     attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attribute_text)}
     element.in_link |= tag == "a" and "href" in attributes
     element.is_unseen |= "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
-    names = _name_parts(" ".join(attributes.get(name, "") for name in ("class", "id", "role")))
+    names = _name_parts(" ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop")))
     if tag not in _BLOCK_TAGS:
         element.is_unseen |= parent.tag not in ("p", "pre", "code") and not names.isdisjoint(_FURNITURE_NAMES)
     elif tag not in ("html", "body", "main"):
         element.is_furniture |= not names.isdisjoint(_FURNITURE_NAMES)
         element.in_header |= not names.isdisjoint(_HEADER_NAMES)
-        is_main = attributes.get("role") == "main" or attributes.get("itemprop") == "articleBody"
-        is_named = tag in ("div", "section", "td") and not names.isdisjoint(_ARTICLE_NAMES)
-        element.article_rank = max(element.article_rank, 2 if is_main else int(is_named))
+        element.is_named_main = tag in ("div", "section", "td") and not names.isdisjoint(_ARTICLE_NAMES)
     return element
 
 
@@ -248,7 +243,16 @@ def _weigh(blocks: list[Block], elements: list[Element]) -> None:
 
 
 def _articles(elements: list[Element]) -> set[Element]:
-    """The most plainly marked elements that aren't mere teasers. If some hold the title, only those count."""
-    marked = [e for e in elements if e.article_rank and (e.holds_title or 5 * e.chars > elements[0].chars)]
-    best = max(((e.article_rank, e.holds_title and e.article_rank > 1) for e in marked), default=None)
-    return {e for e in marked if (e.article_rank, e.holds_title and e.article_rank > 1) == best}
+    """The elements that are marked as the article and aren't mere teasers.
+
+    The `article` tag counts before a name, and one with the title before others. A named element gives way to one
+    within it that has most of its text.
+    """
+    large = [element for element in elements if element.holds_title or 5 * element.chars > elements[0].chars]
+    if tagged := {element for element in large if element.tag == "article"}:
+        return {element for element in tagged if element.holds_title} or tagged
+    named = {element for element in elements if element.is_named_main and 5 * element.chars > elements[0].chars}
+    named_around: dict[Element, Element | None] = {elements[0]: None}
+    for element in elements[1:]:
+        named_around[element] = element.parent if element.parent in named else named_around[element.parent]
+    return named - {outer for inner in named if (outer := named_around[inner]) and 3 * inner.chars > 2 * outer.chars}

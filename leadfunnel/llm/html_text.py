@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 import string
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from enum import Enum, auto
 
@@ -71,12 +72,7 @@ def extract_main_text(pages: DataFrame, stop_words: frozenset[str] = STOP_WORDS)
 def main_text(page: str, stop_words: frozenset[str] = STOP_WORDS) -> str:
     """The main text of one page."""
     blocks = list(_before_comments(block for block in page_blocks(page) if block.zone is not Zone.FURNITURE))
-    labels = [_classify(block, stop_words) for block in blocks]
-    if _Label.GOOD not in labels and _Label.LIKELY in labels:
-        _, longest = max((len(blocks[at].text), at) for at, label in enumerate(labels) if label is _Label.LIKELY)
-        labels[longest] = _Label.GOOD
-
-    labelled = list(zip(blocks, labels))
+    labelled = list(zip(blocks, _first_pass(blocks, stop_words)))
     before, after = list(_nearest_decided(labelled)), list(_nearest_decided(reversed(labelled)))[::-1]
     return "\n".join(
         block.text for (block, label), *neighbours in zip(labelled, before, after) if _is_kept(block, label, neighbours)
@@ -90,8 +86,27 @@ def _before_comments(blocks: Iterable[Block]) -> Iterator[Block]:
         yield block
 
 
+def _first_pass(blocks: list[Block], stop_words: frozenset[str]) -> list[_Label]:
+    """Classify all blocks, and make sure that the good ones are worth inheriting from.
+
+    Where an unmarked page has a body of prose, a paragraph that stands alone may as well be a notice or a comment.
+    Where it has no good block, the longest likely one counts as good, or else the title.
+    """
+    labels = [_classify(block, stop_words) for block in blocks]
+    prose = [at for at, label in enumerate(labels) if label in (_Label.GOOD, _Label.LIKELY)]
+    titles = [at for at, label in enumerate(labels) if label is _Label.UNDECIDED and blocks[at].element.tag == "h1"]
+    company = Counter(blocks[at].element.container for at in prose + titles)
+    together = [at for at in prose if company[blocks[at].element.container] > 1]
+    for at in set(prose).difference(together) if together else ():
+        if blocks[at].zone is Zone.UNMARKED:
+            labels[at] = _Label.LIKELY
+    if _Label.GOOD not in labels and (fallback := together or prose or titles):
+        labels[max(fallback, key=lambda at: len(blocks[at].text))] = _Label.GOOD
+    return labels
+
+
 def _classify(block: Block, stop_words: frozenset[str]) -> _Label:
-    """The first pass: what can be told from a block alone."""
+    """What can be told from a block alone."""
     in_article, length = block.zone is Zone.ARTICLE, len(block.text)
     if block.element.tag == "h1" and (in_article or not block.link_chars):
         return _Label.UNDECIDED
@@ -128,4 +143,4 @@ def _is_kept(block: Block, label: _Label, neighbours: list[tuple[Block, _Label]
     before, after = (neighbour[0] if neighbour and neighbour[1] is _Label.GOOD else None for neighbour in neighbours)
     if after and (before or block.is_heading):
         return True
-    return any(good and good.container is block.container for good in (before, after))
+    return any(good and good.element.container is block.element.container for good in (before, after))

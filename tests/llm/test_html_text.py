@@ -36,6 +36,9 @@ LAYOUTS = {
     "no hints": f"""<div><div>Site name</div>{LINKS}</div><div class="x7ad3">{STORY}</div><div>Share this</div>
         <div>{LINKS}</div><div><p>We and our partners would like to store a file on the device that you are using.</div>
         <h3>3 Comments</h3><div><p>{COMMENT}</div><div>&copy; The site</div>""",
+    "prose all around": f"""<div><p>{NOTICE}</div><div>{LINKS}</div><div>{STORY}</div>
+        <div><div><b>A reader</b><p>{COMMENT}</div><div><b>Another</b><p>{COMMENT}</div></div>""",
+    "nested names": f'<main><div id="content"><div class="post">{STORY}</div><div>Posted today</div></div></main>',
     "a table": f"<table><tr><td>{LINKS}<td>{STORY}<td>Weather: sunny<tr><td>&copy; The site</table>",
     "one form around all": f"<form>{LINKS}<article>{STORY}<form><p>{NOTICE}<input></form></article></form>",
 }
