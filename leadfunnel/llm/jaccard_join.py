@@ -160,7 +160,7 @@ def _compare_with_leaders(
 ) -> DataFrame:
     """The candidates with their texts. `label` is the leader if a set is similar to it, and else the set itself.
 
-    Those that are similar to one leader form a `family`, and those that aren't form another, with a negative number.
+    `region` is the leader's own leader, which most sets of a group of near copies have in common.
     """
 
     def is_similar(own: pa.Array, leaders: pa.Array) -> pa.Array:
@@ -177,48 +177,47 @@ def _compare_with_leaders(
     fetched = marked.where(F.isnotnull(found)).select(f"{found}.*", "text").drop(*DOCUMENT)
     members = work.write("candidate_texts", fetched.dropDuplicates(["node"]))
 
-    leaders = members.selectExpr("node AS leader", "text AS leader_text")
+    leaders = members.selectExpr("node AS leader", "leader AS region", "text AS leader_text")
     followers = (
         salted_join(members.where("node <> leader"), leaders, ["leader"], F.xxhash64("node"))
         .withColumn("is_linked", F.arrow_udf(is_similar, "boolean")("text", "leader_text"))
         .drop("leader_text")
     )
-    compared = followers.unionByName(members.where("node = leader").withColumn("is_linked", F.lit(True)))
-    return work.write(
-        "candidates",
-        compared.join(probes.drop("leader"), "node").selectExpr(
-            "node",
-            "if(is_linked, leader, node) AS label",
-            "if(is_linked, leader, -1 - leader) AS family",
-            "n_shingles",
-            "probes",
-            "text",
-        ),
-    )
+    own_leaders = members.where("node = leader").selectExpr("*", "node AS region", "true AS is_linked")
+    compared = followers.unionByName(own_leaders).join(probes.drop("leader"), "node")
+    label = "if(is_linked, leader, node) AS label"
+    return work.write("candidates", compared.selectExpr("node", label, "region", "n_shingles", "probes", "text"))
 
 
 def _compare_in_tiles(candidates: DataFrame, scheme: PartEnum, work: Folder) -> DataFrame:
     """The remaining links, between labels `a` and `b`.
 
-    Families are cut into blocks. A set visits the tiles that pair its block with the blocks of each family with
-    which it has a probe in common. A family that is already linked needs no tiles of its own.
+    The sets of a label that fills a block are a family, and so are all other sets of a region. Families are cut
+    into blocks. A set visits the tiles that pair its block with those of each family in which it has a probe in
+    common with another label. So a large group that is already linked isn't compared with itself.
     """
 
     def link(tile: pa.Table) -> pa.Table:
         return _spanning_links(tile, scheme)
 
     weight = F.sum(F.col("n_shingles") + _SET_OVERHEAD)
+    labelled = with_group_totals(candidates.drop("text"), "label", "node", label_weight=weight)
+    family = F.expr(f"if(label_weight >= {_SHINGLES_PER_BLOCK}, label, -1 - region)")
     probing = work.write(
         "probing",
-        with_group_totals(candidates.drop("text"), "family", "node", weight=weight).selectExpr(
-            "node", "family", f"ceil(weight / {_SHINGLES_PER_BLOCK}) AS blocks", "explode(probes) AS signature"
+        with_group_totals(labelled.withColumn("family", family), "family", "node", weight=weight).selectExpr(
+            "node", "label", "family", f"ceil(weight / {_SHINGLES_PER_BLOCK}) AS blocks", "explode(probes) AS signature"
         ),
     )
-    families = probing.selectExpr("signature", "family AS other_family", "blocks AS other_blocks").distinct()
+    families = (
+        probing.selectExpr("signature", "label", "family AS other_family", "blocks AS other_blocks")
+        .groupBy("signature", "other_family", "other_blocks")
+        .agg(F.min("label").alias("lowest_label"), F.max("label").alias("highest_label"))
+    )
     visits = (
         salted_join(probing, families, ["signature"], F.xxhash64("node"))
-        .where("family <> other_family OR family < 0")
-        .drop("signature")
+        .where("label <> lowest_label OR label <> highest_label")
+        .select("node", "family", "blocks", "other_family", "other_blocks")
         .distinct()
         .selectExpr("*", "explode(sequence(0, other_blocks - 1)) AS other_block")
         .selectExpr(
