@@ -20,25 +20,20 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 def without_documents(docs: DataFrame, listed: DataFrame) -> DataFrame:
     """The rows whose document isn't in `listed`, a stored table with the columns of `DOCUMENT`."""
-    return _join(docs, listed.select(DOCUMENT), "left_anti")[0]
+    return with_findings(docs, listed.select(DOCUMENT), "left_anti")[0]
 
 
 def only_documents(docs: DataFrame, listed: DataFrame) -> DataFrame:
     """The rows whose document is in `listed`, a stored table with the columns of `DOCUMENT`."""
-    return _join(docs, listed.select(DOCUMENT), "left_semi")[0]
+    return with_findings(docs, listed.select(DOCUMENT), "left_semi")[0]
 
 
-def with_findings(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, str]:
-    """Add to each row its document's row of `findings`, or null, as one struct. Also returns that column's name."""
-    return _join(docs, findings, "left")
+def with_findings(docs: DataFrame, findings: DataFrame, how: str, may_be_few: bool = True) -> tuple[DataFrame, str]:
+    """Join each row with its document's row of `findings`, as one struct. Also returns that column's name.
 
-
-def _join(docs: DataFrame, findings: DataFrame, how: str) -> tuple[DataFrame, str]:
-    """Texts stay where they are if the findings are measured to be small, and are shuffled unsorted otherwise."""
+    Texts stay where they are if the findings are measured to be small, and are shuffled, unsorted, otherwise.
+    """
     name = f"findings_{uuid.uuid4().hex}"
-    packed = findings.select(F.struct("*").alias(name))
-    return docs.join(packed.hint("broadcast" if fits_a_broadcast(findings) else "shuffle_hash"), _is(name), how), name
-
-
-def _is(document: str) -> Column:
-    return F.expr(f"bigint(doc_id) <=> {document}.doc_id AND xxhash64(text) = {document}.text_hash")
+    strategy = "broadcast" if may_be_few and fits_a_broadcast(findings) else "shuffle_hash"
+    same_document = F.expr(f"bigint(doc_id) <=> {name}.doc_id AND xxhash64(text) = {name}.text_hash")
+    return docs.join(findings.select(F.struct("*").alias(name)).hint(strategy), same_document, how), name

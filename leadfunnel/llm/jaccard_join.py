@@ -173,8 +173,8 @@ def _compare_with_leaders(
         return pa.array(np.concatenate(verdicts))
 
     wanted = probes.join(sets, "node").select(*DOCUMENT, "node", "leader", "n_shingles")
-    marked, found = with_findings(texts, work.write("wanted", wanted))
-    fetched = marked.where(F.isnotnull(found)).select(f"{found}.*", "text").drop(*DOCUMENT)
+    marked, found = with_findings(texts, work.write("wanted", wanted), "inner")
+    fetched = marked.select(f"{found}.*", "text").drop(*DOCUMENT)
     members = work.write("candidate_texts", fetched.dropDuplicates(["node"]))
 
     leaders = members.selectExpr("node AS leader", "leader AS region", "text AS leader_text")

@@ -60,7 +60,8 @@ def _rewrite(docs: DataFrame, min_chars: int) -> tuple[DataFrame, str]:
     numbers = repeated_runs(docs, min_chars).selectExpr(
         *DOCUMENT, "explode(sequence(first_line, first_line + n_lines - 1)) AS line"
     )
-    marked, removed = with_findings(docs, numbers.groupBy(DOCUMENT).agg(F.collect_set("line").alias("lines")))
+    per_document = numbers.groupBy(DOCUMENT).agg(F.collect_set("line").alias("lines"))
+    marked, removed = with_findings(docs, per_document, "left", may_be_few=False)
     # The outer transform only binds the split text to a name, so that it isn't split again for every line.
     shortened = f"""
         transform(
