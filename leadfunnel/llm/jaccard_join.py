@@ -22,30 +22,31 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadfunnel.llm.batches import over_texts, pieces, struct_of, sums_within
+from leadfunnel.llm.batches import over_texts, pieces, struct_of
 from leadfunnel.llm.components import component_roots
 from leadfunnel.llm.documents import DOCUMENT, keyed, only_documents, with_findings, without_documents
 from leadfunnel.llm.groups import with_group_totals
 from leadfunnel.llm.partenum import PartEnum
 from leadfunnel.llm.shared_keys import shared_keys
+from leadfunnel.llm.tiles import count_similar_rows, spanning_links
 from leadfunnel.operators.joins import salted_join
 from leadfunnel.sources.folders import Folder
 from leadfunnel.sources.scratch import new_folder, work_folder
 
-_SHINGLES_PER_BLOCK = 100_000
-# What a set weighs in a block beyond its shingles, which bounds the number of tiny sets in one.
-_SET_OVERHEAD = 50
 # Signatures travel under one integer. Documents that share it only look like candidates more often.
 _OWNER = "nvl(doc_id, text_hash)"
 _DOCUMENT_ORDER = "struct(doc_id IS NULL AS has_no_id, doc_id, text_hash)"
 
 
-def similar_groups(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
+def similar_groups(
+    docs: DataFrame, shingle_words: int = 5, min_percent: int = 80, count_links: bool = False
+) -> DataFrame:
     """One row per input row: `doc_id`, `text_hash`, `n_shingles`, `component_id`, `component_size`, `is_first`.
 
     Words end at ASCII white space, and A to Z are lower-cased. Two documents are linked if they have `min_percent`
     of their joint distinct shingles in common. `component_id` is the smallest id that a document reaches by links,
     `component_size` counts the rows that it reaches, and `is_first` marks the document with that id.
+    `count_links` adds `n_links`, the other rows that it is linked with, which takes quadratic time in a large group.
 
     A text with too few words is a single shingle. A null or blank text has none and is linked with nothing. Null
     ids come last, texts under one id are ordered by their hash, and repeated rows get the same result.
@@ -56,11 +57,13 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, min_percent: int = 8
         sets = work.write("sets", _distinct_sets(described))
         probes = _probes(texts, sets, scheme, work)
         candidates = _compare_with_leaders(texts, sets, probes, scheme, work)
-        links = candidates.selectExpr("node AS a", "label AS b").union(_compare_in_tiles(candidates, scheme, work))
+        links = candidates.selectExpr("node AS a", "label AS b").union(spanning_links(candidates, scheme, work))
 
         rooted = sets.join(component_roots(links, work), "node", "left").selectExpr(
             "digest", "node", "nvl(root, node) AS root", "first", "n_rows"
         )
+        if count_links:
+            rooted = rooted.join(count_similar_rows(candidates, scheme, work.child("counts")), "node", "left")
         components = with_group_totals(rooted, "root", "node", winner=F.min("first"), size=F.sum("n_rows"))
         groups = salted_join(described, components, ["digest"], F.xxhash64(*DOCUMENT), "left").selectExpr(
             *DOCUMENT,
@@ -68,6 +71,7 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, min_percent: int = 8
             "nvl(winner.doc_id, doc_id) AS component_id",
             "nvl(size, 1) AS component_size",
             f"winner IS NULL OR winner = {_DOCUMENT_ORDER} AS is_first",
+            *["nvl(n_rows, 1) - 1 + nvl(similar_rows, 0) AS n_links"] * count_links,
         )
         return new_folder(docs.sparkSession, "similar-groups").write("groups", groups)
 
@@ -125,7 +129,8 @@ def _probes(texts: DataFrame, sets: DataFrame, scheme: PartEnum, work: Folder) -
                 yield signatures, batch["owner"][rows].to_numpy()[of_row]
 
     n_shingles = sets.selectExpr("sum(n_shingles * n_rows)").first()[0] or 0
-    shared = shared_keys(texts.selectExpr(f"{_OWNER} AS owner", "text"), sign, expected_keys=n_shingles)
+    in_fixed_order = texts.sortWithinPartitions(DOCUMENT).selectExpr(f"{_OWNER} AS owner", "text")
+    shared = shared_keys(in_fixed_order, sign, expected_keys=n_shingles)
     owners = sets.selectExpr(f"{_OWNER} AS owner", "node", "needed_if_even", "needed_if_odd")
     promising = work.write(
         "shared_signatures",
@@ -172,7 +177,7 @@ def _compare_with_leaders(
             verdicts.append(scheme.are_similar(common, np.diff(left.bounds), np.diff(right.bounds)))
         return pa.array(np.concatenate(verdicts))
 
-    wanted = probes.join(sets, "node").select(*DOCUMENT, "node", "leader", "n_shingles")
+    wanted = probes.join(sets, "node").select(*DOCUMENT, "node", "leader", "n_rows")
     marked, found = with_findings(texts, work.write("wanted", wanted), "inner")
     fetched = marked.select(f"{found}.*", "text").drop(*DOCUMENT)
     members = work.write("candidate_texts", fetched.dropDuplicates(["node"]))
@@ -185,64 +190,5 @@ def _compare_with_leaders(
     )
     own_leaders = members.where("node = leader").selectExpr("*", "node AS region", "true AS is_linked")
     compared = followers.unionByName(own_leaders).join(probes.drop("leader"), "node")
-    label = "if(is_linked, leader, node) AS label"
-    return work.write("candidates", compared.selectExpr("node", label, "region", "n_shingles", "probes", "text"))
-
-
-def _compare_in_tiles(candidates: DataFrame, scheme: PartEnum, work: Folder) -> DataFrame:
-    """The remaining links, between labels `a` and `b`.
-
-    The sets of a label that fills a block are a family, and so are all other sets of a region. Families are cut
-    into blocks. A set visits the tiles that pair its block with those of each family in which it has a probe in
-    common with another label. So a large group that is already linked isn't compared with itself.
-    """
-
-    def link(tile: pa.Table) -> pa.Table:
-        return _spanning_links(tile, scheme)
-
-    weight = F.sum(F.col("n_shingles") + _SET_OVERHEAD)
-    labelled = with_group_totals(candidates.drop("text"), "label", "node", label_weight=weight)
-    family = F.expr(f"if(label_weight >= {_SHINGLES_PER_BLOCK}, label, -1 - region)")
-    probing = work.write(
-        "probing",
-        with_group_totals(labelled.withColumn("family", family), "family", "node", weight=weight).selectExpr(
-            "node", "label", "family", f"ceil(weight / {_SHINGLES_PER_BLOCK}) AS blocks", "explode(probes) AS signature"
-        ),
-    )
-    families = (
-        probing.selectExpr("signature", "label", "family AS other_family", "blocks AS other_blocks")
-        .groupBy("signature", "other_family", "other_blocks")
-        .agg(F.min("label").alias("lowest_label"), F.max("label").alias("highest_label"))
-    )
-    visits = (
-        salted_join(probing, families, ["signature"], F.xxhash64("node"))
-        .where("label <> lowest_label OR label <> highest_label")
-        .select("node", "family", "blocks", "other_family", "other_blocks")
-        .distinct()
-        .selectExpr("*", "explode(sequence(0, other_blocks - 1)) AS other_block")
-        .selectExpr(
-            "node",
-            "xxhash64(family, pmod(xxhash64(node), blocks)) AS own",
-            "xxhash64(other_family, other_block) AS other",
-        )
-        .selectExpr("node", "least(own, other) AS low", "greatest(own, other) AS high", "own <= other AS is_low")
-    )
-    tiles = visits.join(candidates.select("node", "label", "text"), "node").groupBy("low", "high")
-    return tiles.applyInArrow(link, "a long, b long")
-
-
-def _spanning_links(tile: pa.Table, scheme: PartEnum) -> pa.Table:
-    """Compare each set on the smaller side of a tile with all its sets at once, and link each label to one root."""
-    shingles = scheme.shingle_sets(tile["text"].combine_chunks())
-    distinct, numbers = np.unique(shingles.values, return_inverse=True)
-    sizes, labels, is_low = np.diff(shingles.bounds), tile["label"].to_numpy(), tile["is_low"].to_numpy()
-    roots, is_own = labels.copy(), np.zeros(len(distinct), bool)
-    for row in min(filter(len, (np.flatnonzero(is_low), np.flatnonzero(~is_low))), key=len):
-        if roots.min() == roots.max():
-            break
-        own = numbers[shingles.bounds[row] : shingles.bounds[row + 1]]
-        is_own[own] = True
-        reached = roots[scheme.are_similar(sums_within(is_own[numbers], shingles.bounds), sizes, sizes[row])]
-        is_own[own] = False
-        roots[np.isin(roots, reached)] = reached.min()
-    return pa.table({"a": labels, "b": roots}).filter(labels != roots)
+    label, size = "if(is_linked, leader, node) AS label", "octet_length(text) AS text_bytes"
+    return work.write("candidates", compared.selectExpr("node", label, "region", "n_rows", "probes", "text", size))

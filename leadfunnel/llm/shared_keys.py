@@ -24,6 +24,7 @@ def shared_keys(rows: DataFrame, keys_of: KeySource, expected_keys: int) -> Data
 
     `keys_of` turns the batches of a partition into arrays of random 64-bit keys and of their 64-bit owners. A
     bucket gets at most three entries of one key from each such array, so a hot key doesn't make a hot bucket.
+    Which entries those are depends on the order of the rows, so that must be the same when a lost task is repeated.
     """
     n_buckets = max(expected_keys // _KEYS_PER_BUCKET, 2 * shuffle_partitions(rows.sparkSession))
 
@@ -35,7 +36,7 @@ def shared_keys(rows: DataFrame, keys_of: KeySource, expected_keys: int) -> Data
 
 
 def _pack(keys: np.ndarray, owners: np.ndarray, n_buckets: int) -> pa.RecordBatch:
-    entries = np.column_stack([keys, owners]).take(np.argsort(keys), axis=0)
+    entries = np.column_stack([keys, owners]).take(np.argsort(keys, kind="stable"), axis=0)
     # Two entries in a key's own bucket show that it repeats. Two or more others show it wherever they go together.
     counts = _run_lengths(entries[:, 0])
     is_surplus = (np.repeat(counts, counts) >= 4) & (ranges(0, counts) >= 2)

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from leadfunnel.llm import jaccard_join
+from leadfunnel.llm import tiles
 from leadfunnel.llm.jaccard_join import remove_near_duplicates, similar_groups
 from leadfunnel.llm.partenum import PartEnum
 from tests.comparison import bag, tuples
@@ -54,16 +54,18 @@ def test_similar_sets_share_the_promised_number_of_signatures(percent):
         assert any(n >= max(promised[a, band], promised[b, band]) for band, n in shared.items())
 
 
-@pytest.mark.parametrize(("n", "percent", "block"), [(3, 90, 1500), (5, 80, 100_000)])
+@pytest.mark.parametrize(("n", "percent", "block"), [(3, 90, 10_000), (5, 80, 600_000)])
 def test_groups_equal_those_of_all_pairs(spark, monkeypatch, n, percent, block):
-    monkeypatch.setattr(jaccard_join, "_SHINGLES_PER_BLOCK", block)
+    monkeypatch.setattr(tiles, "_BLOCK_BYTES", block)
     texts = [*families(random.Random(n)), None, "", " ", "É", "é"]
     sets, roots = [shingles(text, n) for text in texts], list(range(len(texts)))
-    for a, b in linked_pairs(sets, percent):
+    links = linked_pairs(sets, percent)
+    for a, b in links:
         low, high = sorted((roots[a], roots[b]))
         roots = [low if root == high else root for root in roots]
-    groups = similar_groups(documents(spark, enumerate(texts)), n, percent).drop("text_hash")
-    expected = [(at, len(sets[at]), root, roots.count(root), at == root) for at, root in enumerate(roots)]
+    groups = similar_groups(documents(spark, enumerate(texts)), n, percent, count_links=True).drop("text_hash")
+    degrees = Counter(end for link in links for end in link)
+    expected = [(at, len(sets[at]), root, roots.count(root), at == root, degrees[at]) for at, root in enumerate(roots)]
     assert sorted(tuples(groups)) == expected
 
 
