@@ -56,6 +56,14 @@ def as_list(values: pa.Array) -> list:
     return values.to_numpy(zero_copy_only=False).tolist()
 
 
+def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts in a row, without a copy, and the bounds of each text among them."""
+    texts = texts.cast(pa.large_string())
+    _, offsets, data = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
+    return np.frombuffer(data[bounds[0] : bounds[-1]], np.uint8), bounds - bounds[0]
+
+
 def struct_of(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     """Equally long arrays as the fields of one struct array."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadfunnel.llm.batches import as_list, bounds_of, over_texts, owners_of, ranges, slices_by_size, struct_of
-from leadfunnel.llm.word_cache import WordCache
+from leadfunnel.llm.word_cache import WordCache, split_pattern_cuts
 
 # The split pattern of the GPT-2 family of vocabularies. Each match is encoded on its own.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -144,7 +144,7 @@ class BytePairCodec:
         self._database.from_arrow(
             pa.table({"token": pa.array(ranks.values(), pa.int32()), "spelling": list(ranks)})
         ).create("vocabulary")
-        self._cache = WordCache()
+        self._cache = WordCache(split_pattern_cuts())
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""

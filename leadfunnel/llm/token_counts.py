@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Collection
+from itertools import pairwise
 from pathlib import Path
 
 import ahocorasick
@@ -23,7 +25,7 @@ def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
     """One row per input row: `doc_id` and `n_tokens`, the pieces in the best-scoring segmentation of its text.
 
     `model_path` is a SentencePiece model, whose pieces and scores are read as a unigram vocabulary. For a model
-    of another type the counts are therefore close to its own, but not equal. A null or empty text has no tokens.
+    that was trained as BPE, the counts therefore differ from its own. A null or empty text has no tokens.
     Each row is counted on its own, without a shuffle, so ids may be null or repeated.
     """
     model = Path(model_path).read_bytes()
@@ -46,14 +48,12 @@ class UnigramCounter:
             for i in ids
             if not (pieces.is_control(i) or pieces.is_unknown(i) or pieces.is_byte(i) or pieces.is_unused(i))
         }
-        if " " not in scores or any(" " in piece.lstrip(" ") for piece in scores):
-            raise ValueError("the vocabulary must know the space, and no piece may reach from one word into the next")
         self._has_bytes = any(map(pieces.is_byte, ids))
         self._unknown_score = min(scores.values()) - _UNKNOWN_PENALTY
         self._matcher = ahocorasick.Automaton()
         for piece, score in scores.items():
             self._matcher.add_word(piece, (len(piece), score, 1, False))
-        self._cache = WordCache()
+        self._cache = WordCache(_cuts_between(scores, self._has_bytes))
 
     def count(self, texts: pa.Array) -> pa.Array:
         """The number of tokens of each text."""
@@ -82,3 +82,11 @@ class UnigramCounter:
                 counts[end] = counts[start] + (0 if is_unknown and ends_unknown[start] else tokens)
                 ends_unknown[end] = is_unknown
         return counts[-1]
+
+
+def _cuts_between(pieces: Collection[str], has_bytes: bool) -> np.ndarray:
+    """For each two bytes, whether neither a piece nor a run of unknown characters can reach across them."""
+    may_cut = np.tile([has_bytes or chr(byte) in pieces for byte in range(256)], (256, 1))
+    for pair in {pair for piece in pieces for pair in pairwise(piece.encode())}:
+        may_cut[pair] = False
+    return may_cut

@@ -22,7 +22,6 @@ from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -30,9 +29,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer, pre_tokenizers
 
-from leadfunnel.llm.batches import bounds_of, pieces, slices_by_size
+from leadfunnel.llm.batches import bounds_of, bytes_of, pieces, slices_by_size
 from leadfunnel.llm.documents import DOCUMENT, keyed
-from leadfunnel.llm.word_cache import WordCache
+from leadfunnel.llm.word_cache import WordCache, split_pattern_cuts
 from leadfunnel.sources.folders import Folder
 
 _PAYLOAD_HEADER = "<q?B"
@@ -144,7 +143,7 @@ class ByteLevelEncoder:
         # Such a vocabulary spells each byte with one character.
         self._token_bytes = np.zeros(self.largest_id + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._cache = WordCache()
+        self._cache = WordCache(split_pattern_cuts())
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
@@ -152,14 +151,13 @@ class ByteLevelEncoder:
 
     def _encode_words(self, words: list[str]) -> pa.ListArray:
         """Encode many words per call, as one text wherever they would also be cut apart in a text."""
-        column = pa.array(words, pa.large_string())
-        starts_text = ~pc.starts_with(column, " ").to_numpy(zero_copy_only=False)
-        starts_text[1:] |= np.array([word[-1].isspace() for word in words[:-1]], bool)
+        data, word_bounds = bytes_of(pa.array(words, pa.large_string()))
+        starts_text = ~self._cache.may_cut[data[word_bounds[:-1] - 1], data[word_bounds[:-1]]]
         starts_text[::_WORDS_PER_CALL] = True
         texts = ("".join(words[start:stop]) for start, stop in pairwise([*np.flatnonzero(starts_text), len(words)]))
         encodings = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
         ids = np.concatenate([np.array(encoding.ids, np.int32) for encoding in encodings])
-        bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds_of(pc.binary_length(column).to_numpy()))
+        bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), word_bounds)
         return pa.ListArray.from_arrays(bounds.astype(np.int32), ids)
 
 

@@ -2,56 +2,46 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from leadfunnel.llm.batches import as_list
+from leadfunnel.llm.batches import as_list, bytes_of
 
 _CACHE_BYTES = 32 * 1024 * 1024
 
-# The last bytes of the UTF-8 forms of all white space.
-_MAY_END_A_SPACE = np.zeros(256, bool)
-_MAY_END_A_SPACE[[c.encode()[-1] for c in map(chr, range(0x3001)) if c.isspace()]] = True
 
+def split_pattern_cuts() -> np.ndarray:
+    """For each two bytes, whether the split pattern of the GPT-2 family always starts a new match between them.
 
-def spaced_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts before spaces that follow anything but white space, losing no byte.
-
-    Returns the words, each with the space before it, and the bounds of each text among them.
+    It does before white space that follows anything else, and before punctuation that follows a letter or digit.
     """
-    texts = texts.cast(pa.large_string())
-    _, offset_buffer, data_buffer = texts.buffers()
-    offsets = np.frombuffer(offset_buffer, np.int64, len(texts) + 1, 8 * texts.offset)
-    data_buffer, offsets = data_buffer[offsets[0] : offsets[-1]], offsets - offsets[0]
-    data = np.frombuffer(data_buffer, np.uint8)
-
-    is_cut = np.zeros(len(data) + 1, bool)
-    spaces = np.flatnonzero(data == ord(" "))
-    is_cut[spaces] = ~_MAY_END_A_SPACE[data[spaces - 1]]
-    is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data_buffer)
-    return words, np.searchsorted(cuts, offsets)
+    may_cut = np.zeros((256, 256), bool)
+    may_cut[:, list(b" \t\r\n")] = True
+    may_cut[[c.encode()[-1] for c in map(chr, range(0x3001)) if c.isspace()]] = False
+    may_cut[np.ix_(list((string.ascii_letters + string.digits).encode()), list(string.punctuation.encode()))] = True
+    return may_cut
 
 
 class WordCache:
-    """Remembers the lists of integers that one function gives for `spaced_words`.
+    """Cuts texts into words, losing no byte, and remembers the list of integers that one function gives for each.
 
-    Going word by word is exact for every tokenizer whose tokens never reach across such a cut. The cache starts
-    afresh when it is full, which costs time but changes no result.
+    `may_cut[a, b]` says that no token reaches from byte `a` across to byte `b`, so going word by word is exact.
+    The cache starts afresh when it is full, which costs time but changes no result.
     """
 
-    def __init__(self) -> None:
+    def __init__(self, may_cut: np.ndarray):
+        self.may_cut = may_cut
         self._clear()
 
     def apply(self, compute: Callable[[list[str]], pa.ListArray], texts: pa.Array) -> pa.ListArray:
         """Per text, the results of its words in a row. `compute` gets the words that the cache doesn't hold."""
         if self._words.nbytes + self._results.nbytes > _CACHE_BYTES:
             self._clear()
-        words, bounds = spaced_words(texts)
+        words, bounds = self._cut(texts)
         encoded = words.dictionary_encode()
         places = self._places_of(encoded.dictionary)
         missing = np.flatnonzero(places < 0)
@@ -63,6 +53,17 @@ class WordCache:
         per_word = self._results.take(places[encoded.indices.to_numpy()])
         return pa.ListArray.from_arrays(per_word.offsets.take(bounds), per_word.values)
 
+    def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The words, and the bounds of each text among them. Only the bytes below "A" are worth cutting before."""
+        data, offsets = bytes_of(texts)
+        is_cut = np.zeros(len(data) + 1, bool)
+        places = np.flatnonzero(data < ord("A"))
+        is_cut[places] = self.may_cut[data[places - 1], data[places]]
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+        return words, np.searchsorted(cuts, offsets)
+
     def _places_of(self, distinct: pa.Array) -> np.ndarray:
         """Where the cache holds each word, or -1."""
         found = pc.index_in(self._words, value_set=distinct)
