@@ -97,29 +97,31 @@ class BytePairVocabulary:
 
         return encoded.select("doc_id", F.arrow_udf(decode_batches, "binary")("ids").alias("decoded"))
 
-    def round_trip(self, docs: DataFrame) -> DataFrame:
-        """Encode and decode within one task: `doc_id`, `n_tokens`, `ids_sha256` and `decoded_sha256`.
+    def round_trip(self, docs: DataFrame, keep_ids: bool = True) -> DataFrame:
+        """Encode and decode within one task: `doc_id`, `n_tokens`, `ids_sha256`, `decoded_sha256` and the `ids`.
 
-        The ids are hashed as little-endian unsigned 32-bit integers. Equal digests show that two runs agree, and
-        that nothing was lost, without moving the ids.
+        The ids are hashed as little-endian unsigned 32-bit integers. The digests alone show that two runs agree,
+        and that nothing was lost.
         """
 
         def prepare() -> Callable[[pa.Array], pa.Array]:
             codec = BytePairCodec(self)
 
-            def digest(texts: pa.Array) -> pa.Array:
+            def encode_and_decode(texts: pa.Array) -> pa.Array:
                 ids = codec.encode(texts)
                 values, bounds = ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy().astype(np.int64)
                 return struct_of(
                     n_tokens=np.diff(bounds),
                     ids_sha256=_sha256([values[start:stop] for start, stop in pairwise(bounds)]),
                     decoded_sha256=_sha256(as_list(codec.decode(ids))),
+                    **({"ids": ids} if keep_ids else {}),
                 )
 
-            return digest
+            return encode_and_decode
 
-        digests = over_texts("text", "n_tokens long, ids_sha256 string, decoded_sha256 string", prepare)
-        return docs.select("doc_id", digests.alias("digests")).select("doc_id", "digests.*")
+        result_type = "n_tokens long, ids_sha256 string, decoded_sha256 string" + ", ids array<int>" * keep_ids
+        results = over_texts("text", result_type, prepare)
+        return docs.select("doc_id", results.alias("results")).select("doc_id", "results.*")
 
 
 class BytePairCodec:
@@ -148,7 +150,7 @@ class BytePairCodec:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        return self._cache.apply(self._encode_spaced_words, texts)
+        return self._cache.apply(self._split_and_encode, texts)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes that each list of ids spells."""
@@ -168,8 +170,8 @@ class BytePairCodec:
             raise ValueError("an id is not in the vocabulary")
         return pc.binary_join(pa.ListArray.from_arrays(np.searchsorted(cuts, bounds).astype(np.int32), spelled), b"")
 
-    def _encode_spaced_words(self, spaced: list[str]) -> pa.ListArray:
-        matches = pa.array(map(self._split, spaced), pa.list_(pa.binary()), size=len(spaced))
+    def _split_and_encode(self, fragments: list[str]) -> pa.ListArray:
+        matches = pa.array(map(self._split, fragments), pa.list_(pa.binary()), size=len(fragments))
         words = matches.values.dictionary_encode()
         ids = self._encode_words(as_list(words.dictionary)).take(words.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(matches.offsets), ids.values)

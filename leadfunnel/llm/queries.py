@@ -70,7 +70,8 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and return digests of both results."""
-    return BytePairVocabulary.load(tokenizer_file(BYTE_PAIR_RANKS)).round_trip(_documents(spark, data_dir))
+    vocabulary = BytePairVocabulary.load(tokenizer_file(BYTE_PAIR_RANKS))
+    return vocabulary.round_trip(_documents(spark, data_dir), keep_ids=False)
 
 
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:

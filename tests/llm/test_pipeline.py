@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.comparison import bag, tuples
+from tests.comparison import tuples
 from tests.faults import stopped_while_writing
 from tests.llm.corpus import ODD_DOCUMENTS, documents, edited, prose
 
@@ -48,12 +48,13 @@ def test_each_stage_removes_its_own_cases_and_a_stopped_run_resumes(spark, tmp_p
         assert kept.where("n_chars <> length(text)").isEmpty()
     digests = {n: hashlib.sha256(text.encode()).hexdigest() for n, text in (clean | {201: own}).items()}
     assert dict(tuples(encoded.select("doc_id", "decoded_sha256"))) == digests
+    assert encoded.where("size(ids) = n_tokens AND n_tokens > 0").count() == len(digests)
 
 
 @pytest.mark.parametrize(("stage", "rows_left"), list(zip(dict(corpus_pipeline.STAGES).values(), [0, 15, 14, 15, 15])))
 def test_every_stage_takes_odd_rows(spark, tmp_path, stage, rows_left):
     write_tables(spark, tmp_path, [], [(1, "a b c d e f g h i")], [907])
-    assert bag(stage(spark, documents(spark, ODD_DOCUMENTS), str(tmp_path))).total() == rows_left
+    assert len(stage(spark, documents(spark, ODD_DOCUMENTS), str(tmp_path)).collect()) == rows_left
 
 
 def test_an_empty_corpus_stays_empty(spark, tmp_path):

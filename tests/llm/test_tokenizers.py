@@ -81,7 +81,7 @@ def test_documents_survive_a_round_trip(spark, vocabulary, ranked_ids):
         return doc_id, len(ids), hashlib.sha256(packed(ids)).hexdigest(), hashlib.sha256(data).hexdigest()
 
     rows = [*ROWS, LONG_ROW]
-    assert bag(vocabulary.round_trip(documents(spark, rows))) == Counter(digests(*row) for row in rows)
+    assert bag(vocabulary.round_trip(documents(spark, rows), keep_ids=False)) == Counter(digests(*row) for row in rows)
     decoded = vocabulary.decode(vocabulary.encode(documents(spark, ROWS)))
     assert bag(decoded) == Counter((doc_id, (text or "").encode()) for doc_id, text in ROWS)
 
