@@ -46,7 +46,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def byte_pair_encoding(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Encode and decode every row, a null text as empty: its number of tokens and digests of both results."""
+    """Encode and decode every row, a null text as empty: its ids, their number, and digests of both results."""
     return BytePairVocabulary.load(tokenizer_file(BYTE_PAIR_RANKS)).round_trip(docs)
 
 
