@@ -58,10 +58,12 @@ def salted_join(
     The rows of the most frequent keys are dealt out by the integer `spread_by`, and only the table rows of those
     keys are copied. `how` is left, inner, left_semi or left_anti.
     """
-    frequent = frequent_keys(rows.select(F.xxhash64(*keys).alias("_frequent")), ["_frequent"])
+    # Equal keys must hash alike even if one side has them in a narrower type.
+    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType.simpleString()) for key in keys))
+    frequent = frequent_keys(rows.select(key_hash.alias("_frequent")), ["_frequent"])
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(frequent, F.xxhash64(*keys) == F.col("_frequent"), "left")
+        marked = side.join(frequent, key_hash == F.col("_frequent"), "left")
         return marked.withColumn("_salt", salt).drop("_frequent", "_salts")
 
     salts = F.coalesce("_salts", F.lit(1))

@@ -35,6 +35,12 @@ def new_folder(spark: SparkSession, purpose: str) -> Folder:
     return Folder(spark, posixpath.join(shared_root(spark), "leadfunnel", f"{purpose}-{uuid.uuid4().hex}"))
 
 
+def interim_folder(spark: SparkSession, purpose: str) -> Folder:
+    """An empty folder for a result that its caller reads lazily. It goes with the enclosing `work_folder`, if any."""
+    work = _current_work.get()
+    return work.child(f"{purpose}-{uuid.uuid4().hex}") if work else new_folder(spark, purpose)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute a small result once, so that later steps can use it without repeating the work behind it.
 

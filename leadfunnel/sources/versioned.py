@@ -57,11 +57,15 @@ class VersionedTable:
 
     def as_sql(self) -> str:
         """A query for the table's rows now, which any session can run without this library."""
+
+        def scan(names: list[str]) -> str:
+            below_root = (self.folder.location(name).removeprefix(self.folder.path("")) for name in names)
+            return quoted("parquet", self.folder.path("{" + ",".join(below_root) + "}"))
+
         parts = self._parts(None)
-        scans = [f"SELECT * FROM {quoted('parquet', self.folder.location(name))}" for name in parts]
         if not self.key or len(parts) < 2:
-            return f"SELECT {', '.join(self._columns)} FROM ({' UNION ALL '.join(scans)})"
-        return self._current_rows(f"({scans[0]})", f"({' UNION ALL '.join(scans[1:])})", parts)
+            return f"SELECT {', '.join(self._columns)} FROM {scan(parts)}"
+        return self._current_rows(scan(parts[:1]), scan(parts[1:]), parts)
 
     def changes(self, after: int, up_to: int) -> DataFrame:
         """The rows that the appends and upserts between two versions wrote."""

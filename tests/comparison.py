@@ -14,7 +14,6 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from leadfunnel.queries import Query
-from leadfunnel.schema import INPUT_TABLES
 
 
 def statement_of(query: Query) -> str | None:
@@ -23,14 +22,12 @@ def statement_of(query: Query) -> str | None:
 
 
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
-    """Run a statement on DuckDB over whichever input tables the folder holds."""
+    """Run a statement on DuckDB over whichever tables the folder holds."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for spec in INPUT_TABLES:
-            path = Path(data_dir, spec.dataset)
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {spec.name} AS FROM read_parquet('{files}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return connection.sql(statement).to_arrow_table()
 
 

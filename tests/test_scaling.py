@@ -68,6 +68,11 @@ def test_a_large_lookup_spreads_a_hot_key(spark, as_if_large, hot_key):
     assert largest_share(Lookup(table, "key").join(rows)) < 0.5
 
 
+def test_a_hot_key_finds_its_row_in_a_table_with_narrower_keys(spark, as_if_large):
+    rows, table = spark.range(4000, numPartitions=8).selectExpr("7L AS key"), spark.sql("SELECT 7 AS key")
+    assert Lookup(table, "key").join(rows, "inner").count() == 4000
+
+
 def test_a_lookup_is_measured_in_bytes_not_rows(spark, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 10_000)
     assert Lookup(spark.range(100).selectExpr("string(id) AS key"), "key").is_small
