@@ -46,9 +46,17 @@ def slices_by_size(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 
 def pieces(texts: pa.Array) -> Iterator[tuple[slice, pa.Array]]:
-    """A batch as pieces of whole texts, each with its place in the batch. A null text becomes an empty one."""
+    """A batch as pieces of whole texts, each with its place in the batch.
+
+    A null text becomes an empty one, and bytes that aren't UTF-8 become U+FFFD.
+    """
     for rows in slices_by_size(pc.binary_length(texts).fill_null(0).to_numpy(), _PIECE_BYTES):
-        yield rows, texts[rows].fill_null("")
+        piece = texts[rows].fill_null("")
+        try:
+            piece.validate(full=True)
+        except pa.ArrowInvalid:
+            piece = pa.array([text.decode(errors="replace") for text in as_list(piece.cast(pa.large_binary()))])
+        yield rows, piece
 
 
 def as_list(values: pa.Array) -> list:

@@ -25,7 +25,7 @@ from leadfunnel.llm.documents import DOCUMENT, keyed, without_documents
 from leadfunnel.llm.words import Hashes, folded_words, ngram_hashes, word_hashes
 from leadfunnel.operators.ranking import running_total
 from leadfunnel.sources.folders import Folder
-from leadfunnel.sources.scratch import new_folder, work_folder
+from leadfunnel.sources.scratch import interim_folder, work_folder
 
 # Fewer words in a row also occur by chance.
 MIN_MATCHED_WORDS = 8
@@ -50,7 +50,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_percent: int = 50) ->
     """
     if not 40 <= min_percent <= 100:
         raise ValueError("min_percent must be from 40 to 100; below that, a match may keep no seed intact")
-    spark = docs.sparkSession
+    spark, result = docs.sparkSession, interim_folder(docs.sparkSession, "leaks")
     with work_folder(spark) as work:
         found = work.child("found")
         for number, items in enumerate(_blocks(benchmark, work)):
@@ -58,7 +58,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_percent: int = 50) ->
             index = _SeedIndex(pairs, count_over_texts(docs, pairs.n_distinct, pairs.found_in))
             found.write(f"block_{number}", keyed(docs).mapInArrow(index.search, _LEAKS))
         leaks = spark.read.schema(_LEAKS).parquet(*map(found.path, found.names()))
-        return new_folder(spark, "leaks").write("leaks", leaks.distinct())
+        return result.write("leaks", leaks.distinct())
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, min_percent: int = 50) -> DataFrame:

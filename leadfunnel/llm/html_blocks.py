@@ -191,7 +191,7 @@ def _describe(tag: str, attribute_text: str, parent: Element) -> Element:
     names = _name_parts(" ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop")))
     if tag not in _BLOCK_TAGS:
         element.is_unseen |= parent.tag not in ("p", "pre", "code") and not names.isdisjoint(_FURNITURE_NAMES)
-    elif tag not in ("html", "body", "main"):
+    elif tag not in ("html", "body", "main", *_HEADING_TAGS):
         element.is_furniture |= not names.isdisjoint(_FURNITURE_NAMES)
         element.in_header |= not names.isdisjoint(_HEADER_NAMES)
         element.is_named_main = tag in ("div", "section", "td") and not names.isdisjoint(_ARTICLE_NAMES)
@@ -215,7 +215,7 @@ def _assign_zones(blocks: list[Block], elements: list[Element]) -> None:
         # Whatever holds the title and most of the text wraps the page, even if it is a form or named like a sidebar.
         is_wrapper = element.holds_title and 2 * element.chars > page.chars
         element.is_furniture = element.parent.is_furniture or (element.is_furniture and not is_wrapper)
-        element.in_header |= element.parent.in_header
+        element.in_header = element.parent.in_header or (element.in_header and not is_wrapper)
 
     _weigh([block for block in blocks if not block.element.is_furniture], elements)
     articles = _articles(elements)

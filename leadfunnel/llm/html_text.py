@@ -80,9 +80,12 @@ def main_text(page: str, stop_words: frozenset[str] = STOP_WORDS) -> str:
 
 
 def _before_comments(blocks: Iterable[Block]) -> Iterator[Block]:
-    for at, block in enumerate(blocks):
-        if at and block.is_heading and len(block.text) < _SHORT_CHARS and _COMMENTS_HEADING.fullmatch(block.text):
+    has_begun = False
+    for block in blocks:
+        is_short = len(block.text) < _SHORT_CHARS
+        if has_begun and is_short and block.is_heading and _COMMENTS_HEADING.fullmatch(block.text):
             return
+        has_begun |= not (is_short or block.link_chars or block.zone is Zone.OUTSIDE)
         yield block
 
 

@@ -31,7 +31,7 @@ from leadfunnel.llm.shared_keys import shared_keys
 from leadfunnel.llm.tiles import count_similar_rows, spanning_links
 from leadfunnel.operators.joins import salted_join
 from leadfunnel.sources.folders import Folder
-from leadfunnel.sources.scratch import new_folder, work_folder
+from leadfunnel.sources.scratch import interim_folder, work_folder
 
 # Signatures travel under one integer. Documents that share it only look like candidates more often.
 _OWNER = "nvl(doc_id, text_hash)"
@@ -52,6 +52,7 @@ def similar_groups(
     ids come last, texts under one id are ordered by their hash, and repeated rows get the same result.
     """
     scheme, texts = PartEnum(shingle_words, min_percent), keyed(docs)
+    result = interim_folder(docs.sparkSession, "similar-groups")
     with work_folder(docs.sparkSession) as work:
         described = work.write("documents", _describe(texts, scheme))
         sets = work.write("sets", _distinct_sets(described))
@@ -71,9 +72,9 @@ def similar_groups(
             "nvl(winner.doc_id, doc_id) AS component_id",
             "nvl(size, 1) AS component_size",
             f"winner IS NULL OR winner = {_DOCUMENT_ORDER} AS is_first",
-            *["nvl(n_rows, 1) - 1 + nvl(similar_rows, 0) AS n_links"] * count_links,
+            *(["nvl(n_rows, 1) - 1 + nvl(similar_rows, 0) AS n_links"] if count_links else []),
         )
-        return new_folder(docs.sparkSession, "similar-groups").write("groups", groups)
+        return result.write("groups", groups)
 
 
 def remove_near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:

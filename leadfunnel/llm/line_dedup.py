@@ -13,7 +13,7 @@ from leadfunnel.llm.documents import DOCUMENT, keyed, with_findings
 from leadfunnel.llm.suffix_array import longest_earlier_repeats, suffix_array
 from leadfunnel.operators.joins import salted_join
 from leadfunnel.sources.folders import Folder
-from leadfunnel.sources.scratch import new_folder, work_folder
+from leadfunnel.sources.scratch import interim_folder, work_folder
 
 # Shorter runs, such as a lone "Yes." or a closing brace, repeat by chance and belong where they are.
 MIN_RUN_CHARS = 40
@@ -28,6 +28,7 @@ def repeated_runs(docs: DataFrame, min_chars: int = MIN_RUN_CHARS) -> DataFrame:
     Null ids come last, and texts under one id are ordered by their hash. Rows equal in id and text are one
     document, so they aren't copies of each other. A null text has no lines.
     """
+    result = interim_folder(docs.sparkSession, "line-runs")
     with work_folder(docs.sparkSession) as work:
         lines = _repeated_lines(docs, work)
         repeats = longest_earlier_repeats(suffix_array(lines, work), lines.count(), work)
@@ -38,7 +39,7 @@ def repeated_runs(docs: DataFrame, min_chars: int = MIN_RUN_CHARS) -> DataFrame:
             .where(F.col("chars_through") - F.col("chars_before") >= min_chars)
             .selectExpr(*DOCUMENT, "line AS first_line", "int(last - position + 1) AS n_lines")
         )
-        return new_folder(docs.sparkSession, "line-runs").write("runs", runs)
+        return result.write("runs", runs)
 
 
 def deduplicate_lines(docs: DataFrame, min_chars: int = MIN_RUN_CHARS) -> DataFrame:

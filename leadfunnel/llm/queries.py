@@ -1,11 +1,13 @@
 """Each corpus operator with its production parameters, as a function of `(spark, data_dir)`.
 
 `data_dir` holds the tables `documents`, `labels`, `benchmark` and `pages`. Vocabularies come from the folder that
-TOKENIZER_DIR names.
+TOKENIZER_DIR names. A statement named `<NAME>_SQL` gives the same result on DuckDB by brute force, for the tests.
 """
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +43,27 @@ def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", "n_shingles", "component_id", "component_size")
 
 
+JACCARD_JOIN_SQL = rf"""
+    WITH RECURSIVE split AS (
+        SELECT doc_id, translate(coalesce(text, ''), '{string.ascii_uppercase}', '{string.ascii_lowercase}') AS lowered,
+               regexp_extract_all(lowered, '[^\x20\x09-\x0D]+') AS words,
+               generate_series(1, greatest(len(words) - 2, sign(len(words)))) AS starts,
+               list_distinct([array_to_string(words[start : start + 2], ' ') FOR start IN starts]) AS shingles,
+               len(shingles) AS n_shingles
+        FROM documents
+    ),
+    postings AS (SELECT doc_id, n_shingles, unnest(shingles) AS shingle FROM split),
+    links AS (
+        SELECT a.doc_id AS here, b.doc_id AS there FROM postings a JOIN postings b USING (shingle)
+        GROUP BY here, there, a.n_shingles, b.n_shingles
+        HAVING 100 * count(*) >= 90 * (a.n_shingles + b.n_shingles - count(*))
+    ),
+    reach AS (SELECT doc_id, doc_id AS here FROM split UNION SELECT doc_id, there FROM reach JOIN links USING (here))
+    SELECT doc_id, n_shingles, min(here) AS component_id, count(*) AS component_size
+    FROM split JOIN reach USING (doc_id) GROUP BY ALL
+"""
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures and verdict, against the documents that are labelled as good."""
     docs = _documents(spark, data_dir)

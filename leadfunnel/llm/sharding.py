@@ -12,7 +12,7 @@ from leadfunnel.llm.groups import with_group_totals
 from leadfunnel.llm.label_propagation import MAX_SHARDS, literal_array, propagate_labels
 from leadfunnel.operators.joins import salted_join
 from leadfunnel.operators.ranking import number_rows
-from leadfunnel.sources.scratch import new_folder, work_folder
+from leadfunnel.sources.scratch import interim_folder, work_folder
 
 # What a stored row takes beyond its text: its id and its length.
 _ROW_OVERHEAD_BYTES = 16
@@ -34,6 +34,7 @@ def assign_shards(docs: DataFrame, n_shards: int, links: DataFrame | None = None
     facts = keyed(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))).selectExpr(
         *DOCUMENT, f"octet_length(text) + {_ROW_OVERHEAD_BYTES}L AS size", "crc32(binary(text)) AS text_crc32"
     )
+    result = interim_folder(docs.sparkSession, "shards")
     with work_folder(docs.sparkSession) as work:
         numbered = number_rows(work.write("facts", facts), DOCUMENT, "node", after=-1, work=work)
         nodes = work.write("nodes", with_group_totals(numbered, "text_hash", "node", original=F.min("node")))
@@ -48,7 +49,7 @@ def assign_shards(docs: DataFrame, n_shards: int, links: DataFrame | None = None
         # Linked rows queue by shard. The others come after them, in a random order, and take the free slots.
         queue = nodes.join(linked, "node", "left").withColumn("shard", F.coalesce("shard", F.lit(n_shards)))
         queue = number_rows(queue, ["shard", "text_hash", "node"], "place", after=-1, work=work)
-        return new_folder(docs.sparkSession, "shards").write("slots", _seat(queue, capacities, loads))
+        return result.write("slots", _seat(queue, capacities, loads))
 
 
 def _between_nodes(links: DataFrame, nodes: DataFrame) -> DataFrame:
