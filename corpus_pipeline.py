@@ -7,6 +7,9 @@ given, whatever else those are, and an empty table stays empty. Ids may be null
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +20,7 @@ from leadfunnel.llm.line_dedup import remove_repeated_lines
 from leadfunnel.llm.quality import fit_quality_model, trusted_documents
 from leadfunnel.llm.queries import BYTE_PAIR_RANKS
 from leadfunnel.llm.tables import read_corpus_table, tokenizer_file
+from leadfunnel.session import build_session
 from leadfunnel.sources.folders import Folder
 from leadfunnel.sources.scratch import new_folder, work_folder
 
@@ -69,5 +73,14 @@ def run_in(output: Folder, data_dir: str) -> DataFrame:
     """Apply all stages and keep each one's Parquet in `output`. A stopped run resumes after its finished stages."""
     docs = read_corpus_table(output.spark, data_dir, "documents")
     for name, stage in STAGES:
-        docs = output.read(name) if output.has(name) else output.write(name, stage(output.spark, docs, data_dir))
+        with work_folder(output.spark):
+            docs = output.write_once(name, partial(stage, output.spark, docs, data_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=run_in.__doc__)
+    parser.add_argument("--data", required=True, help="folder with the input tables")
+    parser.add_argument("--output", required=True, help="folder to write the stages under; give the same one to resume")
+    options = parser.parse_args()
+    run_in(Folder(build_session(), options.output), options.data)
