@@ -213,7 +213,7 @@ def _assign_zones(blocks: list[Block], elements: list[Element]) -> None:
     _weigh(blocks, elements)
     for element in elements[1:]:
         # Whatever holds the title and most of the text wraps the page, even if it is a form or named like a sidebar.
-        is_wrapper = element.holds_title and 2 * element.chars > page.chars
+        is_wrapper = element.tag != "header" and element.holds_title and 2 * element.chars > page.chars
         element.is_furniture = element.parent.is_furniture or (element.is_furniture and not is_wrapper)
         element.in_header = element.parent.in_header or (element.in_header and not is_wrapper)
 
