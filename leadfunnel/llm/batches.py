@@ -8,11 +8,13 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # A piece needs up to forty times its bytes in work arrays.
-_PIECE_BYTES = 2 * 1024 * 1024
+_PIECE_BYTES = 1024 * 1024
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
@@ -85,4 +87,19 @@ def over_texts(text: Column | str, result_type: str, prepare: Callable[[], Calla
         for texts in batches:
             yield from (work(piece) for _, piece in pieces(texts))
 
+    _prefer_small_batches(SparkSession.active())
     return F.arrow_udf(compute, result_type)(text)
+
+
+def over_batches(
+    rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
+) -> DataFrame:
+    """Turn each partition's batches into any number of others."""
+    _prefer_small_batches(rows.sparkSession)
+    return rows.mapInArrow(work, schema)
+
+
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session has its own setting, let it send a few pieces at a time. Both sides hold copies of a batch."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 * _PIECE_BYTES)

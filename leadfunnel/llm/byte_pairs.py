@@ -61,7 +61,7 @@ ORDER BY stretch
 """
 
 _IDS = pa.list_(pa.int32())
-_ROWS_PER_QUERY = 250_000
+_ROWS_PER_QUERY = 125_000
 _TOKENS_PER_STRETCH = 4096
 # A word takes one step per merge, so longer words are encoded in overlapping windows.
 _WINDOW_BYTES = 96

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadfunnel.llm.batches import pieces
+from leadfunnel.llm.batches import over_batches, pieces
 
 
 def count_over_texts(docs: DataFrame, n_features: int, features_of: Callable[[pa.Array], np.ndarray]) -> np.ndarray:
@@ -25,6 +25,6 @@ def count_over_texts(docs: DataFrame, n_features: int, features_of: Callable[[pa
                 counts += np.bincount(features_of(texts), minlength=n_features)
         yield pa.record_batch({"feature": np.flatnonzero(counts), "n": counts[counts > 0]})
 
-    per_task = docs.select("text").mapInArrow(count, "feature long, n long")
+    per_task = over_batches(docs.select("text"), count, "feature long, n long")
     totals = per_task.groupBy("feature").agg(F.sum("n").alias("n")).toArrow()
     return np.bincount(totals["feature"].to_numpy(), totals["n"].to_numpy(), n_features)

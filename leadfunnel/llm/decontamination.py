@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadfunnel.llm.alignment import MATCH, align, intact_ngrams, longest_span
-from leadfunnel.llm.batches import bounds_of, owners_of, pieces, ranges, slices_by_size, sums_within
+from leadfunnel.llm.batches import bounds_of, over_batches, owners_of, pieces, ranges, slices_by_size, sums_within
 from leadfunnel.llm.counting import count_over_texts
 from leadfunnel.llm.documents import DOCUMENT, keyed, without_documents
 from leadfunnel.llm.words import Hashes, folded_words, ngram_hashes, word_hashes
@@ -56,7 +56,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_percent: int = 50) ->
         for number, items in enumerate(_blocks(benchmark, work)):
             pairs = _ItemPairs(items, min_percent)
             index = _SeedIndex(pairs, count_over_texts(docs, pairs.n_distinct, pairs.found_in))
-            found.write(f"block_{number}", keyed(docs).mapInArrow(index.search, _LEAKS))
+            found.write(f"block_{number}", over_batches(keyed(docs), index.search, _LEAKS))
         leaks = spark.read.schema(_LEAKS).parquet(*map(found.path, found.names()))
         return result.write("leaks", leaks.distinct())
 

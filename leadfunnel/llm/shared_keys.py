@@ -9,11 +9,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from leadfunnel.llm.batches import as_list, ranges
+from leadfunnel.llm.batches import as_list, over_batches, ranges
 from leadfunnel.llm.words import scramble
 from leadfunnel.session import shuffle_partitions
 
-_KEYS_PER_BUCKET = 1_000_000
+_KEYS_PER_BUCKET = 400_000
 _ENTRY_BYTES = 16
 
 KeySource = Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[np.ndarray, np.ndarray]]]
@@ -31,7 +31,7 @@ def shared_keys(rows: DataFrame, keys_of: KeySource, expected_keys: int) -> Data
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_pack(keys, owners, n_buckets) for keys, owners in keys_of(batches) if len(keys))
 
-    blocks = rows.mapInArrow(pack, "bucket long, entries binary")
+    blocks = over_batches(rows, pack, "bucket long, entries binary")
     return blocks.groupBy("bucket").applyInArrow(_repeated_entries, "key long, owner long")
 
 

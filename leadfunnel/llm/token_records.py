@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer, pre_tokenizers
 
-from leadfunnel.llm.batches import bounds_of, bytes_of, pieces, slices_by_size
+from leadfunnel.llm.batches import bounds_of, bytes_of, over_batches, pieces, slices_by_size
 from leadfunnel.llm.documents import DOCUMENT, keyed
 from leadfunnel.llm.word_cache import WordCache, split_pattern_cuts
 from leadfunnel.sources.folders import Folder
@@ -74,7 +74,7 @@ class TokenRecords:
             return _write_files(_serialize(batches, ByteLevelEncoder(definition), end_id), uri, file_bytes)
 
         in_order = keyed(docs).orderBy(DOCUMENT)
-        self._folder.write("index", in_order.mapInArrow(write_partition, from_arrow_schema(_INDEX)))
+        self._folder.write("index", over_batches(in_order, write_partition, from_arrow_schema(_INDEX)))
 
     def index(self) -> DataFrame:
         """Per record its `doc_id`, the number of its `file`, and its `offset` and `length` there in bytes."""
@@ -98,7 +98,7 @@ class TokenRecords:
                     yield pa.RecordBatch.from_pylist(list(_read_records(files, root, batch[part])), _RECORDS)
 
         places = (self.index() if index is None else index).select("file", "offset", "length")
-        return places.mapInArrow(read_partition, from_arrow_schema(_RECORDS))
+        return over_batches(places, read_partition, from_arrow_schema(_RECORDS))
 
 
 def file_name(number: int) -> str:
