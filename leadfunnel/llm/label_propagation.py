@@ -101,15 +101,16 @@ def _summarise(wishes: DataFrame, n_shards: int) -> tuple[list[int], int, dict[b
 def _quotas(asked: Counter[Move], room: Sequence[int]) -> Counter[Move]:
     """How many nodes may make each move: as many as come the other way, and more while the target has room."""
     granted = Counter({(source, target): min(n, asked[target, source]) for (source, target), n in asked.items()})
-    room, moved_any = list(room), True
-    while moved_any:
-        moved_any = False
+    # Nodes that leave make room for others, so this repeats for as long as it satisfies another move in full.
+    room, may_continue = list(room), True
+    while may_continue:
+        may_continue = False
         for source, target in sorted(asked):
             if extra := min(asked[source, target] - granted[source, target], room[target]):
                 granted[source, target] += extra
                 room[target] -= extra
                 room[source] += extra
-                moved_any |= granted[source, target] == asked[source, target]
+                may_continue |= granted[source, target] == asked[source, target]
     return +granted
 
 

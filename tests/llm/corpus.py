@@ -26,8 +26,8 @@ ODD_DOCUMENTS: list[Document] = [
     (901, ""),
     (902, " \t\r\n\x0b\x0c"),
     (903, "one"),
-    (904, "\n\nNo break here   　 x\x1c y\x85 z\n"),
-    (905, "ÄÖÜ Straße 日本語のテキスト 😀 é \x00 it's we'll 1234  end \U00011db0\U000323b0 ▁ ▁x"),
+    (904, "\n\nNo\u00a0break\u2003here \u00a0 \u3000 x\x1c y\x85 z\n"),
+    (905, "ÄÖÜ Straße 日本語のテキスト 😀 e\u0301 \x00 it's we'll 1234  end \U00011db0\U000323b0 ▁ ▁x"),
     (906, "a <|endoftext|> b"),
     (907, "the same row twice, and long enough that its line would count as a run"),
     (907, "the same row twice, and long enough that its line would count as a run"),

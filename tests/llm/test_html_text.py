@@ -65,7 +65,7 @@ def test_short_blocks_inherit_from_their_nearest_decided_neighbours():
         ('<p hidden>a<p style="display: none">b<p title="hidden">c<button>d</button>', "c"),
         ("<header><h1><a href=/>Title</a></h1><p>By someone</p></header></div></b>Body", "Title\nBody"),
         ("<p>cut off <a href=", "cut off"),
-        (f"<p>a&#{'9' * 5000};", "a�"),
+        (f"<p>a&#{'9' * 5000};", "a\ufffd"),
     ],
     ids=range(8),
 )

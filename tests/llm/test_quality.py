@@ -26,7 +26,7 @@ def measures(text: str | None) -> tuple:
 
 def test_measures_equal_a_plain_count(spark):
     pick = random.Random(1)
-    parts = ["a", "b", "é#", "<|>", " ", " ", "\n", "\r\n", " "]
+    parts = ["a", "b", "é#", "<|>", " ", " ", "\n", "\r\n", "\u00a0"]
     rows = [(n, "".join(pick.choices(parts, k=pick.randrange(300)))) for n in range(200)]
     half_repeated = " ".join(["x"] * 25 + [f"w{n}" for n in range(25)])
     rows += [*ODD_DOCUMENTS, (500, prose(pick, 500_000)), (501, half_repeated), (502, f"x {half_repeated}")]

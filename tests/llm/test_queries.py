@@ -35,7 +35,7 @@ def test_equal_texts_share_a_shard(spark, sample_dir):
 @pytest.mark.parametrize("query", [queries.token_counts, queries.byte_pair_round_trip, queries.secret_scan])
 def test_bytes_that_are_not_utf8_count_as_replacement_characters(spark, tmp_path, query):
     # Deliberately corrupted text, made up for the test.
-    texts = "VALUES (1L, concat('token ', string(X'FF'), ' x')), (2L, 'token � x') AS t(doc_id, text)"
+    texts = "VALUES (1L, concat('token ', string(X'FF'), ' x')), (2L, 'token \ufffd x') AS t(doc_id, text)"
     spark.sql(f"SELECT * FROM {texts}").write.parquet(str(tmp_path / "documents.parquet"))
     broken, repaired = tuples(query(spark, str(tmp_path)).drop("doc_id"))
     assert broken == repaired

@@ -32,16 +32,17 @@ def generated(pick: random.Random, length: int, alphabet: str = _BASE62) -> str:
 def known_shapes(text: str) -> list[tuple[int, int, str, int]]:
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [
-        ("assign", [m for m in re.finditer(assign, text, re.ASCII | re.IGNORECASE) if len(m[2]) >= 8]),
-        ("access", [m for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16]),
-        ("hex", [m for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32]),
+        ("assign", [m.span(2) for m in re.finditer(assign, text, re.ASCII | re.IGNORECASE) if len(m[2]) >= 8]),
+        ("access", [m.span() for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16]),
+        ("hex", [m.span() for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32]),
     ]
-    return sorted((m.start(), order, kind, m.end()) for order, (kind, found) in enumerate(kinds) for m in found)
+    return sorted((start, order, kind, end) for order, (kind, spans) in enumerate(kinds) for start, end in spans)
 
 
 def test_known_shapes_equal_a_plain_search(spark, tmp_path):
     pick = random.Random(1)
-    parts = "token Api_Key PASSWD ſecret toKen = : ' 😀 AKIA ABCD12 0123456789abcdef x1.".split() + [" ", "\n", "="]
+    parts = "token Api_Key PASSWD \u017fecret to\u212aen = : ' 😀 AKIA ABCD12 0123456789abcdef x1.".split()
+    parts += [" ", "\n", "="]
     rows = [(n, "".join(pick.choices(parts, k=150))) for n in range(300)]
     rows += [*ODD_DOCUMENTS, (500, f"{prose(pick, 400_000)} AKIA{'7' * 12}"), (501, "token=" * 100_000)]
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))

@@ -29,7 +29,7 @@ from tests.llm.corpus import ODD_DOCUMENTS, documents, prose
 ROWS = [*ODD_DOCUMENTS, *((n, prose(random.Random(n), 40 * n)) for n in range(30))]
 LONG_ROW = (60, prose(random.Random(60), 400_000))
 
-_AWKWARD = st.sampled_from([" ", "  ", "\n", "\r\n", "\t", " ", " ", "\x1c", "'s", "'", "a", "the", "1", "à"])
+_AWKWARD = st.sampled_from([*" \n\t\u00a0\u2003\x1c'.,-a1à", "  ", "\r\n", "'s", "the"])
 TEXT_BATCHES = st.lists(st.lists(_AWKWARD | st.text(max_size=3), max_size=20).map("".join), max_size=12)
 
 
