@@ -28,12 +28,12 @@ def approx_active_leads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_response_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate typical and tail response times per source."""
+    """Typical and tail response times per source."""
     return sketches.approx_response_percentiles(read_leads(spark, data_dir))
 
 
 def approx_top_quartile_deals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attribute high-value deals to sources by an estimated upper quartile instead of an exact ranking."""
+    """Attribute high-value deals to sources by the upper quartile's value instead of an exact ranking."""
     return sketches.approx_top_quartile_deals(read_leads(spark, data_dir))
 
 

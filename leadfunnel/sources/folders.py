@@ -53,6 +53,7 @@ class Folder:
         self._files, location = file_system(spark, str(root))
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self.root: str = location.toString()
+        self._renames_are_cheap = self.root.partition(":")[0] not in _OBJECT_STORES
 
     def path(self, *names: str) -> str:
         """The plain path of a dataset or subfolder."""
@@ -112,7 +113,7 @@ class Folder:
             number = 1 + max((int(posixpath.basename(path)) for path in self._rewrites(name)), default=0)
             rewrite = self.path(_REWRITES, name, f"{number:06d}")
             writer.save(rewrite)
-            if move_into_place and self.root.partition(":")[0] not in _OBJECT_STORES:
+            if move_into_place and self._renames_are_cheap:
                 self.retire_earlier(name)
                 self._move(rewrite, target)
         else:
@@ -122,7 +123,7 @@ class Folder:
 
     def retire_earlier(self, name: str) -> None:
         """Move the dataset's outdated files to `_replaced`, unless that would mean copying them."""
-        if self.root.partition(":")[0] not in _OBJECT_STORES:
+        if self._renames_are_cheap:
             for path in {self.path(name), *self._rewrites(name)} - {self.location(name)}:
                 self._set_aside(name, path)
 
