@@ -18,7 +18,7 @@ from leadfunnel.queries import all_queries
 from leadfunnel.queries.quality import REPORTING_PERIOD
 from leadfunnel.queries.reporting import RAW_TO_DASHBOARD_SQL
 from leadfunnel.schema import EVENTS, HISTORY, LEADS, RAW_LEADS
-from leadfunnel.sources.scratch import shared_root
+from leadfunnel.sources import scratch
 from leadfunnel.sources.tables import read_events, read_history, read_leads, read_raw_leads, table_in_sql
 from tests.comparison import assert_matches_sql, bag, statement_of, tuples
 from tests.faults import stopped_while_writing
@@ -99,12 +99,12 @@ def test_validation_stores_its_evidence_and_leaves_none_once_all_is_well(odd_dir
 @pytest.mark.parametrize(
     "name", ["assign_history_ids", "build_stage_history", "load_leads_csv", "analysis_report", "raw_to_dashboard"]
 )
-def test_a_finished_job_leaves_nothing_but_its_output_folder(spark, odd_dir, name):
-    shared = Path(shared_root(spark).removeprefix("file:"))
-    before = set(shared.rglob("*"))
+def test_a_finished_job_leaves_nothing_but_its_output_folder(spark, odd_dir, tmp_path, monkeypatch, name):
+    # Other sessions may be using the real shared folder. A Spark checkpoint would outlast the job as well.
+    monkeypatch.setattr(scratch, "shared_root", lambda _: str(tmp_path))
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", None)
     QUERIES[name](spark, str(odd_dir))
-    left = {path.relative_to(shared).parts[:2] for path in set(shared.rglob("*")) - before if path.is_file()}
-    assert len(left) == 1
+    assert len(list(tmp_path.glob("*/*"))) == 1
 
 
 def test_there_is_one_extract_per_panel_and_a_rerun_replaces_them(odd_tables, sound_tables, output):

@@ -79,9 +79,10 @@ def test_a_stop_while_files_are_moved_leaves_the_new_dataset_readable(output, ro
     assert output.location("report") == output.path("report")
 
 
-def test_nothing_is_renamed_on_an_object_store(output, rows, monkeypatch):
+def test_nothing_is_renamed_on_an_object_store(spark, tmp_path, rows, monkeypatch):
     monkeypatch.setattr(folders, "_OBJECT_STORES", ("file",))
     monkeypatch.setattr(Folder, "_move", pytest.fail)
+    output = Folder(spark, str(tmp_path))
     for amount in range(3):
         output.write("report", rows(("a", amount)))
         assert tuples(output.read("report")) == [("a", amount)]
