@@ -11,9 +11,14 @@ from pyspark.sql import functions as F
 
 from leadfunnel.llm.batches import over_batches, pieces
 
+# The square root of a count varies by about 0.5 by chance; this allows four times that.
+CHANCE_MARGIN = 2.0
 
-def count_over_texts(docs: DataFrame, n_features: int, features_of: Callable[[pa.Array], np.ndarray]) -> np.ndarray:
-    """How often `features_of` returns each number below `n_features`.
+FeatureSource = Callable[[pa.Array], tuple[np.ndarray, np.ndarray | int]]
+
+
+def count_over_texts(docs: DataFrame, n_features: int, features_of: FeatureSource) -> np.ndarray:
+    """The total weight of each number below `n_features`. `features_of` returns numbers and their whole weights.
 
     Each task adds up its own counts before the shuffle, and only the `n_features` totals leave the cluster.
     """
@@ -22,7 +27,7 @@ def count_over_texts(docs: DataFrame, n_features: int, features_of: Callable[[pa
         counts = np.zeros(n_features, np.int64)
         for batch in batches:
             for _, texts in pieces(batch["text"]):
-                counts += np.bincount(features_of(texts), minlength=n_features)
+                np.add.at(counts, *features_of(texts))
         yield pa.record_batch({"feature": np.flatnonzero(counts), "n": counts[counts > 0]})
 
     per_task = over_batches(docs.select("text"), count, "feature long, n long")

@@ -4,8 +4,8 @@ The word pairs of each item that are rarest in the corpus are its seeds. Passage
 aligned with it word by word. An item keeps enough seeds that every alignment good enough to count contains the
 number asked for, so the result equals that of aligning every document with every item.
 
-The benchmark is the query set. It is sent to the tasks in blocks of bounded size, and the corpus is scanned twice
-per block, to count seeds and to search. Texts aren't shuffled for this.
+The benchmark is the query set, and is sent to the tasks in blocks of bounded size. The corpus is scanned once to
+count the word pairs of all items, and then once per block to search. Texts aren't shuffled for this.
 """
 
 from __future__ import annotations
@@ -34,10 +34,14 @@ _SEED_WORDS = 2
 _SEEDS_PER_PASSAGE = 4
 _BLOCK_BYTES = 4 * 1024 * 1024
 _HITS_AT_ONCE = 1_000_000
+# Pairs that share a counter look more common than they are, which can cost time but no match.
+_PAIR_COUNTERS = 1 << 20
 _LEAKS = "doc_id long, text_hash long, item_id long, similarity double, first_word long, n_words long"
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, min_percent: int = 50) -> DataFrame:
+def find_leaks(
+    docs: DataFrame, benchmark: DataFrame, min_percent: int = 50, min_item_words: int = MIN_MATCHED_WORDS
+) -> DataFrame:
     """The best alignment of each document with each item of `benchmark` (`item_id`, `text`) that it contains.
 
     Returns `doc_id`, `text_hash`, `item_id`, `similarity`, and the passage as `first_word` and `n_words`. Words are
@@ -45,26 +49,30 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_percent: int = 50) ->
     `similarity` is the score over that of a verbatim copy, and must reach `min_percent`: at 50, a copy of half
     the item counts, and so does one with every third word replaced.
 
-    The score must also equal that of eight words in a row, so shorter items, like null texts, match nothing. Ids
-    may be null or repeated on either side. Repeated rows count once.
+    The score must also equal that of eight words in a row. A shorter item counts only where it stands whole, and
+    only if it has `min_item_words`; lower that for a benchmark of short but distinctive items. Null texts match
+    nothing. Ids may be null or repeated on either side. Repeated rows count once.
     """
     if not 40 <= min_percent <= 100:
         raise ValueError("min_percent must be from 40 to 100; below that, a match may keep no seed intact")
+    if min_item_words < _SEED_WORDS:
+        raise ValueError(f"min_item_words must be at least {_SEED_WORDS}, the length of a seed")
     spark, result = docs.sparkSession, interim_folder(docs.sparkSession, "leaks")
     with work_folder(spark) as work:
-        found = work.child("found")
+        found, frequencies = work.child("found"), _pair_frequencies(docs, benchmark)
         for number, items in enumerate(_blocks(benchmark, work)):
-            pairs = _ItemPairs(items, min_percent)
-            index = _SeedIndex(pairs, count_over_texts(docs, pairs.n_distinct, pairs.found_in))
+            index = _SeedIndex(_ItemPairs(items, min_percent), frequencies, min_item_words)
             found.write(f"block_{number}", over_batches(keyed(docs), index.search, _LEAKS))
         leaks = spark.read.schema(_LEAKS).parquet(*map(found.path, found.names()))
         return result.write("leaks", leaks.distinct())
 
 
-def contamination_report(docs: DataFrame, benchmark: DataFrame, min_percent: int = 50) -> DataFrame:
+def contamination_report(
+    docs: DataFrame, benchmark: DataFrame, min_percent: int = 50, min_item_words: int = MIN_MATCHED_WORDS
+) -> DataFrame:
     """One row per input row: `doc_id`, `contaminated`, `n_items` and the highest `similarity` of `find_leaks`."""
     per_document = (
-        find_leaks(docs, benchmark, min_percent)
+        find_leaks(docs, benchmark, min_percent, min_item_words)
         .groupBy(F.struct(*DOCUMENT).alias("document"))
         .agg(F.count("*").alias("n_items"), F.max("similarity").alias("similarity"))
     )
@@ -77,9 +85,26 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, min_percent: int
     )
 
 
-def remove_contaminated(docs: DataFrame, benchmark: DataFrame, min_percent: int = 50) -> DataFrame:
+def remove_contaminated(
+    docs: DataFrame, benchmark: DataFrame, min_percent: int = 50, min_item_words: int = MIN_MATCHED_WORDS
+) -> DataFrame:
     """The rows, with all their columns, in which `find_leaks` finds no item."""
-    return without_documents(docs, find_leaks(docs, benchmark, min_percent))
+    return without_documents(docs, find_leaks(docs, benchmark, min_percent, min_item_words))
+
+
+def _pair_frequencies(docs: DataFrame, benchmark: DataFrame) -> np.ndarray:
+    """How often the corpus has the word pairs of the benchmark, by their hash modulo `_PAIR_COUNTERS`."""
+
+    def counters_of(texts: pa.Array) -> np.ndarray:
+        return (ngram_hashes(word_hashes(folded_words(texts)), _SEED_WORDS).values % _PAIR_COUNTERS).astype(np.intp)
+
+    is_wanted = count_over_texts(benchmark, _PAIR_COUNTERS, lambda texts: (counters_of(texts), 1)) > 0
+
+    def wanted_counters(texts: pa.Array) -> tuple[np.ndarray, int]:
+        counters = counters_of(texts)
+        return counters[is_wanted[counters]], 1
+
+    return count_over_texts(docs, _PAIR_COUNTERS, wanted_counters)
 
 
 def _blocks(benchmark: DataFrame, work: Folder) -> Iterator[pa.Table]:
@@ -103,33 +128,34 @@ class _ItemPairs:
         self.item_ids = items["item_id"].combine_chunks()
         self.words = word_hashes(folded_words(items["text"].combine_chunks()))
         self.n_words = np.diff(self.words.bounds)
-        self.min_scores = np.maximum(-(-MATCH * self.n_words * min_percent // 100), MATCH * MIN_MATCHED_WORDS)
+        floors = MATCH * np.minimum(self.n_words, MIN_MATCHED_WORDS)
+        self.min_scores = np.maximum(-(-MATCH * self.n_words * min_percent // 100), floors)
         pairs = ngram_hashes(self.words, _SEED_WORDS)
         self.numbers, distinct = pd.factorize(pairs.values)
         self.bounds, self.n_distinct, self._distinct = pairs.bounds, len(distinct), pd.Index(distinct)
 
+    def frequencies(self, per_counter: np.ndarray) -> np.ndarray:
+        """The frequency of each distinct pair, from those of `_pair_frequencies`."""
+        return per_counter[self._distinct.to_numpy() % _PAIR_COUNTERS]
+
     def locate(self, words: Hashes) -> tuple[np.ndarray, np.ndarray]:
         """The occurrences of the items' pairs in some texts: the number of each pair, and that of its first word."""
         pairs = ngram_hashes(words, _SEED_WORDS)
         numbers = self._distinct.get_indexer(pairs.values)
         return numbers[numbers >= 0], ranges(words.bounds[:-1], np.diff(pairs.bounds))[numbers >= 0]
 
-    def found_in(self, texts: pa.Array) -> np.ndarray:
-        """The numbers of the items' pairs, as often as they occur in some texts."""
-        return self.locate(word_hashes(folded_words(texts)))[0]
-
 
 class _SeedIndex:
     """The seeds of one block of items, and the search for them."""
 
-    def __init__(self, items: _ItemPairs, frequencies: np.ndarray):
-        self._items = items
+    def __init__(self, items: _ItemPairs, per_counter: np.ndarray, min_item_words: int):
+        self._items, frequencies = items, items.frequencies(per_counter)
         self._reach = longest_span(items.n_words, items.min_scores)
         self._hits_needed = np.zeros(len(items.n_words), np.int64)
         seeds = []
         for item, pairs in enumerate(np.split(items.numbers, items.bounds[1:-1])):
             n_seeds = 0
-            if items.n_words[item] >= MIN_MATCHED_WORDS:
+            if items.n_words[item] >= min_item_words:
                 intact = intact_ngrams(items.n_words[item], items.min_scores[item], _SEED_WORDS)
                 self._hits_needed[item] = min(intact, _SEEDS_PER_PASSAGE)
                 n_seeds = len(pairs) - intact + self._hits_needed[item]

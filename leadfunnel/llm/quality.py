@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 
 from leadfunnel.concurrency import run_together
 from leadfunnel.llm.batches import over_texts, owners_of, ranges, struct_of, sums_within
-from leadfunnel.llm.counting import count_over_texts
+from leadfunnel.llm.copy_weights import FULL_WEIGHT, CopyWeights
+from leadfunnel.llm.counting import CHANCE_MARGIN, count_over_texts
 from leadfunnel.llm.words import (
     Hashes,
     Words,
@@ -35,8 +36,6 @@ MAX_REPEATED_PCT = 50
 # Few enough that a bucket reflects a style of writing, not one document and its copies.
 _BUCKETS = 1 << 14
 _SYMBOLS = "[#*$%&|<>]"
-# The square root of a count varies by about 0.5 by chance; this allows four times that.
-_CHANCE_MARGIN = 2.0
 
 
 @dataclass(frozen=True)
@@ -105,13 +104,16 @@ def fit_quality_model(trusted: DataFrame, corpus: DataFrame) -> QualityModel:
     The trusted multinomial is smoothed towards the raw one: it differs only as far as its counts differ by
     more than chance. So a small trusted set doesn't condemn what it merely hasn't seen, and if either table
     has no words, every score is zero.
+
+    In either table, a group of copies weighs like a few documents. Otherwise a large one would shift the score
+    of every other text, and be condemned for being common.
     """
     target, raw = run_together(corpus.sparkSession, *(partial(_count_buckets, t) for t in (trusted, corpus)))
     if not (target.any() and raw.any()):
         return QualityModel(np.zeros(_BUCKETS))
     expected = (raw + 1) * target.sum() / (raw + 1).sum()
     root = np.sqrt(target)
-    smoothed = np.clip(expected, np.maximum(root - _CHANCE_MARGIN, 0) ** 2, (root + _CHANCE_MARGIN) ** 2)
+    smoothed = np.clip(expected, np.maximum(root - CHANCE_MARGIN, 0) ** 2, (root + CHANCE_MARGIN) ** 2)
     return QualityModel(np.log(smoothed / smoothed.sum()) - np.log(expected / expected.sum()))
 
 
@@ -128,10 +130,14 @@ def _features(words: Words) -> list[tuple[np.ndarray, np.ndarray]]:
 
 
 def _count_buckets(docs: DataFrame) -> np.ndarray:
-    def buckets_of(texts: pa.Array) -> np.ndarray:
-        return np.concatenate([buckets for buckets, _ in _features(split_words(texts))])
+    copy_weights = CopyWeights(docs)
+
+    def weighted_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words = split_words(texts)
+        (buckets, bounds), weights = zip(*_features(words)), copy_weights.of(words)
+        return np.concatenate(buckets), np.concatenate([np.repeat(weights, np.diff(own)) for own in bounds])
 
-    return count_over_texts(docs, _BUCKETS, buckets_of)
+    return count_over_texts(docs, _BUCKETS, weighted_buckets) / FULL_WEIGHT
 
 
 def _repeated_words(words: Words) -> np.ndarray:

@@ -65,6 +65,13 @@ def test_case_punctuation_and_script_hide_nothing(spark):
     assert sorted(tuples(leaks.drop("text_hash"))) == [(1, 7, 1.0, 1, 11), (2, None, 1.0, 2, 15)]
 
 
+def test_short_items_count_only_whole_and_only_on_request(spark):
+    docs = documents(spark, [(1, "So who founded old Kaloren?"), (2, "who founded old towns"), (3, "yes")])
+    benchmark = documents(spark, [(7, "Who founded old Kaloren"), (8, "yes")], "item_id")
+    assert find_leaks(docs, benchmark).isEmpty()
+    assert tuples(find_leaks(docs, benchmark, min_item_words=2).drop("text_hash")) == [(1, 7, 1.0, 1, 4)]
+
+
 def test_a_common_leak_and_one_in_a_very_long_text_are_removed_and_odd_rows_stay(spark):
     pick = random.Random(3)
     item = prose(pick, 30)

@@ -5,12 +5,13 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from leadfunnel.llm.quality import fit_quality_model, trusted_documents
 from leadfunnel.llm.tables import read_corpus_table
 from tests.comparison import bag, tuples
-from tests.llm.corpus import ODD_DOCUMENTS, documents, prose, words_of
+from tests.llm.corpus import ODD_DOCUMENTS, documents, edited, prose, words_of
 
 
 def measures(text: str | None) -> tuple:
@@ -48,6 +49,18 @@ def test_junk_is_rejected_whatever_its_length_and_unseen_prose_is_kept(spark):
     assert bag(kept.select("doc_id", "text")) == Counter(clean + copies)
 
 
+@pytest.mark.parametrize(("n_edits", "copies_are_trusted"), [(0, False), (2, False), (2, True)])
+def test_copies_that_fill_a_third_of_the_corpus_change_no_verdict(spark, n_edits, copies_are_trusted):
+    pick = random.Random(5)
+    clean = [(n, prose(pick, 120)) for n in range(1800)]
+    # Deliberately corrupted prose, made up for the test.
+    junk = [(2000 + n, prose(pick, 120).upper()) for n in range(200)]
+    copies = [(3000 + n, edited(pick, clean[-1][1], n_edits)) for n in range(1000)]
+    docs, trusted = documents(spark, clean + junk + copies), clean[:900] + copies * 3 * copies_are_trusted
+    kept = fit_quality_model(documents(spark, trusted), docs).keep_good(docs)
+    assert {doc_id for (doc_id,) in tuples(kept.select("doc_id"))} == dict(clean + copies).keys()
+
+
 def test_held_out_labels_are_predicted(spark, large_sample_dir):
     docs, labels = (read_corpus_table(spark, str(large_sample_dir), name) for name in ("documents", "labels"))
     model = fit_quality_model(trusted_documents(docs, labels.where("doc_id % 2 = 0")), docs)
