@@ -1,8 +1,8 @@
 """Token ids as files of length-delimited binary records, with an offset index for reading them in any order.
 
-All numbers are little-endian. A record is framed as in TFRecord files, but with the CRC-32 of zlib:
+All numbers are little-endian. A record is framed as in TFRecord files:
 
-    uint64 length | uint32 masked CRC of the length | payload | uint32 masked CRC of the payload
+    uint64 length | uint32 masked CRC-32C of the length | payload | uint32 masked CRC-32C of the payload
 
 The payload is `int64 doc_id | bool has_doc_id | uint8 bytes per id | ids`.
 """
@@ -13,8 +13,7 @@ import os
 import posixpath
 import struct
 import uuid
-import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import groupby, pairwise
 from operator import itemgetter
 from pathlib import Path
@@ -30,6 +29,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer, pre_tokenizers
 
 from leadfunnel.llm.batches import bounds_of, bytes_of, over_batches, pieces, slices_by_size
+from leadfunnel.llm.checksums import Crc32c
 from leadfunnel.llm.documents import DOCUMENT, keyed
 from leadfunnel.llm.word_cache import WordCache, split_pattern_cuts
 from leadfunnel.sources.folders import Folder
@@ -92,10 +92,11 @@ class TokenRecords:
         uri = self._records_uri
 
         def read_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            files, root = FileSystem.from_uri(uri)
+            (files, root), framing = FileSystem.from_uri(uri), Framing()
             for batch in batches:
                 for part in slices_by_size(batch["length"].to_numpy(), _BYTES_PER_READ_BATCH):
-                    yield pa.RecordBatch.from_pylist(list(_read_records(files, root, batch[part])), _RECORDS)
+                    records = _read_records(files, root, batch[part].to_pylist(), framing)
+                    yield pa.RecordBatch.from_pylist(list(records), _RECORDS)
 
         places = (self.index() if index is None else index).select("file", "offset", "length")
         return over_batches(places, read_partition, from_arrow_schema(_RECORDS))
@@ -106,18 +107,27 @@ def file_name(number: int) -> str:
     return "part-{:06d}-{:06d}.records".format(*divmod(number, _FILES_PER_TASK))
 
 
-def frame(payload: bytes) -> bytes:
-    """A payload between its length and checksums."""
-    length = struct.pack("<Q", len(payload))
-    return b"".join([length, _masked_checksum(length), payload, _masked_checksum(payload)])
+class Framing:
+    """Turns payloads into records and back, many at a time."""
 
+    def __init__(self) -> None:
+        self._crc = Crc32c()
 
-def unframe(record: bytes) -> bytes:
-    """The payload of a record, after checking its length and both checksums."""
-    payload = record[struct.calcsize("<QI") : -struct.calcsize("<I")]
-    if frame(payload) != record:
-        raise ValueError("the record is damaged")
-    return payload
+    def frame(self, payloads: Sequence[bytes]) -> list[bytes]:
+        """Each payload between its length and checksums."""
+        lengths = [struct.pack("<Q", len(payload)) for payload in payloads]
+        parts = zip(lengths, self._masked_checksums(lengths), payloads, self._masked_checksums(payloads))
+        return list(map(b"".join, parts))
+
+    def unframe(self, records: Sequence[bytes]) -> list[bytes | None]:
+        """The payload of each record, or None if its length or one of its checksums is wrong."""
+        payloads = [record[struct.calcsize("<QI") : -struct.calcsize("<I")] for record in records]
+        compared = zip(payloads, self.frame(payloads), records)
+        return [payload if intact == record else None for payload, intact, record in compared]
+
+    def _masked_checksums(self, messages: Sequence[bytes]) -> list[bytes]:
+        checksums = self._crc.of(messages)
+        return [struct.pack("<I", masked) for masked in ((checksums >> 15 | checksums << 17) + _MASK_DELTA).tolist()]
 
 
 class ByteLevelEncoder:
@@ -161,23 +171,19 @@ class ByteLevelEncoder:
         return pa.ListArray.from_arrays(bounds.astype(np.int32), ids)
 
 
-def _masked_checksum(data: bytes) -> bytes:
-    checksum = zlib.crc32(data)
-    return struct.pack("<I", ((checksum >> 15 | checksum << 17) + _MASK_DELTA) & 0xFFFFFFFF)
-
-
 def _serialize(
     batches: Iterator[pa.RecordBatch], encoder: ByteLevelEncoder, end_id: int
 ) -> Iterator[tuple[int | None, bytes]]:
     id_type = np.dtype("<u2" if max(encoder.largest_id, end_id) < 1 << 16 else "<u4")
-    ending = np.array([end_id], id_type).tobytes()
+    ending, framing = np.array([end_id], id_type).tobytes(), Framing()
     for batch in batches:
         for rows, texts in pieces(batch["text"]):
             encoded = encoder.encode(texts)
             ids = encoded.values.to_numpy().astype(id_type)
-            for doc_id, (start, stop) in zip(batch["doc_id"][rows].to_pylist(), pairwise(encoded.offsets.to_pylist())):
-                header = struct.pack(_PAYLOAD_HEADER, doc_id or 0, doc_id is not None, id_type.itemsize)
-                yield doc_id, frame(header + ids[start:stop].tobytes() + ending)
+            doc_ids = batch["doc_id"][rows].to_pylist()
+            headers = (struct.pack(_PAYLOAD_HEADER, own or 0, own is not None, id_type.itemsize) for own in doc_ids)
+            bodies = (ids[start:stop].tobytes() + ending for start, stop in pairwise(encoded.offsets.to_pylist()))
+            yield from zip(doc_ids, framing.frame([header + body for header, body in zip(headers, bodies)]))
 
 
 def _write_files(records: Iterator[tuple[int | None, bytes]], uri: str, file_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -197,14 +203,15 @@ def _write_files(records: Iterator[tuple[int | None, bytes]], uri: str, file_byt
         number += 1
 
 
-def _read_records(files: FileSystem, root: str, places: pa.RecordBatch) -> Iterator[dict]:
-    for number, in_file in groupby(places.to_pylist(), itemgetter("file")):
+def _read_records(files: FileSystem, root: str, places: list[dict], framing: Framing) -> Iterator[dict]:
+    """The records at these places, in their order. Each file is opened once and read forwards."""
+    place_of, stored = itemgetter("file", "offset"), {}
+    for number, in_file in groupby(sorted(places, key=place_of), itemgetter("file")):
         with files.open_input_file(posixpath.join(root, file_name(number))) as source:
-            for place in in_file:
-                try:
-                    payload = unframe(source.read_at(place["length"], place["offset"]))
-                except ValueError as error:
-                    raise ValueError(f"{file_name(number)}, offset {place['offset']}: {error}") from error
-                doc_id, has_doc_id, width = struct.unpack_from(_PAYLOAD_HEADER, payload)
-                ids = np.frombuffer(payload, f"<u{width}", offset=struct.calcsize(_PAYLOAD_HEADER)).astype("<u4")
-                yield place | {"doc_id": doc_id if has_doc_id else None, "n_tokens": len(ids), "ids": ids.tobytes()}
+            stored |= {place_of(place): source.read_at(place["length"], place["offset"]) for place in in_file}
+    for place, payload in zip(places, framing.unframe([stored[place_of(place)] for place in places])):
+        if payload is None:
+            raise ValueError(f"{file_name(place['file'])}, offset {place['offset']}: the record is damaged")
+        doc_id, has_doc_id, width = struct.unpack_from(_PAYLOAD_HEADER, payload)
+        ids = np.frombuffer(payload, f"<u{width}", offset=struct.calcsize(_PAYLOAD_HEADER)).astype("<u4")
+        yield place | {"doc_id": doc_id if has_doc_id else None, "n_tokens": len(ids), "ids": ids.tobytes()}

@@ -20,9 +20,10 @@ from tokenizers import Tokenizer, models
 
 from leadfunnel.llm import queries, word_cache
 from leadfunnel.llm.byte_pairs import SPLIT_PATTERN, BytePairCodec, BytePairVocabulary
+from leadfunnel.llm.checksums import Crc32c
 from leadfunnel.llm.tables import tokenizer_file
 from leadfunnel.llm.token_counts import UnigramCounter, count_tokens
-from leadfunnel.llm.token_records import ByteLevelEncoder, TokenRecords, frame, unframe
+from leadfunnel.llm.token_records import ByteLevelEncoder, Framing, TokenRecords
 from tests.comparison import bag, tuples
 from tests.llm.corpus import ODD_DOCUMENTS, documents, prose
 
@@ -119,10 +120,10 @@ def records(spark, output):
 
 def test_record_files_can_be_read_in_order_without_the_index(records, tmp_path, library_ids):
     files = sorted(tmp_path.glob("output/*/records/*"))
-    data, found = b"".join(map(Path.read_bytes, files)), []
+    data, found, framing = b"".join(map(Path.read_bytes, files)), [], Framing()
     while data:
         end = 16 + struct.unpack_from("<Q", data)[0]
-        payload, data = unframe(data[:end]), data[end:]
+        (payload,), data = framing.unframe([data[:end]]), data[end:]
         doc_id, has_doc_id, _ = struct.unpack_from("<q?B", payload)
         found.append((doc_id if has_doc_id else None, payload[10:]))
     assert len(files) > 3
@@ -147,11 +148,35 @@ def test_a_damaged_file_is_named_and_a_used_folder_is_refused(spark, records, tm
 
 
 def test_every_flipped_byte_of_a_record_is_noticed():
-    record = frame(b"payload")
-    assert unframe(record) == b"payload"
-    for at in range(len(record)):
-        with pytest.raises(ValueError):
-            unframe(record[:at] + bytes([record[at] ^ 1]) + record[at + 1 :])
+    framing = Framing()
+    (record,) = framing.frame([b"payload"])
+    # Deliberately corrupted records, made up for the test.
+    flipped = [record[:at] + bytes([record[at] ^ 1]) + record[at + 1 :] for at in range(len(record))]
+    assert framing.unframe([record, *flipped, b""]) == [b"payload", *[None] * len(flipped), None]
+
+
+def bitwise_crc32c(message: bytes) -> int:
+    register = 0xFFFFFFFF
+    for byte in message:
+        register ^= byte
+        for _ in range(8):
+            register = (register >> 1) ^ (0x82F63B78 if register & 1 else 0)
+    return register ^ 0xFFFFFFFF
+
+
+@hypothesis.settings(deadline=None)
+@hypothesis.given(st.lists(st.binary(max_size=300), max_size=12))
+@hypothesis.example([b"", random.Random(1).randbytes(70_001), bytes(9)])
+def test_checksums_equal_the_bitwise_definition(messages):
+    assert Crc32c().of(messages).tolist() == list(map(bitwise_crc32c, messages))
+
+
+def test_a_record_carries_the_standard_check_value_under_its_mask():
+    def masked(checksum: int) -> int:
+        return ((checksum >> 15 | checksum << 17) + 0xA282EAD8) % 2**32
+
+    expected = struct.pack("<QI9sI", 9, masked(bitwise_crc32c(struct.pack("<Q", 9))), b"123456789", masked(0xE3069283))
+    assert Framing().frame([b"123456789"]) == [expected]
 
 
 def test_starts_and_checksums_follow_the_ids_across_files(spark, tmp_path, settings, library_ids):
