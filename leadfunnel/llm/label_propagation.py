@@ -1,62 +1,58 @@
 """Balanced label propagation (after Ugander and Backstrom, 2013), in DataFrame operations only.
 
 In each step every node counts its neighbours per shard and asks to move to the shard with most of them. The
-moves are then admitted under quotas that keep each shard within its capacity, those that gain most first.
+moves are then admitted under quotas that keep each shard within its capacity, those that gain most first. Loads
+and quotas are tables too: only two rows of totals leave the cluster per step, however many shards there are.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Sequence
-from itertools import accumulate, count, product
+from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadfunnel.operators.joins import salted_join
 from leadfunnel.operators.ranking import number_rows
 from leadfunnel.sources.folders import Folder
 
-# The quotas are worked out from a table with up to two rows per pair of shards.
-MAX_SHARDS = 512
+_MOVE = ["shard", "target"]
 
-Move = tuple[int, int]
 
+def propagate_labels(links: DataFrame, n_shards: int, capacity: Column, max_steps: int, work: Folder) -> DataFrame:
+    """Give each `node` of the links (`a`, `b`) a `shard`, cutting few links. `capacity` is computed from `shard`.
 
-def propagate_labels(
-    links: DataFrame, capacities: Sequence[int], max_steps: int, work: Folder
-) -> tuple[DataFrame, list[int]]:
-    """Give each `node` of the links (`a`, `b`) a `shard`, cutting few links. Also returns the nodes per shard.
-
-    Nodes start in the shard of their number modulo the number of shards, which must respect the capacities. The
-    search ends when no move is possible, when two steps bring no gain, or after `max_steps`; its best state counts.
+    Nodes start in the shard of their number modulo `n_shards`, which must respect the capacities. The search ends
+    when no move is possible, when two steps bring no gain, or after `max_steps`; its best state counts.
     """
     # Every node is also its own neighbour, which brings its current shard along with those of the others.
     ends = "inline(array(struct(a, b), struct(b AS a, a AS b), struct(a, a AS b), struct(b AS a, b)))"
     edges = work.write("edges", links.where("a <> b").selectExpr(ends).toDF("node", "other").distinct())
-    shards = edges.where("node = other").selectExpr("node", f"int(node % {len(capacities)}) AS shard")
+    shards = edges.where("node = other").selectExpr("node", f"int(node % {n_shards}) AS shard")
 
+    # Two neighbours that moved at once would only trade places. So moves towards a smaller node take turns with
+    # the other moves.
     best, towards_smaller = None, True
     for step in count():
         wishes = work.write(f"wishes_{step}", _wishes(edges, shards))
-        loads, cut, asked = _summarise(wishes, len(capacities))
+        quotas = _quotas(wishes, capacity)
+        totals = (F.sum(name).alias(name) for name in ("cut", "asked", "quota"))
+        turns = quotas.groupBy("towards_smaller").agg(*totals).collect()
+        cut = sum(turn.cut for turn in turns)
         if best is None or cut < best[0]:
-            best = cut, step, wishes.select("node", "shard"), loads
-        room = [capacity - load for capacity, load in zip(capacities, loads)]
-        # Two neighbours that moved at once would only trade places. So moves towards a smaller node take turns
-        # with the other moves.
-        quotas = {turn: _quotas(asked[turn], room) for turn in (True, False)}
-        if not quotas[towards_smaller]:
-            towards_smaller = not towards_smaller
-        if not quotas[towards_smaller] or step >= min(max_steps, best[1] + 2):
-            return best[2:]
-        shards = _move(wishes, towards_smaller, asked[towards_smaller], quotas[towards_smaller], work.child(f"{step}"))
-        towards_smaller = not towards_smaller
-
+            best = cut, step, wishes.select("node", "shard")
+        possible = [turn for turn in turns if turn.quota]
+        if not possible or step >= min(max_steps, best[1] + 2):
+            return best[2]
 
-def literal_array(values: Sequence[int]) -> Column:
-    """Integers as a constant array. One string makes a much smaller plan than a literal for each."""
-    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")
+        turn = max(possible, key=lambda turn: turn.towards_smaller == towards_smaller)
+        is_moving = (F.col("target") != F.col("shard")) & (F.col("towards_smaller") == turn.towards_smaller)
+        if turn.quota == turn.asked:
+            shards = _moved(wishes, is_moving)
+        else:
+            admitted = _admit(wishes.where(is_moving), quotas.where(is_moving), work.child(f"{step}"))
+            shards = wishes.where(~is_moving).select("node", "shard").union(admitted)
+        towards_smaller = not turn.towards_smaller
 
 
 def _wishes(edges: DataFrame, shards: DataFrame) -> DataFrame:
@@ -86,46 +82,35 @@ def _wishes(edges: DataFrame, shards: DataFrame) -> DataFrame:
     )
 
 
-def _summarise(wishes: DataFrame, n_shards: int) -> tuple[list[int], int, dict[bool, Counter[Move]]]:
-    """The nodes per shard, the ends of cut links, and for either turn the nodes that ask for each move."""
-    loads, cut, asked = [0] * n_shards, 0, {True: Counter(), False: Counter()}
-    totals = wishes.groupBy("shard", "target", "towards_smaller").agg(F.count("*"), F.sum("cut"))
-    for shard, target, towards_smaller, nodes, cut_ends in totals.collect():
-        loads[shard] += nodes
-        cut += cut_ends
-        if target != shard:
-            asked[towards_smaller][shard, target] = nodes
-    return loads, cut, asked
-
-
-def _quotas(asked: Counter[Move], room: Sequence[int]) -> Counter[Move]:
-    """How many nodes may make each move: as many as come the other way, and more while the target has room."""
-    granted = Counter({(source, target): min(n, asked[target, source]) for (source, target), n in asked.items()})
-    # Nodes that leave make room for others, so this repeats for as long as it satisfies another move in full.
-    room, may_continue = list(room), True
-    while may_continue:
-        may_continue = False
-        for source, target in sorted(asked):
-            if extra := min(asked[source, target] - granted[source, target], room[target]):
-                granted[source, target] += extra
-                room[target] -= extra
-                room[source] += extra
-                may_continue |= granted[source, target] == asked[source, target]
-    return +granted
-
-
-def _move(wishes: DataFrame, turn: bool, asked: Counter[Move], quotas: Counter[Move], work: Folder) -> DataFrame:
-    """The shards after one turn. Only if a quota falls short do the nodes have to queue."""
-    is_moving = (F.col("gain") > 0) & (F.col("towards_smaller") == turn)
-    if quotas == asked:
-        return wishes.select("node", F.when(is_moving, F.col("target")).otherwise(F.col("shard")).alias("shard"))
-
-    movers = wishes.where(is_moving).selectExpr("node", "shard", "target", "-gain AS loss")
-    queue = number_rows(movers, ["shard", "target", "loss", "node"], "place", work=work)
-    width = 1 + max(map(max, asked))
-    moves = list(product(range(width), repeat=2))
-    queued_before = accumulate((asked[move] for move in moves), initial=0)
-    last_admitted = literal_array([before + quotas[move] for move, before in zip(moves, queued_before)])
-    is_admitted = F.col("place") <= last_admitted[F.col("shard") * width + F.col("target")]
-    moved = queue.select("node", F.when(is_admitted, F.col("target")).otherwise(F.col("shard")).alias("shard"))
-    return wishes.where(~is_moving).select("node", "shard").union(moved)
+def _quotas(wishes: DataFrame, capacity: Column) -> DataFrame:
+    """Per turn, `shard` and `target`: the `cut` links of those nodes, how many `asked` to move, and their `quota`.
+
+    As many may move as come the other way, and more while the target has room. A window holds at most one row per
+    shard.
+    """
+    moves = wishes.groupBy("towards_smaller", *_MOVE).agg(F.count("*").alias("nodes"), F.sum("cut").alias("cut"))
+    rooms = moves.groupBy("shard").agg((capacity - F.sum("nodes")).alias("room")).withColumnRenamed("shard", "target")
+    both_ways = Window.partitionBy("towards_smaller", F.least(*_MOVE), F.greatest(*_MOVE))
+    up_to_own = Window.partitionBy("towards_smaller", "target").orderBy("shard")
+    return (
+        moves.withColumn("asked", F.expr("if(target = shard, 0, nodes)"))
+        .withColumn("traded", F.least("asked", F.sum("asked").over(both_ways) - F.col("asked")))
+        .withColumn("waiting", F.col("asked") - F.col("traded"))
+        .join(rooms.hint("shuffle_hash"), "target")
+        .withColumn("ahead", F.sum("waiting").over(up_to_own) - F.col("waiting"))
+        .withColumn("quota", F.expr("traded + least(waiting, greatest(room - ahead, 0))"))
+        .select("towards_smaller", *_MOVE, "cut", "asked", "quota")
+    )
+
+
+def _admit(movers: DataFrame, quotas: DataFrame, work: Folder) -> DataFrame:
+    """Queue the nodes of each move by their gain, and move as many as its quota allows."""
+    ranked = movers.selectExpr(*_MOVE, "-gain AS loss", "node")
+    queue = number_rows(ranked, ranked.columns, "place", work=work)
+    heads = queue.groupBy(_MOVE).agg(F.min("place").alias("head"))
+    ends = heads.join(quotas.hint("shuffle_hash"), _MOVE).selectExpr(*_MOVE, "head + quota AS first_refused")
+    return _moved(salted_join(queue, work.write("ends", ends), _MOVE, F.col("place")), F.expr("place < first_refused"))
+
+
+def _moved(wishes: DataFrame, is_admitted: Column) -> DataFrame:
+    return wishes.select("node", F.when(is_admitted, F.col("target")).otherwise(F.col("shard")).alias("shard"))

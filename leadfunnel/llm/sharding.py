@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from itertools import accumulate
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadfunnel.llm.documents import DOCUMENT, keyed
 from leadfunnel.llm.groups import with_group_totals
-from leadfunnel.llm.label_propagation import MAX_SHARDS, literal_array, propagate_labels
-from leadfunnel.operators.joins import salted_join
+from leadfunnel.llm.label_propagation import propagate_labels
+from leadfunnel.operators.joins import Lookup, salted_join
 from leadfunnel.operators.ranking import number_rows
 from leadfunnel.sources.scratch import interim_folder, work_folder
 
@@ -29,8 +27,8 @@ def assign_shards(docs: DataFrame, n_shards: int, links: DataFrame | None = None
     A null text is empty. Null ids and repeated rows get slots of their own. The result doesn't depend on how the
     input is partitioned.
     """
-    if not 1 <= n_shards <= MAX_SHARDS:
-        raise ValueError(f"n_shards must be from 1 to {MAX_SHARDS}")
+    if n_shards < 1:
+        raise ValueError("n_shards must be at least 1")
     facts = keyed(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))).selectExpr(
         *DOCUMENT, f"octet_length(text) + {_ROW_OVERHEAD_BYTES}L AS size", "crc32(binary(text)) AS text_crc32"
     )
@@ -43,13 +41,13 @@ def assign_shards(docs: DataFrame, n_shards: int, links: DataFrame | None = None
             node_links = node_links.union(_between_nodes(links, nodes))
 
         per_shard, larger_shards = divmod(nodes.count(), n_shards)
-        capacities = [per_shard + (shard < larger_shards) for shard in range(n_shards)]
-        linked, loads = propagate_labels(node_links, capacities, max_steps, work)
+        capacity = F.expr(f"{per_shard}L + int(shard < {larger_shards})")
+        linked = propagate_labels(node_links, n_shards, capacity, max_steps, work)
 
         # Linked rows queue by shard. The others come after them, in a random order, and take the free slots.
         queue = nodes.join(linked, "node", "left").withColumn("shard", F.coalesce("shard", F.lit(n_shards)))
         queue = number_rows(queue, ["shard", "text_hash", "node"], "place", after=-1, work=work)
-        return result.write("slots", _seat(queue, capacities, loads))
+        return result.write("slots", _seat(queue, linked, n_shards, capacity, work))
 
 
 def _between_nodes(links: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -62,16 +60,38 @@ def _between_nodes(links: DataFrame, nodes: DataFrame) -> DataFrame:
     return links
 
 
-def _seat(queue: DataFrame, capacities: list[int], loads: list[int]) -> DataFrame:
-    """Cut the queue into two stretches per shard: first all those of linked rows, then all those of free slots."""
-    free = [capacity - load for capacity, load in zip(capacities, loads)]
-    starts = literal_array(list(accumulate(loads + free, initial=0)))
-    first_slots = literal_array([0] * len(loads) + loads)
-    stretch = F.size(F.filter(starts, lambda start: start <= F.col("place"))) - 1
-    return queue.withColumn("stretch", stretch).select(
-        "doc_id",
-        "size",
-        "text_crc32",
-        (F.col("stretch") % len(loads)).alias("shard"),
-        (first_slots[F.col("stretch")] + F.col("place") - starts[F.col("stretch")]).alias("slot"),
+def _seat(queue: DataFrame, linked: DataFrame, n_shards: int, capacity: Column, work: Folder) -> DataFrame:
+    """Give each row of the queue its slot, by an equality join with the stretch that holds its place."""
+    stretches = work.write("stretches", _stretches(linked, n_shards, capacity))
+    block = F.expr(f"if(shard < {n_shards}, -1 - shard, place DIV {stretches.first().block_width})")
+    return (
+        Lookup(stretches, "block")
+        .join(queue.withColumn("block", block).drop("shard"), "inner")
+        .where("start <= place AND place < start + length")
+        .selectExpr("doc_id", "size", "text_crc32", "shard", "first_slot + place - start AS slot")
+    )
+
+
+def _stretches(linked: DataFrame, n_shards: int, capacity: Column) -> DataFrame:
+    """Cut the queue into two stretches per shard: first all those of linked rows, then all those of free slots.
+
+    A linked stretch has a negative `block` of its own. A free one is listed under each block of places that it
+    overlaps. Blocks are as wide as the mean free stretch, so there are about three rows per shard.
+    """
+    shards = linked.sparkSession.range(n_shards).selectExpr("int(id) AS shard", "0 AS load")
+    loads = shards.union(linked.selectExpr("shard", "1")).groupBy("shard").agg(F.sum("load").alias("load"))
+    placed = loads.withColumn("free", capacity - F.col("load")).selectExpr(
+        "*",
+        "sum(load) OVER (ORDER BY shard) - load AS linked_start",
+        "sum(load) OVER () + sum(free) OVER (ORDER BY shard) - free AS free_start",
+        f"sum(free) OVER () DIV {n_shards} + 1 AS block_width",
+    )
+    free_blocks = "if(free = 0, array(), sequence(free_start DIV block_width, (free_start + free - 1) DIV block_width))"
+    return placed.selectExpr("*", f"explode(array_append({free_blocks}, -1L - shard)) AS block").selectExpr(
+        "block",
+        "block_width",
+        "shard",
+        "if(block < 0, linked_start, free_start) AS start",
+        "if(block < 0, load, free) AS length",
+        "if(block < 0, 0, load) AS first_slot",
     )

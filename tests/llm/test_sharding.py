@@ -13,7 +13,10 @@ from tests.llm.corpus import ODD_DOCUMENTS, documents
 
 
 def assert_balanced_and_gapless(placed: list, n_shards: int) -> None:
-    slots = [sorted(row.slot for row in placed if row.shard == shard) for shard in range(n_shards)]
+    taken = defaultdict(list)
+    for row in placed:
+        taken[row.shard].append(row.slot)
+    slots = [sorted(taken[shard]) for shard in range(n_shards)]
     assert sum(map(len, slots)) == len(placed)
     assert max(map(len, slots)) - min(map(len, slots)) <= 1
     assert all(own == list(range(len(own))) for own in slots)
@@ -54,6 +57,14 @@ def test_communities_are_found_although_every_shard_is_full(spark):
     assert sum(shard_of[a] != shard_of[b] for a, b in links) < sum(a % 4 != b % 4 for a, b in links) / 2
 
 
+def test_copies_find_each_other_among_thousands_of_shards(spark):
+    docs = spark.range(100_003).selectExpr("id AS doc_id", "string(if(id < 9000, id % 3000, id)) AS text")
+    placed = assign_shards(docs, 5000).collect()
+    assert sorted(row.doc_id for row in placed) == list(range(100_003))
+    assert_balanced_and_gapless(placed, 5000)
+    assert len({(row.doc_id % 3000, row.shard) for row in placed if row.doc_id < 9000}) == 3000
+
+
 @pytest.mark.parametrize("n_rows", [0, 3])
 def test_there_may_be_fewer_rows_than_shards(spark, n_rows):
     placed = assign_shards(documents(spark, [(1, "same")] * n_rows), 40).collect()
