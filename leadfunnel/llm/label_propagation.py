@@ -9,33 +9,41 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from leadfunnel.operators.joins import salted_join
-from leadfunnel.operators.ranking import number_rows
 from leadfunnel.sources.folders import Folder
 
-_MOVE = ["shard", "target"]
+# The nodes that ask for the same move queue in lanes of at most about this many, however large a shard is.
+_NODES_PER_LANE = 100_000
+_LANE = ["towards_smaller", "shard", "target", "gain", "lane"]
 
 
-def propagate_labels(links: DataFrame, n_shards: int, capacity: Column, max_steps: int, work: Folder) -> DataFrame:
-    """Give each `node` of the links (`a`, `b`) a `shard`, cutting few links. `capacity` is computed from `shard`.
+def capacity(shard: str, n_shards: int, n_slots: int) -> Column:
+    """The share of `n_slots` that the shard in this column has. Shares are at most one apart."""
+    per_shard, larger_shards = divmod(n_slots, n_shards)
+    return F.expr(f"{per_shard}L + int({shard} < {larger_shards})")
 
-    Nodes start in the shard of their number modulo `n_shards`, which must respect the capacities. The search ends
+
+def propagate_labels(links: DataFrame, n_shards: int, n_slots: int, max_steps: int, work: Folder) -> DataFrame:
+    """Give each `node` of the links (`a`, `b`) a `shard` within its `capacity`, cutting few links.
+
+    Nodes are numbers below `n_slots`, and start in the shard of their number modulo `n_shards`. The search ends
     when no move is possible, when two steps bring no gain, or after `max_steps`; its best state counts.
     """
     # Every node is also its own neighbour, which brings its current shard along with those of the others.
     ends = "inline(array(struct(a, b), struct(b AS a, a AS b), struct(a, a AS b), struct(b AS a, b)))"
     edges = work.write("edges", links.where("a <> b").selectExpr(ends).toDF("node", "other").distinct())
     shards = edges.where("node = other").selectExpr("node", f"int(node % {n_shards}) AS shard")
+    lane = F.pmod(F.xxhash64("node"), F.lit(n_slots // n_shards // _NODES_PER_LANE + 1))
 
     # Two neighbours that moved at once would only trade places. So moves towards a smaller node take turns with
     # the other moves.
     best, towards_smaller = None, True
     for step in count():
-        wishes = work.write(f"wishes_{step}", _wishes(edges, shards))
-        quotas = _quotas(wishes, capacity)
+        wishes = work.write(f"wishes_{step}", _wishes(edges, shards).withColumn("lane", lane))
+        quotas = work.write(f"quotas_{step}", _quotas(wishes, capacity("target", n_shards, n_slots)))
         totals = (F.sum(name).alias(name) for name in ("cut", "asked", "quota"))
         turns = quotas.groupBy("towards_smaller").agg(*totals).collect()
         cut = sum(turn.cut for turn in turns)
@@ -50,7 +58,7 @@ def propagate_labels(links: DataFrame, n_shards: int, capacity: Column, max_step
         if turn.quota == turn.asked:
             shards = _moved(wishes, is_moving)
         else:
-            admitted = _admit(wishes.where(is_moving), quotas.where(is_moving), work.child(f"{step}"))
+            admitted = _admit(wishes.where(is_moving), quotas.where(is_moving))
             shards = wishes.where(~is_moving).select("node", "shard").union(admitted)
         towards_smaller = not turn.towards_smaller
 
@@ -82,34 +90,40 @@ def _wishes(edges: DataFrame, shards: DataFrame) -> DataFrame:
     )
 
 
-def _quotas(wishes: DataFrame, capacity: Column) -> DataFrame:
-    """Per turn, `shard` and `target`: the `cut` links of those nodes, how many `asked` to move, and their `quota`.
+def _quotas(wishes: DataFrame, target_capacity: Column) -> DataFrame:
+    """Per lane: the `cut` links of its nodes, how many of them `asked` to move, and the `quota` that may.
 
-    As many may move as come the other way, and more while the target has room. A window holds at most one row per
-    shard.
+    As many may move as come the other way, and more while the target has room. Every node is counted a second
+    time, as a resident of its own shard, so that one window per target sees its arrivals, departures and load.
     """
-    moves = wishes.groupBy("towards_smaller", *_MOVE).agg(F.count("*").alias("nodes"), F.sum("cut").alias("cut"))
-    rooms = moves.groupBy("shard").agg((capacity - F.sum("nodes")).alias("room")).withColumnRenamed("shard", "target")
-    both_ways = Window.partitionBy("towards_smaller", F.least(*_MOVE), F.greatest(*_MOVE))
-    up_to_own = Window.partitionBy("towards_smaller", "target").orderBy("shard")
+    counted = wishes.selectExpr(
+        "towards_smaller",
+        """stack(
+            2,
+            shard, target, gain, lane, cut, int(target <> shard), 0,
+            target, shard, 0L, 0L, 0L, 0, 1
+        ) AS (shard, target, gain, lane, cut, asked, residents)""",
+    )
+    lanes = counted.groupBy(_LANE).agg(*(F.sum(name).alias(name) for name in ("cut", "asked", "residents")))
+    turn = Window.partitionBy("target", "towards_smaller")
+    move = Window.partitionBy("target", "towards_smaller", "shard")
+
+    def share(wanted: str, supply: Column, among: WindowSpec) -> Column:
+        ahead = F.sum(wanted).over(among.orderBy(F.desc("gain"), "shard", "lane")) - F.col(wanted)
+        return F.least(wanted, F.greatest(supply - ahead, F.lit(0)))
+
     return (
-        moves.withColumn("asked", F.expr("if(target = shard, 0, nodes)"))
-        .withColumn("traded", F.least("asked", F.sum("asked").over(both_ways) - F.col("asked")))
+        lanes.withColumn("room", target_capacity - F.sum("residents").over(Window.partitionBy("target")))
+        .withColumn("traded", share("asked", F.sum("residents").over(move), move))
         .withColumn("waiting", F.col("asked") - F.col("traded"))
-        .join(rooms.hint("shuffle_hash"), "target")
-        .withColumn("ahead", F.sum("waiting").over(up_to_own) - F.col("waiting"))
-        .withColumn("quota", F.expr("traded + least(waiting, greatest(room - ahead, 0))"))
-        .select("towards_smaller", *_MOVE, "cut", "asked", "quota")
+        .select(*_LANE, "cut", "asked", (F.col("traded") + share("waiting", F.col("room"), turn)).alias("quota"))
     )
 
 
-def _admit(movers: DataFrame, quotas: DataFrame, work: Folder) -> DataFrame:
-    """Queue the nodes of each move by their gain, and move as many as its quota allows."""
-    ranked = movers.selectExpr(*_MOVE, "-gain AS loss", "node")
-    queue = number_rows(ranked, ranked.columns, "place", work=work)
-    heads = queue.groupBy(_MOVE).agg(F.min("place").alias("head"))
-    ends = heads.join(quotas.hint("shuffle_hash"), _MOVE).selectExpr(*_MOVE, "head + quota AS first_refused")
-    return _moved(salted_join(queue, work.write("ends", ends), _MOVE, F.col("place")), F.expr("place < first_refused"))
+def _admit(movers: DataFrame, quotas: DataFrame) -> DataFrame:
+    """Move the first nodes of each lane, as many as its quota allows."""
+    queued = movers.join(quotas.select(*_LANE, "quota").hint("merge"), _LANE)
+    return _moved(queued, F.row_number().over(Window.partitionBy(_LANE).orderBy("node")) <= F.col("quota"))
 
 
 def _moved(wishes: DataFrame, is_admitted: Column) -> DataFrame:

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadfunnel.llm.documents import DOCUMENT, keyed
 from leadfunnel.llm.groups import with_group_totals
-from leadfunnel.llm.label_propagation import propagate_labels
+from leadfunnel.llm.label_propagation import capacity, propagate_labels
 from leadfunnel.operators.joins import Lookup, salted_join
 from leadfunnel.operators.ranking import number_rows
+from leadfunnel.sources.folders import Folder
 from leadfunnel.sources.scratch import interim_folder, work_folder
 
 # What a stored row takes beyond its text: its id and its length.
@@ -40,14 +41,13 @@ def assign_shards(docs: DataFrame, n_shards: int, links: DataFrame | None = None
         if links is not None:
             node_links = node_links.union(_between_nodes(links, nodes))
 
-        per_shard, larger_shards = divmod(nodes.count(), n_shards)
-        capacity = F.expr(f"{per_shard}L + int(shard < {larger_shards})")
-        linked = propagate_labels(node_links, n_shards, capacity, max_steps, work)
+        n_slots = nodes.count()
+        linked = propagate_labels(node_links, n_shards, n_slots, max_steps, work)
 
         # Linked rows queue by shard. The others come after them, in a random order, and take the free slots.
         queue = nodes.join(linked, "node", "left").withColumn("shard", F.coalesce("shard", F.lit(n_shards)))
         queue = number_rows(queue, ["shard", "text_hash", "node"], "place", after=-1, work=work)
-        return result.write("slots", _seat(queue, linked, n_shards, capacity, work))
+        return result.write("slots", _seat(queue, linked, n_shards, n_slots, work))
 
 
 def _between_nodes(links: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -60,9 +60,9 @@ def _between_nodes(links: DataFrame, nodes: DataFrame) -> DataFrame:
     return links
 
 
-def _seat(queue: DataFrame, linked: DataFrame, n_shards: int, capacity: Column, work: Folder) -> DataFrame:
+def _seat(queue: DataFrame, linked: DataFrame, n_shards: int, n_slots: int, work: Folder) -> DataFrame:
     """Give each row of the queue its slot, by an equality join with the stretch that holds its place."""
-    stretches = work.write("stretches", _stretches(linked, n_shards, capacity))
+    stretches = work.write("stretches", _stretches(linked, n_shards, n_slots))
     block = F.expr(f"if(shard < {n_shards}, -1 - shard, place DIV {stretches.first().block_width})")
     return (
         Lookup(stretches, "block")
@@ -72,7 +72,7 @@ def _seat(queue: DataFrame, linked: DataFrame, n_shards: int, capacity: Column,
     )
 
 
-def _stretches(linked: DataFrame, n_shards: int, capacity: Column) -> DataFrame:
+def _stretches(linked: DataFrame, n_shards: int, n_slots: int) -> DataFrame:
     """Cut the queue into two stretches per shard: first all those of linked rows, then all those of free slots.
 
     A linked stretch has a negative `block` of its own. A free one is listed under each block of places that it
@@ -80,7 +80,7 @@ def _stretches(linked: DataFrame, n_shards: int, capacity: Column) -> DataFrame:
     """
     shards = linked.sparkSession.range(n_shards).selectExpr("int(id) AS shard", "0 AS load")
     loads = shards.union(linked.selectExpr("shard", "1")).groupBy("shard").agg(F.sum("load").alias("load"))
-    placed = loads.withColumn("free", capacity - F.col("load")).selectExpr(
+    placed = loads.withColumn("free", capacity("shard", n_shards, n_slots) - F.col("load")).selectExpr(
         "*",
         "sum(load) OVER (ORDER BY shard) - load AS linked_start",
         "sum(load) OVER () + sum(free) OVER (ORDER BY shard) - free AS free_start",

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from leadfunnel.llm import label_propagation
 from leadfunnel.llm.sharding import assign_shards
 from tests.comparison import bag, written_plans
 from tests.llm.corpus import ODD_DOCUMENTS, documents
@@ -35,7 +36,8 @@ def test_copies_share_a_shard_without_any_python_and_whatever_the_partitioning(s
     assert bag(assign_shards(docs.repartition(5), 7)) == bag(result)
 
 
-def test_odd_rows_get_slots_and_a_group_larger_than_a_shard_fills_one(spark):
+def test_odd_rows_get_slots_and_a_group_larger_than_a_shard_fills_one(spark, monkeypatch):
+    monkeypatch.setattr(label_propagation, "_NODES_PER_LANE", 8)
     rows = [*ODD_DOCUMENTS, (5000, "é" * 3_000_000), *((n, str(n) if n % 3 else "hot") for n in range(900))]
     placed = assign_shards(documents(spark, rows), 40).collect()
     assert_balanced_and_gapless(placed, 40)
