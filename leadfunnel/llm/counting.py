@@ -27,7 +27,9 @@ def count_over_texts(docs: DataFrame, n_features: int, features_of: FeatureSourc
         counts = np.zeros(n_features, np.int64)
         for batch in batches:
             for _, texts in pieces(batch["text"]):
-                np.add.at(counts, *features_of(texts))
+                features, weights = features_of(texts)
+                # Arrays that stem from a pickle have a type object of their own, for which this is far slower.
+                np.add.at(counts, features, np.asarray(weights, np.int64).view(counts.dtype))
         yield pa.record_batch({"feature": np.flatnonzero(counts), "n": counts[counts > 0]})
 
     per_task = over_batches(docs.select("text"), count, "feature long, n long")
