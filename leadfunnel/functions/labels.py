@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from decimal import Decimal
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from leadfunnel.schema import FAST_HOURS, RESPONSE_BUCKETS, RESPONSE_EDGES, SEGMENT_SPEEDS, WON
+from leadfunnel.schema import FAST_HOURS, RESPONSE_EDGES, WON
+
+Hours = int | float | Decimal
 
 
 def is_won() -> Column:
@@ -16,17 +19,36 @@ def is_won() -> Column:
     return F.col("converted") == WON
 
 
-def is_fast() -> Column:
-    """Whether the lead was answered within the hour. An unknown response time is not fast."""
-    return F.coalesce(F.col("response_hours") <= FAST_HOURS, F.lit(False))
+def hours_text(hours: Hours) -> str:
+    """A limit in hours without trailing zeros, for labels and as an exact SQL literal."""
+    exact = Decimal(str(hours))
+    if not exact.is_finite() or exact < 0:
+        raise ValueError(f"{hours} is not a number of hours")
+    return f"{exact.normalize():f}"
+
+
+def is_fast(fast_hours: Hours = FAST_HOURS) -> Column:
+    """Whether the lead was answered within `fast_hours`. An unknown response time is not fast."""
+    return F.expr(f"coalesce(response_hours <= {hours_text(fast_hours)}, false)")
+
+
+def segment_speeds(fast_hours: Hours = FAST_HOURS) -> tuple[str, str]:
+    """The labels of a fast and a slow response in segment reports."""
+    return f"Fast (≤{hours_text(fast_hours)}hr)", f"Slow (>{hours_text(fast_hours)}hr)"
 
 
-def response_speed(fast: Column, labels: tuple[str, str] = SEGMENT_SPEEDS) -> Column:
+def comparison_speeds(fast_hours: Hours = FAST_HOURS) -> tuple[str, str]:
+    """The labels of a fast and a slow response in the two-way comparison."""
+    limit = f"{hours_text(fast_hours)} {'Hour' if fast_hours == 1 else 'Hours'}"
+    return f"Within {limit}", f"After {limit}"
+
+
+def response_speed(fast: Column, labels: tuple[str, str]) -> Column:
     """The first label where `fast` holds, otherwise the second."""
     return F.when(fast, labels[0]).otherwise(labels[1]).alias("response_speed")
 
 
-def response_band(hours: Column, edges: Sequence[int | Decimal] = RESPONSE_EDGES) -> Column:
+def response_band(hours: Column, edges: Sequence[Hours] = RESPONSE_EDGES) -> Column:
     """The number, from 1, of the band that `hours` falls in. An edge belongs to the band below it."""
     band = F.when(hours > edges[-1], len(edges) + 1)
     for number, edge in enumerate(edges, start=1):
@@ -34,9 +56,17 @@ def response_band(hours: Column, edges: Sequence[int | Decimal] = RESPONSE_EDGES
     return band
 
 
-def response_bucket(hours: Column) -> Column:
+def bucket_labels(edges: Sequence[Hours] = RESPONSE_EDGES) -> list[str]:
+    """The labels of the buckets that these upper limits make, from `0–1 hr` to `24+ hrs`."""
+    if not edges or any(lower >= upper for lower, upper in pairwise(edges)):
+        raise ValueError("edges must be one or more rising numbers of hours")
+    bounded = (f"{hours_text(a)}–{hours_text(b)} {'hr' if b == 1 else 'hrs'}" for a, b in pairwise([0, *edges]))
+    return [*bounded, f"{hours_text(edges[-1])}+ hrs"]
+
+
+def response_bucket(hours: Column, edges: Sequence[Hours] = RESPONSE_EDGES) -> Column:
     """The bucket label of a response time; null for an unknown one."""
-    return F.get(F.lit(list(RESPONSE_BUCKETS)), response_band(hours) - 1)
+    return F.get(F.lit(bucket_labels(edges)), response_band(hours, edges) - 1)
 
 
 def standard_spelling(text: Column, usual: Sequence[str] = ()) -> Column:

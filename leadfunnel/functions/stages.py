@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,6 +24,11 @@ def stage_name(order: Column) -> Column:
     return F.get(F.lit(_BY_ORDER), order)
 
 
+def stage_column(stage: str) -> str:
+    """The name of a stage's column in a report with one column per stage."""
+    return re.sub(r"\W+", "_", stage.lower()).strip("_")
+
+
 def _position(name: Column, names: list[str]) -> Column:
     positions = ", ".join(f"'{known}', {position}Y" for position, known in enumerate(names))
     return F.try_element_at(F.expr(f"map({positions})"), name)

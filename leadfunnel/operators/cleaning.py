@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadfunnel.functions.arithmetic import ratio
 from leadfunnel.functions.constraints import rejection_reason, rules_of
 from leadfunnel.functions.dates import month_label, month_number
-from leadfunnel.functions.labels import response_bucket, standard_spelling
+from leadfunnel.functions.labels import Hours, response_bucket, standard_spelling
 from leadfunnel.operators.joins import Lookup
 from leadfunnel.operators.ranking import cumulative_counts, twice_the_median
-from leadfunnel.schema import HOURS, LEADS, SOURCES, STAGES
+from leadfunnel.schema import HOURS, LEADS, RESPONSE_EDGES, SOURCES, STAGES
 from leadfunnel.sources.scratch import checkpointed
 
 
@@ -26,19 +28,19 @@ def nullify_invalid_deal_values(raw: DataFrame) -> DataFrame:
     return raw.withColumn("deal_value", F.expr("if(deal_value > 0, deal_value, NULL)"))
 
 
-def median_response_hours(leads: DataFrame) -> DataFrame:
-    """The exact `median_hours` of each named source that has any response time, to one place."""
+def median_response_hours(leads: DataFrame, by: str = "lead_source") -> DataFrame:
+    """The exact `median_hours` of each non-null value of `by` that has any response time, to one place."""
     return (
-        cumulative_counts(leads, "lead_source", "response_hours")
-        .groupBy("lead_source")
+        cumulative_counts(leads, by, "response_hours")
+        .groupBy(by)
         .agg(F.expr(f"{ratio(twice_the_median('response_hours'), '2', HOURS)} AS median_hours"))
         .dropna()
     )
 
 
-def impute_response_hours(raw: DataFrame, medians: Lookup | None = None) -> DataFrame:
-    """Fill missing response times with the source's median, by default the one in `raw` itself."""
-    medians = medians or Lookup(checkpointed(median_response_hours(raw)), "lead_source")
+def impute_response_hours(raw: DataFrame, medians: Lookup | None = None, by: str = "lead_source") -> DataFrame:
+    """Fill missing response times from `medians`, by default those in `raw` itself per value of the column `by`."""
+    medians = medians or Lookup(checkpointed(median_response_hours(raw, by)), by)
     return (
         medians.join(raw)
         .withColumn("response_hours", F.coalesce("response_hours", "median_hours"))
@@ -52,9 +54,9 @@ def derive_first_contact(raw: DataFrame) -> DataFrame:
     return raw.withColumn("first_contact_time", F.coalesce("first_contact_time", derived))
 
 
-def add_response_bucket(raw: DataFrame) -> DataFrame:
-    """Add the bucket of each response time."""
-    return raw.withColumn("response_bucket", response_bucket(F.col("response_hours")))
+def add_response_bucket(raw: DataFrame, edges: Sequence[Hours] = RESPONSE_EDGES) -> DataFrame:
+    """Add the bucket of each response time. `edges` are the inclusive upper limits of all buckets but the last."""
+    return raw.withColumn("response_bucket", response_bucket(F.col("response_hours"), edges))
 
 
 def add_month_columns(raw: DataFrame) -> DataFrame:

@@ -13,11 +13,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadfunnel.functions.arithmetic import percent, ratio
-from leadfunnel.functions.labels import is_fast, response_speed
+from leadfunnel.functions.labels import Hours, is_fast, response_speed, segment_speeds
+from leadfunnel.functions.stages import stage_column
 from leadfunnel.operators.joins import join_by_lead
 from leadfunnel.operators.ranking import cumulative_counts, twice_the_median, value_at
 from leadfunnel.operators.totals import totals
-from leadfunnel.schema import CLOSED_STAGE, FIRST_STAGE, STAGE_COLUMNS, STAGES
+from leadfunnel.schema import CLOSED_STAGE, FAST_HOURS, FIRST_STAGE, STAGE_COLUMNS, STAGES
 from leadfunnel.session import sql_over
 
 _COLUMN_OF = dict(zip(STAGES, STAGE_COLUMNS))
@@ -53,13 +54,13 @@ REACH_QUERY = f"""
 """
 
 
-def final_stage_distribution(leads: DataFrame) -> DataFrame:
-    """How many leads ended at each stage, in funnel order with unknown stages first."""
+def final_stage_distribution(leads: DataFrame, stages: Sequence[str] = STAGES) -> DataFrame:
+    """How many leads ended at each stage, in the order of `stages` with any others first."""
     return (
         totals(leads, "sales_stage")
         .selectExpr("sales_stage AS final_stage", "n_leads AS lead_count", "sum(n_leads) OVER () AS all_leads")
         .selectExpr("final_stage", "lead_count", f"{percent('lead_count', 'all_leads')} AS pct_of_total")
-        .orderBy(F.array_position(F.lit(list(STAGES)), F.col("final_stage")), "final_stage")
+        .orderBy(F.array_position(F.lit(list(stages)), F.col("final_stage")), "final_stage")
     )
 
 
@@ -101,28 +102,31 @@ def funnel_dropoff(history: DataFrame) -> DataFrame:
     return dropoff_report(count_reach(history))
 
 
-def first_entries(history: DataFrame) -> DataFrame:
+def first_entries(history: DataFrame, stages: Sequence[str] = STAGES) -> DataFrame:
     """One row per lead in the history, with a column per stage holding the day it first entered, if ever."""
     return history.groupBy("lead_id").agg(
-        *(F.expr(f"min(if(stage = '{stage}', entry_date, NULL)) AS {name}") for stage, name in _COLUMN_OF.items())
+        *(F.min(F.when(F.col("stage") == stage, F.col("entry_date"))).alias(stage_column(stage)) for stage in stages)
     )
 
 
-def funnel_by_source(leads: DataFrame, history: DataFrame) -> DataFrame:
-    """Each source's funnel with one column per stage, most closed deals first. Only leads with history count."""
+def funnel_by_source(leads: DataFrame, history: DataFrame, stages: Sequence[str] = STAGES) -> DataFrame:
+    """Each source's funnel with one column per stage, by most leads in the last. Only leads with history count."""
+    columns = list(map(stage_column, stages))
+    if not columns or len({*columns} - {"", "lead_id", "lead_source", "total_leads"}) < len(columns):
+        raise ValueError(f"each stage needs a column of its own, but their names would be {columns}")
     return (
-        join_by_lead(leads, first_entries(history))
+        join_by_lead(leads.select("lead_id", "lead_source"), first_entries(history, stages))
         .groupBy("lead_source")
-        .agg(*(F.count(name).alias(name) for name in STAGE_COLUMNS), F.count("*").alias("total_leads"))
-        .orderBy(F.desc(_COLUMN_OF[CLOSED_STAGE]), "lead_source")
+        .agg(*(F.count(name).alias(name) for name in columns), F.count("*").alias("total_leads"))
+        .orderBy(F.desc(columns[-1]), "lead_source")
     )
 
 
-def dropoff_by_segment(leads: DataFrame, history: DataFrame) -> DataFrame:
+def dropoff_by_segment(leads: DataFrame, history: DataFrame, fast_hours: Hours = FAST_HOURS) -> DataFrame:
     """The five-stage drop-off of every combination of source and response speed."""
     reach = (
         join_by_lead(leads, first_entries(history), "left")
-        .groupBy("lead_source", response_speed(is_fast()))
+        .groupBy("lead_source", response_speed(is_fast(fast_hours), segment_speeds(fast_hours)))
         .agg(_per_stage(lambda entered: f"count({entered}) AS leads_reached"))
         .selectExpr("lead_source", "response_speed", "inline(stages)")
     )

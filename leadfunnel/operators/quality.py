@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from leadfunnel.functions.constraints import rules_of
 from leadfunnel.functions.dates import month_label, month_number
-from leadfunnel.functions.labels import is_won, response_bucket
+from leadfunnel.functions.labels import Hours, hours_text, is_won, response_bucket
 from leadfunnel.functions.stages import stage_name
 from leadfunnel.operators.funnel import count_reach, in_funnel_order, with_previous_stage
 from leadfunnel.operators.joins import Lookup, join_by_lead
@@ -67,10 +67,15 @@ def deal_value_coverage(leads: DataFrame) -> DataFrame:
     )
 
 
-def response_outliers(leads: DataFrame) -> DataFrame:
-    """The leads whose first response took more than 30 days."""
-    return leads.where(F.col("response_hours") > OUTLIER_HOURS).selectExpr(
-        "lead_id", "lead_source", "response_hours AS over_30_days_response"
+def response_outliers(leads: DataFrame, max_hours: Hours = OUTLIER_HOURS) -> DataFrame:
+    """The leads whose first response took more than `max_hours`.
+
+    Their hours are in a column named after the limit, as in `over_30_days_response` and `over_36_hours_response`.
+    """
+    days, rest = divmod(max_hours, 24)
+    limit = f"{hours_text(max_hours).replace('.', '_')}_hours" if rest else f"{hours_text(days)}_days"
+    return leads.where(f"response_hours > {hours_text(max_hours)}").selectExpr(
+        "lead_id", "lead_source", f"response_hours AS over_{limit}_response"
     )
 
 

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadfunnel.functions.arithmetic import percent, product_of_ratios, ratio, wide
-from leadfunnel.functions.labels import response_speed
+from leadfunnel.functions.labels import Hours, comparison_speeds, hours_text, response_speed
 from leadfunnel.operators.totals import CONVERSION_RATE, MEAN_HOURS, totals
-from leadfunnel.schema import COMPARISON_SPEEDS, MONEY_TOTAL
+from leadfunnel.schema import FAST_HOURS, MONEY_TOTAL
 
 
 def conversion_by_bucket(leads: DataFrame) -> DataFrame:
@@ -26,10 +26,10 @@ def conversion_by_bucket(leads: DataFrame) -> DataFrame:
     )
 
 
-def fast_vs_slow(leads: DataFrame) -> DataFrame:
-    """Conversion of the leads answered within the hour next to that of all others, lower rate first."""
+def fast_vs_slow(leads: DataFrame, fast_hours: Hours = FAST_HOURS) -> DataFrame:
+    """Conversion of the leads answered within `fast_hours` next to that of all others, lower rate first."""
     return (
-        totals(leads, response_speed(F.col("is_fast"), COMPARISON_SPEEDS))
+        totals(leads, response_speed(F.col("is_fast"), comparison_speeds(fast_hours)), fast_hours=fast_hours)
         .selectExpr(
             "response_speed",
             "n_leads AS total_leads",
@@ -50,30 +50,34 @@ def response_by_outcome(leads: DataFrame) -> DataFrame:
     )
 
 
-def response_by_source(leads: DataFrame) -> DataFrame:
-    """Follow-up speed per source, fastest first. A source without any response time has only nulls."""
+def response_by_source(leads: DataFrame, fast_hours: Hours = FAST_HOURS) -> DataFrame:
+    """Follow-up speed per source, fastest first. A source without any response time has only nulls.
+
+    The last two columns are named after `fast_hours`, as in `pct_within_1hr` and `pct_within_0_5hr`.
+    """
+    within = f"within_{hours_text(fast_hours).replace('.', '_')}hr"
     return (
-        totals(leads, "lead_source")
+        totals(leads, "lead_source", fast_hours=fast_hours)
         .selectExpr(
             "lead_source",
             f"{MEAN_HOURS} AS avg_response_hours",
             "hours_min AS fastest_response",
             "hours_max AS slowest_response",
-            "n_fast AS responded_within_1hr",
-            f"{percent('n_fast', 'n_leads')} AS pct_within_1hr",
+            f"n_fast AS responded_{within}",
+            f"{percent('n_fast', 'n_leads')} AS pct_{within}",
         )
         .orderBy("avg_response_hours", "lead_source")
     )
 
 
-def sla_uplift_estimate(leads: DataFrame) -> DataFrame:
+def sla_uplift_estimate(leads: DataFrame, fast_hours: Hours = FAST_HOURS) -> DataFrame:
     """The conversions and revenue that each source would gain if its slow leads converted like its fast ones.
 
-    This sizes a one-hour response target. It takes the whole gap between the rates as caused by speed, so it
+    This sizes a response target of `fast_hours`. It takes the whole gap between the rates as caused by speed, so it
     is an upper estimate. The gain is null for a source without fast leads.
     """
     by_speed = (
-        totals(leads, "lead_source", "is_fast")
+        totals(leads, "lead_source", "is_fast", fast_hours=fast_hours)
         .groupBy("lead_source")
         .agg(
             F.expr("sum(if(is_fast, n_leads, 0)) AS fast_leads"),

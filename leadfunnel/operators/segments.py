@@ -10,20 +10,20 @@ from pyspark.sql import functions as F
 
 from leadfunnel.functions.arithmetic import ratio
 from leadfunnel.functions.dates import QUARTER
-from leadfunnel.functions.labels import response_speed
+from leadfunnel.functions.labels import Hours, response_speed, segment_speeds
 from leadfunnel.operators.ranking import number_rows, running_total
 from leadfunnel.operators.totals import CONVERSION_RATE, MEAN_HOURS, MEAN_WON_DEAL, REVENUE_OR_ZERO, totals
-from leadfunnel.schema import LOST, MONEY, MONEY_TOTAL
+from leadfunnel.schema import FAST_HOURS, LOST, MONEY, MONEY_TOTAL
 from leadfunnel.sources.scratch import checkpointed, work_folder
 
 # Twelve-digit values fall into at most two million blocks of this many values each.
 _VALUES_PER_BLOCK = 1_000_000
 
 
-def source_speed_segments(leads: DataFrame) -> DataFrame:
+def source_speed_segments(leads: DataFrame, fast_hours: Hours = FAST_HOURS) -> DataFrame:
     """Conversion and won deal size per source and response speed, best rate first."""
     return (
-        totals(leads, "lead_source", response_speed(F.col("is_fast")))
+        totals(leads, "lead_source", response_speed(F.col("is_fast"), segment_speeds(fast_hours)), fast_hours=fast_hours)
         .selectExpr(
             "lead_source",
             "response_speed",
@@ -36,10 +36,10 @@ def source_speed_segments(leads: DataFrame) -> DataFrame:
     )
 
 
-def fast_unconverted(leads: DataFrame) -> DataFrame:
-    """Where leads were lost despite an answer within the hour, which points to poor qualification."""
+def fast_unconverted(leads: DataFrame, fast_hours: Hours = FAST_HOURS) -> DataFrame:
+    """Where leads were lost despite an answer within `fast_hours`, which points to poor qualification."""
     return (
-        totals(leads, "lead_source", "sales_stage", "converted", "is_fast")
+        totals(leads, "lead_source", "sales_stage", "converted", "is_fast", fast_hours=fast_hours)
         .where(f"converted = '{LOST}' AND is_fast")
         .selectExpr(
             "lead_source",

@@ -10,11 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadfunnel.functions.arithmetic import money_sum, percent, ratio
-from leadfunnel.functions.labels import is_fast
+from leadfunnel.functions.labels import Hours, hours_text, is_fast
 from leadfunnel.schema import FAST_HOURS, HOURS, MONEY, MONEY_TOTAL, WON
 
 _IS_WON = f"converted = '{WON}'"
 _WON_VALUE = f"if({_IS_WON}, deal_value, NULL)"
+_COUNT_FAST = "sum(int(response_hours <= {}))"
 _ADD = "sum({})"
 _ADD_MONEY = f"CAST(sum({{}}) AS {MONEY_TOTAL.simpleString()})"
 
@@ -27,7 +28,7 @@ _TOTALS = {
     "n_won_valued": (f"count({_WON_VALUE})", _ADD),
     "won_value_sum": (money_sum(_WON_VALUE), _ADD_MONEY),
     "n_timed": ("count(response_hours)", _ADD),
-    "n_fast": (f"sum(int(response_hours <= {FAST_HOURS}))", _ADD),
+    "n_fast": (_COUNT_FAST.format(FAST_HOURS), _ADD),
     "hours_sum": ("sum(response_hours)", _ADD),
     "hours_min": ("min(response_hours)", "min({})"),
     "hours_max": ("max(response_hours)", "max({})"),
@@ -41,16 +42,20 @@ MEAN_WON_DEAL = ratio("won_value_sum", "n_won_valued", MONEY)
 REVENUE_OR_ZERO = "coalesce(value_sum, 0)"
 
 
-def totals(leads: DataFrame, *keys: str | Column) -> DataFrame:
+def totals(leads: DataFrame, *keys: str | Column, fast_hours: Hours = FAST_HOURS) -> DataFrame:
     """All totals per group of leads, or per group of finer totals. Keys may use the column `is_fast`.
 
-    Catalyst drops the totals that a report doesn't use, along with the columns behind them.
+    Catalyst drops the totals that a report doesn't use, along with the columns behind them. A summary is already
+    split at the default `fast_hours`, so any other limit needs the leads themselves.
     """
     if "n_leads" in leads.columns:
+        if fast_hours != FAST_HOURS:
+            raise ValueError(f"a summary can't be split at {fast_hours} hours; pass the lead table")
         aggregates = {name: combine.format(name) for name, (_, combine) in _TOTALS.items()}
     else:
         aggregates = {name: from_leads for name, (from_leads, _) in _TOTALS.items()}
-        leads = leads.withColumn("is_fast", is_fast())
+        aggregates["n_fast"] = _COUNT_FAST.format(hours_text(fast_hours))
+        leads = leads.withColumn("is_fast", is_fast(fast_hours))
     return leads.groupBy(*keys).agg(*(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))
 
 

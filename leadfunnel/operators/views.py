@@ -11,9 +11,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from leadfunnel.functions.dates import QUARTER
+from leadfunnel.functions.labels import segment_speeds
 from leadfunnel.operators.funnel import DROP_OFF_RATE, LEADS_DROPPED, REACH_QUERY
 from leadfunnel.operators.totals import CONVERSION_RATE, MEAN_HOURS, MEAN_WON_DEAL, REVENUE_OR_ZERO, totals_query
-from leadfunnel.schema import CLOSED_STAGE, FAST_HOURS, FIRST_STAGE, RESPONSE_BUCKETS, SEGMENT_SPEEDS, WON
+from leadfunnel.schema import CLOSED_STAGE, FAST_HOURS, FIRST_STAGE, RESPONSE_BUCKETS, WON
 from leadfunnel.session import sql_over
 
 # Identical rows of the full view are made in batches of this many, and a busy lead's batches by this many tasks.
@@ -124,7 +125,7 @@ FULL_DATA = View(
     SELECT lead_id, lead_source, date_created, first_contact_time, response_hours, response_bucket,
            sales_stage, converted, int(converted <=> '{WON}') AS converted_flag, deal_value, month, month_num,
            {QUARTER} AS quarter,
-           if(response_hours <= {FAST_HOURS}, '{SEGMENT_SPEEDS[0]}', '{SEGMENT_SPEEDS[1]}') AS response_speed,
+           if(response_hours <= {FAST_HOURS}, '{segment_speeds()[0]}', '{segment_speeds()[1]}') AS response_speed,
            funnel_start_date, close_date, datediff(close_date, funnel_start_date) AS days_to_close
     FROM batches
     LATERAL VIEW explode(array_repeat(0, int(least(nvl(copies, 1) - batch * {_BATCH}, {_BATCH})))) copy

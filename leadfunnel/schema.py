@@ -18,11 +18,7 @@ LEAD_GENERATED = "Lead Generated"
 RESPONSE_BUCKETS = ("0–1 hr", "1–4 hrs", "4–24 hrs", "24+ hrs")
 RESPONSE_EDGES = (1, 4, 24)
 
-# Labels of a fast and a slow response, in segment reports and in the two-way comparison.
-SEGMENT_SPEEDS = ("Fast (≤1hr)", "Slow (>1hr)")
-COMPARISON_SPEEDS = ("Within 1 Hour", "After 1 Hour")
-
-# A response is fast up to FAST_HOURS and implausibly slow beyond OUTLIER_HOURS (30 days).
+# By default, a response is fast up to FAST_HOURS and implausibly slow beyond OUTLIER_HOURS (30 days).
 FAST_HOURS = 1
 OUTLIER_HOURS = 720
 

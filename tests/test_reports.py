@@ -7,8 +7,10 @@ from decimal import Decimal as D
 
 import pytest
 
-from leadfunnel.operators import channels, funnel, quality, response, segments, trends, views
+from leadfunnel.functions.labels import bucket_labels
+from leadfunnel.operators import channels, cleaning, funnel, quality, response, segments, trends, views
 from leadfunnel.operators.history import build_stage_history
+from leadfunnel.operators.totals import summarize
 from leadfunnel.schema import EVENTS, HISTORY, LEADS, RESPONSE_BUCKETS, STAGES
 from tests.comparison import tuples
 from tests.rows import entries, frame, lead
@@ -169,3 +171,49 @@ def test_rate_breakdown_tells_a_change_of_mix_from_a_change_of_performance(spark
     breakdown = trends.monthly_rate_breakdown(frame(spark, LEADS, rows))
     assert column(breakdown, "mix_effect_pts") == pytest.approx([25, -25, 0, 0])
     assert column(breakdown, "performance_effect_pts") == pytest.approx([0, 0, 25, -25])
+
+
+def test_another_limit_for_a_fast_response_changes_figures_and_labels(leads, history):
+    assert tuples(response.fast_vs_slow(leads, 4)) == [("After 4 Hours", 5, 1, 20), ("Within 4 Hours", 4, 3, 75)]
+    referrals = response.response_by_source(leads, 0.5).where("lead_source = 'Referral'").first()
+    assert (referrals.lead_source, referrals.responded_within_0_5hr, referrals.pct_within_0_5hr) == ("Referral", 1, 50)
+    forms = segments.source_speed_segments(leads, 1.1).where("lead_source = 'Website Form'")
+    assert [row[1:3] for row in tuples(forms)] == [("Fast (≤1.1hr)", 1), ("Slow (>1.1hr)", 1)]
+    assert column(segments.fast_unconverted(leads, 720), "lead_source") == ["Email Marketing", "Paid Ads", "Referral"]
+    assert ("Email Marketing", 1, 1, 1, 2001) in tuples(response.sla_uplift_estimate(leads, 24))
+    closes = funnel.dropoff_by_segment(leads, history, D("24.0")).where("stage_order = 5 AND leads_reached > 0")
+    assert column(closes, "response_speed") == ["Fast (≤24hr)"] * 3
+
+
+def test_the_column_of_outliers_is_named_after_their_limit(leads):
+    assert sorted(column(quality.response_outliers(leads, 48), "over_2_days_response")) == [720, D("720.1")]
+    assert sorted(column(quality.response_outliers(leads, 24.1), "over_24_1_hours_response")) == [720, D("720.1")]
+
+
+def test_buckets_are_labelled_after_their_edges(leads):
+    assert bucket_labels() == list(RESPONSE_BUCKETS)
+    buckets = column(cleaning.add_response_bucket(leads, (0.5, 24)).orderBy("lead_id"), "response_bucket")
+    assert buckets == ["0–0.5 hrs", *["0.5–24 hrs"] * 4, *["24+ hrs"] * 3, None]
+
+
+def test_missing_hours_may_be_filled_per_value_of_any_column(leads):
+    filled = cleaning.impute_response_hours(leads, by="sales_stage").where("lead_id = 'L9'")
+    assert column(filled, "response_hours") == [D("720.1")]
+
+
+def test_a_funnel_may_have_other_stages(leads, history):
+    assert column(funnel.final_stage_distribution(leads, STAGES[::-1]), "final_stage") == list(STAGES[::-1])
+    renamed = history.replace({STAGES[2]: "Buyer's demo (live)", STAGES[4]: "Converted"}, subset="stage")
+    best = funnel.funnel_by_source(leads, renamed, ["Buyer's demo (live)", "Converted"]).first()
+    assert best.asDict() == {"lead_source": "Website Form", "buyer_s_demo_live": 2, "converted": 2, "total_leads": 2}
+
+
+def test_limits_and_stages_that_would_mislabel_a_report_are_refused(leads, history):
+    with pytest.raises(ValueError, match="pass the lead table"):
+        response.fast_vs_slow(summarize(leads), 4)
+    with pytest.raises(ValueError, match="not a number of hours"):
+        response.fast_vs_slow(leads, -1)
+    with pytest.raises(ValueError, match="rising"):
+        cleaning.add_response_bucket(leads, (4, 1))
+    with pytest.raises(ValueError, match="column of its own"):
+        funnel.funnel_by_source(leads, history, ["Demo", "demo"])
