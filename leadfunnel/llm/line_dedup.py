@@ -15,22 +15,25 @@ from leadfunnel.operators.joins import salted_join
 from leadfunnel.sources.folders import Folder
 from leadfunnel.sources.scratch import interim_folder, work_folder
 
-# Shorter runs, such as a lone "Yes." or a closing brace, repeat by chance and belong where they are.
+# A shorter run that only a few documents share repeats by chance and belongs where it is.
 MIN_RUN_CHARS = 40
+# A line that this many documents share is boilerplate, however short it is.
+MIN_DOCUMENTS = 5
 
 
-def repeated_runs(docs: DataFrame, min_chars: int = MIN_RUN_CHARS) -> DataFrame:
+def repeated_runs(docs: DataFrame, min_chars: int = MIN_RUN_CHARS, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """The later copies of maximal repeated runs: `doc_id`, `text_hash`, `first_line` from 0, and `n_lines`.
 
-    A run counts if its lines hold `min_chars` characters or more and the same lines start at an earlier place,
-    in the same document or in one with a smaller id. Runs of one document may overlap.
+    A run is a later copy if the same lines start at an earlier place, in the same document or in one with a smaller
+    id. It counts if its lines hold `min_chars` characters or more, or if one of them isn't blank and stands in
+    `min_documents` documents or more. Runs of one document may overlap.
 
     Null ids come last, and texts under one id are ordered by their hash. Rows equal in id and text are one
     document, so they aren't copies of each other. A null text has no lines.
     """
     result = interim_folder(docs.sparkSession, "line-runs")
     with work_folder(docs.sparkSession) as work:
-        lines = _repeated_lines(docs, work)
+        lines = _repeated_lines(docs, min_chars, min_documents, work)
         repeats = longest_earlier_repeats(suffix_array(lines, work), lines.count(), work)
         maximal = repeats.groupBy(F.expr("position + length - 1 AS last")).agg(F.min("position").alias("position"))
         runs = (
@@ -42,23 +45,25 @@ def repeated_runs(docs: DataFrame, min_chars: int = MIN_RUN_CHARS) -> DataFrame:
         return result.write("runs", runs)
 
 
-def deduplicate_lines(docs: DataFrame, min_chars: int = MIN_RUN_CHARS) -> DataFrame:
+def deduplicate_lines(docs: DataFrame, min_chars: int = MIN_RUN_CHARS, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """One row per input row: `doc_id`, the `text` without its `repeated_runs`, and `n_lines_removed`.
 
     A text that loses all its lines becomes empty, and a null text stays null.
     """
-    rewritten, removed = _rewrite(docs.select("doc_id", "text"), min_chars)
+    rewritten, removed = _rewrite(docs.select("doc_id", "text"), min_chars, min_documents)
     return rewritten.selectExpr("doc_id", "text", f"bigint(nvl(array_size({removed}.lines), 0)) AS n_lines_removed")
 
 
-def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_RUN_CHARS) -> DataFrame:
+def remove_repeated_lines(
+    docs: DataFrame, min_chars: int = MIN_RUN_CHARS, min_documents: int = MIN_DOCUMENTS
+) -> DataFrame:
     """The rows with all their columns and the texts of `deduplicate_lines`, less those that it leaves blank."""
-    rewritten, removed = _rewrite(docs, min_chars)
+    rewritten, removed = _rewrite(docs, min_chars, min_documents)
     return rewritten.where(F.isnull(removed) | F.col("text").rlike(r"\S")).drop(removed)
 
 
-def _rewrite(docs: DataFrame, min_chars: int) -> tuple[DataFrame, str]:
-    numbers = repeated_runs(docs, min_chars).selectExpr(
+def _rewrite(docs: DataFrame, min_chars: int, min_documents: int) -> tuple[DataFrame, str]:
+    numbers = repeated_runs(docs, min_chars, min_documents).selectExpr(
         *DOCUMENT, "explode(sequence(first_line, first_line + n_lines - 1)) AS line"
     )
     per_document = numbers.groupBy(DOCUMENT).agg(F.collect_set("line").alias("lines"))
@@ -74,25 +79,34 @@ def _rewrite(docs: DataFrame, min_chars: int) -> tuple[DataFrame, str]:
     return marked.withColumn("text", F.expr(f"if({removed} IS NULL, text, {shortened})")), removed
 
 
-def _repeated_lines(docs: DataFrame, work: Folder) -> DataFrame:
+def _repeated_lines(docs: DataFrame, min_chars: int, min_documents: int, work: Folder) -> DataFrame:
     """The lines that occur more than once, as the sequences of a suffix array, positioned in corpus order.
 
     No repeated run can hold a line that occurs only once. So those lines, which are most, just end a sequence.
+    A short line of boilerplate gets `min_chars` as its `chars`, so that every run with it is long enough.
     """
     lines = work.write(
         "lines",
         keyed(docs)
         .selectExpr(*DOCUMENT, "posexplode(split(text, '\\n')) AS (line, content)")
-        .selectExpr(*DOCUMENT, "line", "length(content) AS chars", "unhex(md5(content)) AS digest"),
+        .withColumn("is_blank", ~F.col("content").rlike(r"\S"))
+        .selectExpr(*DOCUMENT, "line", "is_blank", "length(content) AS chars", "unhex(md5(content)) AS digest"),
     )
-    repeated = lines.groupBy("digest").count().where("count > 1")
-    line_ids = work.write("line_ids", repeated.select("digest", F.monotonically_increasing_id().alias("symbol")))
+    boilerplate = (
+        lines.where(~F.col("is_blank") & (F.col("chars") < min_chars))
+        .groupBy("digest")
+        .agg((F.count_distinct(F.struct(*DOCUMENT)) >= min_documents).alias("is_boilerplate"))
+        .where("is_boilerplate")
+    )
+    repeated = lines.groupBy("digest").count().where("count > 1").join(boilerplate.hint("merge"), "digest", "left")
+    line_ids = work.write("line_ids", repeated.drop("count").withColumn("symbol", F.monotonically_increasing_id()))
 
     corpus_order = [F.col("doc_id").asc_nulls_last(), "text_hash"]
     document, sequence = "PARTITION BY doc_id, text_hash", "PARTITION BY doc_id, text_hash, sequence"
     positioned = (
         salted_join(lines, line_ids, ["digest"], F.xxhash64(*DOCUMENT, "line"))
-        .drop("digest")
+        .withColumn("chars", F.when(F.col("is_boilerplate"), min_chars).otherwise(F.col("chars")))
+        .drop("digest", "is_boilerplate")
         .repartitionByRange(*corpus_order)
         .distinct()
         .selectExpr("*", f"line - row_number() OVER ({document} ORDER BY line) AS sequence")

@@ -52,35 +52,47 @@ def test_suffix_array_and_common_prefixes_equal_a_plain_sort(spark, output, tiny
         assert length == len(suffix) or not any(other.startswith(suffix[: length + 1]) for other in earlier)
 
 
-def without_later_copies(texts: list[list[str]], min_chars: int) -> list[list[str]]:
-    """By brute force: remember every run of lines, and delete each long one that was seen before."""
+def without_later_copies(texts: list[list[str]], min_chars: int, min_documents: int) -> list[list[str]]:
+    """By brute force: remember every run of lines, and delete each one seen before that is long or has boilerplate."""
+    holders = Counter(line for lines in texts for line in set(lines) if line.strip())
     seen, results = set(), []
     for lines in texts:
         deleted = set()
         for start in range(len(lines)):
             for stop in range(start + 1, len(lines) + 1):
                 run = "\n".join(lines[start:stop])
-                if run in seen and len(run) - run.count("\n") >= min_chars:
+                has_boilerplate = any(holders[line] >= min_documents for line in lines[start:stop])
+                if run in seen and (len(run) - run.count("\n") >= min_chars or has_boilerplate):
                     deleted.update(range(start, stop))
                 seen.add(run)
         results.append([line for at, line in enumerate(lines) if at not in deleted])
     return results
 
 
-def test_deletions_equal_brute_force(spark, tiny_blocks):
+@pytest.mark.parametrize("min_documents", [30, 1000])
+def test_deletions_equal_brute_force(spark, tiny_blocks, min_documents):
     pick = random.Random(2)
     stock = ["", "ab", "é line", "a longer line of thirty chars.", "x\r"]
     texts = [
         [stock[symbol] if pick.random() > 0.02 else str(pick.random()) for symbol in sequence]
         for sequence in repetitive_sequences(pick)
     ]
-    result = deduplicate_lines(documents(spark, enumerate(map("\n".join, texts))), min_chars=30)
+    docs = documents(spark, enumerate(map("\n".join, texts)))
+    result = deduplicate_lines(docs, min_chars=30, min_documents=min_documents)
     assert sorted(tuples(result)) == [
         (doc_id, "\n".join(kept), len(texts[doc_id]) - len(kept))
-        for doc_id, kept in enumerate(without_later_copies(texts, 30))
+        for doc_id, kept in enumerate(without_later_copies(texts, 30, min_documents))
     ]
 
 
+def test_a_short_footer_in_many_documents_stays_once_but_rare_and_blank_lines_all_stay(spark):
+    footed = [(n, f"top {n}\n\nown {n}\n \nend {n}\nAll rights reserved.") for n in (1, 2, 3, 4, None)]
+    rare = [(n, f"Yes.\nown {n}\nYes.") for n in (11, 12, 13, 14, 14)]
+    shortened = [(n, text.removesuffix("\nAll rights reserved."), 1) for n, text in footed[1:]]
+    untouched = [(n, text, 0) for n, text in [footed[0], *rare]]
+    assert bag(deduplicate_lines(documents(spark, footed + rare))) == Counter(shortened + untouched)
+
+
 def test_runs_are_maximal_and_the_first_copy_stays(spark):
     run = "a\n" + "b" * 38 + "\nc"
     rows = [(None, run), (7, f"x\n{run}\ny\n{run}"), (3, f"{run}\nz"), (5, "a\n" + "b" * 38)]
