@@ -42,6 +42,15 @@ def intact_ngrams(n_words: int, score: int, n: int) -> int:
     return int((matched - (n - 1) * (replaced + inserted + 1))[inserted >= 0].min())
 
 
+def intact_pair_weight(score: int) -> int:
+    """What the word pairs that any alignment with this score leaves intact weigh, at least, however long the item.
+
+    Neighbours weigh `MATCH`, and words with one between them `MATCH - MISMATCH_COST`. That is what the second word
+    adds to the score. A match after any other break adds no more than the break took away.
+    """
+    return score - MATCH
+
+
 def longest_span(n_words: np.ndarray, score: np.ndarray) -> np.ndarray:
     """Over how many words of a passage an alignment with this score can stretch."""
     return n_words + (MATCH * n_words - score) // GAP_COST

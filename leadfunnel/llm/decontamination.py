@@ -2,7 +2,8 @@
 
 The word pairs of each item that are rarest in the corpus are its seeds. Passages with several seeds of one item are
 aligned with it word by word. An item keeps enough seeds that every alignment good enough to count contains the
-number asked for, so the result equals that of aligning every document with every item.
+number asked for, so the result equals that of aligning every document with every item. Part of a long item can
+count with every other word replaced, so its seeds also include spaced pairs, which have one word between them.
 
 The benchmark is the query set, and is sent to the tasks in blocks of bounded size. The corpus is scanned once to
 count the word pairs of all items, and then once per block to search. Texts aren't shuffled for this.
@@ -18,20 +19,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadfunnel.llm.alignment import MATCH, align, intact_ngrams, longest_span
+from leadfunnel.llm.alignment import MATCH, MISMATCH_COST, align, intact_ngrams, intact_pair_weight, longest_span
 from leadfunnel.llm.batches import bounds_of, over_batches, owners_of, pieces, ranges, slices_by_size, sums_within
 from leadfunnel.llm.counting import count_over_texts
 from leadfunnel.llm.documents import DOCUMENT, keyed, without_documents
-from leadfunnel.llm.words import Hashes, folded_words, ngram_hashes, word_hashes
+from leadfunnel.llm.words import Hashes, folded_words, word_hashes
 from leadfunnel.operators.ranking import running_total
 from leadfunnel.sources.folders import Folder
 from leadfunnel.sources.scratch import interim_folder, work_folder
 
 # Fewer words in a row also occur by chance.
 MIN_MATCHED_WORDS = 8
+# This many words in a row are a quote, however long the item is.
+QUOTED_WORDS = 20
 
 _SEED_WORDS = 2
 _SEEDS_PER_PASSAGE = 4
+# For neighbouring and for spaced pairs: their weight in `intact_pair_weight`, and an odd factor to hash them apart.
+_PAIR_WEIGHTS = np.array([MATCH, MATCH - MISMATCH_COST])
+_PAIR_FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 _BLOCK_BYTES = 4 * 1024 * 1024
 _HITS_AT_ONCE = 1_000_000
 # Pairs that share a counter look more common than they are, which can cost time but no match.
@@ -47,7 +53,8 @@ def find_leaks(
     Returns `doc_id`, `text_hash`, `item_id`, `similarity`, and the passage as `first_word` and `n_words`. Words are
     compared without case and punctuation. A match scores 2, a replaced word -1 and an inserted or missing one -2.
     `similarity` is the score over that of a verbatim copy, and must reach `min_percent`: at 50, a copy of half
-    the item counts, and so does one with every third word replaced.
+    the item counts, and so does one with every third word replaced. The score of twenty words in a row is enough
+    whatever the similarity, so a long item is also found where it is quoted in part.
 
     The score must also equal that of eight words in a row. A shorter item counts only where it stands whole, and
     only if it has `min_item_words`; lower that for a benchmark of short but distinctive items. Null texts match
@@ -92,11 +99,23 @@ def remove_contaminated(
     return without_documents(docs, find_leaks(docs, benchmark, min_percent, min_item_words))
 
 
+def _word_pairs(words: Hashes) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all neighbouring and spaced pairs in text order, and which of the two kinds each word starts."""
+    hashes = np.zeros((len(words.values), len(_PAIR_WEIGHTS)), np.uint64)
+    is_pair = np.ones(hashes.shape, bool)
+    for kind in range(len(_PAIR_WEIGHTS)):
+        distance = kind + 1
+        hashes[:-distance, kind] = words.values[:-distance] * _PAIR_FACTORS[kind] + words.values[distance:]
+        too_late = words.bounds[1:, None] - np.arange(1, distance + 1)
+        is_pair[too_late[too_late >= 0], kind] = False
+    return hashes[is_pair], is_pair
+
+
 def _pair_frequencies(docs: DataFrame, benchmark: DataFrame) -> np.ndarray:
     """How often the corpus has the word pairs of the benchmark, by their hash modulo `_PAIR_COUNTERS`."""
 
     def counters_of(texts: pa.Array) -> np.ndarray:
-        return (ngram_hashes(word_hashes(folded_words(texts)), _SEED_WORDS).values % _PAIR_COUNTERS).astype(np.intp)
+        return (_word_pairs(word_hashes(folded_words(texts)))[0] % _PAIR_COUNTERS).astype(np.intp)
 
     is_wanted = count_over_texts(benchmark, _PAIR_COUNTERS, lambda texts: (counters_of(texts), 1)) > 0
 
@@ -129,10 +148,13 @@ class _ItemPairs:
         self.words = word_hashes(folded_words(items["text"].combine_chunks()))
         self.n_words = np.diff(self.words.bounds)
         floors = MATCH * np.minimum(self.n_words, MIN_MATCHED_WORDS)
-        self.min_scores = np.maximum(-(-MATCH * self.n_words * min_percent // 100), floors)
-        pairs = ngram_hashes(self.words, _SEED_WORDS)
-        self.numbers, distinct = pd.factorize(pairs.values)
-        self.bounds, self.n_distinct, self._distinct = pairs.bounds, len(distinct), pd.Index(distinct)
+        shares = np.maximum(-(-MATCH * self.n_words * min_percent // 100), floors)
+        self.min_scores, self.is_long = np.minimum(shares, MATCH * QUOTED_WORDS), shares > MATCH * QUOTED_WORDS
+        pairs, is_pair = _word_pairs(self.words)
+        self.numbers, distinct = pd.factorize(pairs)
+        first_words, kinds = np.nonzero(is_pair)
+        self.bounds, self.weights = np.searchsorted(first_words, self.words.bounds), _PAIR_WEIGHTS[kinds]
+        self.n_distinct, self._distinct = len(distinct), pd.Index(distinct)
 
     def frequencies(self, per_counter: np.ndarray) -> np.ndarray:
         """The frequency of each distinct pair, from those of `_pair_frequencies`."""
@@ -140,9 +162,9 @@ class _ItemPairs:
 
     def locate(self, words: Hashes) -> tuple[np.ndarray, np.ndarray]:
         """The occurrences of the items' pairs in some texts: the number of each pair, and that of its first word."""
-        pairs = ngram_hashes(words, _SEED_WORDS)
-        numbers = self._distinct.get_indexer(pairs.values)
-        return numbers[numbers >= 0], ranges(words.bounds[:-1], np.diff(pairs.bounds))[numbers >= 0]
+        pairs, is_pair = _word_pairs(words)
+        numbers = self._distinct.get_indexer(pairs)
+        return numbers[numbers >= 0], np.flatnonzero(is_pair)[numbers >= 0] // len(_PAIR_WEIGHTS)
 
 
 class _SeedIndex:
@@ -151,16 +173,23 @@ class _SeedIndex:
     def __init__(self, items: _ItemPairs, per_counter: np.ndarray, min_item_words: int):
         self._items, frequencies = items, items.frequencies(per_counter)
         self._reach = longest_span(items.n_words, items.min_scores)
-        self._hits_needed = np.zeros(len(items.n_words), np.int64)
+        self._weight_needed = np.zeros(len(items.n_words), np.int64)
         seeds = []
-        for item, pairs in enumerate(np.split(items.numbers, items.bounds[1:-1])):
-            n_seeds = 0
-            if items.n_words[item] >= min_item_words:
-                intact = intact_ngrams(items.n_words[item], items.min_scores[item], _SEED_WORDS)
-                self._hits_needed[item] = min(intact, _SEEDS_PER_PASSAGE)
-                n_seeds = len(pairs) - intact + self._hits_needed[item]
-            seeds.append(pairs[np.argsort(frequencies[pairs], kind="stable")[:n_seeds]])
-        self._seeds, self._seed_bounds = np.concatenate(seeds), bounds_of(np.array(list(map(len, seeds))))
+        for item, (n_words, score) in enumerate(zip(items.n_words, items.min_scores)):
+            pairs = np.arange(*items.bounds[item : item + 2])
+            if n_words < min_item_words:
+                pairs, intact, needed = pairs[:0], 0, 0
+            elif items.is_long[item]:
+                intact, needed = intact_pair_weight(score), _PAIR_WEIGHTS.sum() * _SEEDS_PER_PASSAGE
+            else:
+                pairs = pairs[items.weights[pairs] == MATCH]
+                intact = MATCH * intact_ngrams(n_words, score, _SEED_WORDS)
+                needed = min(intact, MATCH * _SEEDS_PER_PASSAGE)
+            common_first = pairs[np.argsort(frequencies[items.numbers[pairs]], kind="stable")[::-1]]
+            seeds.append(common_first[np.cumsum(items.weights[common_first]) > intact - needed])
+            self._weight_needed[item] = needed
+        chosen, self._seed_bounds = np.concatenate(seeds), bounds_of(np.array(list(map(len, seeds))))
+        self._seeds, self._weights = items.numbers[chosen], items.weights[chosen]
         self._item_of_seed = owners_of(self._seed_bounds)
 
     def search(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -210,7 +239,8 @@ class _SeedIndex:
 
             is_apart = (np.diff(item) != 0) | (np.diff(row) != 0) | (np.diff(position) > self._reach[item[1:]])
             bounds = np.concatenate([[0], np.flatnonzero(is_apart) + 1, [len(seed)]])
-            for stretch in np.flatnonzero(np.diff(bounds) >= self._hits_needed[item[bounds[:-1]]]):
+            needed = self._weight_needed[item[bounds[:-1]]]
+            for stretch in np.flatnonzero(sums_within(self._weights[seed], bounds) >= needed):
                 start, stop = bounds[stretch : stretch + 2]
-                if len(set(seed[start:stop].tolist())) >= self._hits_needed[item[start]]:
+                if self._weights[list(set(seed[start:stop].tolist()))].sum() >= needed[stretch]:
                     yield row[start], item[start], position[start], position[stop - 1]

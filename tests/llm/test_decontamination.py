@@ -52,12 +52,27 @@ def test_seeds_lose_no_alignment(spark, monkeypatch, percent, block_bytes):
         (doc_id, item_id, score / (2 * len(item)))
         for doc_id, text in enumerate(texts)
         for item_id, item in enumerate(map(str.split, items))
-        if (score := plain_score(item, text.split())) >= 16 and 100 * score >= percent * 2 * len(item)
+        if (score := plain_score(item, text.split())) >= 16 and 100 * score >= min(percent * 2 * len(item), 100 * 40)
     ]
     assert 50 < len(expected) < len(texts) - 30
     assert sorted(tuples(leaks.select("doc_id", "item_id", "similarity"))) == expected
 
 
+@pytest.mark.parametrize("n_words", [59, 400])
+def test_part_of_a_long_item_counts_from_the_score_of_twenty_words_in_a_row(spark, n_words):
+    pick, item = random.Random(n_words), [f"w{n}" for n in range(n_words)]
+    quotes = [item[5:24], item[5:25], item[-20:], item[: (n_words - 1) // 2]]
+    quotes += [["x" if at % 2 else word for at, word in enumerate(item[:size])] for size in (75, 77)]
+    quotes += [edited(pick, " ".join(item[10:50]), n_edits).split() for n_edits in range(25)]
+    texts = ["", "w1", *(" ".join(["before", *quote, "after"]) for quote in quotes), " ".join(quotes[5])]
+    leaks = find_leaks(documents(spark, enumerate(texts)), documents(spark, [(1, " ".join(item))], "item_id"))
+    scores = [plain_score(item, text.split()) for text in texts]
+    assert scores[2:5] == [38, 40, 40]
+    assert sorted(tuples(leaks.select("doc_id", "similarity"))) == [
+        (doc_id, score / (2 * n_words)) for doc_id, score in enumerate(scores) if score >= 40
+    ]
+
+
 def test_case_punctuation_and_script_hide_nothing(spark):
     german, chinese = "Die Straße führt, sagt man, über den großen Fluss nach Osten.", "小明有三个苹果，吃了一个，还剩几个？"
     texts = [(1, "So: " + german.upper().replace(" ", "!!\n").replace(",", "")), (2, f"题目{chinese}答案"), (3, "Die")]
