@@ -74,6 +74,12 @@ class Element:
     is_unseen: bool = False
     holds_title: bool = False
     chars: int = 0
+    number: int = 0
+    last_descendant: int | None = None
+
+    def holds(self, other: Element) -> bool:
+        """Whether `other` is this element or lies in it. Elements are numbered as they open, and may never close."""
+        return self.number <= other.number and (self.last_descendant is None or other.number <= self.last_descendant)
 
 
 @dataclass(slots=True)
@@ -131,6 +137,7 @@ class _BlockReader:
         element = _describe(tag, attributes, self._open[-1])
         # An article within an article is a comment on it or a teaser for another.
         element.is_furniture |= tag == "article" and self._open_tags[tag] > 0
+        element.number = len(self.elements)
         self.elements.append(element)
         self._open.append(element)
         self._open_tags[tag] += 1
@@ -142,6 +149,7 @@ class _BlockReader:
             self.end_block()
         closed = None
         while self._open_tags[tag] and closed != tag:
+            self._open[-1].last_descendant = len(self.elements) - 1
             closed = self._open.pop().tag
             self._open_tags[closed] -= 1
             if closed in _BLOCK_TAGS:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadfunnel.llm.batches import as_list, over_texts
-from leadfunnel.llm.html_blocks import Block, Zone, page_blocks
+from leadfunnel.llm.html_blocks import Block, Element, Zone, page_blocks
 
 # The most frequent function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
@@ -71,7 +71,7 @@ def extract_main_text(pages: DataFrame, stop_words: frozenset[str] = STOP_WORDS)
 
 def main_text(page: str, stop_words: frozenset[str] = STOP_WORDS) -> str:
     """The main text of one page."""
-    blocks = list(_before_comments(block for block in page_blocks(page) if block.zone is not Zone.FURNITURE))
+    blocks = list(_without_furniture_and_comments(page_blocks(page)))
     labelled = list(zip(blocks, _first_pass(blocks, stop_words)))
     before, after = list(_nearest_decided(labelled)), list(_nearest_decided(reversed(labelled)))[::-1]
     return "\n".join(
@@ -79,16 +79,34 @@ def main_text(page: str, stop_words: frozenset[str] = STOP_WORDS) -> str:
     )
 
 
-def _before_comments(blocks: Iterable[Block]) -> Iterator[Block]:
-    has_begun = False
-    for block in blocks:
+def _without_furniture_and_comments(blocks: list[Block]) -> Iterator[Block]:
+    """Comments reach from their heading to the next of the same or a higher level, or to the end of its container."""
+    has_begun, heading, container = False, None, None
+    for at, block in enumerate(blocks):
+        if block.zone is Zone.FURNITURE:
+            continue
+        if heading and container.holds(block.element) and not (block.is_heading and block.element.tag <= heading.tag):
+            continue
+        heading = None
         is_short = len(block.text) < _SHORT_CHARS
         if has_begun and is_short and block.is_heading and _COMMENTS_HEADING.fullmatch(block.text):
-            return
+            heading, container = block.element, _section_container(blocks, at)
+            continue
         has_begun |= not (is_short or block.link_chars or block.zone is Zone.OUTSIDE)
         yield block
 
 
+def _section_container(blocks: list[Block], at: int) -> Element:
+    """The element in which a heading opens a section. A header, or a wrapper around just the heading, is skipped."""
+    neighbours = [blocks[other].element for other in (at - 1, at + 1) if 0 <= other < len(blocks)]
+    container = blocks[at].element.container
+    while container.container and container.tag != "section":
+        if container.tag not in ("header", "hgroup") and any(map(container.holds, neighbours)):
+            break
+        container = container.container
+    return container
+
+
 def _first_pass(blocks: list[Block], stop_words: frozenset[str]) -> list[_Label]:
     """Classify all blocks, and make sure that the good ones are worth inheriting from.
 

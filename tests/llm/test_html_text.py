@@ -49,6 +49,25 @@ def test_the_same_story_comes_out_of_every_layout(layout):
     assert main_text(LAYOUTS[layout]) == STORY_TEXT
 
 
+@pytest.mark.parametrize("wrapper", ["article", "div"])
+@pytest.mark.parametrize(
+    ("section", "kept"),
+    [
+        (f"<h2>3. Comments</h2><p>{COMMENT}<h3>A reader</h3><p>{COMMENT}<h2>4. Loops</h2>", ["4. Loops"]),
+        (f"<h3>Comments</h3><aside><h2>Advert</h2></aside><p>{COMMENT}<h2>Loops</h2>", ["Loops"]),
+        (f"<div><h2>Comments</h2></div><p>{COMMENT}<h2>Leave a reply</h2><p>{NOTICE}<h2>Loops</h2>", ["Loops"]),
+        (f"<div><h2>Comments</h2><div><p>{COMMENT}</div><p>{COMMENT}</div>", []),
+        (f'<div><h2>Comments</h2><p class="comment">{COMMENT}</div>', []),
+        (f"<section><header><h2>Comments</h2></header><p class=comment>{COMMENT}</section>", []),
+        ("<section><h2>Comments</h2></section>", []),
+    ],
+    ids=range(7),
+)
+def test_the_article_goes_on_after_a_section_of_comments(wrapper, section, kept):
+    page = f"<{wrapper}><h1>Title</h1><p>{FIRST}{section}<p>{SECOND}</{wrapper}>"
+    assert main_text(page).split("\n") == ["Title", FIRST, *kept, SECOND]
+
+
 def test_short_blocks_inherit_from_their_nearest_decided_neighbours():
     blocks = [LINKS, "Between links", LINKS, FIRST, "Between prose", "Also", SECOND, LINKS, "After links"]
     page = "".join(f"<div><div>{block}</div></div>" for block in blocks)
