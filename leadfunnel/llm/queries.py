@@ -38,9 +38,9 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of near duplicates, at 90% of three-word shingles."""
-    groups = similar_groups(_documents(spark, data_dir), shingle_words=3, min_percent=90)
-    return groups.select("doc_id", "n_shingles", "component_id", "component_size")
+    """Each document's group of near duplicates and its number of links, at 90% of three-word shingles."""
+    groups = similar_groups(_documents(spark, data_dir), shingle_words=3, min_percent=90, count_links=True)
+    return groups.select("doc_id", "n_shingles", "component_id", "component_size", "n_links")
 
 
 JACCARD_JOIN_SQL = rf"""
@@ -58,9 +58,10 @@ JACCARD_JOIN_SQL = rf"""
         GROUP BY here, there, a.n_shingles, b.n_shingles
         HAVING 100 * count(*) >= 90 * (a.n_shingles + b.n_shingles - count(*))
     ),
+    degrees AS (SELECT here AS doc_id, count(*) AS degree FROM links WHERE here <> there GROUP BY here),
     reach AS (SELECT doc_id, doc_id AS here FROM split UNION SELECT doc_id, there FROM reach JOIN links USING (here))
-    SELECT doc_id, n_shingles, min(here) AS component_id, count(*) AS component_size
-    FROM split JOIN reach USING (doc_id) GROUP BY ALL
+    SELECT doc_id, n_shingles, min(here) AS component_id, count(*) AS component_size, coalesce(degree, 0) AS n_links
+    FROM split JOIN reach USING (doc_id) LEFT JOIN degrees USING (doc_id) GROUP BY ALL
 """
 
 

@@ -20,6 +20,14 @@ def test_groups_of_near_duplicates_equal_their_statement(spark, sample_dir):
     assert_matches_sql(queries.jaccard_join(spark, str(sample_dir)), queries.JACCARD_JOIN_SQL, sample_dir)
 
 
+def test_a_chain_of_near_duplicates_has_fewer_links_than_its_group_has_members(spark, tmp_path):
+    texts = [" ".join(f"w{n}" for n in range(start, start + 102)) for start in (0, 0, 4, 8, 500)]
+    docs = spark.createDataFrame(list(enumerate([*texts, None])), "doc_id long, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.jaccard_join(spark, str(tmp_path)).select("doc_id", "component_size", "n_links")
+    assert sorted(tuples(found)) == [(0, 4, 2), (1, 4, 2), (2, 4, 3), (3, 4, 1), (4, 1, 0), (5, 1, 0)]
+
+
 def test_just_the_documents_that_quote_an_item_are_contaminated(spark, large_sample_dir):
     quoting = "SELECT doc_id FROM documents d SEMI JOIN benchmark b ON contains(lower(d.text), lower(b.text))"
     flagged = queries.decontamination(spark, str(large_sample_dir)).where("contaminated")
