@@ -74,7 +74,7 @@ def find_secrets(docs: DataFrame, identifiers: Sequence[str] = IDENTIFIERS, min_
 
     Positions count code points, and the end is exclusive. The kinds are:
 
-    - `assign`: a value of eight or more characters that is assigned to a name such as `password`;
+    - `assign`: a name such as `password` with a value of eight or more characters, from the name to the value's end;
     - `access`: an access key id that starts with `AKIA`;
     - `hex`: 32 or more lower-case hex digits;
     - `novel`: any other string of 16 or more mixed characters, at or just after a sensitive word, that still
@@ -105,7 +105,7 @@ class SecretScanner:
 
     def scan(self, text: str) -> list[Span]:
         """The spans of one text."""
-        known = [("assign", *m.span(1)) for m in _ASSIGN.finditer(text) if len(m[1]) >= _MIN_ASSIGNED_CHARS]
+        known = [("assign", *m.span()) for m in _ASSIGN.finditer(text) if len(m[1]) >= _MIN_ASSIGNED_CHARS]
         known += [("access", *m.span()) for m in _ACCESS.finditer(text)]
         known += [("hex", *m.span()) for m in _HEX.finditer(text)]
         known.sort(key=_span_order)

@@ -32,7 +32,7 @@ def generated(pick: random.Random, length: int, alphabet: str = _BASE62) -> str:
 def known_shapes(text: str) -> list[tuple[int, int, str, int]]:
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [
-        ("assign", [m.span(2) for m in re.finditer(assign, text, re.ASCII | re.IGNORECASE) if len(m[2]) >= 8]),
+        ("assign", [m.span() for m in re.finditer(assign, text, re.ASCII | re.IGNORECASE) if len(m[2]) >= 8]),
         ("access", [m.span() for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16]),
         ("hex", [m.span() for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32]),
     ]
@@ -60,6 +60,15 @@ def test_known_shapes_equal_a_plain_search(spark, tmp_path):
     assert all(sum(row[column] for row in result) > 3 for column in (1, 2, 3))
 
 
+def test_an_assignment_spans_its_name_and_its_value():
+    text = f"😀 db_PASSWORD = 'abcdefgh' secret=short token:{'0f' * 16}"
+    assert [(kind, text[start:end]) for kind, start, end in SecretScanner().scan(text)] == [
+        ("assign", "PASSWORD = 'abcdefgh"),
+        ("assign", f"token:{'0f' * 16}"),
+        ("hex", "0f" * 16),
+    ]
+
+
 @pytest.mark.parametrize("alphabet", [_BASE62, f"{_BASE62}+/", "0123456789ABCDEF"])
 def test_generated_keys_in_a_sensitive_context_are_found(alphabet):
     pick, scanner, found = random.Random(2), SecretScanner(), 0
