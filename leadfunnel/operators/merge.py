@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from leadfunnel.operators.joins import Lookup, join_by_lead
 from leadfunnel.schema import LEADS
+from leadfunnel.sources.scratch import checkpointed
 
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
 
@@ -30,10 +31,14 @@ def lead_changes(stored: DataFrame, exports: DataFrame) -> DataFrame:
     within one run. So exports may arrive in any order. Two columns log the change: `merge_action`, which is
     'unchanged' if only the export time moves on, and `replaced` with the former values of an updated lead.
 
-    If the exported ids are few enough to broadcast, the other stored leads are dropped where they are read.
+    If the exported ids are few enough to broadcast, the other stored leads are dropped where they are read. Otherwise
+    the ids of new leads are first taken out, which shuffles ids only.
     `exports` is read more than once, so it should be stored.
     """
     exported = Lookup(exports.select("lead_id"), "lead_id")
+    if not exported.is_small:
+        held = join_by_lead(stored.select("lead_id"), exported.table.distinct(), "left_semi")
+        exported = Lookup(checkpointed(held), "lead_id")
     affected = exported.join(stored, "left_semi") if exported.is_small else stored
     state = F.struct("exported_at", F.struct(*VALUES).alias("values"))
     old = affected.select("lead_id", "merged_in", state.alias("old"))

@@ -133,9 +133,9 @@ def unknown_leads(rows: DataFrame, leads: DataFrame) -> Lookup:
     return Lookup(checkpointed(ids.where(F.isnull("known")).selectExpr("lead_id", "true AS unknown")), "lead_id")
 
 
-def orphan_history(history: DataFrame, leads: DataFrame) -> DataFrame:
-    """The history entries whose lead isn't in the lead table."""
-    return unknown_leads(history, leads).join(history, "left_semi").select(*history.columns)
+def orphan_history(history: DataFrame, leads: DataFrame, outline: DataFrame | None = None) -> DataFrame:
+    """The history entries whose lead isn't in the lead table. The history's `outline` spares shuffling it."""
+    return unknown_leads(outline or history, leads).join(history, "left_semi").select(*history.columns)
 
 
 def funnel_monotonicity(history: DataFrame) -> DataFrame:
@@ -144,10 +144,14 @@ def funnel_monotonicity(history: DataFrame) -> DataFrame:
     return in_funnel_order(reach.selectExpr("*", "nvl(leads_reached <= prev_stage_leads, true) AS is_valid"))
 
 
-def stage_date_violations(history: DataFrame) -> DataFrame:
-    """The stages that a lead first entered before it last entered the nearest lower stage that has a date."""
-    dated = history.where(F.isnotnull("entry_date"))
-    too_early = stage_spans(dated).where("entry_date < prev_entry_date")
+def stage_date_violations(history: DataFrame, outline: DataFrame | None = None) -> DataFrame:
+    """The stages that a lead first entered before it last entered the nearest lower stage that has a date.
+
+    The history's `outline` spares shuffling it.
+    """
+    is_dated = F.isnotnull("entry_date")
+    dated = history.where(is_dated)
+    too_early = stage_spans((outline or history).where(is_dated)).where("entry_date < prev_entry_date")
     named = StageNumbers(dated).with_chosen_names(too_early, "min_by(stage, struct(entry_date, history_id))")
     return named.select("lead_id", "stage", "stage_order", "entry_date", "prev_entry_date")
 

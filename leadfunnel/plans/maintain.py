@@ -16,7 +16,7 @@ from leadfunnel.functions.constraints import UNKNOWN_LEAD
 from leadfunnel.operators.cleaning import accepted, clean_leads, rejected, screen_leads
 from leadfunnel.operators.history import ENTRY_ORDER, unrecorded_entries
 from leadfunnel.operators.joins import join_by_lead
-from leadfunnel.operators.merge import UNCHANGED, UPDATED, VALUES, lead_changes
+from leadfunnel.operators.merge import INSERTED, UNCHANGED, UPDATED, VALUES, lead_changes
 from leadfunnel.operators.ranking import number_rows
 from leadfunnel.operators.totals import CONVERSION_RATE, REVENUE_OR_ZERO, totals
 from leadfunnel.schema import HISTORY, LEADS, MONEY_TOTAL
@@ -35,7 +35,7 @@ def lead_table(store: Folder) -> VersionedTable:
     """The stored leads. A row from an export also has its time, the version that merged it and what that changed."""
     former = ", ".join(f"{name} {LEADS.types[name].simpleString()}" for name in VALUES)
     log = f"exported_at TIMESTAMP, merged_in BIGINT, merge_action STRING, replaced STRUCT<{former}>"
-    return VersionedTable(store.child(LEADS.name), f"{LEADS.ddl}, {log}", [LEADS.key])
+    return VersionedTable(store.child(LEADS.name), f"{LEADS.ddl}, {log}", [LEADS.key], f"merge_action = '{INSERTED}'")
 
 
 def history_table(store: Folder) -> VersionedTable:

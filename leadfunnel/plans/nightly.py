@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from leadfunnel.concurrency import run_together
+from leadfunnel.operators.outline import history_outline
 from leadfunnel.plans import maintain
 from leadfunnel.plans.analyse import analyse
 from leadfunnel.plans.publish import publish_views, write_dashboard_extracts
@@ -15,6 +16,7 @@ from leadfunnel.plans.validate import Period, validate
 from leadfunnel.schema import HISTORY, LEADS
 from leadfunnel.sources.catalog import create_namespace, quoted
 from leadfunnel.sources.folders import Folder
+from leadfunnel.sources.scratch import work_folder
 
 
 def publish_store(store: Folder, namespace: str) -> None:
@@ -49,14 +51,25 @@ def nightly_refresh(
         lambda: maintain.merge_lead_export(raw, store),
         lambda: maintain.append_stage_history(events, known, store),
     )
+    return _serve(store, namespace, period)
 
-    tables = maintain.read_tables(store)
-    report, *_ = run_together(
-        store.spark,
-        lambda: validate(*tables, store.child("validation"), period),
-        lambda: name_tables(store, namespace),
-        lambda: maintain.refresh_monthly_trend(store),
-        lambda: analyse(*tables, store.child("analysis")),
-        lambda: write_dashboard_extracts(*tables, store.child("dashboard")),
-    )
+
+def _serve(store: Folder, namespace: str, period: Period | None) -> DataFrame:
+    """Write all reports. Applying the pending lead changes and grouping the history by lead are done once for all."""
+    create_namespace(store, namespace)
+    with work_folder(store.spark) as work:
+        outline, _ = run_together(
+            store.spark,
+            lambda: history_outline(maintain.history_table(store).read(), work, namespace),
+            lambda: maintain.lead_table(store).compact(latest_is_final=True),
+        )
+        leads, history = maintain.read_tables(store)
+        report, *_ = run_together(
+            store.spark,
+            lambda: validate(leads, history, store.child("validation"), period, outline),
+            lambda: name_tables(store, namespace),
+            lambda: maintain.refresh_monthly_trend(store),
+            lambda: analyse(leads, outline, store.child("analysis")),
+            lambda: write_dashboard_extracts(leads, outline, store.child("dashboard")),
+        )
     return report

@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.sql import DataFrame
+
 from leadfunnel.schema import TableSpec
+from leadfunnel.session import shuffle_partitions
 from leadfunnel.sources.folders import Folder
 
 
@@ -30,5 +35,19 @@ def register_table(folder: Folder, spec: TableSpec, namespace: str) -> str:
     return name
 
 
+def write_bucketed(work: Folder, name: str, rows: DataFrame, key: str, namespace: str) -> DataFrame:
+    """Store rows as a new dataset of a work folder, and return a copy that groups and joins by `key` unshuffled.
+
+    The rows should come from a shuffle by `key`, or else every task writes a file for every bucket. Buckets need an
+    entry in `namespace`, but only until the copy is opened. The table is external, so dropping it leaves its files.
+    """
+    spark, table = work.spark, quoted(namespace, f"{name}_{uuid.uuid4().hex}")
+    try:
+        rows.write.bucketBy(shuffle_partitions(spark), key).saveAsTable(table, "parquet", path=work.path(name))
+        return spark.table(table)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+
 def _literal(text: str) -> str:
     return "'{}'".format(text.replace("\\", "\\\\").replace("'", "\\'"))

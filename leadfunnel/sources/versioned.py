@@ -21,7 +21,8 @@ COMPACT_AT_VERSIONS = 200
 
 # Only the changes are ranked. The rows of the last full version pass by them, unshuffled if the changes are few.
 _CURRENT_ROWS = """
-    SELECT /*+ {strategy}(changed) */ {columns} FROM {base} kept LEFT ANTI JOIN {changes} changed ON {same_key}
+    SELECT /*+ {strategy}(changed) */ {columns}
+    FROM {base} kept LEFT ANTI JOIN (SELECT {key} FROM {changes} WHERE {may_replace}) changed ON {same_key}
     UNION ALL
     SELECT {columns}
     FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY _version DESC) AS _age FROM {changes})
@@ -35,11 +36,13 @@ class VersionedTable:
     A version counts only once it is finished, so a job that stops halfway leaves the table as it was. Writing
     the latest number again supersedes that version, which makes a replayed micro-batch harmless.
     `schema` is a DDL string; columns that written rows lack are null. Only a table with a `key` takes upserts.
+    The SQL condition `new_where` may mark changes whose key the table didn't hold, which reads needn't look for.
     """
 
-    def __init__(self, folder: Folder, schema: str, key: Sequence[str] = ()):
+    def __init__(self, folder: Folder, schema: str, key: Sequence[str] = (), new_where: str = "false"):
         self.folder = folder
         self.key = list(key)
+        self._may_replace = f"({new_where}) IS NOT TRUE"
         self._stored_schema = StructType.fromDDL(f"{schema}, _version BIGINT, _deleted BOOLEAN")
         self._columns = self._stored_schema.names[:-2]
 
@@ -96,24 +99,31 @@ class VersionedTable:
         else:
             self.replace(changes.where("NOT _deleted"), version)
 
-    def compact(self) -> bool:
+    def compact(self, latest_is_final: bool = False) -> bool:
         """Fold pending upserts into a full version if there are enough of them, and say whether there were.
 
         The latest version is left out, as it may yet be written again. So this can run beside the table's writer.
+        The writer itself may know better, and say that the `latest_is_final`. Changes are then also enough if they
+        would make every read shuffle the whole table.
         """
-        parts = self._parts((self.latest_version() or 0) - 1)
+        parts = self._parts(None if latest_is_final else (self.latest_version() or 0) - 1)
         if not self.key or len(parts) < 2:
             return False
         base_rows, changed_rows = self._read_parts(parts[:1]).count(), self._read_parts(parts[1:]).count()
-        if len(parts) <= COMPACT_AT_VERSIONS and changed_rows < COMPACT_AT_SHARE * base_rows:
+        are_few = len(parts) <= COMPACT_AT_VERSIONS and changed_rows < COMPACT_AT_SHARE * base_rows
+        if are_few and not (latest_is_final and self._reads_shuffle(parts)):
             return False
         version = _number(parts[-1])
         self._write(self.read(version), version, _FULL)
         return True
 
+    def _reads_shuffle(self, parts: list[str]) -> bool:
+        return not fits_a_broadcast(self._read_parts(parts[1:]).where(self._may_replace).select(self.key))
+
     def _current_rows(self, base: str, changes: str, parts: list[str]) -> str:
         return _CURRENT_ROWS.format(
-            strategy="BROADCAST" if fits_a_broadcast(self._read_parts(parts[1:]).select(self.key)) else "MERGE",
+            strategy="MERGE" if self._reads_shuffle(parts) else "BROADCAST",
+            may_replace=self._may_replace,
             columns=", ".join(self._columns),
             key=", ".join(self.key),
             same_key=" AND ".join(f"kept.{name} <=> changed.{name}" for name in self.key),

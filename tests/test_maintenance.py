@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from leadfunnel.operators import joins
 from leadfunnel.plans import maintain, nightly
 from leadfunnel.schema import EVENTS, HISTORY, LEADS, RAW_LEADS
 from tests.comparison import bag, tuples
@@ -111,6 +112,28 @@ def test_views_and_reports_follow_the_store_through_a_stopped_night(spark, expor
     assert store.child("dashboard").read("extracts").where("panel = 'kpi' AND measure = 'leads'").first().value == 5
 
 
+def test_a_night_with_many_changes_applies_them_once_for_all_readers(spark, export, store, namespace, plan_of):
+    maintain.seed(maintain.history_table(store), lambda: frame(spark, HISTORY, entries(("WINS", 1, 0))))
+    maintain.refresh_monthly_trend(store)
+    nightly.nightly_refresh(export, frame(spark, EVENTS, []), store, namespace)
+    assert "Join" not in plan_of(spark.table(f"{namespace}.{LEADS.name}"))
+    expected = [(1, 1, 0, False), (3, 2, 100, True), (4, 1, 0, False), (5, 1, 0, True)]
+    assert months(maintain.refresh_monthly_trend(store)) == expected
+    merged = stored_leads(store)
+    maintain.merge_lead_export(frame(spark, RAW_LEADS, [created_in(3, "WINS", value=1)]), store)
+    assert stored_leads(store) == merged
+
+
+def test_many_new_leads_do_not_make_reads_shuffle_the_stored_ones(spark, store, monkeypatch, plan_of):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 100)
+    rows = [lead("WINS", value=5), *(lead(f"NEW{n}") for n in range(20))]
+    maintain.merge_lead_export(frame(spark, RAW_LEADS, rows), store)
+    maintain.merge_lead_export(frame(spark, RAW_LEADS, [lead("NEW0", value=1, exported_at=minute(1))]), store)
+    leads = maintain.lead_table(store).read()
+    assert "SortMergeJoin" not in plan_of(leads)
+    assert tuples(leads.selectExpr("count(*)", "sum(deal_value)")) == [(24, 76)]
+
+
 def test_a_stopped_merge_leaves_the_old_table(export, store):
     before = stored_leads(store)
     with stopped_while_writing("1-changes"):
