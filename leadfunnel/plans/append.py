@@ -16,6 +16,7 @@ from leadfunnel.operators.keys import KEY_TAKEN, LOADED, line_counts, quarantine
 from leadfunnel.operators.merge import INSERTED
 from leadfunnel.plans.maintain import current_version, history_table, lead_table, quarantine
 from leadfunnel.schema import HISTORY, LEADS, TableSpec
+from leadfunnel.session import tasks_for
 from leadfunnel.sources.csv_files import read_delivery
 from leadfunnel.sources.folders import Folder
 from leadfunnel.sources.scratch import checkpointed, work_folder
@@ -66,11 +67,18 @@ def _append(lines: DataFrame, spec: TableSpec, table: VersionedTable, store: Fol
 
 
 def _mark_taken_keys(records: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """Add `is_taken`: the key is stored, or an earlier file loads it. A key has at most one record per file."""
+    """Add `is_taken`: the key is stored, or an earlier file loads it. A key has at most one record per file.
+
+    Neither side has a hot key, so both are dealt out by key before any task sorts or hashes them.
+    """
     offered = Lookup(records.select(key), key)
-    stored_keys = (offered.join(stored, "left_semi") if offered.is_small else stored).select(key).distinct()
+    if offered.is_small:
+        stored, tasks = offered.join(stored, "left_semi"), tasks_for(records)
+    else:
+        tasks = tasks_for(records, stored)
+    stored_keys = stored.select(key).repartition(tasks, key).distinct().withColumn("is_stored", F.lit(True))
     first_load = f"min(if(outcome = '{LOADED}', file, NULL)) OVER (PARTITION BY {key})"
-    marked = records.join(stored_keys.withColumn("is_stored", F.lit(True)).hint("merge"), key, "left")
+    marked = records.repartition(tasks, key).join(stored_keys.hint("merge"), key, "left")
     return marked.selectExpr("* EXCEPT (is_stored)", f"is_stored OR file > {first_load} AS is_taken")
 
 

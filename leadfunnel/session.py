@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+ROWS_PER_TASK = 1_000_000
+
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -31,6 +34,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(*tables: DataFrame) -> int:
+    """Over how many tasks to spread the tables so that each gets at most about `ROWS_PER_TASK` of their rows.
+
+    Spark sizes tasks by compressed bytes, but narrow rows take twenty times as much in a sort or a hash table.
+    The tables are counted, so they should be stored or cheap to compute.
+    """
+    rows = sum(table.count() for table in tables)
+    return max(math.ceil(rows / ROWS_PER_TASK), tables[0].sparkSession.sparkContext.defaultParallelism)
+
+
 def sql_over(query: str, **tables: DataFrame) -> DataFrame:
     """Run a query in which `{name}` stands for the DataFrame given under that name."""
     spark = next(iter(tables.values())).sparkSession

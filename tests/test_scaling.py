@@ -10,9 +10,11 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from leadfunnel import session
 from leadfunnel.operators import funnel, joins, journeys, quality, segments, views
 from leadfunnel.operators.joins import Lookup
 from leadfunnel.operators.ranking import number_rows, running_total
+from leadfunnel.plans import append
 from leadfunnel.queries import all_queries
 from leadfunnel.queries.journeys import STAGE_TRANSITIONS_SQL
 from leadfunnel.queries.segments import TOP_QUARTILE_DEALS_SQL
@@ -37,6 +39,13 @@ def as_if_large(settings, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
 
 
+@pytest.fixture
+def many_tasks(spark, monkeypatch) -> int:
+    """More tasks than the session would use by itself. Each is meant to take ten rows."""
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 10)
+    return spark.sparkContext.defaultParallelism + 20
+
+
 def largest_share(rows) -> float:
     sizes = Counter(row[0] for row in rows.select(F.spark_partition_id()).collect())
     return max(sizes.values()) / sizes.total()
@@ -186,3 +195,14 @@ def test_a_table_of_leads_is_never_broadcast(spark, sample_dir, plan_of, name):
 def test_the_csv_parser_stays_small_enough_for_the_jit_compiler(spark, sample_dir, plan_of):
     plan = plan_of(parse_lines(read_table(spark, str(sample_dir), LEAD_CSV_LINES), LEADS), "codegen")
     assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan))) < 8000
+
+
+@pytest.mark.parametrize("spec", [LEADS, HISTORY], ids=lambda spec: spec.name)
+def test_delivered_keys_meet_stored_ones_in_tasks_that_follow_the_rows(spark, as_if_large, many_tasks, plan_of, spec):
+    key = F.col("id").cast(spec.types[spec.key]).alias(spec.key)
+    stored = spark.range(10 * many_tasks - 4).select(key)
+    lines = [(0, "a", "loaded"), (-1, "a", "orphan"), (-1, "b", "loaded"), (-1, "c", "loaded")]
+    records = spark.createDataFrame(lines, "id BIGINT, file STRING, outcome STRING").select(key, "file", "outcome")
+    marked = append._mark_taken_keys(records, stored, spec.key)
+    assert re.findall(r"Exchange hashpartitioning\([^)]*, (\d+)\)", plan_of(marked)) == [str(many_tasks)] * 2
+    assert bag(marked.where("is_taken").selectExpr(f"int({spec.key})", "file")) == {(0, "a"): 1, (-1, "c"): 1}
