@@ -16,6 +16,7 @@ from leadfunnel.operators.joins import join_by_lead
 from leadfunnel.operators.ranking import cumulative_counts, twice_the_median
 from leadfunnel.operators.stage_numbers import StageNumbers, stage_spans
 from leadfunnel.schema import CLOSED_ORDER
+from leadfunnel.session import tasks_for
 from leadfunnel.sources.scratch import checkpointed
 
 # An open lead has stalled once it hasn't moved for longer than this.
@@ -23,6 +24,8 @@ MAX_IDLE_DAYS = 30
 
 # History ids are unique, so a block of consecutive ids has at most this many rows.
 _IDS_PER_BLOCK = 4_000_000
+# The repeats of one step are shared among this many tasks at most. Each keeps one, and a repeated step is no move.
+_LANES = 64
 
 
 def time_in_stage(history: DataFrame) -> DataFrame:
@@ -134,19 +137,22 @@ def stage_transitions(history: DataFrame, ids_per_block: int = _IDS_PER_BLOCK) -
 
     Skips and steps back count. Entering the same stage again is no move and doesn't restart the clock.
     """
-    numbers = StageNumbers(history)
+    numbers, tasks = StageNumbers(history), tasks_for(history)
+    step = ("lead_id", "entry_date", "stage_order")
+    # Most steps are distinct, so dropping repeats before the shuffle would hold a whole input split in memory.
     plain_steps = (
         history.where(~numbers.is_shared())
-        .select("lead_id", "entry_date", "stage_order")
+        .selectExpr(*step, f"pmod(history_id DIV {ids_per_block}, {_LANES}) AS lane")
+        .repartition(tasks, *step, "lane")
         .distinct()
-        .withColumn("times", F.lit(1))
+        .select(*step, F.lit(1).alias("times"))
     )
     path = Window.partitionBy("lead_id").orderBy("entry_date", "stage_order", "first_id")
     # Plain steps cross the shuffle without their names and get them back behind it.
     moves = (
-        _steps_within_blocks(numbers.shared_entries(), ids_per_block)
+        _steps_within_blocks(numbers.shared_entries(), ids_per_block, tasks)
         .unionByName(plain_steps, allowMissingColumns=True)
-        .repartition("lead_id")
+        .repartition(tasks, "lead_id")
         .withColumns({name: F.coalesce(name, numbers.sole_name()) for name in ("stage", "exit_stage")})
         .withColumn("from_stage", F.coalesce("from_stage", F.lag("exit_stage").over(path)))
         .where("from_stage IS DISTINCT FROM stage")
@@ -186,7 +192,7 @@ def _with_current_stage(last_entries: DataFrame, history: DataFrame) -> DataFram
     return numbers.with_chosen_names(last_entries, "max_by(stage, struct(entry_date, history_id))")
 
 
-def _steps_within_blocks(history: DataFrame, ids_per_block: int) -> DataFrame:
+def _steps_within_blocks(history: DataFrame, ids_per_block: int, tasks: int) -> DataFrame:
     """Collapse each lead's entries per day, stage number and block of ids into their distinct steps.
 
     A block's first entry gives a step with a null `from_stage`. As stages share the number, the lead can also
@@ -198,6 +204,7 @@ def _steps_within_blocks(history: DataFrame, ids_per_block: int) -> DataFrame:
     whole_block = recorded.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         history.withColumn("id_block", F.expr(f"history_id DIV {ids_per_block}"))
+        .repartition(tasks, *block)
         .withColumns(
             {"from_stage": F.lag("stage").over(recorded), "exit_stage": F.last("stage").over(whole_block)}
         )

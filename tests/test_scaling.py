@@ -206,3 +206,13 @@ def test_delivered_keys_meet_stored_ones_in_tasks_that_follow_the_rows(spark, as
     marked = append._mark_taken_keys(records, stored, spec.key)
     assert re.findall(r"Exchange hashpartitioning\([^)]*, (\d+)\)", plan_of(marked)) == [str(many_tasks)] * 2
     assert bag(marked.where("is_taken").selectExpr(f"int({spec.key})", "file")) == {(0, "a"): 1, (-1, "c"): 1}
+
+
+def test_transitions_are_found_in_tasks_that_follow_the_rows(spark, tmp_path, many_tasks, plan_of):
+    pick = random.Random(5)
+    moves = [(pick.choice("XXXYZ"), pick.randint(1, 3), pick.randrange(8)) for _ in range(10 * many_tasks)]
+    add_file(tmp_path, HISTORY, entries(*moves))
+    transitions = journeys.stage_transitions(read_history(spark, str(tmp_path)), ids_per_block=3)
+    shuffles = re.findall(r"Exchange hashpartitioning\(lead_id[^)]*, (\d+)\)", plan_of(transitions))
+    assert set(shuffles) == {str(many_tasks)}
+    assert_matches_sql(transitions, STAGE_TRANSITIONS_SQL, tmp_path)
