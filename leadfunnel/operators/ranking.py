@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadfunnel.session import tasks_for
 from leadfunnel.sources.folders import Folder
 
 _AMOUNTS_PER_BLOCK = 1_000_000
@@ -18,13 +19,13 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, *, work: Folde
     The rows are range-partitioned and numbered within each partition, and the partitions are then offset by
     the sizes of those before them. Range boundaries come from a sample, so the sorted rows are stored first, in
     `work`: sorting them a second time could move rows between partitions.
-    `order` should be unique, or else equal rows all go to one partition.
+    `order` should be unique, or else equal rows all go to one partition. The number of partitions follows the
+    number of rows, so `rows` is read more than once.
     """
+    in_order = rows.repartitionByRange(tasks_for(rows), *order).sortWithinPartitions(*order)
     placed = work.write(
         f"sorted_for_{name}",
-        rows.orderBy(*order).selectExpr(
-            "*", "spark_partition_id() AS _partition", "monotonically_increasing_id() AS _serial"
-        ),
+        in_order.selectExpr("*", "spark_partition_id() AS _partition", "monotonically_increasing_id() AS _serial"),
     )
     shifts = (
         placed.groupBy("_partition")

@@ -216,3 +216,10 @@ def test_transitions_are_found_in_tasks_that_follow_the_rows(spark, tmp_path, ma
     shuffles = re.findall(r"Exchange hashpartitioning\(lead_id[^)]*, (\d+)\)", plan_of(transitions))
     assert set(shuffles) == {str(many_tasks)}
     assert_matches_sql(transitions, STAGE_TRANSITIONS_SQL, tmp_path)
+
+
+def test_rows_are_numbered_in_tasks_that_follow_the_rows(spark, many_tasks, output):
+    size = 10 * many_tasks
+    numbered = number_rows(spark.range(size).selectExpr("-id AS key"), ["key"], "position", work=output)
+    assert sorted(tuples(numbered)) == [(at, at - size) for at in range(1, size + 1)]
+    assert max(bag(output.read("sorted_for_position").select("_partition")).values()) <= 20
