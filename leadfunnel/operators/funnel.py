@@ -92,9 +92,9 @@ def dropoff_report(reach: DataFrame) -> DataFrame:
     return in_funnel_order(with_dropoff(reach)).drop("stage_order")
 
 
-def funnel_reach(history: DataFrame) -> DataFrame:
-    """The distinct leads that reached each stage, in funnel order."""
-    return in_funnel_order(count_reach(history))
+def funnel_reach(history: DataFrame, reach: DataFrame | None = None) -> DataFrame:
+    """The distinct leads that reached each stage, in funnel order. The history's `reach` spares counting them."""
+    return in_funnel_order(reach or count_reach(history))
 
 
 def funnel_dropoff(history: DataFrame) -> DataFrame:

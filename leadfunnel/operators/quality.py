@@ -138,21 +138,26 @@ def orphan_history(history: DataFrame, leads: DataFrame, outline: DataFrame | No
     return unknown_leads(outline or history, leads).join(history, "left_semi").select(*history.columns)
 
 
-def funnel_monotonicity(history: DataFrame) -> DataFrame:
-    """Each stage's reach next to that of the stage before; `is_valid` is false where it rises."""
-    reach = with_previous_stage(count_reach(history))
+def funnel_monotonicity(history: DataFrame, reach: DataFrame | None = None) -> DataFrame:
+    """Each stage's reach next to that of the stage before; `is_valid` is false where it rises.
+
+    The history's `reach`, from `count_reach`, spares counting it again.
+    """
+    reach = with_previous_stage(reach or count_reach(history))
     return in_funnel_order(reach.selectExpr("*", "nvl(leads_reached <= prev_stage_leads, true) AS is_valid"))
 
 
-def stage_date_violations(history: DataFrame, outline: DataFrame | None = None) -> DataFrame:
+def stage_date_violations(
+    history: DataFrame, outline: DataFrame | None = None, reach: DataFrame | None = None
+) -> DataFrame:
     """The stages that a lead first entered before it last entered the nearest lower stage that has a date.
 
-    The history's `outline` spares shuffling it.
+    The history's `outline` spares shuffling it, and its `reach` spares scanning it for the stage names.
     """
     is_dated = F.isnotnull("entry_date")
     dated = history.where(is_dated)
     too_early = stage_spans((outline or history).where(is_dated)).where("entry_date < prev_entry_date")
-    named = StageNumbers(dated).with_chosen_names(too_early, "min_by(stage, struct(entry_date, history_id))")
+    named = StageNumbers(dated, reach).with_chosen_names(too_early, "min_by(stage, struct(entry_date, history_id))")
     return named.select("lead_id", "stage", "stage_order", "entry_date", "prev_entry_date")
 
 

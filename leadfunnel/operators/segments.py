@@ -100,7 +100,8 @@ def top_quartile_deals(leads: DataFrame, tiles: int = 4) -> DataFrame:
 
     top = counts.where(F.col("deal_value") > cut.deal_value) if cut else counts
     if cut and cut.ties_in_top:
-        ties = valued.where(F.col("deal_value") == cut.deal_value).select("lead_id", "lead_source", "deal_value")
+        at_cut = valued.where(F.col("deal_value") == cut.deal_value)
+        ties = checkpointed(at_cut.select("lead_id", "lead_source", "deal_value"))
         with work_folder(leads.sparkSession) as work:
             ranked = number_rows(ties, ["lead_id"], "position", work=work)
             first_in_top = ranked.where(F.col("position") == cut.deals - cut.ties_in_top + 1).first().lead_id

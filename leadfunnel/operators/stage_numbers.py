@@ -11,11 +11,15 @@ from pyspark.sql import functions as F
 
 
 class StageNumbers:
-    """The stage numbers that a history uses, and their names. Being tinyints, there are at most 256."""
+    """The stage numbers that a history uses, and their names. Being tinyints, there are at most 256.
 
-    def __init__(self, history: DataFrame):
+    `stages` spares a scan of the history. It must hold each pairing of `stage_order` and `stage` that occurs there.
+    """
+
+    def __init__(self, history: DataFrame, stages: DataFrame | None = None):
+        pairings = history if stages is None else stages.dropna(subset="stage_order")
         found = (
-            history.select("stage_order", "stage")
+            pairings.select("stage_order", "stage")
             .distinct()
             .groupBy("stage_order")
             .agg(F.expr("if(count(*) = 1, min(stage), NULL)"))

@@ -36,30 +36,37 @@ SUMMARY_REPORTS = (
 )
 
 
-def analyse(leads: DataFrame, history: DataFrame, output: Folder) -> DataFrame:
+def analyse(
+    leads: DataFrame,
+    history: DataFrame,
+    output: Folder,
+    summary: DataFrame | None = None,
+    reach: DataFrame | None = None,
+) -> DataFrame:
     """Store every report under its name, in place of earlier results, and return the stored `headlines`.
 
     Seventeen of the reports are rolled up from a single summary of the leads, and two from one funnel count.
+    A caller that has stored those, from `summarize` and `count_reach`, passes them as `summary` and `reach`.
     """
 
     def report_on_summary() -> DataFrame:
-        summary = checkpointed(summarize(leads))
-        write_together(output, {report.__name__: partial(report, summary) for report in SUMMARY_REPORTS})
-        return summary
+        stored = summary or checkpointed(summarize(leads))
+        write_together(output, {report.__name__: partial(report, stored) for report in SUMMARY_REPORTS})
+        return stored
 
     def report_on_funnel() -> DataFrame:
-        reach = output.write("funnel_reach", funnel.funnel_reach(history))
-        return output.write("funnel_dropoff", funnel.dropoff_report(reach))
+        stored = output.write("funnel_reach", funnel.funnel_reach(history, reach))
+        return output.write("funnel_dropoff", funnel.dropoff_report(reach or stored))
 
     with work_folder(output.spark):
-        summary, dropoff, *_ = run_together(
+        lead_totals, dropoff, *_ = run_together(
             output.spark,
             report_on_summary,
             report_on_funnel,
             lambda: output.write("funnel_by_source", funnel.funnel_by_source(leads, history)),
             lambda: output.write("top_quartile_deals", segments.top_quartile_deals(leads)),
         )
-        return output.write("headlines", headlines(summary, dropoff))
+        return output.write("headlines", headlines(lead_totals, dropoff))
 
 
 def headlines(leads: DataFrame, dropoff: DataFrame) -> DataFrame:

@@ -115,16 +115,17 @@ def append_stage_history(events: DataFrame, leads: DataFrame, store: Folder) ->
     return table.changes(version - 1, version).select(HISTORY.columns)
 
 
-def refresh_monthly_trend(store: Folder) -> DataFrame:
+def refresh_monthly_trend(store: Folder, lead_totals: DataFrame | None = None) -> DataFrame:
     """Bring the stored monthly summary up to the lead table's latest version, and return it.
 
     The first call builds the summary. Later calls read just the changes of every merge since, and rewrite
     only the months that a changed lead entered or left; `refreshed` marks those of the latest rewrite.
+    `lead_totals`, from `summarize` over the latest version, spares the first call its scan of the leads.
     """
     leads, summary = lead_table(store), monthly_table(store)
     target, reached = current_version(leads), summary.latest_version()
     if reached is None:
-        summary.replace(_monthly_totals(leads.read(target)), target)
+        summary.replace(_monthly_totals(lead_totals or leads.read(target)), target)
     elif reached < target:
         touched = _touched_months(summary.read(), leads.changes(reached, target))
         summary.upsert(touched.withColumn("refreshed_at", F.expr(f"{target}L")), target, delete_where="n_leads = 0")

@@ -8,7 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from leadfunnel.concurrency import run_together
+from leadfunnel.operators.funnel import count_reach
 from leadfunnel.operators.outline import history_outline
+from leadfunnel.operators.totals import summarize
 from leadfunnel.plans import maintain
 from leadfunnel.plans.analyse import analyse
 from leadfunnel.plans.publish import publish_views, write_dashboard_extracts
@@ -16,7 +18,7 @@ from leadfunnel.plans.validate import Period, validate
 from leadfunnel.schema import HISTORY, LEADS
 from leadfunnel.sources.catalog import create_namespace, quoted
 from leadfunnel.sources.folders import Folder
-from leadfunnel.sources.scratch import work_folder
+from leadfunnel.sources.scratch import checkpointed, work_folder
 
 
 def publish_store(store: Folder, namespace: str) -> None:
@@ -55,7 +57,11 @@ def nightly_refresh(
 
 
 def _serve(store: Folder, namespace: str, period: Period | None) -> DataFrame:
-    """Write all reports. Applying the pending lead changes and grouping the history by lead are done once for all."""
+    """Write all reports.
+
+    Applying the pending lead changes, totalling the leads, grouping the history by lead and counting the funnel are
+    done once for all.
+    """
     create_namespace(store, namespace)
     with work_folder(store.spark) as work:
         outline, _ = run_together(
@@ -64,12 +70,15 @@ def _serve(store: Folder, namespace: str, period: Period | None) -> DataFrame:
             lambda: maintain.lead_table(store).compact(latest_is_final=True),
         )
         leads, history = maintain.read_tables(store)
+        summary, reach = run_together(
+            store.spark, lambda: checkpointed(summarize(leads)), lambda: checkpointed(count_reach(outline))
+        )
         report, *_ = run_together(
             store.spark,
-            lambda: validate(leads, history, store.child("validation"), period, outline),
+            lambda: validate(leads, history, store.child("validation"), period, outline, reach),
             lambda: name_tables(store, namespace),
-            lambda: maintain.refresh_monthly_trend(store),
-            lambda: analyse(leads, outline, store.child("analysis")),
-            lambda: write_dashboard_extracts(leads, outline, store.child("dashboard")),
+            lambda: maintain.refresh_monthly_trend(store, summary),
+            lambda: analyse(leads, outline, store.child("analysis"), summary, reach),
+            lambda: write_dashboard_extracts(summary, outline, store.child("dashboard"), reach),
         )
     return report

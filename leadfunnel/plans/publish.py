@@ -89,17 +89,20 @@ def view_inventory(spark: SparkSession, namespace: str | None = None) -> DataFra
     return reduce(DataFrame.union, counts)
 
 
-def dashboard_panels(leads: DataFrame, history: DataFrame) -> DataFrame:
+def dashboard_panels(leads: DataFrame, history: DataFrame, reach: DataFrame | None = None) -> DataFrame:
     """The seven panels' data as rows of panel, label, measure and value.
 
     Each table is scanned once, so the panels agree with each other even while the tables are being changed.
+    `leads` may be their summary. The history's `reach` spares its scan if each stage has a name of its own.
     """
-    return _lead_panels(leads).unionByName(_funnel_panel(history))
+    return _lead_panels(leads).unionByName(_funnel_panel(history, reach))
 
 
-def write_dashboard_extracts(leads: DataFrame, history: DataFrame, output: Folder) -> DataFrame:
+def write_dashboard_extracts(
+    leads: DataFrame, history: DataFrame, output: Folder, reach: DataFrame | None = None
+) -> DataFrame:
     """Store one extract per panel under `extracts/panel=<name>`. All seven replace earlier ones at once."""
-    return output.write("extracts", dashboard_panels(leads, history), partition_by="panel")
+    return output.write("extracts", dashboard_panels(leads, history, reach), partition_by="panel")
 
 
 def _lead_panels(leads: DataFrame) -> DataFrame:
@@ -118,10 +121,12 @@ def _readings(measures: Iterable[str]) -> str:
     return "map({})".format(", ".join(f"'{name}', CAST({_MEASURES[name]} AS {_VALUE_TYPE})" for name in measures))
 
 
-def _funnel_panel(history: DataFrame) -> DataFrame:
+def _funnel_panel(history: DataFrame, reach: DataFrame | None) -> DataFrame:
     # The panel goes by name alone, so each name is given one number, whichever ones it was stored with.
     by_name = history.withColumn("stage_order", F.expr(f"tinyint(array_position(array{STAGES}, stage))"))
-    return count_reach(by_name).selectExpr(
+    if reach is None or not reach.groupBy("stage").count().where("count > 1 OR stage IS NULL").isEmpty():
+        reach = count_reach(by_name)
+    return reach.selectExpr(
         "'funnel' AS panel", "stage AS label", "'reached' AS measure", f"CAST(leads_reached AS {_VALUE_TYPE}) AS value"
     )
 

@@ -35,19 +35,25 @@ _CATEGORY_LISTS = {
 
 
 def validate(
-    leads: DataFrame, history: DataFrame, output: Folder, period: Period | None = None, outline: DataFrame | None = None
+    leads: DataFrame,
+    history: DataFrame,
+    output: Folder,
+    period: Period | None = None,
+    outline: DataFrame | None = None,
+    reach: DataFrame | None = None,
 ) -> DataFrame:
     """Run all checks, store their evidence and return the report. A failed check doesn't stop the others.
 
     `period` is the first and last day on which leads may have been created; without it, that check is left out.
-    If the caller has the `history_outline`, the checks group that instead of shuffling the history.
+    If the caller has the `history_outline`, the checks group that instead of shuffling the history. If it has
+    the `reach` from `count_reach`, they take the stages and their counts from there.
     """
     findings, row_checks = output.child("findings"), _row_checks(period)
     flagged = quality.explode_findings(leads, [(fails, F.lit(name)) for name, fails in row_checks.items()])
     table_checks = {
-        "stage_date_violations": partial(quality.stage_date_violations, history, outline),
+        "stage_date_violations": partial(quality.stage_date_violations, history, outline, reach),
         "orphan_history": partial(quality.orphan_history, history, leads, outline),
-        "funnel_monotonicity": lambda: quality.funnel_monotonicity(outline or history).where("NOT is_valid"),
+        "funnel_monotonicity": lambda: quality.funnel_monotonicity(outline or history, reach).where("NOT is_valid"),
         "duplicate_lead_ids": partial(quality.duplicate_lead_ids, leads),
     }
 

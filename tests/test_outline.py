@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 
 from leadfunnel.operators import funnel, quality
 from leadfunnel.operators.outline import history_outline
 from leadfunnel.operators.stage_numbers import stage_spans
+from leadfunnel.operators.totals import summarize
+from leadfunnel.plans import maintain, nightly
+from leadfunnel.plans.analyse import headlines
 from leadfunnel.plans.publish import dashboard_panels
 from leadfunnel.schema import HISTORY, LEADS
 from leadfunnel.sources.catalog import create_namespace
-from tests.comparison import bag
+from leadfunnel.sources.scratch import checkpointed, work_folder
+from leadfunnel.sources.tables import read_events, read_raw_leads
+from tests.comparison import bag, written_plans
 from tests.rows import entries, frame, lead
 
 
@@ -48,3 +54,30 @@ def test_the_outline_is_grouped_by_lead_without_a_shuffle_and_leaves_no_table(sp
     for report in (funnel.count_reach, funnel.first_entries, stage_spans):
         assert "hashpartitioning(lead_id" not in plan_of(report(outline))
     assert spark.sql(f"SHOW TABLES IN {namespace}").where("NOT isTemporary").isEmpty()
+
+
+@pytest.mark.parametrize("kept", ["true", "NOT stage_order <=> 2", "stage_order > 3", "false"])
+def test_reports_and_checks_are_the_same_from_shared_totals(spark, history, kept):
+    only_undated = [row | {"entry_date": None} for row in entries(("L1", 4, 0, "Offer"), ("L1", None, 0, "Call"))]
+    history = history.union(frame(spark, HISTORY, only_undated)).where(kept)
+    odd_leads = [lead("L1", value=7), lead("L1", hours=0.3), lead(None, None, hours=None, date_created=None)]
+    leads = frame(spark, LEADS, [] if kept == "false" else odd_leads)
+    summary, reach = checkpointed(summarize(leads)), checkpointed(funnel.count_reach(history))
+    assert bag(dashboard_panels(summary, history, reach)) == bag(dashboard_panels(leads, history))
+    for report in (funnel.funnel_reach, quality.funnel_monotonicity, quality.stage_date_violations):
+        assert bag(report(history, reach=reach)) == bag(report(history))
+
+
+def test_a_night_totals_the_leads_and_counts_the_funnel_once_for_all_reports(spark, odd_dir, output, namespace):
+    maintain.seed_store(output, str(odd_dir))
+    raw, events = read_raw_leads(spark, str(odd_dir)), read_events(spark, str(odd_dir))
+    with written_plans() as plans:
+        nightly.nightly_refresh(raw, events, output, namespace)
+    assert sum(bool(re.search(r"partial_sum\(cast\(\(converted#\d+ = Yes", plan)) for plan in plans) == 1
+    assert sum("partial_bit_or" in plan and "panel" not in plan for plan in plans) == 1
+
+    leads, history = maintain.read_tables(output)
+    panels, analysis = dashboard_panels(leads, history), output.child("analysis")
+    assert bag(output.child("dashboard").read("extracts").select(panels.columns)) == bag(panels)
+    assert bag(analysis.read("headlines")) == bag(headlines(leads, funnel.funnel_dropoff(history)))
+    assert sum(row.total_leads for row in maintain.refresh_monthly_trend(output).collect()) == leads.count()
