append_deliveries: work only on the lines whose key is in doubt

Symptom: Every delivered line was copied to two work tables and shuffled with its text, although most have a free key and load as they are.
Evidence: On tables ten times sf0.1 the job read 68,989,521 rows and shuffled 114 MB; the counts, quarantine and numbering reread those copies, and the stored history was scanned separately for its keys, its size and its lowest id.
Fix: Find the taken keys, size and lowest id in one scan of the stored table, set aside only the lines that can't load as they are, and send the others straight to the table. The plain loads share these key helpers and follow suit.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1532 -> 1252 s, shuffle 1.68 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 5.87 -> 3.66 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 411 -> 252 MB; at 6 GB of input CPU 5991 -> 4520 s, shuffle 13.42 -> 6.62 GB, spill 2.67 -> 0.00 GB, read 35.95 -> 21.92 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 1007 -> 738 MB; with hot keys, at 1 GB of input CPU 1496 -> 1260 s, shuffle 1.68 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 5.85 -> 3.65 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 411 -> 252 MB.

@@ -20,69 +20,97 @@ from leadfunnel.sources.scratch import checkpointed
 KEY_TAKEN, KEY_CONFLICT, REPEAT, ORPHAN, LOADED = "key_taken", "key_conflict", "repeat", "orphan", "loaded"
 
 
-def resolve_keys(lines: DataFrame, spec: TableSpec, leads: DataFrame | None, scope: Sequence[str] = ()) -> DataFrame:
-    """One record per primary key and `scope`, and per valid line without a key, with its `outcome` and `lines`.
+def screen_lines(
+    lines: DataFrame, spec: TableSpec, leads: DataFrame | None, stored_keys: DataFrame | None = None
+) -> DataFrame:
+    """Replace each line's `status` by its `outcome`. That stays null, for `resolve_keys`, if the key is repeated.
 
-    If `leads` is given, records of any other lead are orphans. `origin` holds the file and text of one line, and
-    `serial` tells equal records apart.
-
-    Only the keys are counted. Lines whose key occurs once, which are most, then stay where they are. The others
-    agree exactly when their least and greatest values are equal, and both are found before the shuffle.
+    If `leads` is given, lines of any other lead are orphans. `stored_keys` are the delivered keys that are taken.
+    Only keys and lead ids are shuffled, and while few of them are in doubt, the lines stay where they are.
     """
     valid, is_orphan = _valid(lines), F.lit(False)
     counts = valid.where(F.isnotnull(spec.key)).groupBy(spec.key).count()
-    repeated = Lookup(checkpointed(counts.where("count > 1").select(spec.key)), spec.key)
+    in_doubt = counts.where("count > 1").selectExpr(spec.key, "true AS is_repeated")
+    if stored_keys is not None:
+        in_doubt = in_doubt.union(stored_keys.selectExpr(spec.key, "false"))
+        in_doubt = in_doubt.groupBy(spec.key).agg(F.bool_or("is_repeated").alias("is_repeated"))
     if leads is not None:
-        valid, is_orphan = unknown_leads(valid, leads).join(valid), F.isnotnull("unknown")
-    values = F.struct(*(name for name in spec.columns if name != spec.key), is_orphan.alias("is_orphan"))
-    candidates = valid.select(spec.key, *scope, values.alias("values"), F.struct("file", "line_text").alias("origin"))
+        lines, is_orphan = unknown_leads(valid, leads).join(lines), F.isnotnull("unknown")
+    outcome = f"""CASE WHEN status != '{VALID}' THEN status
+                       WHEN is_repeated THEN NULL
+                       WHEN is_repeated IS NOT NULL THEN '{KEY_TAKEN}'
+                       WHEN is_orphan THEN '{ORPHAN}'
+                       ELSE '{LOADED}' END"""
+    marked = Lookup(checkpointed(in_doubt), spec.key).join(lines.withColumn("is_orphan", is_orphan))
+    return marked.selectExpr("file", "line_text", "reason", *spec.columns, "is_orphan", f"{outcome} AS outcome")
+
+
+def split_lines(screened: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
+    """The screened lines that load as they are, which are usually most, and the rest.
+
+    In the rest, `serial` tells equal lines apart, so it should be stored.
+    """
+    is_clear = F.col("outcome").eqNullSafe(LOADED) & F.isnotnull(spec.key)
+    return screened.where(is_clear), screened.where(~is_clear).withColumn("serial", F.monotonically_increasing_id())
 
-    single = repeated.join(candidates, "left_anti").selectExpr("*", "1 AS lines", "false AS conflict")
+
+def resolve_keys(lines: DataFrame, spec: TableSpec, scope: Sequence[str] = ()) -> DataFrame:
+    """One record per repeated key and `scope` of the screened lines, with its `outcome` and number of `lines`.
+
+    `origin` holds the file and text of one line. Lines agree exactly when their least and greatest values are
+    equal, and both are found before the shuffle.
+    """
+    values = F.struct(*(name for name in spec.columns if name != spec.key), "is_orphan")
     merged = (
-        repeated.join(candidates, "left_semi")
+        lines.where(F.isnull("outcome"))
         .groupBy(spec.key, *scope)
         .agg(
-            F.min("values").alias("values"),
-            F.min("origin").alias("origin"),
+            F.min(values).alias("values"),
+            F.min(F.struct("file", "line_text")).alias("origin"),
             F.count("*").alias("lines"),
-            (F.min("values") != F.max("values")).alias("conflict"),
+            (F.min(values) != F.max(values)).alias("conflict"),
         )
     )
     outcome = f"CASE WHEN conflict THEN '{KEY_CONFLICT}' WHEN values.is_orphan THEN '{ORPHAN}' ELSE '{LOADED}' END"
-    serial = "monotonically_increasing_id() AS serial"
-    records = merged.unionByName(single)
-    return records.selectExpr(spec.key, *scope, "values.*", "origin", "lines", f"{outcome} AS outcome", serial)
+    return merged.selectExpr(spec.key, *scope, "values.*", "origin", "lines", f"{outcome} AS outcome")
+
+
+def keyed_rows(spec: TableSpec, clear: DataFrame, records: DataFrame) -> DataFrame:
+    """The rows that load under a delivered key: the clear lines, and one for each repeated key that loads."""
+    return clear.select(spec.columns).union(records.where(F.col("outcome") == LOADED).select(spec.columns))
 
 
-def with_all_ids(entries: DataFrame, after: int, work: Folder) -> DataFrame:
-    """Number the history records without an id from `after` + 1 on, in the same way on every run."""
-    unnumbered = entries.where(F.isnull("history_id")).drop("history_id")
-    numbered = number_rows(unnumbered, [*ENTRY_ORDER, "stage", "serial"], "history_id", after=after, work=work)
-    return entries.where(F.isnotnull("history_id")).unionByName(numbered).drop("serial")
+def with_all_ids(keyed: DataFrame, keyless: DataFrame, after: int, work: Folder) -> DataFrame:
+    """Both sets of history entries, the `keyless` ones numbered from `after` + 1 on in the same way on every run."""
+    order = [*ENTRY_ORDER, "stage", "serial"]
+    numbered = number_rows(keyless.drop("history_id"), order, "history_id", after=after, work=work)
+    return keyed.unionByName(numbered.drop("serial"), allowMissingColumns=True)
 
 
 def quarantined(spec: TableSpec, lines: DataFrame, records: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """The `file`, `line_text`, `outcome` and `reason` of every line that is neither skipped, repeated nor loaded."""
+    """The `file`, `line_text`, `outcome` and `reason` of every screened line that isn't skipped, repeated or loaded."""
     refused = records.where(F.col("outcome").isin(KEY_TAKEN, KEY_CONFLICT))
-    by_key = Lookup(refused.dropna(subset=spec.key).select(spec.key, *scope, "outcome"), spec.key, *scope)
-    invalid = lines.where(F.col("status") == INVALID).selectExpr("file", "line_text", "status AS outcome", "reason")
-    clashing = by_key.join(_valid(lines), "inner")
+    by_key = Lookup(refused.selectExpr(spec.key, *scope, "outcome AS refusal"), spec.key, *scope)
+    reason = f"""CASE WHEN outcome = '{INVALID}' THEN reason
+                      WHEN outcome = '{ORPHAN}' THEN '{UNKNOWN_LEAD}'
+                      WHEN {spec.key} IS NULL THEN 'line:already_loaded'
+                      ELSE '{spec.key}:primary_key' END"""
     return (
-        invalid.union(clashing.selectExpr("file", "line_text", "outcome", f"'{spec.key}:primary_key'"))
-        .union(refused.where(F.isnull(spec.key)).selectExpr("origin.*", "outcome", "'line:already_loaded'"))
+        by_key.join(lines.where(~F.col("outcome").eqNullSafe(LOADED)))
+        .withColumn("outcome", F.coalesce("outcome", "refusal"))
+        .where(F.col("outcome").isin(INVALID, KEY_TAKEN, KEY_CONFLICT, ORPHAN))
+        .selectExpr("file", "line_text", "outcome", f"{reason} AS reason")
         .union(records.where(F.col("outcome") == ORPHAN).selectExpr("origin.*", "outcome", f"'{UNKNOWN_LEAD}'"))
     )
 
 
 def line_counts(spec: TableSpec, lines: DataFrame, records: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """The `line_count` per `table_name`, `scope` and `outcome`. They add up to all lines."""
-    all_alike = f"outcome IN ('{KEY_TAKEN}', '{KEY_CONFLICT}')"
-    unusable = lines.where(F.col("status") != VALID).selectExpr(*scope, "status AS outcome", "1L AS lines")
-    decided = records.selectExpr(*scope, "outcome", f"if({all_alike}, lines, 1)")
-    repeats = records.where(f"NOT {all_alike} AND lines > 1").selectExpr(*scope, f"'{REPEAT}'", "lines - 1")
+    """The `line_count` per `table_name`, `scope` and `outcome`. They add up to all screened lines."""
+    further = f"if(outcome IN ('{KEY_TAKEN}', '{KEY_CONFLICT}'), outcome, '{REPEAT}')"
+    decided = lines.dropna(subset="outcome").selectExpr(*scope, "outcome", "1L AS lines")
+    repeated = records.selectExpr(*scope, f"stack(2, outcome, 1L, {further}, lines - 1) AS (outcome, lines)")
     return (
-        unusable.union(decided)
-        .union(repeats)
+        decided.union(repeated.where("lines > 0"))
         .groupBy(F.lit(spec.name).alias("table_name"), *scope, "outcome")
         .agg(F.sum("lines").alias("line_count"))
     )

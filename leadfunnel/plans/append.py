@@ -12,12 +12,23 @@ from pyspark.sql import functions as F
 
 from leadfunnel.concurrency import run_together
 from leadfunnel.operators.joins import Lookup
-from leadfunnel.operators.keys import KEY_TAKEN, LOADED, line_counts, quarantined, resolve_keys, with_all_ids
+from leadfunnel.operators.keys import (
+    KEY_TAKEN,
+    LOADED,
+    ORPHAN,
+    keyed_rows,
+    line_counts,
+    quarantined,
+    resolve_keys,
+    screen_lines,
+    split_lines,
+    with_all_ids,
+)
 from leadfunnel.operators.merge import INSERTED
 from leadfunnel.plans.maintain import current_version, history_table, lead_table, quarantine
 from leadfunnel.schema import HISTORY, LEADS, TableSpec
 from leadfunnel.session import tasks_for
-from leadfunnel.sources.csv_files import read_delivery
+from leadfunnel.sources.csv_files import VALID, read_delivery
 from leadfunnel.sources.folders import Folder
 from leadfunnel.sources.scratch import checkpointed, work_folder
 from leadfunnel.sources.versioned import VersionedTable
@@ -46,61 +57,93 @@ def _parse(csv_path: str, spec: TableSpec, work: Folder) -> DataFrame:
 def _append(lines: DataFrame, spec: TableSpec, table: VersionedTable, store: Folder, work: Folder) -> DataFrame:
     leads = lead_table(store).read() if spec is HISTORY else None
     version, stored = current_version(table) + 1, table.read()
-    offered = work.write(f"{spec.name}_offered", resolve_keys(lines, spec, leads, _PER_FILE))
-    marked = _mark_taken_keys(offered.dropna(subset=spec.key), stored, spec.key)
+    matches = checkpointed(_match_stored_keys(stored, lines, spec))
+    before = matches.selectExpr("nvl(sum(n_rows), 0) AS n_rows", "least(min(lowest_id), 0) AS lowest_id").first()
+    stored_keys = matches.select(spec.key).dropna()
+
+    clear, rest = split_lines(screen_lines(lines, spec, leads, stored_keys), spec)
+    files = checkpointed(_delivered_files(lines)) if spec is HISTORY else None
     if spec is HISTORY:
-        keyless = _mark_loaded_before(offered.where(F.isnull(spec.key)), lines, stored)
-        marked = marked.unionByName(keyless, allowMissingColumns=True)
-    outcome = F.when(F.col("is_taken"), KEY_TAKEN).otherwise(F.col("outcome"))
-    records = work.write(f"{spec.name}_records", marked.withColumn("outcome", outcome))
+        rest = _refuse_taken(_mark_loaded_before(rest, files, stored))
+    rest = work.write(f"{spec.name}_rest", rest)
+    marked = _mark_taken_keys(resolve_keys(rest, spec, _PER_FILE), stored_keys, spec.key)
+    records = work.write(f"{spec.name}_records", _refuse_taken(marked))
 
     # The table comes last: once it is committed, a restart could no longer tell what these lines added.
-    counts = _with_table_rows(line_counts(spec, lines, records, _PER_FILE), stored.count())
+    every_line = clear.unionByName(rest, allowMissingColumns=True)
+    counts = _with_table_rows(line_counts(spec, every_line, records, _PER_FILE), before.n_rows)
     counts, _, new_rows = run_together(
         store.spark,
         lambda: store.child("line_counts").write(f"{spec.name}-{version}", counts),
-        lambda: quarantine(store, spec.name, version, quarantined(spec, lines, records, _PER_FILE)),
-        lambda: _new_rows(records.where(F.col("outcome") == LOADED), spec, lines, stored, work),
+        lambda: quarantine(store, spec.name, version, quarantined(spec, rest, records, _PER_FILE)),
+        lambda: _new_rows(keyed_rows(spec, clear, records), rest, spec, files, before.lowest_id, work),
     )
     table.append(new_rows, version)
     return counts
 
 
+def _match_stored_keys(stored: DataFrame, lines: DataFrame, spec: TableSpec) -> DataFrame:
+    """From one scan: the `n_rows` and `lowest_id` of each stored key that is delivered, and under null of all others.
+
+    If the delivered keys are too many to broadcast, both sides are dealt out by key before any task sorts them.
+    """
+    offered = Lookup(lines.where(F.col("status") == VALID).select(spec.key).dropna(), spec.key)
+    keys, delivered = stored.select(spec.key), F.broadcast(offered.table)
+    if not offered.is_small:
+        tasks = tasks_for(lines, stored)
+        keys = keys.repartition(tasks, spec.key)
+        delivered = offered.table.distinct().repartition(tasks, spec.key).hint("merge")
+    history_id = F.col(spec.key) if spec is HISTORY else F.lit(0)
+    return (
+        keys.select(F.when(F.col(spec.key).isin(delivered), F.col(spec.key)).alias(spec.key), history_id.alias("id"))
+        .groupBy(spec.key)
+        .agg(F.count("*").alias("n_rows"), F.min("id").alias("lowest_id"))
+    )
+
+
 def _mark_taken_keys(records: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """Add `is_taken`: the key is stored, or an earlier file loads it. A key has at most one record per file.
 
     Neither side has a hot key, so both are dealt out by key before any task sorts or hashes them.
     """
-    offered = Lookup(records.select(key), key)
-    if offered.is_small:
-        stored, tasks = offered.join(stored, "left_semi"), tasks_for(records)
-    else:
-        tasks = tasks_for(records, stored)
+    tasks = tasks_for(records, stored)
     stored_keys = stored.select(key).repartition(tasks, key).distinct().withColumn("is_stored", F.lit(True))
     first_load = f"min(if(outcome = '{LOADED}', file, NULL)) OVER (PARTITION BY {key})"
     marked = records.repartition(tasks, key).join(stored_keys.hint("merge"), key, "left")
     return marked.selectExpr("* EXCEPT (is_stored)", f"is_stored OR file > {first_load} AS is_taken")
 
 
-def _mark_loaded_before(keyless: DataFrame, lines: DataFrame, stored: DataFrame) -> DataFrame:
-    """Add `delivery`, a digest of the file's name and lines, and `is_taken`: it brought this lead's entries before.
+def _delivered_files(lines: DataFrame) -> DataFrame:
+    """Per history file, its `lowest_id` and as `delivery` a digest of its name and lines."""
+    digest = "xxhash64(substring_index(file, '/', -1), sum(CAST(xxhash64(line_text) AS DECIMAL(28, 0))))"
+    return lines.groupBy("file").agg(F.expr(f"{digest} AS delivery"), F.min(HISTORY.key).alias("lowest_id"))
+
+
+def _mark_loaded_before(lines: DataFrame, files: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add the file's `delivery`, and `is_taken`: the entry has no id, and the file brought this lead's entries before.
 
     Entries without an id are stored with their delivery, as nothing else could tell that they were loaded.
     """
-    digest = "xxhash64(substring_index(file, '/', -1), sum(CAST(xxhash64(line_text) AS DECIMAL(28, 0))))"
-    files = checkpointed(lines.groupBy("file").agg(F.expr(f"{digest} AS delivery")))
     earlier = Lookup(files.select("delivery"), "delivery").join(stored.select("delivery", "lead_id"), "left_semi")
     loaded = Lookup(checkpointed(earlier.distinct().withColumn("is_taken", F.lit(True))), "delivery", "lead_id")
-    return loaded.join(Lookup(files, "file").join(keyless))
+    is_keyless = F.isnull(HISTORY.key) & F.col("outcome").isin(LOADED, ORPHAN)
+    marked = loaded.join(Lookup(files.select("file", "delivery"), "file").join(lines))
+    return marked.withColumn("is_taken", F.col("is_taken") & is_keyless)
+
+
+def _refuse_taken(marked: DataFrame) -> DataFrame:
+    return marked.withColumn("outcome", F.when(F.col("is_taken"), KEY_TAKEN).otherwise(F.col("outcome")))
 
 
-def _new_rows(loaded: DataFrame, spec: TableSpec, lines: DataFrame, stored: DataFrame, work: Folder) -> DataFrame:
+def _new_rows(
+    keyed: DataFrame, rest: DataFrame, spec: TableSpec, files: DataFrame | None, lowest_stored: int, work: Folder
+) -> DataFrame:
     """Generated history ids lie below zero and below every id seen, as later deliveries will bring higher ones."""
     if spec is LEADS:
-        return loaded.select(*LEADS.columns, F.lit(INSERTED).alias("merge_action"))
-    lowest = stored.select(spec.key).union(lines.select(spec.key)).selectExpr(f"least(min({spec.key}), 0)").first()[0]
-    first_id = lowest - loaded.where(F.isnull(spec.key)).count()
-    return with_all_ids(loaded.select(*spec.columns, "delivery", "serial"), first_id - 1, work)
+        return keyed.withColumn("merge_action", F.lit(INSERTED))
+    keyless = rest.where(F.col("outcome") == LOADED).select(*spec.columns, "delivery", "serial")
+    lowest = files.select(F.least(F.min("lowest_id"), F.lit(lowest_stored))).first()[0]
+    return with_all_ids(keyed, keyless, lowest - keyless.count() - 1, work)
 
 
 def _with_table_rows(counts: DataFrame, rows_before: int) -> DataFrame:

@@ -16,7 +16,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadfunnel.concurrency import run_together
-from leadfunnel.operators.keys import LOADED, line_counts, quarantined, resolve_keys, with_all_ids
+from leadfunnel.operators.keys import (
+    LOADED,
+    keyed_rows,
+    line_counts,
+    quarantined,
+    resolve_keys,
+    screen_lines,
+    split_lines,
+    with_all_ids,
+)
 from leadfunnel.schema import HISTORY, LEADS, TableSpec
 from leadfunnel.sources.catalog import create_namespace, register_table
 from leadfunnel.sources.csv_files import read_delivery
@@ -69,18 +78,23 @@ def _parse(csv_path: str, spec: TableSpec, work: Folder) -> DataFrame:
 
 
 def _load(lines: DataFrame, spec: TableSpec, output: Folder, work: Folder, leads: DataFrame | None = None) -> Load:
-    records = work.write("records", resolve_keys(lines, spec, leads))
+    screened = screen_lines(lines, spec, leads)
+    clear, rest = split_lines(screened, spec)
+    rest = work.write("rest", rest)
+    records = work.write("records", resolve_keys(rest, spec))
 
     def store_table() -> DataFrame:
-        loaded = records.where(F.col("outcome") == LOADED).select(*spec.columns, "serial")
+        loaded = keyed_rows(spec, clear, records)
         if spec is HISTORY:
-            loaded = with_all_ids(loaded, loaded.selectExpr("greatest(max(history_id), 0)").first()[0], work)
-        return output.write_table(spec.dataset, loaded.select(*spec.columns))
+            highest = loaded.selectExpr("greatest(max(history_id), 0)").first()[0]
+            keyless = rest.where(F.col("outcome") == LOADED).select(*spec.columns, "serial")
+            loaded = with_all_ids(loaded, keyless, highest, work)
+        return output.write_table(spec.dataset, loaded)
 
     stored = run_together(
         output.spark,
         store_table,
-        lambda: output.child("quarantine").write(spec.name, quarantined(spec, lines, records)),
-        lambda: output.child("line_counts").write(spec.name, line_counts(spec, lines, records)),
+        lambda: output.child("quarantine").write(spec.name, quarantined(spec, rest, records)),
+        lambda: output.child("line_counts").write(spec.name, line_counts(spec, screened, records)),
     )
     return Load(*stored)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 from datetime import date
 from decimal import Decimal
 
@@ -12,13 +13,14 @@ from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql.types import StringType
 
+from leadfunnel.operators import joins
 from leadfunnel.plans import maintain
 from leadfunnel.plans.append import append_deliveries
 from leadfunnel.plans.load import load_database, load_history, load_leads
 from leadfunnel.schema import HISTORY, LEADS, TableSpec
 from leadfunnel.sources.csv_files import parse_lines, unpack_delivery
 from leadfunnel.sources.folders import Folder
-from tests.comparison import bag, tuples
+from tests.comparison import bag, tuples, written_plans
 from tests.faults import stopped_while_writing
 from tests.rows import entries, frame, lead
 
@@ -163,3 +165,49 @@ def test_later_deliveries_keep_earlier_rows_and_repeated_ones_add_none(spark, de
     assert sum(row.total_leads for row in maintain.refresh_monthly_trend(output).collect()) == 3
     refused = output.child("quarantine").read(f"{HISTORY.name}-3").drop("file")
     assert tuples(refused) == [(HISTORY_LINES[1], "key_taken", "history_id:primary_key")]
+
+
+@pytest.fixture
+def rows_written(monkeypatch) -> dict[str, int]:
+    """The number of rows of each dataset that `Folder.write` stores, by its path."""
+    sizes, write = {}, Folder.write
+
+    def write_and_count(folder, name, *arguments):
+        stored = write(folder, name, *arguments)
+        sizes[folder.path(name)] = stored.count()
+        return stored
+
+    monkeypatch.setattr(Folder, "write", write_and_count)
+    return sizes
+
+
+@pytest.mark.parametrize("can_broadcast", [True, False])
+def test_appended_lines_with_a_free_key_pass_by_the_odd_ones_uncopied(
+    spark, delivery, output, tmp_path, monkeypatch, rows_written, can_broadcast
+):
+    if not can_broadcast:
+        monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
+    sound = [f"{n},L1,Qualified Lead,2,2024-03-02" for n in range(100, 150)]
+    taken = ["7,L1,Deal Closed,5,2024-03-09", "10,L9,Deal Closed,5,2024-03-09"]
+    (tmp_path / "history").mkdir()
+    (tmp_path / "history/a.csv").write_text("\n".join(HISTORY_LINES + sound))
+    (tmp_path / "history/b.csv").write_text("\n".join([*taken, "-5,L1,,1,", ",L9,Deal Closed,5,2024-03-09"]))
+    stored_ids = [7, 7, 11, None, -20]
+    stored = [entries(("L2", 1, 0))[0] | {"history_id": number} for number in stored_ids]
+    maintain.seed(maintain.lead_table(output), lambda: frame(spark, LEADS, [lead("L2"), lead("L2"), lead(None)]))
+    maintain.seed(maintain.history_table(output), lambda: frame(spark, HISTORY, stored))
+    with written_plans() as plans:
+        counts = append_deliveries(delivery[0], str(tmp_path / "history"), output).collect()
+
+    sizes = {(row.file_name.rpartition("/")[2], row.table_rows) for row in counts}
+    assert sizes == {("leads.csv", 4), ("a.csv", 58), ("b.csv", 58)}
+    ids = [row.history_id for row in maintain.history_table(output).changes(0, 1).collect()]
+    assert sorted(ids) == [-22, -21, 10, *range(100, 150)]
+    refused = output.child("quarantine").read(f"{HISTORY.name}-1").where("outcome != 'invalid'").drop("file")
+    assert sorted(tuples(refused)) == sorted(
+        [(line, "key_taken", "history_id:primary_key") for line in taken + HISTORY_LINES[4:6]]
+        + [(line, "orphan", "lead_id:foreign_key") for line in (HISTORY_LINES[6], ",L9,Deal Closed,5,2024-03-09")]
+    )
+    assert sum(size >= len(sound) for size in rows_written.values()) == 1
+    strategy = "BroadcastHashJoin" if can_broadcast else "SortMergeJoin"
+    assert re.findall(r"(\w+Join) .*ExistenceJoin", "".join(plans)) == [strategy] * 2
