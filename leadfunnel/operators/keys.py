load_database: take the highest id from the line counts

Symptom: Loading the history went over all lines once more just to find the id from which to number the entries that lack one.
Evidence: On tables ten times sf0.1 the load read 25,132,015 rows for 1,686,074 delivered lines, with separate passes for the counts, the highest id, the quarantine and the numbering.
Fix: Find each outcome's highest key while counting its lines, and number from there. The quarantine and the numbering already read only the lines set aside since the previous commit.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 952 -> 843 s, shuffle 0.25 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 3.57 -> 2.28 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 3210 -> 2782 s, shuffle 1.51 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 21.38 -> 13.65 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 948 -> 807 s, shuffle 0.25 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 3.57 -> 2.28 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -105,14 +105,14 @@ def quarantined(spec: TableSpec, lines: DataFrame, records: DataFrame, scope: Se
 
 
 def line_counts(spec: TableSpec, lines: DataFrame, records: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """The `line_count` per `table_name`, `scope` and `outcome`. They add up to all screened lines."""
+    """The `line_count` and `highest_key` per `table_name`, `scope` and `outcome`. Every screened line is counted."""
     further = f"if(outcome IN ('{KEY_TAKEN}', '{KEY_CONFLICT}'), outcome, '{REPEAT}')"
-    decided = lines.dropna(subset="outcome").selectExpr(*scope, "outcome", "1L AS lines")
-    repeated = records.selectExpr(*scope, f"stack(2, outcome, 1L, {further}, lines - 1) AS (outcome, lines)")
+    decided = lines.dropna(subset="outcome").selectExpr(spec.key, *scope, "outcome", "1L AS lines")
+    repeated = records.selectExpr(spec.key, *scope, f"stack(2, outcome, 1L, {further}, lines - 1) AS (outcome, lines)")
     return (
         decided.union(repeated.where("lines > 0"))
         .groupBy(F.lit(spec.name).alias("table_name"), *scope, "outcome")
-        .agg(F.sum("lines").alias("line_count"))
+        .agg(F.sum("lines").alias("line_count"), F.max(spec.key).alias("highest_key"))
     )
 
 

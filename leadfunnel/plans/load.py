@@ -30,7 +30,7 @@ from leadfunnel.schema import HISTORY, LEADS, TableSpec
 from leadfunnel.sources.catalog import create_namespace, register_table
 from leadfunnel.sources.csv_files import read_delivery
 from leadfunnel.sources.folders import Folder
-from leadfunnel.sources.scratch import work_folder
+from leadfunnel.sources.scratch import checkpointed, work_folder
 
 
 @dataclass(frozen=True)
@@ -82,11 +82,14 @@ def _load(lines: DataFrame, spec: TableSpec, output: Folder, work: Folder, leads
     clear, rest = split_lines(screened, spec)
     rest = work.write("rest", rest)
     records = work.write("records", resolve_keys(rest, spec))
+    counts = line_counts(spec, screened, records)
+    if spec is HISTORY:
+        counts = checkpointed(counts)
 
     def store_table() -> DataFrame:
         loaded = keyed_rows(spec, clear, records)
         if spec is HISTORY:
-            highest = loaded.selectExpr("greatest(max(history_id), 0)").first()[0]
+            highest = counts.where(F.col("outcome") == LOADED).selectExpr("greatest(max(highest_key), 0)").first()[0]
             keyless = rest.where(F.col("outcome") == LOADED).select(*spec.columns, "serial")
             loaded = with_all_ids(loaded, keyless, highest, work)
         return output.write_table(spec.dataset, loaded)
@@ -95,6 +98,6 @@ def _load(lines: DataFrame, spec: TableSpec, output: Folder, work: Folder, leads
         output.spark,
         store_table,
         lambda: output.child("quarantine").write(spec.name, quarantined(spec, rest, records)),
-        lambda: output.child("line_counts").write(spec.name, line_counts(spec, screened, records)),
+        lambda: output.child("line_counts").write(spec.name, counts.drop("highest_key")),
     )
     return Load(*stored)

@@ -211,3 +211,22 @@ def test_appended_lines_with_a_free_key_pass_by_the_odd_ones_uncopied(
     assert sum(size >= len(sound) for size in rows_written.values()) == 1
     strategy = "BroadcastHashJoin" if can_broadcast else "SortMergeJoin"
     assert re.findall(r"(\w+Join) .*ExistenceJoin", "".join(plans)) == [strategy] * 2
+
+
+@pytest.mark.parametrize(("ids", "generated"), [(range(1, 41), 41), (range(-40, 0), 1), ([*range(40), 50, 50], 51)])
+def test_a_load_numbers_on_from_the_highest_loaded_id_and_copies_only_odd_lines(
+    spark, output, tmp_path, rows_written, ids, generated
+):
+    sound = [f"{n},L1,Qualified Lead,2,2024-03-02" for n in ids]
+    conflicting = ["70,L1,Deal Closed,5,2024-03-09", "70,L1,Deal Closed,5,2024-03-10"]
+    odd = ["", HISTORY_LINES[2], "60,L9,Deal Closed,5,2024-03-09", *conflicting, "80,,Deal Closed,5,2024-03-09"]
+    (tmp_path / "history.csv").write_text("\n".join(sound + odd))
+    leads = frame(spark, LEADS, [lead("L1"), lead("L1"), lead(None)])
+    with written_plans() as plans:
+        load = load_history(str(tmp_path / "history.csv"), output, leads)
+
+    assert sorted(row.history_id for row in load.table.collect()) == sorted({*ids, generated})
+    assert load.line_counts.columns == ["table_name", "outcome", "line_count"]
+    assert sum(row.line_count for row in load.line_counts.collect()) == len(sound + odd)
+    assert sum(size > 2 * len(odd) for size in rows_written.values()) == 1
+    assert sum("partial_sum(lines" in plan and "partial_max(history_id" in plan for plan in plans) == 1
